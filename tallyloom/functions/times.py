@@ -57,6 +57,11 @@ def whole_units(micros: Column, unit: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
+def units_between(start: str, end: str, unit: int) -> Column:
+    """Whole units of `unit` microseconds from one clock column to another."""
+    return whole_units(clock_micros(F.col(end)) - clock_micros(F.col(start)), unit)
+
+
 def hour_start(clock: Column) -> Column:
     """The start of the hour that holds a clock."""
     return clock_from_micros(whole_units(clock_micros(clock), MICROS_PER_HOUR) * MICROS_PER_HOUR)

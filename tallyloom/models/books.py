@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models import accounts, ledger, staging
-from tallyloom.models.reconciliation import reconcile
+from tallyloom.models.reconciliation import RECONCILED_COLUMNS, reconcile
 from tallyloom.models.scorecard import daily_scorecard
+from tallyloom.runtime import checkpointed
 from tallyloom.sources.tables import read_table
 
 
@@ -45,10 +46,18 @@ class Books:
         """The staged settlement lines."""
         return staging.stage_settlements(self.raw_settlements())
 
+    def staged(self) -> dict[str, DataFrame]:
+        """The three staging models by name."""
+        return staging.staged_models(self.raw_events(), self.raw_settlements())
+
     def transactions(self) -> DataFrame:
         """The current transactions, deletes flagged."""
         return ledger.current_transactions(self.transaction_changes())
 
+    def checkpointed_transactions(self) -> DataFrame:
+        """What reconciling needs of the current transactions, computed once for a job that reads them again."""
+        return checkpointed(self.transactions().select(*RECONCILED_COLUMNS))
+
     def accounts(self) -> DataFrame:
         """The current accounts."""
         return accounts.current_accounts(self.account_changes())

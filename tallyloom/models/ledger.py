@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import utc_clock
+from tallyloom.models.staging import stage_extract
 from tallyloom.operators.changes import current_state, dedupe_changes
 from tallyloom.operators.ordered import along, following, position
 
@@ -41,14 +41,12 @@ def current_transactions(changes: DataFrame) -> DataFrame:
 
 def ledger_from_extract(extract: DataFrame, lsn: int | None = None) -> DataFrame:
     """Rows read from the source table at log position `lsn`, in the ledger's layout."""
-    in_utc = extract.withColumns({name: utc_clock(name) for name in ("created_at", "updated_at")})
     added = {
-        "currency": F.upper("currency"),
         "transaction_date": F.expr("CAST(created_at AS DATE)"),
         "is_deleted": F.lit(False),
         "cdc_lsn": F.lit(lsn).cast("long"),
     }
-    return in_utc.withColumns(added).select(*LEDGER_COLUMNS)
+    return stage_extract(extract).withColumns(added).select(*LEDGER_COLUMNS)
 
 
 def transaction_versions(changes: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ SETTLEMENT_LAG_DAYS = 1
 
 SHAPE = Shape(RECONCILIATION, required=("transaction_id", "business_date", "break_type"))
 
+# What the reconciliation reads of a current transaction.
+RECONCILED_COLUMNS = ("transaction_id", "account_id", "amount", "currency", "status", "transaction_date", "is_deleted")
+
 # A pending or deleted transaction is not expected to settle, so a line that names one is an orphan.
 IS_ELIGIBLE = "NOT is_deleted AND status != 'pending'"
 

@@ -75,15 +75,31 @@ def stage_settlements(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"currency": F.upper("currency"), "settled_at": utc_clock("settled_at")})
 
 
-def row_key() -> Column:
-    """The primary key of a row's `source_table`, as text."""
-    return F.expr("if(source_table = 'transactions', transaction_id, CAST(account_id AS STRING))")
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Settlement lines without their lineage, each once. Loading a file twice moves no money."""
+    return lines.drop("file_name", "loaded_at").distinct()
+
+
+def staged_models(raw_events: DataFrame, raw_settlements: DataFrame) -> dict[str, DataFrame]:
+    """The three staging models by name."""
+    return {
+        "stage_accounts": stage_accounts(raw_events),
+        "stage_transactions": stage_transactions(raw_events),
+        "stage_settlements": stage_settlements(raw_settlements),
+    }
+
+
+def stage_extract(extract: DataFrame) -> DataFrame:
+    """Rows read straight from a source table, normalised like its staged changes."""
+    in_utc = extract.withColumns({field.name: utc_clock(field.name) for field in extract.schema if field.dataType == INSTANT})
+    return in_utc.withColumn("currency", F.upper("currency")) if "currency" in extract.columns else in_utc
 
 
 def stage_deliveries(raw: DataFrame) -> DataFrame:
     """The deliveries of both tables as `source_table`, `row_key` and the change columns, without content."""
     keys = StructType([SOURCE_TABLES[table][key] for table, key in PRIMARY_KEYS.items()])
-    return typed_records(with_source_table(raw), keys).withColumn("row_key", row_key()).drop(*keys.names)
+    row_key = F.expr("if(source_table = 'transactions', transaction_id, CAST(account_id AS STRING))")
+    return typed_records(with_source_table(raw), keys).withColumn("row_key", row_key).drop(*keys.names)
 
 
 def load_delay_millis() -> Column:
