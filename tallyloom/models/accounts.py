@@ -21,7 +21,12 @@ def current_accounts(changes: DataFrame) -> DataFrame:
 
 def account_history(changes: DataFrame) -> DataFrame:
     """Every committed version of every account, valid from its commit until the account's next change."""
-    return scd2_from_changes(changes.select(*HISTORY_INPUT), KEY).selectExpr(
+    return history_layout(scd2_from_changes(changes.select(*HISTORY_INPUT), KEY))
+
+
+def history_layout(versions: DataFrame) -> DataFrame:
+    """Account versions with the history's published columns."""
+    return versions.selectExpr(
         "version_key AS account_version_key",
         *KEY,
         *PROFILE_COLUMNS,

@@ -13,9 +13,9 @@ from tallyloom.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 
-def publish_guarded(table: StoredTable, reconciliation: DataFrame) -> DataFrame:
+def publish_guarded(table: StoredTable, reconciliation: DataFrame, label: str | None = None) -> DataFrame:
     """Replace the published reconciliation, or raise `ShapeError` and leave the last good one in place."""
-    return table.replace(SHAPE.enforce(reconciliation))
+    return table.replace(SHAPE.enforce(reconciliation), label)
 
 
 def publish_reconciliation(assessed: DataFrame, table: StoredTable, set_aside_table: StoredTable) -> DataFrame:

@@ -61,24 +61,44 @@ def dedupe_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
     )
 
 
-def scd2_from_changes(
-    changes: DataFrame,
+def chain_changes(
+    changes: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER, committed_at: str = "cdc_source_ts"
+) -> DataFrame:
+    """One row per change, deletes included, with the commit time of the key's next change as `valid_to`."""
+    lsn = order[0]
+    distinct = latest(valid_changes(changes, keys, lsn), [*keys, lsn], order)
+    return along(distinct, keys, [lsn], valid_to=following(committed_at))
+
+
+def repair_chain(
+    chain: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER
+) -> DataFrame:
+    """The rows of a stored `chain` that new deliveries add or alter, however late these are."""
+    merged = chain.withColumn("_stored", F.struct("valid_to")).drop("valid_to")
+    rechained = chain_changes(merged.unionByName(incoming, allowMissingColumns=True), keys, order)
+    return rechained.where("_stored IS DISTINCT FROM struct(valid_to)").drop("_stored")
+
+
+def as_versions(
+    chain: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str] = CHANGE_ORDER,
+    lsn: str = LSN,
     committed_at: str = "cdc_source_ts",
     deleted: str = "is_deleted",
 ) -> DataFrame:
-    """Every committed version of every key, with `version_key`, `valid_from`, `valid_to` and `is_current`.
-
-    A version lasts until the key's next change. A delete closes the version before it and has no row.
-    """
-    lsn = order[0]
-    distinct = latest(valid_changes(changes, keys, lsn), [*keys, lsn], order).drop(*order[1:])
-    versions = along(distinct, keys, [lsn], valid_to=following(committed_at)).where(~F.col(deleted))
-    return versions.withColumns(
+    """The chained changes that are not deletes, with `version_key`, `valid_from` and `is_current`."""
+    return chain.where(~F.col(deleted)).withColumns(
         {
             "version_key": F.md5(F.concat_ws("|", *keys, lsn)),
             "valid_from": F.col(committed_at),
             "is_current": F.isnull("valid_to"),
         }
     )
+
+
+def scd2_from_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
+    """Every committed version of every key. A version lasts until the key's next change.
+
+    A delete closes the version before it and has no row of its own, so a later insert leaves a gap.
+    """
+    return as_versions(chain_changes(changes, keys, order), keys, order[0])

@@ -31,16 +31,24 @@ def changes_since(
     return changes.where(F.col(loaded_at) > F.timestamp_micros(F.lit(bound)))
 
 
-def newer_rows(
+def with_replaced_rows(
     incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
 ) -> DataFrame:
     """The incoming rows whose key is unknown, or that are strictly later in `order` than the target's row.
 
-    Both sides have one row per key. This guard is what makes late and replayed files harmless.
+    Each has the row that it `replaced` as a struct, or null. Both sides have one row per key. This guard is
+    what makes late and replayed files harmless.
     """
-    stored = target.select(*keys, F.struct(*order).alias("_stored"))
-    is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
-    return incoming.join(stored, list(keys), "left").where(is_newer).select(*incoming.columns)
+    stored = target.select(*keys, F.struct(*[name for name in target.columns if name not in keys]).alias("replaced"))
+    is_newer = F.isnull("replaced") | (F.struct(*order) > F.struct(*[f"replaced.{name}" for name in order]))
+    return incoming.join(stored, list(keys), "left").where(is_newer).select(*incoming.columns, "replaced")
+
+
+def newer_rows(
+    incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
+) -> DataFrame:
+    """The incoming rows that a guarded upsert accepts."""
+    return with_replaced_rows(incoming, target.select(*keys, *order), keys, order).drop("replaced")
 
 
 def append_new_columns(incoming: DataFrame, target: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reporting period that the ready-made queries cover unless they are given other dates."""
 
-from datetime import date
+from datetime import date, timedelta
 
 MONTH_START = date(2026, 3, 1)
 MONTH_END = date(2026, 3, 31)
@@ -15,3 +15,8 @@ WEEK_START = date(2026, 3, 23)
 # The source tables were last extracted at the start of this day, at this log position.
 EXTRACT_DATE = date(2026, 3, 22)
 EXTRACT_LSN = 10_000_000_000_000
+
+
+def each_day(first: date, last: date) -> list[date]:
+    """The days from `first` to `last`, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

@@ -57,4 +57,4 @@ def write_landing(records: DataFrame, root: str, records_per_file: int = RECORDS
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every landed `record` with its `topic`, `dt` and `hr`."""
     schema = layout(record=TEXT, topic=TEXT, dt=DATE, hr=IntegerType())
-    return spark.read.schema(schema).text(root)
+    return spark.read.text(root).withColumnRenamed("value", "record").to(schema)

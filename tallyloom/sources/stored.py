@@ -79,6 +79,12 @@ class StoredTable:
         untouched = untouched.join(increments.alias("touched"), F.expr(same_key), "left_anti")
         return untouched.unionByName(self._resolved(increments))
 
+    def appended_after(self, label: str | None) -> DataFrame:
+        """The rows appended since the write with this label; all rows for None."""
+        live = self._live()
+        done = max((write.number for write in live if label and write.label == label), default=0)
+        return self._scan([write for write in live if write.number > done], live).drop(*_BOOKKEEPING.names)
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match `wanted`, a cached or stored list of values of some or all key columns.
 
