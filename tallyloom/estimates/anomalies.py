@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.estimates.fees import fit_prices
 from tallyloom.functions.labels import label_list
-from tallyloom.functions.money import FIXED_FEE, as_total
+from tallyloom.functions.money import as_total
 from tallyloom.models.reconciliation import MATCHED
 from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import checkpointed
@@ -21,7 +22,7 @@ AMOUNT_DEVIATIONS = 3.5
 MIN_SPREAD = 0.5
 
 # A currency or a lag is unusual if less than this share of the account's other settlements have it.
-RARE_SHARE = 0.02
+RARE_SHARE = 0.01
 
 # A fee is unusual if it is this far from the usual fee, both in money and as a share of it.
 FEE_GAP = 0.02
@@ -50,7 +51,6 @@ def unusual_settlements(reconciliation: DataFrame) -> DataFrame:
         "ln(settled_amount) AS size",
     )
     matched = checkpointed(matched)
-    charged_rate = F.try_divide(F.col("fee") - FIXED_FEE, F.col("amount")).cast("double")
     habits = {
         ("account_id",): [
             F.expr("count(*) - 1 AS others"),
@@ -60,9 +60,9 @@ def unusual_settlements(reconciliation: DataFrame) -> DataFrame:
         ],
         ("account_id", "currency"): [F.expr("count(*) - 1 AS same_currency")],
         ("account_id", "lag_days"): [F.expr("count(*) - 1 AS same_lag")],
-        ("batch_date", "currency"): [F.percentile_approx(charged_rate, 0.5).alias("usual_rate")],
     }
-    compared = matched
+    batch = ["batch_date", "currency"]
+    compared = join_lookup(matched, fit_prices(matched, batch), batch)
     for keys, aggregates in habits.items():
         compared = join_lookup(compared, matched.groupBy(*keys).agg(*aggregates), keys)
 
@@ -71,7 +71,7 @@ def unusual_settlements(reconciliation: DataFrame) -> DataFrame:
         "try_divide(sizes - size, other_sizes) AS usual_size",
         "sqrt(greatest(try_divide(squares - size * size, other_sizes) - usual_size * usual_size, 0)) AS spread",
         f"try_divide(size - usual_size, greatest(spread, {MIN_SPREAD})) AS amount_deviations",
-        f"amount * usual_rate + {FIXED_FEE} AS usual_fee",
+        "amount * fee_rate + fixed_fee AS usual_fee",
     )
     reasons = {
         "amount": f"other_sizes >= {MIN_HISTORY} AND abs(amount_deviations) > {AMOUNT_DEVIATIONS}",

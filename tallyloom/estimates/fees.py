@@ -1,6 +1,9 @@
 """The price that the processor really applied."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.operators.line_fit import fit_lines
 
@@ -8,10 +11,15 @@ from tallyloom.operators.line_fit import fit_lines
 TOLERANCE = 0.002
 
 
-def fee_schedule_fit(lines: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """The rate and fixed charge per currency and week. Minimising absolute error leaves stray fees no pull."""
-    charges = lines.where("amount > 0").dropna(subset=["fee", "currency", "batch_date"])
-    weekly = charges.selectExpr("currency", "date_sub(batch_date, weekday(batch_date)) AS week_start", "amount", "fee")
-    return fit_lines(weekly, ["currency", "week_start"], "amount", "fee", tolerance).selectExpr(
-        "currency", "week_start", "points AS line_count", "slope AS fee_rate", "intercept AS fixed_fee", "mean_abs_error"
+def fit_prices(lines: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
+    """The rate and fixed charge of each group of lines. Minimising absolute error leaves stray fees no pull."""
+    charges = lines.where("amount > 0").dropna(subset=["fee", *keys])
+    return fit_lines(charges, keys, "amount", "fee", tolerance).selectExpr(
+        *keys, "points AS line_count", "slope AS fee_rate", "intercept AS fixed_fee", "mean_abs_error"
     )
+
+
+def fee_schedule_fit(lines: DataFrame) -> DataFrame:
+    """The price per currency and week. Weeks start on Monday."""
+    weekly = lines.withColumn("week_start", F.date_sub("batch_date", F.weekday("batch_date")))
+    return fit_prices(weekly, ["currency", "week_start"])

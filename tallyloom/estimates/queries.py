@@ -43,11 +43,12 @@ def break_risk_model(
     reconciled = Books(spark, data_dir).reconciliation(as_of, keep=risk.NEEDED_COLUMNS)
     shown = ["transaction_id", "business_date", "break_type"]
     known = ["account_id", "ledger_amount", *risk.NEEDED_COLUMNS]
-    captured = checkpointed(reconciled.where(F.col("ledger_status").isin(*CAPTURED_STATUSES)).select(*shown, *known, "is_break"))
-    path = f"{target or work_folder(spark, 'risk')}/break_risk_model"
-    risk.train(captured.where(F.col("business_date") < learn_before), path)
+    captured = reconciled.where(F.col("ledger_status").isin(*CAPTURED_STATUSES))
+    captured = checkpointed(captured.select(*shown, *known, "is_break"))
+    model = risk.RiskModel(spark, f"{target or work_folder(spark, 'risk')}/break_risk_model")
+    model.train(captured.where(F.col("business_date") < learn_before))
     recent = captured.where(F.col("business_date") >= learn_before).drop("is_break")
-    return risk.score(recent, path).select(*shown, "break_probability")
+    return model.score(recent).select(*shown, "break_probability")
 
 
 def fee_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:

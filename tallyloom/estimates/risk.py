@@ -1,69 +1,56 @@
 """Which captured transactions are likely to break, judged by what is known when they are made.
 
-A logistic regression weighs merchant category, currency and size. Each account then gets a factor on the odds,
-for having broken more or less often than the regression expected. The factors are a table, so there may be any
-number of accounts.
+The model is multiplicative, like an insurance tariff: an overall rate, times one factor each for the merchant
+category, the currency, the size and the account. A factor is the ratio of the breaks seen to the breaks that
+the traits before it led one to expect. Factors are tables, so there may be any number of accounts, training
+is one aggregation per trait, and an analyst can read why a transaction scored as it did.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import join_lookup
-from tallyloom.runtime import cached, checkpointed
+from tallyloom.runtime import checkpointed
 from tallyloom.sources.stored import StoredTable
 
-# An account's factor starts as if it had had exactly the expected share of this many breaks.
-PRIOR_BREAKS = 4.0
-
-# The inverse variance of the prior on the regression's weights.
-PRIOR_PRECISION = 2.0
-
 # The ledger columns that the reconciliation must carry through. Its own `currency` may be the settlement's.
 NEEDED_COLUMNS = ("merchant_category", "ledger_currency")
 
-_TRAITS = [*NEEDED_COLUMNS, "size", "size_squared"]
+# Each factor starts as if this many breaks had been both expected and seen, so thin evidence moves it little.
+PRIOR_BREAKS = {"merchant_category": 2, "ledger_currency": 4, "size_band": 6, "account_id": 8}
 
 
-def _with_traits(rows: DataFrame) -> DataFrame:
-    """Size is the logarithm of the amount in quarter steps, so that many rows have the same traits."""
-    sized = rows.withColumn("size", F.expr("round(4 * log1p(greatest(ledger_amount, 0))) / 4"))
-    return sized.withColumn("size_squared", F.expr("size * size"))
+class RiskModel:
+    """A model that is stored below `path`."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.overall = StoredTable(spark, f"{path}/overall")
+        self.factors = {trait: StoredTable(spark, f"{path}/by_{trait}") for trait in PRIOR_BREAKS}
 
-def _with_base_rate(rows: DataFrame, regression: PipelineModel) -> DataFrame:
-    return regression.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("base_rate"))
+    def train(self, reconciled: DataFrame) -> None:
+        """Learn `is_break` from reconciled rows, replacing the stored model."""
+        counts = F.count("*").alias("transactions"), F.count_if("is_break").alias("breaks")
+        cells = checkpointed(_with_size_band(reconciled).groupBy(*PRIOR_BREAKS).agg(*counts))
+        overall = "(coalesce(sum(breaks), 0) + 0.5D) / (coalesce(sum(transactions), 0) + 1) AS rate"
+        rate = self.overall.replace(cells.selectExpr(overall)).first().rate
 
+        cells = cells.withColumn("expected", F.col("transactions") * rate)
+        for trait, prior in PRIOR_BREAKS.items():
+            factor = F.expr(f"(sum(breaks) + {prior}) / (sum(expected) + {prior}) AS factor")
+            self.factors[trait].replace(cells.where(F.isnotnull(trait)).groupBy(trait).agg(factor))
+            cells = self._scaled(cells, trait)
 
-def train(reconciled: DataFrame, path: str) -> None:
-    """Learn `is_break` from reconciled rows, and store the model at a new `path`."""
-    spark = reconciled.sparkSession
-    with cached(_with_traits(reconciled).groupBy("account_id", *_TRAITS, "is_break").count()) as counts:
-        # Half a row of each outcome keeps the fit defined when there is no history, or no break in it.
-        prior = spark.range(2, numPartitions=1).selectExpr("id = 1 AS is_break", "0.5D AS count")
-        cells = counts.unionByName(prior, allowMissingColumns=True).fillna(0.0, ["size", "size_squared"])
-        # The optimiser iterates over these few cells, never over the transactions.
-        cells = checkpointed(cells.groupBy(*_TRAITS, F.expr("double(is_break) AS label")).agg(F.sum("count").alias("rows")))
-        penalty = PRIOR_PRECISION / cells.agg(F.sum("rows")).first()[0]
-        stages = [
-            FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=4_096),
-            LogisticRegression(weightCol="rows", regParam=penalty, standardization=False, tol=1e-4),
-        ]
-        regression = Pipeline(stages=stages).fit(cells)
-        regression.save(f"{path}/regression")
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add `break_probability`. A trait that is null, or was not seen in training, leaves the rate as it is."""
+        rated = _with_size_band(transactions).withColumn("expected", F.lit(self.overall.read().first().rate))
+        for trait in PRIOR_BREAKS:
+            rated = self._scaled(rated, trait)
+        return rated.select(*transactions.columns, F.expr("-expm1(-expected) AS break_probability"))
 
-        factor = f"(sum(if(is_break, count, 0)) + {PRIOR_BREAKS}) / (sum(base_rate * count) + {PRIOR_BREAKS}) AS factor"
-        known = _with_base_rate(counts.where("account_id IS NOT NULL"), regression)
-        StoredTable(spark, f"{path}/accounts").replace(known.groupBy("account_id").agg(F.expr(factor)))
+    def _scaled(self, rows: DataFrame, trait: str) -> DataFrame:
+        with_factor = join_lookup(rows, self.factors[trait].read(), [trait])
+        return with_factor.withColumn("expected", F.expr("expected * coalesce(factor, 1)")).drop("factor")
 
 
-def score(transactions: DataFrame, path: str) -> DataFrame:
-    """Add `break_probability` from the model at `path`, using only account, amount, currency and category."""
-    rated = _with_base_rate(_with_traits(transactions), PipelineModel.load(f"{path}/regression"))
-    factors = StoredTable(transactions.sparkSession, f"{path}/accounts").read()
-    weighted = F.expr("base_rate * coalesce(factor, 1)")
-    probability = (weighted / (weighted + 1 - F.col("base_rate"))).alias("break_probability")
-    return join_lookup(rated, factors, ["account_id"]).select(*transactions.columns, probability)
+def _with_size_band(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("size_band", F.expr("floor(log1p(abs(ledger_amount)))"))

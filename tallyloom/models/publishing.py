@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyloom.models.reconciliation import SHAPE, reportable, set_aside
 from tallyloom.runtime import cached
@@ -22,8 +21,7 @@ def publish_reconciliation(assessed: DataFrame, table: StoredTable, set_aside_ta
     """Publish the reportable rows and read them back. The others are stored beside them and logged."""
     with cached(assessed.select(*RECONCILIATION.names)) as rows:
         published = publish_guarded(table, reportable(rows))
-        seen = Observation()
-        set_aside_table.replace(set_aside(rows).observe(seen, F.count("*").alias("rows")))
-    if seen.get.get("rows"):
-        log.warning("Set %d rows without an id or a business date aside in %s", seen.get["rows"], set_aside_table.path)
+        withheld = set_aside_table.replace(set_aside(rows)).count()
+    if withheld:
+        log.warning("Set %d rows without an id or a business date aside in %s", withheld, set_aside_table.path)
     return published
