@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.models import accounts, ledger, staging
 from tallyloom.models.reconciliation import RECONCILED_COLUMNS, reconcile
 from tallyloom.models.scorecard import daily_scorecard
-from tallyloom.runtime import checkpointed
+from tallyloom.runtime import across_all_cores, checkpointed
 from tallyloom.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ class Books:
 
     def raw_events(self) -> DataFrame:
         """One row per delivered change, of any topic."""
-        return self._raw("cdc_events")
+        return across_all_cores(self._raw("cdc_events"), "file_name", "file_row_number")
 
     def raw_settlements(self) -> DataFrame:
         """One row per loaded settlement line."""

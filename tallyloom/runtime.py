@@ -22,6 +22,7 @@ TUNING = {
 }
 
 _FIELD_OVERHEAD_BYTES = 16
+_BYTES_WORTH_A_TASK = 512 << 10
 
 
 def tuning(spark: SparkSession, name: str) -> int:
@@ -63,11 +64,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files and checkpoints behind `rows`, as Spark knows it. An unknown size is huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the input behind `rows` is less than one scan task reads, so that skew cannot hurt."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return total < tuning(rows.sparkSession, "smallInputBytes")
+    return input_bytes(rows) < tuning(rows.sparkSession, "smallInputBytes")
+
+
+def across_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
+    """Deal a scan out by `columns` if it has too few splits to keep the cores busy with costly parsing.
+
+    A table of ordinary size has splits enough and is not shuffled.
+    """
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
+    pieces = min(cores, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(pieces, *columns) if pieces > 1 and reads_little(scan) else scan
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
