@@ -17,25 +17,33 @@ from tallyloom.schemas import TEXT
 # The first character of a JSON value gives its type; any other starts a number.
 _JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 
+# Field values that can be blanked without changing a record's names, types or validity: in JSON, a quote
+# that follows a letter or digit always closes a string, so these never match inside one.
+_PLAIN_STRING_VALUE = r'"(?<=\w"): ?"[^"\\\x00-\x1f]*+"'
+_LEADING_DIGITS = r'"(?<=\w"): ?-?[1-9]\d*+'
+
 # A landed file is named for its topic, broker partition and first offset.
 _LANDED_FILE = r"^(.+)\+(\d+)\+(\d+)\.json\z"
 _OFFSETS_PER_BLOCK = 4_096
 
 
 def field_drift(raw: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type per topic, with how often and when it was seen."""
-    objects = with_json_object(raw, "record", MapType(TEXT, VariantType()), "fields").where("fields IS NOT NULL")
+    """Every top-level field and JSON type per topic, with how often and when it was seen.
+
+    Records come in few outlines, so they are counted by outline and only the outlines are parsed.
+    """
+    outline = F.regexp_replace(F.regexp_replace("record", _PLAIN_STRING_VALUE, '":""'), _LEADING_DIGITS, '":1')
+    outlines = raw.groupBy(F.array(topic_of_file()).alias("topic"), outline.alias("outline")).agg(
+        F.count("*").alias("records"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+    )
+    objects = with_json_object(outlines, "outline", MapType(TEXT, VariantType()), "fields").where("fields IS NOT NULL")
     by_opening = " ".join(f"WHEN '{opening}' THEN '{name}'" for opening, name in _JSON_TYPES.items())
     json_type = f"CASE left(coalesce(to_json(field.value), 'null'), 1) {by_opening} ELSE 'number' END"
     typed = f"transform(map_entries(fields), field -> struct(field.key AS field_name, {json_type} AS json_type))"
+    layouts = checkpointed(objects.withColumn("fields", F.array_distinct(F.expr(typed))).drop("outline"))
 
-    # Records come in few layouts, so they are counted by layout before each is taken apart into its fields.
-    layouts = objects.groupBy(F.array(topic_of_file()).alias("topic"), F.expr(typed).alias("layout")).agg(
-        F.count("*").alias("records"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
-    )
-    layouts = checkpointed(layouts)
     sightings = (
-        layouts.select("*", F.inline(F.array_distinct("layout")))
+        layouts.select("*", F.inline("fields"))
         .groupBy("topic", "field_name", "json_type")
         .agg(F.sum("records").alias("record_count"), F.min("first").alias("first"), F.max("last").alias("last"))
     )

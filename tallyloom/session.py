@@ -19,6 +19,41 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# What streams run with, unless the session sets a value of its own.
+STREAM_SETTINGS = {
+    # State is as large as the ledger, so it lives on the executors' disks and not on their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine, with no cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _local_stream_settings(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # Spark's defaults for these task counts suit a cluster, and a stream cannot shrink them at run time.
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # On a local disk the default manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session to declare a stream in, so that the stream's settings leave the original alone."""
+    defaults = {**STREAM_SETTINGS, **(_local_stream_settings(spark) if is_local(spark) else {})}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), unset)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which supplies its own."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, MapType, VariantType
 
 from tallyloom.operators.records import with_json_object
 from tallyloom.schemas import TEXT, TOPIC_PREFIX, layout
+from tallyloom.session import stream_session
 
 CAPTURED_TOPICS = re.escape(TOPIC_PREFIX) + ".*"
 
@@ -24,7 +25,7 @@ _ADDED_FIELDS = {
 def subscribe(spark: SparkSession, servers: str, topics: str = CAPTURED_TOPICS) -> DataFrame:
     """A stream of change messages from Kafka. Spark's Kafka connector must be on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribePattern": topics, "startingOffsets": "earliest"}
-    return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+    return from_kafka_rows(stream_session(spark).readStream.format("kafka").options(**options).load())
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.schemas import TEXT, layout
+from tallyloom.session import stream_session
 from tallyloom.sources.folders import Folder
 
 # How `restore_files` keeps a file's name: as an escaped folder name above the part file.
 _RESTORED_NAME = r"^file_name=([^/]*)/[^/]*$"
 
-_TEXT_SCHEMA: StructType = layout(value=TEXT)
-
 
 def restore_files(bodies: DataFrame, root: str) -> None:
     """Lay a table of `file_name` and `body` out as one file per row, written by the executors."""
@@ -27,7 +25,7 @@ def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool
     folder = Folder(spark, root)
     if streaming:
         folder.create()
-    reader = (spark.readStream if streaming else spark.read).schema(_TEXT_SCHEMA)
+    reader = (stream_session(spark).readStream if streaming else spark.read).schema(layout(value=TEXT))
     text = reader.text(root, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         _file_name(F.col("_metadata.file_path"), folder.absolute_path()).alias("file_name"),

@@ -4,15 +4,19 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.session import stream_session
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import TABLES, read_table, table_path
 
 BATCHES = 3
 
+_ARRIVAL = {"cdc_events": "loaded_at", "settlements": "loaded_at", "change_messages": "record_ts"}
+_LEAST_PIECE_BYTES = 128 << 10
+
 
 def stream_table(spark: SparkSession, path: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files below `path` as they appear, with the declared schema of table `name`."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
+    reader = stream_session(spark).readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
     return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(path)
 
 
@@ -20,15 +24,14 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     """A whole input table as a stream of about `batches` micro-batches.
 
     A table of many files is streamed where it lies. A micro-batch cannot be smaller than a file, so a table
-    of too few is first cut into pieces below `work_dir`.
+    of too few is first cut, in order of arrival, into pieces below `work_dir`.
     """
     path = table_path(data_dir, name)
     files, size = Folder(spark, path).size()
-    if files < batches:
-        rows = read_table(spark, data_dir, name)
-        pieces = batches * min(spark.sparkContext.defaultParallelism, ceil(size / 2**18))
+    if files <= batches:
+        pieces = batches * min(spark.sparkContext.defaultParallelism, ceil(size / batches / _LEAST_PIECE_BYTES))
         path = f"{work_dir}/replay/{name}"
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / pieces)).parquet(path)
+        read_table(spark, data_dir, name).repartitionByRange(pieces, _ARRIVAL[name]).write.parquet(path)
         files, size = Folder(spark, path).size()
     # A batch stops short of the limit, so leave room for the file that would cross it.
     return stream_table(spark, path, name, ceil(size / batches + size / files))
