@@ -88,8 +88,9 @@ def score_detection(
     """Precision and recall per break type when a drill is reconciled as of each of `dates`."""
     extract = _extract(spark, data_dir)
     drill = injection.inject_breaks(ledger_for_day(extract), rates, seed)
-    scores = [
-        scoring.score_detection(_reconciled(extract, drill, as_of), drill.truth).select(F.lit(as_of).alias("as_of"), "*")
-        for as_of in dates
-    ]
-    return reduce(DataFrame.unionByName, scores)
+
+    def scores(as_of: date) -> DataFrame:
+        scored = scoring.score_detection(_reconciled(extract, drill, as_of), drill.truth)
+        return scored.select(F.lit(as_of).alias("as_of"), "*")
+
+    return reduce(DataFrame.unionByName, map(scores, dates))

@@ -9,7 +9,8 @@ FROM (
     SELECT
         *,
         (SELECT count(*) FROM export_answer_key WHERE expected_break = cases.break_type) AS injected,
-        (SELECT count(*) FROM reconciled_sides r WHERE r.as_of = cases.as_of AND r.break_type = cases.break_type) AS detected,
+        (SELECT count(*) FROM reconciled_sides r WHERE r.as_of = cases.as_of AND r.break_type = cases.break_type)
+            AS detected,
         (
             SELECT count(*) FROM reconciled_sides r JOIN export_answer_key USING (transaction_id)
             WHERE r.as_of = cases.as_of AND r.break_type = cases.break_type AND r.break_type = expected_break

@@ -41,7 +41,12 @@ def forecast_volumes(lines: DataFrame, first_day: date, days: int = 7) -> DataFr
     levels = (
         past.join(factors, "weekday")
         .groupBy("currency")
-        .agg((recent_lines / F.sum(weight * F.col("factor"))).alias("level"), (recent_lines / F.sum(weight)).alias("mean"))
+        .agg(
+            (recent_lines / F.sum(weight * F.col("factor"))).alias("level"),
+            (recent_lines / F.sum(weight)).alias("recent_mean"),
+        )
     )
     coming = series.where(F.col("batch_date") >= first_day).join(levels, "currency").join(factors, "weekday", "left")
-    return coming.selectExpr("currency", "batch_date", "actual_lines", "coalesce(level * factor, mean) AS expected_lines")
+    # With less than a week of history, some weekdays have no factor yet.
+    expected = "coalesce(level * factor, recent_mean) AS expected_lines"
+    return coming.selectExpr("currency", "batch_date", "actual_lines", expected)

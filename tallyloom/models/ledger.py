@@ -51,8 +51,8 @@ def ledger_from_extract(extract: DataFrame, lsn: int | None = None) -> DataFrame
 
 def transaction_versions(changes: DataFrame) -> DataFrame:
     """One row per distinct change, with its commit time as `valid_from` and its number of `deliveries`."""
-    audited = changes.drop("merchant_category", "created_at", "updated_at", "cdc_op")
-    return dedupe_changes(audited, KEY).selectExpr(*KEY, "cdc_lsn", *_AUDITED, "cdc_source_ts AS valid_from", "deliveries")
+    versions = dedupe_changes(changes.drop("merchant_category", "created_at", "updated_at", "cdc_op"), KEY)
+    return versions.selectExpr(*KEY, "cdc_lsn", *_AUDITED, "cdc_source_ts AS valid_from", "deliveries")
 
 
 def transaction_history(changes: DataFrame) -> DataFrame:
@@ -65,9 +65,8 @@ def transaction_history(changes: DataFrame) -> DataFrame:
         valid_to=following("valid_from"),
         next_lsn=following("cdc_lsn"),
     )
-    return ordered.selectExpr(
-        *KEY, "cdc_lsn", "version_no", *_AUDITED, "valid_from", "valid_to", "next_lsn IS NULL AS is_latest", "deliveries"
-    )
+    validity = ["valid_from", "valid_to", "next_lsn IS NULL AS is_latest"]
+    return ordered.selectExpr(*KEY, "cdc_lsn", "version_no", *_AUDITED, *validity, "deliveries")
 
 
 def transaction_lives(changes: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ SELECT DISTINCT
     upper(image ->> 'currency') AS currency,
     image ->> 'status' AS status,
     image ->> 'merchant_category' AS merchant_category,
-    timezone('UTC', try_cast(regexp_replace(image ->> 'created_at', '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ)) AS created_at,
-    timezone('UTC', try_cast(regexp_replace(image ->> 'updated_at', '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ)) AS updated_at,
+    timezone('UTC', try_cast(regexp_replace(image ->> 'created_at', '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ))
+        AS created_at,
+    timezone('UTC', try_cast(regexp_replace(image ->> 'updated_at', '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ))
+        AS updated_at,
     envelope ->> 'op' AS cdc_op,
     try_cast(envelope ->> '$.source.lsn' AS BIGINT) AS cdc_lsn,
     epoch_ms(try_cast(envelope ->> '$.source.ts_ms' AS BIGINT)) AS cdc_source_ts,

@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MALFORMED = "_malformed"
 
+# Spark's CSV parser fails the whole job on a line with more fields than about this.
+_MAX_CSV_FIELDS = 20_000
+
 
 def text_fields(names: Iterable[str]) -> StructType:
     """A schema that reads each named field as text, so that one bad value cannot spoil the others."""
@@ -46,5 +49,7 @@ def with_csv_fields(rows: DataFrame, text: str, fields: Iterable[str], name: str
     """Add column `text` split into a struct of text fields; null unless it has exactly that many."""
     options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": _MALFORMED}
     schema = text_fields([*fields, _MALFORMED]).simpleString()
-    parsed = _evaluated_once(rows, name, F.from_csv(text, schema, options))
+    separators = f"""regexp_count(regexp_replace({text}, '"[^"]*+"', ''), ',')"""
+    parseable = F.expr(f"if(length({text}) < {_MAX_CSV_FIELDS} OR {separators} < {_MAX_CSV_FIELDS}, {text}, NULL)")
+    parsed = _evaluated_once(rows, name, F.from_csv(parseable, schema, options))
     return parsed.withColumn(name, F.expr(f"CASE WHEN {name}.{_MALFORMED} IS NULL THEN {name} END"))

@@ -46,7 +46,9 @@ def read_restatements(spark: SparkSession, path: str) -> DataFrame:
     return scorecards.select("run_date", *scorecards.drop("run_date").columns, change)
 
 
-def advance_register(register: StoredTable, changes: DataFrame, lines: DataFrame, first_run: date, last_run: date) -> None:
+def advance_register(
+    register: StoredTable, changes: DataFrame, lines: DataFrame, first_run: date, last_run: date
+) -> None:
     """Enter the breaks of every daily run up to `last_run` that the register has not seen yet.
 
     An empty register starts at `first_run`. Entries merge, so any number of runs is entered in one pass.

@@ -32,24 +32,24 @@ def catch_up(
     Every stage saves its progress below the warehouse's root, so a further call does only what is left or new.
     """
     spark, root = warehouse.spark, warehouse.root
-    dropped = Loader(spark, CHANGE_FILES, f"{root}/raw/dropped_changes")
-    landed = Loader(spark, CHANGE_FILES, f"{root}/raw/landed_changes")
-    settled = Loader(spark, SETTLEMENT_FILES, f"{root}/raw/settlements")
+    dropped = Loader(spark, CHANGE_FILES, f"{root}/raw/dropped")
+    landed = Loader(spark, CHANGE_FILES, f"{root}/raw/landed")
+    settled = Loader(spark, SETTLEMENT_FILES, f"{root}/raw/dropped")
 
     def seed_ledger() -> None:
         if not warehouse.transactions.exists():
             merge_transactions(warehouse.transactions, stage_transactions(raw_events))
 
     def land_and_load() -> None:
-        land_changes(backlog.messages, f"{root}/landing/cdc", f"{root}/landing/checkpoint").catch_up()
-        landed.watching(f"{root}/landing/cdc").catch_up()
+        land_changes(backlog.messages, f"{root}/landing", f"{root}/checkpoints/landing").catch_up()
+        landed.watching(f"{root}/landing", f"{root}/checkpoints/landed").catch_up()
 
     side_by_side(
         spark,
         seed_ledger,
         land_and_load,
-        dropped.watching(backlog.change_inbox).catch_up,
-        settled.watching(backlog.settlement_inbox).catch_up,
+        dropped.watching(backlog.change_inbox, f"{root}/checkpoints/dropped").catch_up,
+        settled.watching(backlog.settlement_inbox, f"{root}/checkpoints/settled").catch_up,
     )
     for loader in (dropped, landed):
         merge_new_loads(warehouse.transactions, loader.rows)

@@ -109,7 +109,8 @@ def compact_change_log(
     root = target or work_folder(spark, "compaction")
     compacted, leftovers = StoredTable(spark, f"{root}/compacted_events"), StoredTable(spark, f"{root}/leftover_events")
     compaction.compact_change_log(Books(spark, data_dir).raw_events(), horizon, compacted, leftovers)
-    return stage_deliveries(compacted.read()).select("source_table", "row_key", "cdc_lsn", "is_deleted", *DELIVERY_ORDER)
+    kept = stage_deliveries(compacted.read())
+    return kept.select("source_table", "row_key", "cdc_lsn", "is_deleted", *DELIVERY_ORDER)
 
 
 def reconciliation_delta(
@@ -134,7 +135,8 @@ def scorecard_restatements(
 ) -> DataFrame:
     """The scorecard of each daily run, showing how late data restated every business day."""
     books, path = Books(spark, data_dir), f"{target or work_folder(spark, 'restatements')}/run_scorecards"
-    break_tracking.store_run_scorecards(path, books.transaction_changes(), books.settlement_lines(), first_run, last_run)
+    changes, lines = books.transaction_changes(), books.settlement_lines()
+    break_tracking.store_run_scorecards(path, changes, lines, first_run, last_run)
     return break_tracking.read_restatements(spark, path)
 
 
@@ -148,7 +150,8 @@ def break_register(
     """The stored register of breaks across daily runs: when each appeared, how it changed and when it cleared."""
     books = Books(spark, data_dir)
     register = StoredTable(spark, f"{target or work_folder(spark, 'register')}/break_register", ledger.KEY)
-    break_tracking.advance_register(register, books.transaction_changes(), books.settlement_lines(), first_run, last_run)
+    changes, lines = books.transaction_changes(), books.settlement_lines()
+    break_tracking.advance_register(register, changes, lines, first_run, last_run)
     return register.read()
 
 

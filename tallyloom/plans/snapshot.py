@@ -13,7 +13,9 @@ from tallyloom.sources.folders import SUCCESS_MARKER, Folder
 from tallyloom.sources.landing import read_landing, snapshot_as_changes, write_landing
 
 
-def land_snapshot(spark: SparkSession, extracts: Mapping[str, DataFrame], lsn: int, taken_at: datetime, root: str) -> bool:
+def land_snapshot(
+    spark: SparkSession, extracts: Mapping[str, DataFrame], lsn: int, taken_at: datetime, root: str
+) -> bool:
     """Land every row of the extracts, by table name, unless `root` holds a complete snapshot. Says whether it did."""
     if Folder(spark, root).holds(SUCCESS_MARKER):
         return False

@@ -9,10 +9,12 @@ WITH candidates AS (
         doc ->> 'transaction_id' AS transaction_id,
         try_cast(doc ->> 'amount' AS DECIMAL(12, 2)) AS amount,
         doc ->> 'status' AS status,
-        timezone('UTC', try_cast(regexp_replace(doc ->> 'created_at', '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ)) AS created_at,
+        timezone('UTC', try_cast(regexp_replace(doc ->> 'created_at', '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ))
+            AS created_at,
         try_cast(doc ->> '__lsn' AS BIGINT) AS cdc_lsn,
         lower(doc ->> '__deleted') IS NOT DISTINCT FROM 'true' AS is_deleted
-    FROM (SELECT *, if(reason IS NULL, record, NULL) AS doc FROM change_file_lines) ANTI JOIN rejected_files USING (file_name)
+    FROM (SELECT *, if(reason IS NULL, record, NULL) AS doc FROM change_file_lines)
+    ANTI JOIN rejected_files USING (file_name)
     WHERE contains(file_name, 'payments.public.transactions/')
     UNION ALL BY NAME
     SELECT 3 AS merge_no, * FROM unwrap_transaction_messages

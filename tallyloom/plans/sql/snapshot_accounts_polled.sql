@@ -4,7 +4,7 @@ WITH RECURSIVE polls AS (
     SELECT * FROM (
         SELECT DISTINCT ON (account_id, run_time) stage_accounts.*, CAST(run_time AS DATE) AS run_date
         FROM stage_accounts
-        JOIN generate_series(TIMESTAMP '2026-03-23 06:00:00', TIMESTAMP '2026-03-29 06:00:00', INTERVAL 1 DAY) r(run_time)
+        JOIN generate_series(TIMESTAMP '2026-03-23 06:00', TIMESTAMP '2026-03-29 06:00', INTERVAL 1 DAY) r(run_time)
             ON timezone('UTC', loaded_at) <= run_time
         WHERE account_id IS NOT NULL AND cdc_lsn IS NOT NULL
         ORDER BY cdc_lsn DESC, file_name DESC, file_row_number DESC, loaded_at DESC
@@ -31,4 +31,5 @@ SELECT
 FROM polls p
 JOIN steps opening ON opening.account_id = p.account_id AND opening.day = p.run_date AND opening.held = p.run_date
 LEFT JOIN steps closing
-    ON closing.account_id = p.account_id AND closing.held_before = p.run_date AND closing.held IS DISTINCT FROM p.run_date
+    ON closing.account_id = p.account_id AND closing.held_before = p.run_date
+    AND closing.held IS DISTINCT FROM p.run_date

@@ -62,14 +62,18 @@ def field_drift(raw: DataFrame) -> DataFrame:
 
 def delivery_audit(raw: DataFrame) -> DataFrame:
     """Per table and load date: deliveries, and how many were invalid, new, repeated or overtaken by a later change."""
-    # All invalid rows of a table and day fold into one, which shares its null key with no real change.
-    marked = stage_deliveries(raw).withColumn("invalid", F.expr("row_key IS NULL OR cdc_lsn IS NULL"))
-    arrivals = marked.groupBy(
-        "source_table",
-        F.expr("CASE WHEN NOT invalid THEN row_key END AS row_key"),
-        F.when(F.col("invalid"), F.unix_date(utc_date("loaded_at"))).otherwise(F.expr("~cdc_lsn")).alias("newest_first"),
-    ).agg(F.min("loaded_at").alias("loaded_at"), F.count_if("invalid").alias("invalid"))
-
+    # A change arrives with its first delivery. The invalid rows of a table and day fold into one row.
+    is_valid = F.expr("row_key IS NOT NULL AND cdc_lsn IS NOT NULL")
+    arrivals = (
+        stage_deliveries(raw)
+        .groupBy(
+            "source_table",
+            F.when(is_valid, F.col("row_key")).alias("row_key"),
+            F.when(is_valid, F.bitwise_not("cdc_lsn")).alias("newest_first"),
+            F.when(~is_valid, utc_date("loaded_at")).alias("invalid_on"),
+        )
+        .agg(F.min("loaded_at").alias("loaded_at"), F.count_if(~is_valid).alias("invalid"))
+    )
     ranked = along(arrivals, ["source_table", "row_key"], ["newest_first"], first_arrival=running_min("loaded_at"))
     changes = ranked.selectExpr(
         "source_table",
@@ -78,6 +82,7 @@ def delivery_audit(raw: DataFrame) -> DataFrame:
         "invalid = 0 AS is_new",
         "invalid = 0 AND first_arrival < loaded_at AS is_overtaken",
     )
+    # Counting deliveries needs no record, so this second scan reads two small columns and parses nothing.
     deliveries = with_source_table(raw).selectExpr("source_table", "loaded_at", "true AS is_delivery", "0 AS invalid")
     daily = (
         changes.unionByName(deliveries, allowMissingColumns=True)
@@ -138,7 +143,8 @@ def landing_offset_gaps(raw: DataFrame) -> DataFrame:
     )
     chained = along(blocks, log, ["block"], end_before=previous(F.element_at("run_ends", -1)))
     runs = chained.select("*", F.posexplode("run_starts").alias("at", "run_start"))
-    gaps = runs.selectExpr(*log, "coalesce(get(run_ends, at - 1), end_before) + 1 AS gap_start", "run_start - 1 AS gap_end")
+    previous_run_end = "coalesce(get(run_ends, at - 1), end_before)"
+    gaps = runs.selectExpr(*log, f"{previous_run_end} + 1 AS gap_start", "run_start - 1 AS gap_end")
     return gaps.withColumn("missing_count", F.expr("gap_end - gap_start + 1")).where("missing_count > 0")
 
 

@@ -4,7 +4,8 @@ WITH present AS (
         CAST(parts.first_offset AS BIGINT) + file_row_number - 1 AS log_offset
     FROM (
         SELECT file_row_number,
-               regexp_extract(file_name, '([^/]+)\+(\d+)\+(\d+)\.json$', ['topic', 'partition_no', 'first_offset']) AS parts
+               regexp_extract(file_name, '([^/]+)\+(\d+)\+(\d+)\.json$', ['topic', 'partition_no', 'first_offset'])
+                   AS parts
         FROM cdc_events
     )
     WHERE parts.topic != ''

@@ -17,9 +17,10 @@ FROM (VALUES
     ('current_transactions', 'relationship', 'account_id', (SELECT count(*) FROM transactions_without_account)),
     ('reconcile_ledger', 'unique', 'transaction_id', (SELECT count(*) FROM (
         SELECT 1 FROM reconcile_ledger GROUP BY transaction_id HAVING count(transaction_id) > 1))),
-    ('reconcile_ledger', 'accepted_values', 'break_type', (SELECT count(*) FROM reconcile_ledger WHERE break_type NOT IN (
-        'MATCHED', 'AWAITING_SETTLEMENT', 'MISSING_SETTLEMENT', 'AMOUNT_MISMATCH',
-        'DUPLICATE_SETTLEMENT', 'ORPHAN_SETTLEMENT', 'STATUS_MISMATCH'))),
+    ('reconcile_ledger', 'accepted_values', 'break_type',
+        (SELECT count(*) FROM reconcile_ledger WHERE break_type NOT IN (
+            'MATCHED', 'AWAITING_SETTLEMENT', 'MISSING_SETTLEMENT', 'AMOUNT_MISMATCH',
+            'DUPLICATE_SETTLEMENT', 'ORPHAN_SETTLEMENT', 'STATUS_MISMATCH'))),
     ('reconcile_ledger', 'conservation', 'ledger_amount', (SELECT count(*) FROM value_conservation WHERE NOT passed)),
     ('daily_scorecard', 'unique', 'business_date', (SELECT count(*) FROM (
         SELECT 1 FROM daily_scorecard GROUP BY business_date HAVING count(business_date) > 1))),

@@ -7,7 +7,7 @@ ages AS (
     SELECT
         CAST(run_time AS DATE) AS run_date, limits.*, max(loaded_at) AS newest_loaded_at,
         epoch_us(any_value(run_time)) - epoch_us(max(loaded_at)) AS age
-    FROM generate_series(TIMESTAMP '2026-03-02 06:00:00', TIMESTAMP '2026-03-29 06:00:00', INTERVAL 1 DAY) runs(run_time)
+    FROM generate_series(TIMESTAMP '2026-03-02 06:00', TIMESTAMP '2026-03-29 06:00', INTERVAL 1 DAY) runs(run_time)
     JOIN (VALUES ('cdc_events', 30, 120), ('settlements', 26 * 60, 50 * 60)) limits(source_name, warn, error) ON true
     LEFT JOIN loads ON loads.source_name = limits.source_name AND epoch_us(loaded_at) <= epoch_us(run_time)
     GROUP BY ALL

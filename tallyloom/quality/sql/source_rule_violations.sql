@@ -2,7 +2,9 @@
 WITH cells AS (
     SELECT 'accounts' AS source_table, account_id AS row_key, cdc_lsn, column_name, cell
     FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM current_accounts)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (customer_name, email, country, tier, status, created_at, updated_at))
+    UNPIVOT INCLUDE NULLS (
+        cell FOR column_name IN (customer_name, email, country, tier, status, created_at, updated_at)
+    )
     UNION ALL
     SELECT 'transactions', transaction_id, cdc_lsn, column_name, cell
     FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM current_transactions WHERE NOT is_deleted)

@@ -10,8 +10,8 @@ FROM (VALUES
     ('stage_transactions', 'not_null', 'cdc_lsn', (SELECT count(*) - count(cdc_lsn) FROM stage_transactions)),
     ('stage_transactions', 'accepted_values', 'status',
         (SELECT count(*) FROM stage_transactions WHERE status NOT IN ('pending', 'succeeded', 'failed', 'refunded'))),
-    ('stage_settlements', 'unique', 'settlement_id',
-        (SELECT count(*) FROM (SELECT 1 FROM stage_settlements GROUP BY settlement_id HAVING count(settlement_id) > 1))),
+    ('stage_settlements', 'unique', 'settlement_id', (SELECT count(*) FROM (
+        SELECT 1 FROM stage_settlements GROUP BY settlement_id HAVING count(settlement_id) > 1))),
     ('stage_settlements', 'not_null', 'settlement_id', (SELECT count(*) - count(settlement_id) FROM stage_settlements)),
     ('stage_settlements', 'not_null', 'transaction_id',
         (SELECT count(*) - count(transaction_id) FROM stage_settlements)),

@@ -1,6 +1,6 @@
 -- uses: reconcile_ledger
 SELECT
     *,
-    CAST(CASE WHEN ledger_status = 'failed' OR ledger_amount IS NULL THEN 0 ELSE ledger_amount END AS DECIMAL(12, 2)) AS charged,
+    CAST(if(ledger_status = 'failed' OR ledger_amount IS NULL, 0, ledger_amount) AS DECIMAL(12, 2)) AS charged,
     CAST(coalesce(settled_amount, 0) AS DECIMAL(12, 2)) AS settled
 FROM reconcile_ledger

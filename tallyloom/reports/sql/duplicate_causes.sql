@@ -10,6 +10,7 @@ SELECT
         ELSE 'other'
     END AS cause,
     CAST(distinct_amount - ledger_amount AS DECIMAL(22, 2)) AS overpaid
-FROM reconcile_ledger JOIN (SELECT DISTINCT * EXCLUDE (file_name, loaded_at) FROM stage_settlements) USING (transaction_id)
+FROM reconcile_ledger
+JOIN (SELECT DISTINCT * EXCLUDE (file_name, loaded_at) FROM stage_settlements) USING (transaction_id)
 WHERE break_type = 'DUPLICATE_SETTLEMENT'
 GROUP BY transaction_id, ledger_amount, settlement_count

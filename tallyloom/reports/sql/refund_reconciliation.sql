@@ -1,5 +1,7 @@
 -- uses: live_refunds, stage_settlements
-WITH lines AS (SELECT DISTINCT * EXCLUDE (file_name, loaded_at) FROM stage_settlements WHERE transaction_id IS NOT NULL),
+WITH lines AS (
+    SELECT DISTINCT * EXCLUDE (file_name, loaded_at) FROM stage_settlements WHERE transaction_id IS NOT NULL
+),
 matched AS (
     SELECT
         coalesce(r.transaction_id, l.transaction_id) AS transaction_id,

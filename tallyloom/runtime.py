@@ -35,14 +35,12 @@ def tuning(spark: SparkSession, name: str) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="tallyloom-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallyloom-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

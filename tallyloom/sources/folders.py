@@ -1,6 +1,9 @@
-"""Looking at folders on any file system that Spark can reach, and writing one folder per day."""
+"""Folders on any file system that Spark can reach: looking at them, following them and writing one per day."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from tallyloom.session import stream_session
 
 # Spark leaves this file in a folder once a write has finished, unless the cluster turns that off.
 SUCCESS_MARKER = "_SUCCESS"
@@ -11,19 +14,23 @@ class Folder:
     """A path, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._arrays = spark._jvm.org.apache.commons.lang3.ArrayUtils
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
-        return self._files.exists(self._path_class(self._path, relative_path))
+        return self._files.exists(self._hadoop.Path(self._path, relative_path))
 
-    def names(self) -> list[str]:
-        """The names directly inside; none if the folder does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The names directly inside that match a glob pattern; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
+        # Fetched as one text, '{<path>,<path>}', since every call into the JVM takes a fraction of a millisecond.
+        listing = self._arrays.toString(paths)[1:-1]
+        return f",{listing}".split(f",{self._files.makeQualified(self._path).toString()}/")[1:]
 
     def size(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""
@@ -39,6 +46,11 @@ class Folder:
         self._files.mkdirs(self._path)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for a folder that receives files. Unlike Spark's default, it skips none for being old."""
+    return stream_session(spark).readStream.option("maxFileAge", "36500d")
+
+
 def replacing_days(rows: DataFrame, day: str) -> DataFrameWriter:
     """A writer with one folder per value of `day`, which replaces only the days that occur in `rows`.
 

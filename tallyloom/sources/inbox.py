@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.schemas import TEXT, layout
-from tallyloom.session import stream_session
-from tallyloom.sources.folders import Folder
+from tallyloom.sources.folders import Folder, file_stream
+
+# A long backlog is loaded in batches of this many files, so a failure repeats little work.
+FILES_PER_BATCH = 50_000
 
 # How `restore_files` keeps a file's name: as an escaped folder name above the part file.
 _RESTORED_NAME = r"^file_name=([^/]*)/[^/]*$"
@@ -22,11 +24,11 @@ def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool
 
     `file_name` is the path below `root`. `block_start` is the offset of the split that a line came from.
     """
-    folder = Folder(spark, root)
+    folder, reader = Folder(spark, root), spark.read
     if streaming:
         folder.create()
-    reader = (stream_session(spark).readStream if streaming else spark.read).schema(layout(value=TEXT))
-    text = reader.text(root, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+        reader = file_stream(spark).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    text = reader.schema(layout(value=TEXT)).text(root, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         _file_name(F.col("_metadata.file_path"), folder.absolute_path()).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -4,8 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.session import stream_session
-from tallyloom.sources.folders import Folder
+from tallyloom.sources.folders import Folder, file_stream
 from tallyloom.sources.tables import TABLES, read_table, table_path
 
 BATCHES = 3
@@ -16,7 +15,7 @@ _LEAST_PIECE_BYTES = 128 << 10
 
 def stream_table(spark: SparkSession, path: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files below `path` as they appear, with the declared schema of table `name`."""
-    reader = stream_session(spark).readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
+    reader = file_stream(spark).schema(TABLES[name]).option("recursiveFileLookup", "true")
     return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(path)
 
 

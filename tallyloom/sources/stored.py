@@ -24,7 +24,7 @@ from tallyloom.runtime import broadcast_if_small, reads_little
 from tallyloom.schemas import LONG, layout
 from tallyloom.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
-_FOLDER_NAME = re.compile(r"(\d+)-(base|increment)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(base|increment)(?:-([\w.-]+))?")
 _BOOKKEEPING = layout(_write=LONG, _removed=BooleanType())
 
 
@@ -62,11 +62,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._completed())
+        return any(self._is_complete(write) for write in reversed(self._started()))
 
     def labels(self) -> list[str]:
         """The labels of the completed writes, oldest first."""
-        return [write.label for write in self._completed() if write.label]
+        return [write.label for write in self._started() if write.label and self._is_complete(write)]
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the result."""
@@ -97,7 +97,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and read it back."""
-        if label not in self.labels():
+        if not self._has(label):
             self._write(rows, self._next_number(), "base", label)
         return self.read()
 
@@ -105,7 +105,7 @@ class StoredTable:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert.")
-        if label not in self.labels():
+        if not self._has(label):
             self._write(rows, self._next_number(), "increment", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, remove_if: Column | None = None) -> None:
@@ -115,7 +115,7 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append.")
-        if label in self.labels():
+        if self._has(label):
             return
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         live, number = self._live(), self._next_number()
@@ -143,19 +143,25 @@ class StoredTable:
         return [f"{self.path}/{write.folder}" for write in older if write.label not in newest_label]
 
     def _started(self) -> list[_Write]:
-        names = (_FOLDER_NAME.fullmatch(name) for name in self._folder.names())
+        names = (_FOLDER_NAME.fullmatch(name) for name in self._folder.names("[0-9]*-{base,increment}*"))
         return sorted(_Write(int(name[1]), name[2], name[3], name[0]) for name in names if name)
 
-    def _completed(self) -> list[_Write]:
-        started = self._started()
-        unconfirmed = {write.folder for write in started} - self._complete
-        self._complete.update(name for name in unconfirmed if self._folder.holds(f"{name}/{SUCCESS_MARKER}"))
-        return [write for write in started if write.folder in self._complete]
+    def _is_complete(self, write: _Write) -> bool:
+        if write.folder not in self._complete and self._folder.holds(f"{write.folder}/{SUCCESS_MARKER}"):
+            self._complete.add(write.folder)
+        return write.folder in self._complete
+
+    def _has(self, label: str | None) -> bool:
+        return bool(label) and any(write.label == label and self._is_complete(write) for write in self._started())
 
     def _live(self) -> list[_Write]:
         """The newest base and the increments after it."""
-        completed = self._completed()
-        return completed[max((at for at, write in enumerate(completed) if write.kind == "base"), default=0) :]
+        live = []
+        for write in filter(self._is_complete, reversed(self._started())):
+            live.append(write)
+            if write.kind == "base":
+                break
+        return live[::-1]
 
     def _next_number(self) -> int:
         return max((write.number for write in self._started()), default=0) + 1
@@ -180,5 +186,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str | None) -> None:
         folder = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
+        if not _FOLDER_NAME.fullmatch(folder):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}.")
         rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
         self._schemas = {folder: rows.schema}

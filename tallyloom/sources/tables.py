@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import schemas
+from tallyloom.sources.stored import StoredTable
 
 TABLES = {
     "cdc_events": schemas.CDC_EVENTS,
@@ -21,5 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema. Of one that a loader fills, only finished loads count."""
+    loads = StoredTable(spark, table_path(data_dir, name))
+    rows = loads.read() if loads.exists() else spark.read.schema(TABLES[name]).parquet(loads.path)
+    return rows.select(*TABLES[name].names)

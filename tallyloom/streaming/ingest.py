@@ -5,13 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyloom import schemas
 from tallyloom.runtime import broadcast_if_small, cached
+from tallyloom.schemas import REJECTED_FILES
 from tallyloom.sources import change_files, settlement_files
 from tallyloom.sources.inbox import rejections
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import TABLES, table_path
 from tallyloom.streaming.job import StreamJob, for_each_batch
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ class FileKind:
     """How one kind of file is found, cut into lines, validated and turned into raw rows."""
 
     name: str
-    raw_schema: StructType
+    raw_table: str
     scan: Callable[..., DataFrame]
     lines: Callable[[DataFrame], DataFrame]
     inspect: Callable[[DataFrame], DataFrame]
@@ -31,7 +31,7 @@ class FileKind:
 
 CHANGE_FILES = FileKind(
     name=change_files.FILE_KIND,
-    raw_schema=schemas.CDC_EVENTS,
+    raw_table="cdc_events",
     scan=change_files.scan_change_files,
     lines=change_files.split_records,
     inspect=change_files.inspect_records,
@@ -40,7 +40,7 @@ CHANGE_FILES = FileKind(
 
 SETTLEMENT_FILES = FileKind(
     name=settlement_files.FILE_KIND,
-    raw_schema=schemas.SETTLEMENTS,
+    raw_table="settlements",
     scan=settlement_files.scan_settlement_files,
     lines=settlement_files.number_lines,
     inspect=settlement_files.parse_lines,
@@ -49,25 +49,25 @@ SETTLEMENT_FILES = FileKind(
 
 
 class Loader:
-    """Loads one kind of file into `<target>/rows`, and reports those it refuses in `<target>/rejected`."""
+    """Loads one kind of file into its raw table in `data_dir`, and lists the files it refuses beside it."""
 
-    def __init__(self, spark: SparkSession, kind: FileKind, target: str):
+    def __init__(self, spark: SparkSession, kind: FileKind, data_dir: str):
         self.spark = spark
         self.kind = kind
-        self.target = target
-        self.rows = StoredTable(spark, f"{target}/rows", empty_schema=kind.raw_schema)
-        self.rejected = StoredTable(spark, f"{target}/rejected", empty_schema=schemas.REJECTED_FILES)
+        self.rows = StoredTable(spark, table_path(data_dir, kind.raw_table), empty_schema=TABLES[kind.raw_table])
+        self.rejected = StoredTable(spark, f"{data_dir}/rejected_{kind.name}_files", empty_schema=REJECTED_FILES)
 
-    def watching(self, inbox: str) -> StreamJob:
+    def watching(self, inbox: str, checkpoint: str) -> StreamJob:
         """The job that loads every file below `inbox` that has not been loaded yet."""
-        files = self.kind.scan(self.spark, inbox, streaming=True)
-        return for_each_batch(files, self.load, f"{self.target}/checkpoint")
+        return for_each_batch(self.kind.scan(self.spark, inbox, streaming=True), self.load, checkpoint)
 
     def load(self, files: DataFrame, label: str) -> None:
         """Load one batch of scanned files."""
-        with cached(self.kind.lines(files)) as lines, cached(rejections(self.kind.inspect(lines), self.kind.name)) as bad:
-            if refused := bad.count():
-                log.warning("Rejected %d %s files; %s says why", refused, self.kind.name, self.rejected.path)
-                self.rejected.append(bad, label)
-                lines = lines.join(broadcast_if_small(bad.select("file_name")), "file_name", "left_anti")
-            self.rows.append(self.kind.raw_rows(lines), label)
+        kind = self.kind
+        with cached(kind.lines(files)) as lines, cached(rejections(kind.inspect(lines), kind.name)) as refused:
+            accepted = lines
+            if count := refused.count():
+                log.warning("Rejected %d %s files; %s says why", count, kind.name, self.rejected.path)
+                self.rejected.append(refused, label)
+                accepted = lines.join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti")
+            self.rows.append(kind.raw_rows(accepted), label)

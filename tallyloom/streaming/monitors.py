@@ -58,5 +58,5 @@ def load_outages(spans: DataFrame, limits: Freshness = _LIMITS) -> DataFrame:
     next_load = F.lead("first_load").over(Window.partitionBy("topic").orderBy("slot"))
     silences = spans.select("topic", F.col("last_load").alias("silent_from"), next_load.alias("silent_until"))
     length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
-    graded = silences.withColumns({"silent_seconds": whole_units(length, MICROS_PER_SECOND), "grade": limits.grade(length)})
-    return graded.where("silent_until IS NOT NULL AND grade != 'pass'")
+    verdict = {"silent_seconds": whole_units(length, MICROS_PER_SECOND), "grade": limits.grade(length)}
+    return silences.withColumns(verdict).where("silent_until IS NOT NULL AND grade != 'pass'")

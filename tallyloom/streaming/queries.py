@@ -45,7 +45,7 @@ def _ingested(bodies: DataFrame, kind: FileKind) -> DataFrame:
     root = work_folder(bodies.sparkSession, "ingest")
     restore_files(bodies, f"{root}/inbox")
     loader = Loader(bodies.sparkSession, kind, f"{root}/raw")
-    loader.watching(f"{root}/inbox").catch_up()
+    loader.watching(f"{root}/inbox", f"{root}/checkpoint").catch_up()
     return loader.rows.read()
 
 

@@ -36,7 +36,9 @@ def maintain_current_transactions(changes: DataFrame, table: StoredTable, checkp
     return upsert_updates(ledger.as_ledger_rows(states.select(*ledger.KEY, "newest.*")), table, checkpoint)
 
 
-def maintain_open_breaks(changes: DataFrame, lines: DataFrame, as_of: date, table: StoredTable, checkpoint: str) -> StreamJob:
+def maintain_open_breaks(
+    changes: DataFrame, lines: DataFrame, as_of: date, table: StoredTable, checkpoint: str
+) -> StreamJob:
     """Keep `table`, keyed by transaction id, at the reconciliation's breaks while both sides arrive independently.
 
     The two streams share one state per id, so there is no stream-stream join and no limit on lateness.

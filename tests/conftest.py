@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.session import build_session
+from tests.odd_data import OddData, write_tables
 from tests.support import LARGE_DATA_SETTINGS, settings
 
 
@@ -30,11 +31,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(write_tables(tmp_path_factory.mktemp("odd"), OddData(seed=1).tables()))
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: on the plans for small input, and on those for large input with hot keys."""
-    small = {"spark.tallyloom.smallInputBytes": str(10**30)}
-    with settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else small):
+    with settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else {}):
         yield
 
 

@@ -29,12 +29,17 @@ ACCOUNTS = 40
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> Path:
     """Write a data folder. A table that is not given is empty."""
-    for name, schema in TABLES.items():
-        rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
-        pq.write_table(rows, table_path(str(folder), name))
+    for name in TABLES:
+        write_rows(Path(table_path(str(folder), name)), name, tables.get(name, []))
     return folder
 
 
+def write_rows(file: Path, table: str, rows: Sequence[dict]) -> None:
+    """Write one Parquet file with the schema of an input table."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), file)
+
+
 class OddData:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -111,7 +116,9 @@ class OddData:
         return {name: self.pick([None, *odd.get(name, [])]) if self.sometimes(0.05) else kept[name] for name in kept}
 
     def image(self, table: str) -> dict:
-        return self.account(self.skewed(ACCOUNTS)) if table == "accounts" else self.transaction(self.skewed(TRANSACTIONS))
+        if table == "accounts":
+            return self.account(self.skewed(ACCOUNTS))
+        return self.transaction(self.skewed(TRANSACTIONS))
 
     def table(self) -> str:
         return self.pick(["transactions"] * 13 + ["accounts"] * 6 + ["transactions_archive"])
@@ -195,6 +202,7 @@ class OddData:
         writer = csv.writer(text, quoting=self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerows([SETTLEMENT_LINE.names, *(self.line().values() for _ in range(self.random.randrange(8)))])
         lines = text.getvalue().splitlines()
-        lines.insert(len(lines) // 2, self.pick(["", "", ",,,,,,", " ", "a,b,,,,,,", 'a,b,"1,5",,,,', ",,,,,,2026-02-30"]))
+        odd_line = self.pick(["", "", ",,,,,,", " ", "a,b,,,,,,", 'a,b,"1,5",,,,', ",,,,,,2026-02-30"])
+        lines.insert(len(lines) // 2, odd_line)
         name = self.pick(["batch", "_late", "a b+c%20#", "../up", "naïve:[1]"])
         return {"file_name": f"settlements/{name}{number}.csv", "body": self.body(lines), "arrived_at": self.moment()}
