@@ -28,7 +28,7 @@ class Books:
 
     def raw_events(self) -> DataFrame:
         """One row per delivered change, of any topic."""
-        return across_all_cores(self._raw("cdc_events"), "file_name", "file_row_number")
+        return across_all_cores(self._raw("cdc_events"), ["file_name", "file_row_number"])
 
     def raw_settlements(self) -> DataFrame:
         """One row per loaded settlement line."""

@@ -58,11 +58,15 @@ def merge_positions(updates: DataFrame) -> DataFrame:
     return updates.groupBy("transaction_id").agg(*[merge(name).alias(name) for name, merge in MERGERS.items()])
 
 
-def reconcile_positions(
-    positions: DataFrame, as_of: date | Column, lag_days: int = SETTLEMENT_LAG_DAYS, keep: Sequence[str] = ()
+def as_matched(positions: DataFrame) -> DataFrame:
+    """Merged positions in the layout that `match_settlements` gives."""
+    return positions.select("*", "change.ledger.*").drop("change")
+
+
+def reconcile_matched(
+    matched: DataFrame, as_of: date | Column, lag_days: int = SETTLEMENT_LAG_DAYS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The reconciliation's rows for merged positions."""
-    matched = positions.select("*", "change.ledger.*")
+    """The reconciliation's rows for ids whose two sides are already matched."""
     return reportable(value_breaks(classify_breaks(matched, as_of, lag_days)), keep)
 
 
@@ -71,4 +75,4 @@ def reconcile_runs(
 ) -> DataFrame:
     """The reconciliation as each daily run saw it, with its `run_date`, from one scan of the raw tables."""
     positions = state_per_run(position_updates(changes, lines), ["transaction_id"], MERGERS, first_run, last_run)
-    return reconcile_positions(positions, F.col("run_date"), lag_days, keep=["run_date"])
+    return reconcile_matched(as_matched(positions), F.col("run_date"), lag_days, keep=["run_date"])

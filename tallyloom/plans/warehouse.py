@@ -98,8 +98,7 @@ class Warehouse:
         The staging models and the current accounts become views of the session; the others are stored.
         """
         staged = staged_models(raw_events, raw_settlements)
-        views = {**staged, "current_accounts": accounts.current_accounts(staged["stage_accounts"])}
-        for name, view in views.items():
+        for name, view in _views(staged).items():
             view.createOrReplaceTempView(name)
 
         def build_ledger() -> None:
@@ -107,6 +106,7 @@ class Warehouse:
             self.reconcile(staged["stage_settlements"], as_of)
 
         with cached(staged["stage_accounts"]) as account_changes:
+            views = _views({**staged, "stage_accounts": account_changes})
             view_results, *_ = side_by_side(
                 self.spark,
                 lambda: _inspect(views, staging_suite()),
@@ -144,6 +144,10 @@ class Warehouse:
         }
 
 
+def _views(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {**staged, "current_accounts": accounts.current_accounts(staged["stage_accounts"])}
+
+
 def _inspect(models: dict[str, DataFrame], suite: Suite) -> list[Row]:
     """One row per check and per model. A rule that every row breaks counts the rows within the checks' own scan."""
     counter = RowCheck(_ROW_COUNT, "*", F.lit(True))

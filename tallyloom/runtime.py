@@ -24,7 +24,6 @@ TUNING = {
 }
 
 _FIELD_OVERHEAD_BYTES = 16
-_BYTES_WORTH_A_TASK = 512 << 10
 
 
 def tuning(spark: SparkSession, name: str) -> int:
@@ -57,6 +56,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for several actions. The lineage stays, so lost blocks are recomputed."""
+    if reads_little(rows):
+        # By default Spark does not merge the near-empty shuffle partitions of a plan that it caches.
+        rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     rows.persist()
     try:
         yield rows
@@ -75,13 +77,12 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) < tuning(rows.sparkSession, "smallInputBytes")
 
 
-def across_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
-    """Deal a scan out by `columns` if it has too few splits to keep the cores busy with costly parsing.
+def across_all_cores(scan: DataFrame, columns: Sequence[str], bytes_per_task: int = 512 << 10) -> DataFrame:
+    """Deal a scan out by `columns` if it has too few splits to keep the cores busy with costly work per row.
 
     A table of ordinary size has splits enough and is not shuffled.
     """
-    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
-    pieces = min(cores, size // _BYTES_WORTH_A_TASK)
+    pieces = min(scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan) // bytes_per_task)
     return scan.repartition(pieces, *columns) if pieces > 1 and reads_little(scan) else scan
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.runtime import across_all_cores
 from tallyloom.schemas import TEXT, layout
 from tallyloom.sources.folders import Folder, file_stream
 
@@ -15,7 +16,7 @@ _RESTORED_NAME = r"^file_name=([^/]*)/[^/]*$"
 
 def restore_files(bodies: DataFrame, root: str) -> None:
     """Lay a table of `file_name` and `body` out as one file per row, written by the executors."""
-    spread = bodies.select("file_name", "body").repartition(bodies.sparkSession.sparkContext.defaultParallelism)
+    spread = across_all_cores(bodies.select("file_name", "body"), ["file_name"], bytes_per_task=16 << 10)
     spread.write.mode("append").partitionBy("file_name").text(root)
 
 

@@ -7,6 +7,7 @@ from tallyloom.functions.parsing import parse_as
 from tallyloom.functions.times import utc_clock
 from tallyloom.operators.records import with_csv_fields
 from tallyloom.operators.skew import join_lookup
+from tallyloom.runtime import checkpointed
 from tallyloom.schemas import SETTLEMENT_LINE, TEXT
 from tallyloom.sources.folders import replacing_days
 from tallyloom.sources.inbox import scan_text
@@ -26,11 +27,11 @@ def scan_settlement_files(spark: SparkSession, root: str, streaming: bool = Fals
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give scanned lines their `line_no` within the file, from 1, without gathering a file in one task.
 
-    Row ids are consecutive within a split, and the same on every scan of the same files. So each split only
-    needs to know its first id and how many lines come before it.
+    Row ids are consecutive within a split, so each split only needs to know how many lines come before it.
+    The ids are checkpointed, because a cluster that has changed size would split a second scan differently.
     """
     split = ["file_name", "block_start"]
-    rows = scanned.withColumn("row_id", F.monotonically_increasing_id())
+    rows = checkpointed(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     splits = rows.groupBy(*split).agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = splits.select(*split, (last_line_no - F.col("last_id")).alias("shift"))

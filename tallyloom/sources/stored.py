@@ -69,15 +69,20 @@ class StoredTable:
         return [write.label for write in self._started() if write.label and self._is_complete(write)]
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the result."""
+        """The table as it stands now. Later writes do not affect the result.
+
+        Applying increments takes one shuffle by key, which a join on the key then reuses. Small increments
+        to a large base take none: their keys are struck out of it as it is scanned.
+        """
         live = self._live()
         if not self.keys or len(live) <= 1:
             return self._scan(live, live).drop(*_BOOKKEEPING.names)
-        increments = self._scan(live[1:], live)
-        untouched = self._scan(live[:1], live).drop(*_BOOKKEEPING.names).alias("base")
+        base, increments = self._scan(live[:1], live), self._scan(live[1:], live)
+        if reads_little(base) or not reads_little(increments):
+            return self._resolved(base.unionByName(increments))
         same_key = " AND ".join(f"base.{key} <=> touched.{key}" for key in self.keys)
-        untouched = untouched.join(increments.alias("touched"), F.expr(same_key), "left_anti")
-        return untouched.unionByName(self._resolved(increments))
+        untouched = base.alias("base").join(increments.alias("touched"), F.expr(same_key), "left_anti")
+        return untouched.drop(*_BOOKKEEPING.names).unionByName(self._resolved(increments))
 
     def appended_after(self, label: str | None) -> DataFrame:
         """The rows appended since the write with this label; all rows for None."""

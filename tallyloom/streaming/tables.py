@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import total
 from tallyloom.models import accounts, ledger
-from tallyloom.models.positions import merge_positions, position_updates, reconcile_positions
+from tallyloom.models.positions import as_matched, merge_positions, position_updates, reconcile_matched
 from tallyloom.operators.changes import (
     CHANGE_ORDER,
     as_versions,
@@ -45,8 +45,8 @@ def maintain_open_breaks(
     """
 
     def apply(batch: DataFrame, _label: str) -> None:
-        with cached(batch) as touched:
-            breaks = reconcile_positions(touched, as_of).where("is_break")
+        with cached(as_matched(batch)) as touched:
+            breaks = reconcile_matched(touched, as_of).where("is_break")
             if table.exists():
                 cleared = table.lookup(touched.select(*ledger.KEY)).join(breaks, ledger.KEY, "left_anti")
                 breaks = breaks.unionByName(cleared.withColumn("is_break", F.lit(False)))

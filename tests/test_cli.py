@@ -42,8 +42,9 @@ def test_the_commands_chain_from_messages_to_a_scorecard(spark, tmp_path, capsys
         assert main([word.replace("@", f"{tmp_path}/") for word in command.split()]) == 0
 
     payment = {"transaction_id": "t1", "account_id": 1, "amount": 5, "status": "succeeded", "created_at": "2026-03-08"}
+    owner = {"account_id": 1, "updated_at": "2026-03-01"}
     messages = [
-        message(1, {"op": "c", "after": {"account_id": 1}, "source": {"lsn": 1}}, topic="payments.public.accounts"),
+        message(1, {"op": "c", "after": owner, "source": {"lsn": 1}}, topic="payments.public.accounts"),
         message(2, {"op": "c", "after": payment, "source": {"lsn": 2}}),
     ]
     write_rows(tmp_path / "broker/1.parquet", "change_messages", messages)

@@ -8,7 +8,7 @@ from tallyloom.models.accounts import current_accounts
 from tallyloom.models.books import Books
 from tallyloom.models.ledger import KEY, current_transactions
 from tallyloom.models.staging import stage_accounts, stage_transactions
-from tallyloom.period import EXTRACT_LSN, RUN_DATE, WEEK_START
+from tallyloom.period import EXTRACT_LSN, WEEK_START
 from tallyloom.plain_sql import completed, statement
 from tallyloom.plans import catch_up as catching_up
 from tallyloom.plans import queries
@@ -19,8 +19,8 @@ from tallyloom.plans.warehouse import ChecksFailed, Warehouse
 from tallyloom.sources.replay import stream_table
 from tallyloom.sources.stored import StoredTable
 from tests.builders import account, day, events, instant, line, message, settlements, transaction
-from tests.odd_data import write_rows
-from tests.support import assert_same_rows, bag, by_key, run_sql
+from tests.odd_data import write_rows, write_tables
+from tests.support import assert_same_rows, bag, run_sql
 
 SOUND_CHANGES = [account(1), transaction("t1"), transaction("t2", loaded=instant(9, 5, 45))]
 SOUND_LINES = [line("t1"), line("t2")]
@@ -127,12 +127,20 @@ def test_repeating_one_run_replaces_only_its_scorecard(spark, odd_dir, tmp_path)
     assert_same_rows(repeated, run_sql(statement("scorecard_restatements"), odd_dir))
 
 
-def test_applying_the_delta_once_or_twice_gives_the_new_reconciliation(spark, odd_dir, tmp_path):
+def test_applying_the_delta_once_or_twice_gives_the_new_reconciliation(spark, tmp_path):
+    changes = [
+        transaction("untouched"),
+        transaction("added", loaded=instant(29)),
+        transaction("changed", created_at=instant(28, 1)),
+        transaction("removed"),
+        transaction("removed", 2, deleted=True, loaded=instant(29)),
+    ]
+    data_dir = str(write_tables(tmp_path / "data", {"cdc_events": changes}))
     for _ in range(2):
-        delta = queries.reconciliation_delta(spark, odd_dir, target=str(tmp_path))
-        assert {row["change_kind"] for row in by_key(delta, *KEY).values()} == {"added", "removed", "changed"}
+        delta = queries.reconciliation_delta(spark, data_dir, target=str(tmp_path))
+        assert bag(delta, *KEY, "change_kind") == {(kind, kind): 1 for kind in ("added", "changed", "removed")}
         stored = StoredTable(spark, f"{tmp_path}/handed_over", KEY).read()
-        assert_same_rows(stored, run_sql(statement("reconcile_ledger"), odd_dir))
+        assert_same_rows(stored, run_sql(statement("reconcile_ledger"), data_dir))
 
 
 def test_compaction_keeps_the_current_state_and_is_stable(spark, odd_dir, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.stored import StoredTable
 from tests.builders import frame
-from tests.support import bag
+from tests.support import bag, physical_plan, settings
 
 
 @pytest.fixture
@@ -36,6 +36,15 @@ def test_an_upsert_writes_only_its_own_rows(spark, opened, rows):
     assert spark.read.parquet(f"{table.path}/000002-increment").count() == 1
 
 
+def test_small_increments_are_applied_without_shuffling_a_large_base(spark, opened, rows):
+    table = opened()
+    table.replace(rows((None, 1), *[(str(number), 1) for number in range(20_000)]))
+    table.upsert(rows(("7", 2), ("8", 0), (None, 2)), remove_if=F.col("value") == 0)
+    with settings(spark, {"spark.tallyloom.smallInputBytes": "20000"}):
+        assert "BroadcastHashJoin" in physical_plan(table.read())
+        assert bag(table.read(), "value") == {(1,): 19_998, (2,): 2}
+
+
 def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(opened, rows):
     before = opened().replace(rows(("a", 1)))
     failing = rows(("a", 2), ("b", 2)).repartition(2).where("assert_true(key = 'a' OR rand() > 1) IS NULL")
