@@ -20,9 +20,11 @@ from tallyloom.plans.warehouse import ChecksFailed, Warehouse
 from tallyloom.session import build_session
 from tallyloom.sources.broker import subscribe
 from tallyloom.sources.replay import stream_table
+from tallyloom.sources.tables import table_path
 from tallyloom.streaming.ingest import CHANGE_FILES, SETTLEMENT_FILES, Loader
 from tallyloom.streaming.job import StreamJob
 from tallyloom.streaming.landing import land_changes
+from tallyloom.streaming.live import LiveTables
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +109,14 @@ def _load(options: argparse.Namespace) -> None:
     _run_stream(loader.watching(options.inbox, options.checkpoint), options.follow)
 
 
+def _maintain(options: argparse.Namespace) -> None:
+    """Keep one live table up to date from the raw tables, which must be folders."""
+    spark = build_session()
+    tables = LiveTables(spark, lambda name: stream_table(spark, table_path(options.data, name), name), options.target)
+    live = tables.open_breaks(options.date) if options.table == "open_breaks" else getattr(tables, options.table)()
+    _run_stream(live.job, options.follow)
+
+
 def _run_stream(job: StreamJob, follow: bool) -> None:
     if follow:
         job.keep_running().awaitTermination()
@@ -125,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     query, build, daily = command("query", _query), command("build", _build), command("daily", _daily)
-    land, load = command("land", _land), command("load", _load)
+    land, load, maintain = command("land", _land), command("load", _load), command("maintain", _maintain)
 
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' shows")
     query.add_argument("parameters", nargs="*", metavar="name=value", help="for example as_of=2026-03-28")
@@ -138,14 +148,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("kind", choices=_FILE_KINDS)
     load.add_argument("--inbox", required=True, help="the folder that the files land in")
     load.add_argument("--checkpoint", required=True, help="where to remember which of its files have been loaded")
+    maintain.add_argument("table", choices=[name for name in vars(LiveTables) if not name.startswith("_")])
 
-    for job in (query, build, daily, load):
+    for job in (query, build, daily, load, maintain):
         job.add_argument("--data", required=True, help="the folder of input tables")
-    for job in (build, daily, land):
+    for job in (build, daily, land, maintain):
         job.add_argument("--target", required=True, help="the folder that the job keeps its output in")
-    for job in (build, daily):
+    for job in (build, daily, maintain):
         job.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    for job in (land, load):
+    for job in (land, load, maintain):
         job.add_argument("--follow", action="store_true", help="keep running, with a batch every minute")
     return parser
 

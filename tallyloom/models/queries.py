@@ -8,6 +8,7 @@ from tallyloom import period
 from tallyloom.models import accounts, ledger, reconciliation, staging
 from tallyloom.models.books import Books
 from tallyloom.models.publishing import publish_reconciliation
+from tallyloom.operators.changes import dedupe_changes
 from tallyloom.runtime import work_folder
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table
@@ -48,6 +49,11 @@ def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.transaction_history(Books(spark, data_dir).transaction_changes())
 
 
+def account_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct change of every account with the delivery that counts. Unlike the history, it shows deletes."""
+    return dedupe_changes(Books(spark, data_dir).account_changes(), accounts.KEY)
+
+
 def account_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every committed version of every account with its validity interval, stored as a table."""
     table = StoredTable(spark, f"{target or work_folder(spark, 'history')}/account_history")
@@ -61,6 +67,11 @@ def transactions_with_account_version(spark: SparkSession, data_dir: str) -> Dat
     return accounts.with_account_version(live, books.account_history())
 
 
+def settlement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the processor says about each transaction id: lines, amount, fees, first batch and first payment."""
+    return reconciliation.rollup_settlements(Books(spark, data_dir).settlement_lines())
+
+
 def reconcile_ledger(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
--- uses: stage_accounts
+-- uses: account_change_log
 SELECT
     md5(concat(account_id, '|', cdc_lsn)) AS account_version_key,
     account_id, customer_name, email, country, tier, status, created_at,
@@ -6,11 +6,6 @@ SELECT
     lead(cdc_source_ts) OVER in_log_order AS valid_to,
     lead(cdc_source_ts) OVER in_log_order IS NULL AS is_current,
     cdc_lsn
-FROM (
-    SELECT DISTINCT ON (account_id, cdc_lsn) *
-    FROM stage_accounts
-    WHERE account_id IS NOT NULL AND cdc_lsn IS NOT NULL
-    ORDER BY file_name DESC, file_row_number DESC, loaded_at DESC
-)
+FROM account_change_log
 WINDOW in_log_order AS (PARTITION BY account_id ORDER BY cdc_lsn)
 QUALIFY NOT is_deleted

@@ -17,7 +17,9 @@ VERSION_KEYS = [*KEY, "run_date"]
 
 
 def poll_accounts(history: StoredTable, accounts: DataFrame, run_date: date) -> None:
-    """Advance the history with the current accounts. A date that has been polled is not polled again."""
+    """Advance the history with the current accounts. A date up to the last one polled changes nothing."""
+    if any(date.fromisoformat(polled) >= run_date for polled in history.labels()):
+        return
     so_far = history.read() if history.exists() else None
     history.upsert(poll_changes(so_far, accounts, KEY, run_time(run_date)), label=run_date.isoformat())
 

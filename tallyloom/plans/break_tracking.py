@@ -16,22 +16,19 @@ _SCORECARD_SCHEMA = """business_date date, transactions bigint, breaks bigint, b
                        amount_at_risk decimal(22, 2), run_date date"""
 
 
-def update_reconciliation(table: StoredTable, deltas: StoredTable, new: DataFrame, as_of: date) -> DataFrame:
+def update_reconciliation(table: StoredTable, delta_root: str, new: DataFrame, as_of: date) -> DataFrame:
     """Bring the stored reconciliation up to `new`, and return what changed.
 
-    The delta is stored before it is applied, so a retry hands over the same rows and leaves the same table.
+    Each day's delta is stored below `delta_root` before it is applied, so a retry hands over the same rows
+    and leaves the same table.
     """
-    delta = deltas.replace(differences(table.read(), new, KEY), label=as_of.isoformat())
-    apply_delta(table, delta)
+    label = as_of.isoformat()
+    delta = StoredTable(table.spark, f"{delta_root}/{label}").replace(differences(table.read(), new, KEY), label)
+    table.upsert(delta.select(*KEY, "new.*"), label, remove_if=F.isnull("break_type"))
     sides = [f"{side}.{name} AS {side}_{name}" for name in ("break_type", "amount_at_risk") for side in ("old", "new")]
     return delta.selectExpr(*KEY, "change_kind", *sides)
 
 
-def apply_delta(table: StoredTable, delta: DataFrame) -> None:
-    """Insert, update and delete the stored reconciliation's rows as the result of `differences` says."""
-    table.upsert(delta.select(*KEY, "new.*"), remove_if=F.isnull("break_type"))
-
-
 def store_run_scorecards(path: str, changes: DataFrame, lines: DataFrame, first_run: date, last_run: date) -> None:
     """Store the scorecard that each of these daily runs saw, one folder per run, leaving other runs alone."""
     scorecards = daily_scorecard(reconcile_runs(changes, lines, first_run, last_run), within=["run_date"])

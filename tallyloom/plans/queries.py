@@ -123,7 +123,7 @@ def reconciliation_delta(
         yesterday = as_of - timedelta(days=1)
         table.replace(Books(spark, data_dir, loaded_by=run_time(yesterday)).reconciliation(yesterday))
     today = Books(spark, data_dir).reconciliation(as_of)
-    return break_tracking.update_reconciliation(table, StoredTable(spark, f"{root}/delta"), today, as_of)
+    return break_tracking.update_reconciliation(table, f"{root}/deltas", today, as_of)
 
 
 def scorecard_restatements(

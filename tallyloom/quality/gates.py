@@ -58,7 +58,10 @@ def freshness_at(raw: DataFrame, now: datetime, limits: Freshness) -> DataFrame:
 def freshness_by_run(
     sources: Mapping[str, DataFrame], first_run: date, last_run: date, limits: Mapping[str, Freshness] = FRESHNESS
 ) -> DataFrame:
-    """How stale each raw table was at the start of each daily run, from one scan of its load times."""
+    """How stale each raw table was at the start of each daily run, from one scan of its load times.
+
+    The loads are reduced to one row per run before the window carries the newest one forward.
+    """
 
     def graded(name: str, raw: DataFrame) -> DataFrame:
         arrivals = (

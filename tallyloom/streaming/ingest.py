@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.runtime import broadcast_if_small, cached
+from tallyloom.operators.skew import join_lookup
+from tallyloom.runtime import cached
 from tallyloom.schemas import REJECTED_FILES
 from tallyloom.sources import change_files, settlement_files
 from tallyloom.sources.inbox import rejections
@@ -28,6 +29,12 @@ class FileKind:
     inspect: Callable[[DataFrame], DataFrame]
     raw_rows: Callable[[DataFrame], DataFrame]
 
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The raw rows of all the sound files below `root`, as one batch and without storing them."""
+        lines = self.lines(self.scan(spark, root))
+        refused = rejections(self.inspect(lines), self.name).select("file_name")
+        return self.raw_rows(join_lookup(lines, refused, ["file_name"], "left_anti"))
+
 
 CHANGE_FILES = FileKind(
     name=change_files.FILE_KIND,
@@ -69,5 +76,5 @@ class Loader:
             if count := refused.count():
                 log.warning("Rejected %d %s files; %s says why", count, kind.name, self.rejected.path)
                 self.rejected.append(refused, label)
-                accepted = lines.join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti")
+                accepted = join_lookup(lines, refused.select("file_name"), ["file_name"], "left_anti")
             self.rows.append(kind.raw_rows(accepted), label)

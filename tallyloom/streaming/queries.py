@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tallyloom.models import ledger, staging
 from tallyloom.operators.records import text_fields, with_json_object
 from tallyloom.period import RUN_DATE
 from tallyloom.runtime import work_folder
@@ -14,11 +13,10 @@ from tallyloom.schemas import TEXT
 from tallyloom.sources.inbox import restore_files
 from tallyloom.sources.landing import read_landing
 from tallyloom.sources.replay import replay_table
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table
-from tallyloom.streaming import monitors, tables
 from tallyloom.streaming.ingest import CHANGE_FILES, SETTLEMENT_FILES, FileKind, Loader
 from tallyloom.streaming.landing import land_changes
+from tallyloom.streaming.live import LiveTables
 
 
 def land_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,64 +65,41 @@ def ingest_settlement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(read_table(spark, data_dir, "settlement_files"), SETTLEMENT_FILES)
 
 
+def _replayed(spark: SparkSession, data_dir: str) -> LiveTables:
+    root = work_folder(spark, "replay")
+    return LiveTables(spark, lambda name: replay_table(spark, data_dir, name, root), root)
+
+
 def stream_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transactions, maintained batch by batch under late, reordered and replayed files."""
-    root = work_folder(spark, "current-transactions")
-    changes = staging.stage_transactions(replay_table(spark, data_dir, "cdc_events", root))
-    table = StoredTable(spark, f"{root}/current_transactions", ledger.KEY)
-    tables.maintain_current_transactions(changes, table, f"{root}/checkpoint").catch_up()
-    return table.read().drop("_loaded_at")
+    return _replayed(spark, data_dir).current_transactions().caught_up().drop("_loaded_at")
 
 
 def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account history, maintained batch by batch, with intervals repaired when a change comes late."""
-    root = work_folder(spark, "account-history")
-    changes = staging.stage_accounts(replay_table(spark, data_dir, "cdc_events", root))
-    table = StoredTable(spark, f"{root}/account_changes", tables.HISTORY_KEYS)
-    tables.maintain_account_history(changes, table, f"{root}/checkpoint").catch_up()
-    return tables.read_account_history(table)
+    return _replayed(spark, data_dir).account_history().caught_up()
 
 
 def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed in which every change of the at-least-once log appears exactly once."""
-    root = work_folder(spark, "distinct-changes")
-    deliveries = staging.stage_deliveries(replay_table(spark, data_dir, "cdc_events", root))
-    monitors.feed_distinct_changes(deliveries, f"{root}/feed", f"{root}/checkpoint").catch_up()
-    return spark.read.schema(monitors.FEED_SCHEMA).parquet(f"{root}/feed")
+    return _replayed(spark, data_dir).distinct_changes().caught_up()
 
 
 def stream_open_breaks(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The open breaks, maintained while ledger changes and settlement lines arrive independently."""
-    root = work_folder(spark, "open-breaks")
-    changes = staging.stage_transactions(replay_table(spark, data_dir, "cdc_events", root))
-    lines = staging.stage_settlements(replay_table(spark, data_dir, "settlements", root))
-    table = StoredTable(spark, f"{root}/open_breaks", ledger.KEY)
-    tables.maintain_open_breaks(changes, lines, as_of, table, f"{root}/checkpoint").catch_up()
-    return table.read()
+    return _replayed(spark, data_dir).open_breaks(as_of).caught_up()
 
 
 def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live ledger totals per day, currency and status, following each transaction as it changes or is deleted."""
-    root = work_folder(spark, "ledger-totals")
-    changes = staging.stage_transactions(replay_table(spark, data_dir, "cdc_events", root))
-    counted = StoredTable(spark, f"{root}/counted", ledger.KEY)
-    totals = StoredTable(spark, f"{root}/totals", tables.TOTALS_KEYS)
-    tables.maintain_ledger_totals(changes, counted, totals, f"{root}/checkpoint").catch_up()
-    return totals.read()
+    return _replayed(spark, data_dir).ledger_totals().caught_up()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries by operation, and their load delay, per table and commit hour."""
-    root = work_folder(spark, "hourly-activity")
-    deliveries = staging.stage_deliveries(replay_table(spark, data_dir, "cdc_events", root))
-    table = StoredTable(spark, f"{root}/activity", monitors.ACTIVITY_KEYS)
-    monitors.monitor_hourly_activity(deliveries, table, f"{root}/checkpoint").catch_up()
-    return table.read()
+    return _replayed(spark, data_dir).hourly_activity().caught_up()
 
 
 def stream_load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a topic went without a load for too long."""
-    root = work_folder(spark, "load-outages")
-    spans = StoredTable(spark, f"{root}/load_spans", monitors.LOAD_SPAN_KEYS)
-    monitors.monitor_loads(replay_table(spark, data_dir, "cdc_events", root), spans, f"{root}/checkpoint").catch_up()
-    return monitors.load_outages(spans.read())
+    return _replayed(spark, data_dir).load_outages().caught_up()

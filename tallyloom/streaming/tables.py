@@ -1,6 +1,7 @@
 """Stored tables that streams of staged rows keep up to date. Each batch writes only the rows it changes.
 
-Where a result is an aggregate per key, Spark's state store holds it and a batch never reads the table.
+Where a result is an aggregate per key, Spark's state store holds it and a batch costs only its own size.
+Where a batch must revise what earlier ones wrote, it looks its keys up in the table, which is scanned for them.
 """
 
 from datetime import date

@@ -5,6 +5,8 @@ import pytest
 from tallyloom.catalog import all_queries
 from tallyloom.cli import main, query_arguments
 from tallyloom.drills.injection import Rates
+from tallyloom.models.ledger import KEY
+from tallyloom.sources.stored import StoredTable
 from tests.builders import day, instant, message
 from tests.odd_data import write_rows
 from tests.support import bag, settings
@@ -58,3 +60,5 @@ def test_the_commands_chain_from_messages_to_a_scorecard(spark, tmp_path, capsys
     assert set(json.loads(capsys.readouterr().out).values()) == {1}
     run("query daily_scorecard as_of=2026-03-09 --data @data --output @scorecard")
     assert bag(spark.read.parquet(f"{tmp_path}/scorecard"), "amount_mismatch", "amount_at_risk") == {(1, 0.5): 1}
+    run("maintain open_breaks --data @data --target @live --date 2026-03-09")
+    assert bag(StoredTable(spark, f"{tmp_path}/live/open_breaks_2026-03-09", KEY).read(), *KEY) == {("t1",): 1}

@@ -43,6 +43,7 @@ def test_change_files_load_once_with_lineage_and_a_bad_line_rejects_its_file(spa
         ("old.json", 1, '{"new":{"field":[]}}'),
     ]
     assert bag(loader.rejected.read()) == {("cdc", "cut.json", 3, 2, 3, "invalid_json"): 1}
+    assert_same_rows(CHANGE_FILES.read(spark, f"{tmp_path}/in box").drop("loaded_at"), raw.drop("loaded_at"))
 
 
 def test_settlement_lines_are_typed_by_position_and_load_once(spark, tmp_path):
@@ -70,6 +71,7 @@ def test_one_malformed_settlement_line_rejects_its_whole_file(spark, tmp_path, c
     loader = load(spark, SETTLEMENT_FILES, tmp_path, {**files, "sound": f"\n{SOUND_LINE}"})
     assert bag(loader.rows.read(), "file_name") == {("sound",): 1}
     assert bag(loader.rejected.read()) == {("settlement", name, 2, 1, 4, why): 1 for name, (_, why) in faults.items()}
+    assert bag(SETTLEMENT_FILES.read(spark, f"{tmp_path}/in box"), "file_name") == {("sound",): 1}
     assert "Rejected 6 settlement files" in caplog.text
 
 
