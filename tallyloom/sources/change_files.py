@@ -34,5 +34,10 @@ def inspect_records(records: DataFrame) -> DataFrame:
 
 
 def as_raw_events(records: DataFrame) -> DataFrame:
-    """Records as rows of the raw table, loaded now. The JSON stays text, so no field can break a load."""
-    return records.select("record", "file_name", "file_row_number", F.current_timestamp().alias("loaded_at"))
+    """Records as rows of the raw table, loaded now. The JSON stays text, so no field can break a load.
+
+    Landed files are small and of mixed topics. One shuffle here gives large files of one topic each, which
+    every later read of another topic can skip. Spark splits a busy topic between tasks.
+    """
+    by_topic = records.withColumn("topic", F.substring_index("file_name", "/dt=", 1)).hint("rebalance", "topic")
+    return by_topic.select("record", "file_name", "file_row_number", F.current_timestamp().alias("loaded_at"))

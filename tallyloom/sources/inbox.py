@@ -11,7 +11,7 @@ from tallyloom.sources.folders import Folder, file_stream
 FILES_PER_BATCH = 50_000
 
 # How `restore_files` keeps a file's name: as an escaped folder name above the part file.
-_RESTORED_NAME = r"^file_name=([^/]*)/[^/]*$"
+_RESTORED_NAME = r"^[^/]*/file_name=([^/]*)/[^/]*$"
 
 
 def restore_files(bodies: DataFrame, root: str) -> None:
@@ -23,7 +23,8 @@ def restore_files(bodies: DataFrame, root: str) -> None:
 def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool) -> DataFrame:
     """The files below `root`, at any depth, as `value` per file or per line.
 
-    `file_name` is the path below `root`. `block_start` is the offset of the split that a line came from.
+    `file_name` starts with the name of `root` itself, as in `cdc/<topic>/...`. `block_start` is the offset of
+    the split that a line came from.
     """
     folder, reader = Folder(spark, root), spark.read
     if streaming:
@@ -39,7 +40,7 @@ def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool
 
 def _file_name(uri: Column, root: str) -> Column:
     path = _unescaped(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""))
-    relative = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
+    relative = F.substr(path, F.lit(root.rindex("/") + 2))
     restored = _unescaped(F.regexp_extract(relative, _RESTORED_NAME, 1))
     return F.when(relative.rlike(_RESTORED_NAME), restored).otherwise(relative)
 

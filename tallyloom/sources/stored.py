@@ -134,7 +134,7 @@ class StoredTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the increments into a new base."""
+        """Fold the increments of a keyed table into a new base."""
         self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
@@ -193,5 +193,7 @@ class StoredTable:
         folder = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}.")
+        if number == 1 and self._folder.names("[!._]*"):
+            raise FileExistsError(f"{self.path} holds other files, which this table would hide from its readers.")
         rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
         self._schemas = {folder: rows.schema}

@@ -12,6 +12,9 @@ from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import monitors, tables
 from tallyloom.streaming.job import StreamJob
 
+# Compaction rewrites a whole table. At one batch a minute, this makes it a daily event.
+BATCHES_PER_COMPACTION = 1_440
+
 
 class LiveTable(NamedTuple):
     """A streaming job, and how to read what it maintains."""
@@ -34,7 +37,7 @@ class LiveTables:
     root: str
 
     def _table(self, name: str, keys: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", keys)
+        return StoredTable(self.spark, f"{self.root}/{name}", keys, max_increments=BATCHES_PER_COMPACTION)
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"

@@ -45,6 +45,13 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     )
 
 
+def mapping(rows: DataFrame, *columns: str) -> dict:
+    """Two columns as a dictionary. The first must be unique."""
+    pairs = list(bag(rows, *columns).elements())
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -13,7 +13,7 @@ from tallyloom.operators.merge import changes_since, merge_changes
 from tallyloom.operators.polling import snapshot_scd2
 from tallyloom.runtime import checkpointed
 from tests.builders import account, clock, day, events, frame, instant, transaction
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, mapping
 
 DELETED_ACCOUNT = [
     account(1, 10, committed=instant(1)),
@@ -58,7 +58,7 @@ def test_only_a_strictly_greater_position_replaces_a_stored_row(spark):
     columns = "key string, cdc_lsn long, value string"
     target = frame(spark, columns, [(key, 30, "stored") for key in "abcd"])
     incoming = frame(spark, columns, [("a", 20, "new"), ("b", 30, "new"), ("c", 40, "new"), ("e", 1, "new")])
-    merged = dict(iter(bag(merge_changes(target, incoming, ["key"]), "key", "value")))
+    merged = mapping(merge_changes(target, incoming, ["key"]), "key", "value")
     assert merged == {"a": "stored", "b": "stored", "c": "new", "d": "stored", "e": "new"}
 
 

@@ -5,7 +5,7 @@ import pytest
 from tallyloom.operators.checks import accepted_values, not_null, one_current, relationship, run_checks, unique
 from tallyloom.quality.gates import FRESHNESS, batch_arrival, freshness_at
 from tests.builders import day, frame, instant, line, settlements
-from tests.support import bag
+from tests.support import bag, mapping
 
 COLUMNS = "id string, parent int, is_current boolean"
 TICK = timedelta(microseconds=1)
@@ -27,7 +27,7 @@ def test_each_check_counts_and_lists_its_own_kind_of_damage(spark, suite):
     rows = [("a", 1, True)] * 3 + [(None, None, False)] * 2 + [("A", 9, False), ("", 9, True), ("b ", 2, True)]
     damaged = frame(spark, COLUMNS, rows)
     expected = {"not_null": 2, "accepted_values": 3, "unique": 1, "one_current": 1, "relationship": 2}
-    assert dict(iter(bag(run_checks("model", damaged, suite), "check_name", "failures"))) == expected
+    assert mapping(run_checks("model", damaged, suite), "check_name", "failures") == expected
     assert {check.name: check.offenders(damaged).count() for check in suite} == expected
 
 

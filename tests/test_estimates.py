@@ -16,7 +16,7 @@ from tallyloom.operators.line_fit import fit_lines
 from tallyloom.plain_sql import completed, statement
 from tests.builders import day, frame, line, money, settlements, transaction
 from tests.odd_data import write_tables
-from tests.support import assert_same_rows, bag, by_key, records, run_sql
+from tests.support import assert_same_rows, bag, by_key, mapping, records, run_sql
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -155,7 +155,7 @@ def test_a_stored_risk_model_scores_null_and_unseen_traits_at_the_overall_rate(s
     history += [("calm", None, money("-5"), None, False)] * 400
     RiskModel(spark, str(tmp_path)).train(frame(spark, f"{traits}, is_break boolean", history))
     cases = frame(spark, traits, [(category, None, None, None) for category in ("risky", "calm", "unseen", None)])
-    scores = dict(iter(bag(RiskModel(spark, str(tmp_path)).score(cases), "merchant_category", "break_probability")))
+    scores = mapping(RiskModel(spark, str(tmp_path)).score(cases), "merchant_category", "break_probability")
     assert scores["calm"] < scores["unseen"] == scores[None] < scores["risky"]
     assert scores[None] == pytest.approx(0.1, abs=0.01)
 

@@ -10,12 +10,12 @@ from tallyloom.functions.numbers import uniform_draw
 from tallyloom.functions.parsing import parse_clock, parse_date, parse_instant
 from tallyloom.functions.times import clock_from_millis, first_run_seeing, hour_start, instant_at, whole_units
 from tests.builders import clock, day, frame, instant
-from tests.support import bag, settings
+from tests.support import bag, mapping, settings
 
 
 def applied(spark, function, data_type: str, inputs) -> dict:
     rows = frame(spark, f"value {data_type}", [(value,) for value in inputs])
-    return dict(iter(bag(rows.select("value", function(F.col("value")).alias("result")))))
+    return mapping(rows.select("value", function(F.col("value")).alias("result")))
 
 
 def test_times_are_moved_to_utc_by_their_offset(spark):

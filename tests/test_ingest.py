@@ -29,7 +29,7 @@ def load(spark, kind: FileKind, folder: Path, files: dict[str, str], modified: i
 
 
 def test_change_files_load_once_with_lineage_and_a_bad_line_rejects_its_file(spark, tmp_path):
-    first = "cdc/topic/dt=2026-03-08/hr=02/topic+0+1 %41.json"
+    first = "topic/dt=2026-03-08/hr=02/topic+0+1 %41.json"
     files = {first: '{"a":1}\r\n  \n\n{"a":1}\n7', "cut.json": '{}\n\n{"a":\nx\n', "empty.json": ""}
     load(spark, CHANGE_FILES, tmp_path, files)
     forget_last_commit(tmp_path / "checkpoint")
@@ -37,12 +37,12 @@ def test_change_files_load_once_with_lineage_and_a_bad_line_rejects_its_file(spa
 
     raw = read_table(spark, f"{tmp_path}/data", "cdc_events")
     assert sorted(bag(raw.where("loaded_at IS NOT NULL"), "file_name", "file_row_number", "record").elements()) == [
-        (first, 1, '{"a":1}'),
-        (first, 2, '{"a":1}'),
-        (first, 3, "7"),
-        ("old.json", 1, '{"new":{"field":[]}}'),
+        ("in box/old.json", 1, '{"new":{"field":[]}}'),
+        (f"in box/{first}", 1, '{"a":1}'),
+        (f"in box/{first}", 2, '{"a":1}'),
+        (f"in box/{first}", 3, "7"),
     ]
-    assert bag(loader.rejected.read()) == {("cdc", "cut.json", 3, 2, 3, "invalid_json"): 1}
+    assert bag(loader.rejected.read()) == {("cdc", "in box/cut.json", 3, 2, 3, "invalid_json"): 1}
     assert_same_rows(CHANGE_FILES.read(spark, f"{tmp_path}/in box").drop("loaded_at"), raw.drop("loaded_at"))
 
 
@@ -69,9 +69,10 @@ def test_one_malformed_settlement_line_rejects_its_whole_file(spark, tmp_path, c
     }
     files = {name: f"header\n{SOUND_LINE}\n\n{line}\n" for name, (line, _) in faults.items()}
     loader = load(spark, SETTLEMENT_FILES, tmp_path, {**files, "sound": f"\n{SOUND_LINE}"})
-    assert bag(loader.rows.read(), "file_name") == {("sound",): 1}
-    assert bag(loader.rejected.read()) == {("settlement", name, 2, 1, 4, why): 1 for name, (_, why) in faults.items()}
-    assert bag(SETTLEMENT_FILES.read(spark, f"{tmp_path}/in box"), "file_name") == {("sound",): 1}
+    assert bag(loader.rows.read(), "file_name") == {("in box/sound",): 1}
+    reports = {("settlement", f"in box/{name}", 2, 1, 4, reason): 1 for name, (_, reason) in faults.items()}
+    assert bag(loader.rejected.read()) == reports
+    assert bag(SETTLEMENT_FILES.read(spark, f"{tmp_path}/in box"), "file_name") == {("in box/sound",): 1}
     assert "Rejected 6 settlement files" in caplog.text
 
 

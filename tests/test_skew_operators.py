@@ -16,7 +16,7 @@ from tallyloom.operators.ranges import repeat_rows
 from tallyloom.operators.skew import MAX_PROBE_ROWS, hot_keys, join_lookup
 from tallyloom.operators.timeline import as_of_join, flatten_versions
 from tests.builders import clock, frame
-from tests.support import assert_same_rows, bag, records, settings
+from tests.support import assert_same_rows, bag, mapping, records, settings
 
 SPREAD_SETTINGS = {"spark.tallyloom.sliceRows": "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -106,7 +106,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(3).sample(range(100, 160), 60)
     hub = [(1_000, spoke) for spoke in range(950, 1_050)]
     edges = [*zip(chain, chain[1:]), *hub, (5, 4), (4, 5), (7, 7)]
-    roots = dict(iter(bag(connected_components(frame(spark, "a long, b long", edges), "a", "b"))))
+    roots = mapping(connected_components(frame(spark, "a long, b long", edges), "a", "b"))
     assert roots == {5: 4} | dict.fromkeys(range(101, 160), 100) | dict.fromkeys(range(951, 1_050), 950)
 
 

@@ -99,6 +99,12 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(opened, rows):
     assert all(folder.exists() for folder in superseded)
 
 
+def test_a_folder_with_other_data_is_not_taken_over(opened, rows):
+    rows(("a", 1)).write.parquet(opened().path)
+    with pytest.raises(FileExistsError):
+        opened().upsert(rows(("b", 1)))
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(opened, rows):
     assert opened(empty_schema=rows().schema).read().columns == ["key", "value"]
     with pytest.raises(FileNotFoundError):
