@@ -41,7 +41,7 @@ def initial_snapshot_load(
     """Land the rows of both source tables as the first records of a change log, and read them back typed."""
     root = f"{target or work_folder(spark, 'snapshot')}/snapshot"
     extracts = {table: read_table(spark, data_dir, f"source_{table}") for table in SOURCE_TABLES}
-    snapshot.land_snapshot(spark, extracts, lsn, taken_at, root)
+    snapshot.land_snapshot(extracts, lsn, taken_at, root)
     return snapshot.read_snapshot(spark, root)
 
 
@@ -175,9 +175,11 @@ def daily_reconciliation_run(
     return outcome.as_frame(spark)
 
 
-def broker_to_scorecard(spark: SparkSession, data_dir: str, as_of: date = date(2026, 4, 2)) -> DataFrame:
+def broker_to_scorecard(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 4, 2), target: str | None = None
+) -> DataFrame:
     """The scorecard after landing, loading and merging all the messages and files that are still waiting."""
-    books, warehouse = Books(spark, data_dir), _warehouse(spark, None)
+    books, warehouse = Books(spark, data_dir), _warehouse(spark, target)
     change_inbox, settlement_inbox = f"{warehouse.root}/inbox/cdc", f"{warehouse.root}/inbox/settlements"
     side_by_side(
         spark,

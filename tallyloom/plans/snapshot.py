@@ -9,19 +9,13 @@ from pyspark.sql.types import StructType
 
 from tallyloom.models.staging import SOURCE_TABLES, typed_records
 from tallyloom.schemas import TEXT
-from tallyloom.sources.folders import SUCCESS_MARKER, Folder
 from tallyloom.sources.landing import read_landing, snapshot_as_changes, write_landing
 
 
-def land_snapshot(
-    spark: SparkSession, extracts: Mapping[str, DataFrame], lsn: int, taken_at: datetime, root: str
-) -> bool:
+def land_snapshot(extracts: Mapping[str, DataFrame], lsn: int, taken_at: datetime, root: str) -> bool:
     """Land every row of the extracts, by table name, unless `root` holds a complete snapshot. Says whether it did."""
-    if Folder(spark, root).holds(SUCCESS_MARKER):
-        return False
     records = [snapshot_as_changes(rows, table, lsn, taken_at) for table, rows in extracts.items()]
-    write_landing(reduce(DataFrame.unionByName, records), root)
-    return True
+    return write_landing(reduce(DataFrame.unionByName, records), root)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:

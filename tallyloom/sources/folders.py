@@ -1,4 +1,6 @@
-"""Folders on any file system that Spark can reach: looking at them, following them and writing one per day."""
+"""Folders on any file system that Spark can reach: looking at them, following them and writing to them."""
+
+import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -51,6 +53,16 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return stream_session(spark).readStream.option("maxFileAge", "36500d")
 
 
+def write_once(spark: SparkSession, writer: DataFrameWriter, root: str) -> bool:
+    """Write to `root` unless a write there has finished before, and say whether this one ran."""
+    if Folder(spark, root).holds(SUCCESS_MARKER):
+        return False
+    # With an attempt id of its own, the write does not adopt the task output that a dead job left behind.
+    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    writer.mode("append").options(**MARK_SUCCESS, **attempt).save(root)
+    return True
+
+
 def replacing_days(rows: DataFrame, day: str) -> DataFrameWriter:
     """A writer with one folder per value of `day`, which replaces only the days that occur in `rows`.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.runtime import across_all_cores
 from tallyloom.schemas import TEXT, layout
-from tallyloom.sources.folders import Folder, file_stream
+from tallyloom.sources.folders import Folder, file_stream, write_once
 
 # A long backlog is loaded in batches of this many files, so a failure repeats little work.
 FILES_PER_BATCH = 50_000
@@ -15,9 +15,9 @@ _RESTORED_NAME = r"^[^/]*/file_name=([^/]*)/[^/]*$"
 
 
 def restore_files(bodies: DataFrame, root: str) -> None:
-    """Lay a table of `file_name` and `body` out as one file per row, written by the executors."""
+    """Lay a table of `file_name` and `body` out as one file per row, unless that has been done."""
     spread = across_all_cores(bodies.select("file_name", "body"), ["file_name"], bytes_per_task=16 << 10)
-    spread.write.mode("append").partitionBy("file_name").text(root)
+    write_once(bodies.sparkSession, spread.write.format("text").partitionBy("file_name"), root)
 
 
 def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType, IntegerType, StructField, TimestampTy
 
 from tallyloom.functions.times import utc_clock
 from tallyloom.schemas import DATE, TEXT, TOPIC_PREFIX, layout
-from tallyloom.sources.folders import MARK_SUCCESS
+from tallyloom.sources.folders import write_once
 
 FOLDER_COLUMNS = ("topic", "dt", "hr")
 RECORDS_PER_FILE = 1_000
@@ -48,10 +48,10 @@ def with_folders(records: DataFrame) -> DataFrame:
     return records.select("record", "topic", clock.cast("date").alias("dt"), hour.alias("hr"))
 
 
-def write_landing(records: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Add a batch of records to the landing area. Nothing is shuffled, so a busy hour stays spread out."""
-    writer = with_folders(records).write.mode("append").partitionBy(*FOLDER_COLUMNS)
-    writer.options(maxRecordsPerFile=records_per_file, **MARK_SUCCESS).text(root)
+def write_landing(records: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> bool:
+    """Land a batch of records, unless `root` holds a complete one. Nothing is shuffled, so a busy hour stays spread."""
+    writer = with_folders(records).write.format("text").partitionBy(*FOLDER_COLUMNS)
+    return write_once(records.sparkSession, writer.option("maxRecordsPerFile", records_per_file), root)
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.folders import Folder, file_stream
+from tallyloom.sources.folders import Folder, file_stream, write_once
 from tallyloom.sources.tables import TABLES, read_table, table_path
 
 BATCHES = 3
@@ -30,7 +30,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     if files <= batches:
         pieces = batches * min(spark.sparkContext.defaultParallelism, ceil(size / batches / _LEAST_PIECE_BYTES))
         path = f"{work_dir}/replay/{name}"
-        read_table(spark, data_dir, name).repartitionByRange(pieces, _ARRIVAL[name]).write.parquet(path)
+        in_pieces = read_table(spark, data_dir, name).repartitionByRange(pieces, _ARRIVAL[name])
+        write_once(spark, in_pieces.write.format("parquet"), path)
         files, size = Folder(spark, path).size()
     # A batch stops short of the limit, so leave room for the file that would cross it.
     return stream_table(spark, path, name, ceil(size / batches + size / files))

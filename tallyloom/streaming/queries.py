@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over a whole input table in `data_dir` and read back when it has caught up."""
+"""The streaming jobs, each run over a whole input table in `data_dir` and read back when it has caught up.
+
+A job keeps its output and progress below `target`, and resumes from there. Without one it starts in a new work folder.
+"""
 
 from datetime import date
 
@@ -19,9 +22,9 @@ from tallyloom.streaming.landing import land_changes
 from tallyloom.streaming.live import LiveTables
 
 
-def land_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_change_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the broker's messages as hourly JSON files, and describe every line that was written."""
-    root = work_folder(spark, "landing")
+    root = target or work_folder(spark, "landing")
     messages = replay_table(spark, data_dir, "change_messages", root)
     land_changes(messages, f"{root}/cdc", f"{root}/checkpoint").catch_up()
     landed = with_json_object(read_landing(spark, f"{root}/cdc"), "record", MapType(TEXT, TEXT), "fields")
@@ -39,17 +42,17 @@ def land_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ingested(bodies: DataFrame, kind: FileKind) -> DataFrame:
-    root = work_folder(bodies.sparkSession, "ingest")
+def _ingested(bodies: DataFrame, kind: FileKind, target: str | None) -> DataFrame:
+    root = target or work_folder(bodies.sparkSession, "ingest")
     restore_files(bodies, f"{root}/inbox")
     loader = Loader(bodies.sparkSession, kind, f"{root}/raw")
     loader.watching(f"{root}/inbox", f"{root}/checkpoint").catch_up()
     return loader.rows.read()
 
 
-def ingest_cdc_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_cdc_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load each waiting change file once into a raw table, and show every row with its operation and LSN."""
-    raw = _ingested(read_table(spark, data_dir, "cdc_files"), CHANGE_FILES)
+    raw = _ingested(read_table(spark, data_dir, "cdc_files"), CHANGE_FILES, target)
     return with_json_object(raw, "record", text_fields(["__op", "__lsn"]), "fields").select(
         "file_name",
         "file_row_number",
@@ -60,46 +63,48 @@ def ingest_cdc_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_settlement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_settlement_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load each waiting settlement file once into a typed raw table, refusing malformed files whole."""
-    return _ingested(read_table(spark, data_dir, "settlement_files"), SETTLEMENT_FILES)
+    return _ingested(read_table(spark, data_dir, "settlement_files"), SETTLEMENT_FILES, target)
 
 
-def _replayed(spark: SparkSession, data_dir: str) -> LiveTables:
-    root = work_folder(spark, "replay")
+def _replayed(spark: SparkSession, data_dir: str, target: str | None) -> LiveTables:
+    root = target or work_folder(spark, "replay")
     return LiveTables(spark, lambda name: replay_table(spark, data_dir, name, root), root)
 
 
-def stream_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The current transactions, maintained batch by batch under late, reordered and replayed files."""
-    return _replayed(spark, data_dir).current_transactions().caught_up().drop("_loaded_at")
+    return _replayed(spark, data_dir, target).current_transactions().caught_up().drop("_loaded_at")
 
 
-def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The account history, maintained batch by batch, with intervals repaired when a change comes late."""
-    return _replayed(spark, data_dir).account_history().caught_up()
+    return _replayed(spark, data_dir, target).account_history().caught_up()
 
 
-def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A feed in which every change of the at-least-once log appears exactly once."""
-    return _replayed(spark, data_dir).distinct_changes().caught_up()
+    return _replayed(spark, data_dir, target).distinct_changes().caught_up()
 
 
-def stream_open_breaks(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def stream_open_breaks(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, target: str | None = None
+) -> DataFrame:
     """The open breaks, maintained while ledger changes and settlement lines arrive independently."""
-    return _replayed(spark, data_dir).open_breaks(as_of).caught_up()
+    return _replayed(spark, data_dir, target).open_breaks(as_of).caught_up()
 
 
-def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Live ledger totals per day, currency and status, following each transaction as it changes or is deleted."""
-    return _replayed(spark, data_dir).ledger_totals().caught_up()
+    return _replayed(spark, data_dir, target).ledger_totals().caught_up()
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Deliveries by operation, and their load delay, per table and commit hour."""
-    return _replayed(spark, data_dir).hourly_activity().caught_up()
+    return _replayed(spark, data_dir, target).hourly_activity().caught_up()
 
 
-def stream_load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_outages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every stretch in which a topic went without a load for too long."""
-    return _replayed(spark, data_dir).load_outages().caught_up()
+    return _replayed(spark, data_dir, target).load_outages().caught_up()

@@ -69,6 +69,18 @@ def test_plan_for_large_input_equals_the_sql(results_as_if_large, odd_dir, name)
     assert_same_rows(results_as_if_large[name].result(), run_sql(statement(name), odd_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["account_statements", "linked_accounts", "transactions_without_account"])
+def test_a_result_survives_losing_all_that_executors_hold(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result, run_sql(statement(name), odd_dir))
+
+
 def test_every_query_copes_with_empty_tables(spark, tmp_path):
     data_dir = str(write_tables(tmp_path, {}))
     for name, computed in run_all(spark, QUERIES, data_dir).items():

@@ -112,6 +112,11 @@ def test_catching_up_resumes_after_a_stop_and_then_takes_only_what_is_new(spark,
     assert warehouse.transactions.labels() == merges
 
 
+def test_running_the_whole_chain_again_counts_nothing_twice(spark, odd_dir, tmp_path):
+    first, second = (bag(queries.broker_to_scorecard(spark, odd_dir, target=str(tmp_path))) for _ in range(2))
+    assert first == second
+
+
 @pytest.mark.parametrize("job", [queries.break_register, queries.snapshot_accounts_polled])
 def test_a_job_over_daily_runs_can_be_continued_and_repeated(spark, odd_dir, tmp_path, job):
     for days in (0, 1, 4, 6, 6, 3):

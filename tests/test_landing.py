@@ -88,8 +88,12 @@ def test_a_running_job_lands_messages_as_they_come(spark, tmp_path):
 
 def test_a_snapshot_is_taken_once_with_money_as_text(spark, odd_dir, tmp_path):
     extract = read_table(spark, odd_dir, "source_transactions")
-    taken = [land_snapshot(spark, {"transactions": extract}, 5, instant(8, 2), str(tmp_path)) for _ in range(2)]
+    left_by_dead_job = tmp_path / "_temporary/0/task_202603080000_0001_m_000000/topic=stale/dt=2026-03-08/hr=02/part-0"
+    left_by_dead_job.parent.mkdir(parents=True)
+    left_by_dead_job.write_text("{}\n")
+    taken = [land_snapshot({"transactions": extract}, 5, instant(8, 2), str(tmp_path)) for _ in range(2)]
     assert taken == [True, False]
+    assert read_landing(spark, str(tmp_path)).count() == extract.count()
     hour = tmp_path / "topic=payments.public.transactions/dt=2026-03-08/hr=02"
     assert line_counts(hour) == [extract.count() - 1_000, 1_000]
     landed = [json.loads(text) for file in hour.glob("part-*") for text in file.read_text().splitlines()]
