@@ -21,7 +21,7 @@ def merge_transactions(table: StoredTable, changes: DataFrame, label: str | None
 
 def merge_recent_transactions(table: StoredTable, changes: DataFrame) -> None:
     """Upsert those of all the staged changes that were loaded since the table's lookback bound."""
-    merge_transactions(table, changes_since(changes, table.read()) if table.exists() else changes)
+    merge_transactions(table, changes_since(changes, table.greatest("_loaded_at")) if table.exists() else changes)
 
 
 def preview_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tallyloom.operators.changes import latest
 from tallyloom.operators.merge import append_new_columns
-from tallyloom.runtime import broadcast_if_small, reads_little
+from tallyloom.runtime import broadcast_if_small, checkpointed, reads_little
 from tallyloom.schemas import LONG, layout
 from tallyloom.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
@@ -100,6 +100,21 @@ class StoredTable:
         listed = wanted if reads_little(stored) else broadcast_if_small(wanted)
         return self._resolved(stored.join(listed, wanted.columns, "left_semi").select(*stored.columns))
 
+    def greatest(self, column: str) -> DataFrame:
+        """One row with the greatest value of `column` in the current rows.
+
+        The greatest value ever written is nearly always still current, and confirming that takes no shuffle.
+        """
+        live = self._live()
+        stored = self._scan(live, live)
+        if len(live) > 1 and not reads_little(stored):
+            ever_greatest = checkpointed(stored.orderBy(F.desc(column)).select(*self.keys, column).limit(1))
+            its_key_now = self.lookup(ever_greatest.select(*self.keys))
+            still_current = checkpointed(its_key_now.select(column).join(ever_greatest, column, "left_semi"))
+            if not still_current.isEmpty():
+                return still_current
+        return self.read().agg(F.max(column).alias(column))
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and read it back."""
         if not self._has(label):

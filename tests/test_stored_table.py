@@ -88,6 +88,15 @@ def test_lookup_gives_the_current_rows_of_the_wanted_keys(opened, rows):
     assert bag(opened().lookup(rows(("a", 0), ("b", 0), ("z", 0)).select("key"))) == {("a", 2): 1}
 
 
+@pytest.mark.usefixtures("either_size")
+def test_the_greatest_value_is_that_of_a_current_row(opened, rows):
+    opened().upsert(rows(("a", 9), ("b", 5)))
+    opened().upsert(rows(("c", 7)))
+    assert bag(opened().greatest("value")) == {(9,): 1}
+    opened().upsert(rows(("a", 1)))
+    assert bag(opened().greatest("value")) == {(7,): 1}
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(opened, rows):
     table = opened(max_increments=2)
     for value in range(3):
