@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ranges import days_between
 from tallyloom.runtime import checkpointed
 
+# Only the last weeks shape a forecast, so a stray old date does not pad the history with empty days.
+HISTORY = timedelta(weeks=3)
+
 # A day's weight in the level halves with every so many days of age.
 HALF_LIFE_DAYS = 4.0
 
@@ -27,7 +30,8 @@ def forecast_volumes(lines: DataFrame, first_day: date, days: int = 7) -> DataFr
     volumes = checkpointed(daily_volumes(lines))
     weekday = F.weekday("batch_date").alias("weekday")
     since = volumes.where(F.col("batch_date") < first_day).groupBy("currency").agg(F.min("batch_date").alias("since"))
-    every_day = F.explode(days_between(F.col("since"), F.lit(first_day + timedelta(days=days - 1))))
+    start = F.greatest("since", F.lit(first_day - HISTORY))
+    every_day = F.explode(days_between(start, F.lit(first_day + timedelta(days=days - 1))))
     series = since.select("currency", every_day.alias("batch_date")).join(volumes, ["currency", "batch_date"], "left")
     series = checkpointed(series.fillna(0, ["actual_lines"]).select("*", weekday))
     past = series.where(F.col("batch_date") < first_day)

@@ -18,7 +18,7 @@ _ADDED_FIELDS = {
     "__table": "envelope.source.table",
     "__lsn": "envelope.source.lsn",
     "__source_ts_ms": "envelope.source.ts_ms",
-    "__deleted": "CAST(CAST(is_deleted AS STRING) AS VARIANT)",
+    "__deleted": "CAST(is_deleted AS STRING)",
 }
 
 
@@ -68,5 +68,8 @@ def unwrap_changes(messages: DataFrame) -> DataFrame:
     """
     opened = open_envelopes(messages, MapType(TEXT, VariantType()), VariantType())
     own = F.map_filter("image", lambda name, _: ~name.isin(*_ADDED_FIELDS))
-    added = F.map_from_arrays(F.lit(list(_ADDED_FIELDS)), F.array(*map(F.expr, _ADDED_FIELDS.values())))
-    return opened.select("topic", "record_ts", F.to_json(F.map_concat(own, added)).alias("record"))
+    added = F.struct(*[F.expr(value).alias(name) for name, value in _ADDED_FIELDS.items()])
+    parts = opened.withColumns({"own": F.to_json(own), "added": F.to_json(added, {"ignoreNullFields": "false"})})
+    # The two objects are joined as text. Joining them as maps would stop the stream at an image that repeats a name.
+    record = "if(own = '{}', added, concat(left(own, length(own) - 1), ',', substr(added, 2))) AS record"
+    return parts.selectExpr("topic", "record_ts", record)

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach: looking at them, following them and writing to them."""
 
+import re
 import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,9 +31,9 @@ class Folder:
         if not self._files.exists(self._path):
             return []
         paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
-        # Fetched as one text, '{<path>,<path>}', since every call into the JVM takes a fraction of a millisecond.
+        # Fetched as one text, '{<uri>,<uri>}', since every call into the JVM takes a fraction of a millisecond.
         listing = self._arrays.toString(paths)[1:-1]
-        return f",{listing}".split(f",{self._files.makeQualified(self._path).toString()}/")[1:]
+        return [uri.rpartition("/")[2] for uri in re.split(r",(?=[\w+.-]+:/)", listing) if uri]
 
     def size(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""

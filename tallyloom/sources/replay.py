@@ -10,7 +10,7 @@ from tallyloom.sources.tables import TABLES, read_table, table_path
 BATCHES = 3
 
 _ARRIVAL = {"cdc_events": "loaded_at", "settlements": "loaded_at", "change_messages": "record_ts"}
-_LEAST_PIECE_BYTES = 128 << 10
+_PIECE_BYTES = 128 << 10
 
 
 def stream_table(spark: SparkSession, path: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     path = table_path(data_dir, name)
     files, size = Folder(spark, path).size()
     if files <= batches:
-        pieces = batches * min(spark.sparkContext.defaultParallelism, ceil(size / batches / _LEAST_PIECE_BYTES))
+        pieces = batches * min(spark.sparkContext.defaultParallelism, size // (batches * _PIECE_BYTES) + 1)
         path = f"{work_dir}/replay/{name}"
         in_pieces = read_table(spark, data_dir, name).repartitionByRange(pieces, _ARRIVAL[name])
         write_once(spark, in_pieces.write.format("parquet"), path)

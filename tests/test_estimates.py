@@ -116,12 +116,12 @@ def test_the_forecast_beats_repeating_the_week_before(spark, data_root):
     assert sum(abs(lines - expected) for _, _, lines, expected in forecast) < naive_error
 
 
-def test_the_forecast_follows_the_week_and_ignores_the_days_it_predicts(spark):
+def test_the_forecast_follows_the_week_and_ignores_reloads_stray_dates_and_the_days_it_predicts(spark):
     weekdays = [line("t", batch_date=day(number)) for number in range(1, 22) for _ in range(40 if number % 7 else 0)]
     future = [line("t", batch_date=day(22), currency=currency) for currency in ("USD", "EUR")]
     blind, informed = (
         by_key(forecast_volumes(settlements(spark, lines), day(22)), "batch_date")
-        for lines in (weekdays, weekdays * 2 + future)
+        for lines in (weekdays, weekdays * 2 + future + [line("t", batch_date=day(1) - timedelta(days=400))])
     )
     expected = [blind[day(number)]["expected_lines"] for number in range(22, 29)]
     assert expected == pytest.approx([40] * 6 + [0], abs=1)

@@ -47,6 +47,11 @@ def test_a_delete_carries_the_old_row_and_missing_metadata_is_null(spark, tmp_pa
     assert flat == [{"id": 1, **dict.fromkeys(ADDED), "__op": "d", "__deleted": "true"}]
 
 
+def test_an_empty_image_or_one_that_repeats_a_name_still_lands(spark, tmp_path):
+    flat = unwrapped(spark, tmp_path, [message(1, '{"after":{}}'), message(2, '{"after":{"id":1,"id":2}}')])
+    assert [(record.get("id"), len(record)) for record in flat] == [(None, 5), (2, 6)]
+
+
 def test_tombstones_broken_messages_and_foreign_topics_land_nothing(spark, tmp_path):
     values = [None, '{"op":"c","after":{"id":1}', {"op": "t"}, {"op": "d", "after": {}}, {"after": '{"id":1}'}]
     topics = ["payments_public_transactions", "trial.payments.public.transactions"]
