@@ -62,7 +62,7 @@ def _cells(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFram
     return residuals.groupBy(*keys, "tried", F.expr(cell)).agg(*means, F.sum("weight").alias("weight")).drop("cell")
 
 
-def _refit(key, cells):
+def _refit(key: tuple[object, ...], cells: pd.DataFrame) -> pd.DataFrame:
     """One group's best line so far, how far it can at most be from the best of all, and the next line to try."""
     x, y, weight = (cells[name].to_numpy(float) for name in ("x", "y", "weight"))
 

@@ -15,9 +15,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyloom.operators.ranges import coarse_to_fine
 from tallyloom.operators.skew import hot_keys
 from tallyloom.runtime import checkpointed, reads_little
 
+_BRANCHING = 16
+
 
 class Measure(Protocol):
     """A window function that can be computed slice by slice."""
@@ -120,13 +123,25 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
 def _sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Add `_slice`, the number of the key's cuts at or before the row, by binary search."""
-    sliced = rows.join(F.broadcast(cuts), F.struct(*keys) == F.col("_key"), "left")
+    """Add `_key`, which is null unless the key is hot, and `_slice`, the number of its cuts at or before the row.
+
+    A row finds its slice from coarse to fine, one digit of the number per join. Handing it all of a key's
+    cuts at once would have Spark copy thousands of them for every row.
+    """
+    numbered = cuts.select("_key", F.posexplode("_cuts")).selectExpr("_key", "pos + 1 AS number", "col AS cut")
+    passed = "coalesce(array_size(filter(_cuts, cut -> cut <= _place)), 0)"
+    sliced = rows.join(F.broadcast(cuts.select("_key")), F.struct(*keys) == F.col("_key"), "left")
     sliced = sliced.withColumns({"_slice": F.lit(0), "_place": F.struct(*order)})
-    for power in reversed(range(most_cuts.bit_length())):
-        further = f"_slice + {1 << power}"
-        sliced = sliced.withColumn("_slice", F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, _slice)"))
-    return sliced.drop("_cuts", "_hits", "_place")
+    for stride in coarse_to_fine(most_cuts, _BRANCHING):
+        offset = f"number % {stride * _BRANCHING}"
+        branches = (
+            numbered.where(f"number % {stride} = 0 AND {offset} > 0")
+            .groupBy("_key", F.expr(f"number - {offset} AS _slice"))
+            .agg(F.collect_list("cut").alias("_cuts"))
+        )
+        sliced = sliced.join(F.broadcast(branches), ["_key", "_slice"], "left")
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + {stride} * {passed}")).drop("_cuts")
+    return sliced.drop("_place")
 
 
 def _across_slices(

@@ -1,4 +1,4 @@
-"""Rows made from ranges of days or numbers."""
+"""Ranges of days and numbers."""
 
 from datetime import date
 
@@ -19,6 +19,11 @@ def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFra
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
 
 
+def coarse_to_fine(limit: int, base: int) -> list[int]:
+    """The powers of `base` from the greatest that is at most `limit` down to 1."""
+    return [*(base * power for power in coarse_to_fine(limit // base, base)), 1] if limit >= base else [1]
+
+
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     """Each row as often as its column `times` says, numbered from 1 in column `name`.
 

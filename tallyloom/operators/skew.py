@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.runtime import checkpointed, fits_broadcast, reads_little, tuning
 
 # The probe holds at most this many rows, which bounds everything that is broadcast because of it.
-MAX_PROBE_ROWS = 32_768
+MAX_PROBE_ROWS = 65_536
 
 # A key is hot if the probe meets it this often.
 MIN_HITS = 4
@@ -20,8 +20,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     The probe draws about one row per slice. Each result row has the key as struct `_key`, the number of
     `_hits` and any `aggregates` over the drawn rows. It only steers how work is spread, never a result.
     """
-    probe = rows.sample(1 / tuning(rows.sparkSession, "sliceRows"), seed=1)
-    bounded = probe.withColumn("_draw", F.rand(2)).orderBy("_draw").limit(MAX_PROBE_ROWS)
+    probe = checkpointed(rows.sample(1 / tuning(rows.sparkSession, "sliceRows"), seed=1))
+    # A very large input is thinned further, which makes its slices larger.
+    bounded = probe.sample(min(1.0, MAX_PROBE_ROWS / 2 / max(probe.count(), 1)), seed=2).limit(MAX_PROBE_ROWS)
     hits = bounded.groupBy(F.struct(*keys).alias("_key")).agg(F.count("*").alias("_hits"), *aggregates)
     return checkpointed(hits.where(F.col("_hits") >= MIN_HITS))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordered import along, following, position, running_max
+from tallyloom.operators.ranges import coarse_to_fine
 from tallyloom.runtime import checkpointed
 
 # Each pass of `_claims_per_step` cuts a claim into at most this many pieces, plus one.
@@ -52,12 +53,8 @@ def _claims_per_step(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     winner before they are cut again, so the work grows with the number of claims and not with their overlap.
     """
     longest = claims.selectExpr("max(stop - step)").first()[0] or 1
-    widths = [1]
-    while widths[-1] * _FAN_OUT < longest:
-        widths.append(widths[-1] * _FAN_OUT)
-
     pieces = claims.where("stop - step > 1")
-    for width in reversed(widths):
+    for width in coarse_to_fine(longest - 1, _FAN_OUT):
         cells = pieces.withColumn("cell", F.expr(f"explode(sequence(step div {width}, (stop - 1) div {width}))"))
         pieces = cells.selectExpr(
             *keys, "version", f"greatest(step, cell * {width}) AS step", f"least(stop, (cell + 1) * {width}) AS stop"

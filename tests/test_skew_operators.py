@@ -59,6 +59,12 @@ def test_a_window_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_task_share(along(half_one_key(spark), ["key"], ["id"], place=position()), "place") < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_with_thousands_of_cuts_is_numbered_right(spark):
+    numbered = along(half_one_key(spark), ["key"], ["id"], place=position(), before=previous("id")).where("key = 0")
+    assert numbered.where("place = id / 2 + 1 AND before <=> nullif(id - 2, -2)").count() == 50_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark):
     names = spark.range(100_000).selectExpr("id AS key", "string(id) AS name")
@@ -69,7 +75,8 @@ def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_probe_is_bounded_however_many_rows_there_are(spark):
     hot = hot_keys(spark.range(300_000).selectExpr("id % 2 AS key"), ["key"])
-    assert hot.agg(F.sum("_hits")).first()[0] == MAX_PROBE_ROWS
+    assert hot.count() == 2
+    assert hot.agg(F.sum("_hits")).first()[0] == pytest.approx(MAX_PROBE_ROWS / 2, rel=0.05)
 
 
 @pytest.mark.usefixtures("as_if_large")
