@@ -15,12 +15,12 @@ LOOKALIKES = {
     "e": "3еЕεΕ",
     "g": "69ɡ",
     "h": "нНһΗ",
-    "i": "1!lıłіІιΙ",
+    "i": "1!lıіІιΙ",
     "j": "јЈ",
     "k": "кКκΚ",
     "m": "мМΜ",
     "n": "пηΝ",
-    "o": "0øоОοΟ",
+    "o": "0оОοΟ",
     "p": "рРρΡ",
     "s": "5$ѕЅ",
     "t": "7тТτΤ",
@@ -43,7 +43,7 @@ class _Skeletons(dict):
     """A translation table that works out each character when it first meets it."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", _LETTER_FOR.get(chr(code), chr(code)))
+        parts = unicodedata.normalize("NFKC", _LETTER_FOR.get(chr(code), chr(code)))
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Mc", "Cf"))
         lowered = "".join(_LETTER_FOR.get(part, part) for part in visible).casefold()
         self[code] = "".join(_LETTER_FOR.get(part, part if part.isalnum() else " ") for part in lowered)
@@ -56,8 +56,9 @@ _SKELETONS = _Skeletons()
 def fold(texts: pa.Array) -> list[str]:
     """Each text as the skeletons of its words, with one space between them. Null gives the empty text.
 
-    Case, accents, width, invisible characters and `LOOKALIKES` make no difference to a skeleton.
+    Case, width, invisible characters, stray marks and `LOOKALIKES` make no difference to a skeleton. Accented
+    letters stay, because they tell harmless words from offensive ones in many languages.
     """
     plain = pc.replace_substring_regex(texts.fill_null(""), _CLOSING_SYMBOLS, r" \1")
     plain = pc.replace_substring_regex(plain, _NUMBERS, " ")
-    return [" ".join(text.translate(_SKELETONS).split()) for text in plain.to_pylist()]
+    return [" ".join(unicodedata.normalize("NFC", text).translate(_SKELETONS).split()) for text in plain.to_pylist()]

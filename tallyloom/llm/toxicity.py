@@ -23,11 +23,11 @@ from tallyloom.llm.scratch import stored
 from tallyloom.llm.words import Words, chunks
 
 # The length in words at which a match counts 1 / sqrt(2) of its weight.
-PIVOT_WORDS = 2_000
+PIVOT_WORDS = 1_000
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 _FITTING_STEPS = 600
-_PENALTY = 0.02
+_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ def fit_lexicon(
 
     Words and word beginnings are candidates if they are ten times as common in toxic texts and their G statistic
     reaches `min_evidence`. The best `max_entries` are then weighed together, so that words which merely accompany
-    an insult get no weight. Null labels are ignored, copies of a text count once, and conflicting labels count as
+    an insult get little weight. Null labels are ignored, copies of a text count once, and conflicting labels count as
     toxic. Without examples of both kinds the lexicon stays as it is.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
@@ -189,16 +189,16 @@ def _profiles(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[p
         yield pa.record_batch({"toxic": chunk["toxic"], "entries": entries, "strengths": strengths})
 
 
-def _regress(profiles: pa.Table, floor: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-    """Logistic regression by projected RMSProp: no weight is negative, and leaving `floor` costs a small penalty."""
+def _regress(profiles: pa.Table, prior: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+    """Logistic regression by projected RMSProp: no weight is negative, and leaving `prior` costs a small penalty."""
     rows = pc.list_parent_indices(profiles["entries"].combine_chunks()).to_numpy()
     entries, strengths = (pc.list_flatten(profiles[name]).to_numpy() for name in ("entries", "strengths"))
     toxic, copies = profiles["toxic"].to_numpy(), profiles["count"].to_numpy()
-    values, squares = np.append(floor, bias), np.full(len(floor) + 1, 1e-8)
+    values, squares = np.append(prior, bias), np.full(len(prior) + 1, 1e-8)
     for step in range(_FITTING_STEPS):
         logits = np.bincount(rows, values[entries] * strengths, len(toxic)) + values[-1]
         errors = copies * (_logistic(logits) - toxic)
-        slopes = np.bincount(entries, errors[rows] * strengths, len(floor)) + _PENALTY * np.sign(values[:-1] - floor)
+        slopes = np.bincount(entries, errors[rows] * strengths, len(prior)) + _PENALTY * (values[:-1] - prior)
         gradient = np.append(slopes, errors.sum() + values[-1] - bias)
         squares += 0.1 * (gradient**2 - squares)
         values -= 0.2 * (1 - step / _FITTING_STEPS) * gradient / np.sqrt(squares)
