@@ -6,9 +6,11 @@ and weights, and a text's log probability is its n-gram counts joined with that
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import bounded_sample, texts
 from tallyloom.llm.key_filter import key_filter, may_hold
-from tallyloom.llm.scratch import stored
+from tallyloom.llm.scratch import shuffle_partitions, stored, temporary_tables
 from tallyloom.llm.words import (
     START,
     chunks,
@@ -41,6 +43,8 @@ _UNIT = 1e9
 # The discounts for counts of 1, 2 and more, where the text is too small to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
+_COUNTS = ["doc_id", "key", "times", "n_tokens", "known"]
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -52,6 +56,14 @@ class KneserNeyModel:
     per_token: float
 
 
+class _Level(NamedTuple):
+    """The n-grams of one size, the discount of each, and the `total` count and `backoff` of their contexts."""
+
+    grams: DataFrame
+    discount: Column
+    contexts: DataFrame
+
+
 def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 5_000) -> DataFrame:
     """The whole texts of at most `max_documents` documents whose label says `quality` 1."""
     chosen = bounded_sample(labels.where("quality = 1").select("doc_id"), max_documents)
@@ -60,23 +72,21 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 5_00
 
 def fit_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
     """Train on every text of `trusted`. Without any, the model gives each text the probability 1."""
-    grams = stored(_adjusted_counts(texts(trusted), order), "ngram-counts")
-    spectrum = grams.groupBy("size", F.least("adjusted", F.lit(5))).count().collect()
-    having = [{count: types for size, count, types in spectrum if size == n} for n in range(1, order + 1)]
-    table = F.array(*[F.lit(discounts(types)) for types in having])
-    grams = grams.withColumn("discount", table[F.col("size") - 1][F.least("adjusted", F.lit(3)) - 1])
-
-    total = F.sum("adjusted")
-    contexts = grams.groupBy("size", "context").agg(total.alias("total"), (F.sum("discount") / total).alias("backoff"))
-    contexts = stored(contexts, "ngram-contexts")
-    opening = dict(contexts.where(F.col("context") == START).select("size", "backoff").collect())
-    uniform = 1 / (sum(having[0].values()) + 1)
-    return KneserNeyModel(
-        order,
-        stored(_weights(grams, contexts, order, uniform), "ngram-weights"),
-        per_text=sum(math.log10(backoff) for size, backoff in sorted(opening.items()) if size > 1),
-        per_token=math.log10(opening.get(1, 1.0) * uniform),
-    )
+    with temporary_tables(trusted.sparkSession, "kneser-ney") as store:
+        corpus = store(texts(trusted).repartition(shuffle_partitions(trusted.sparkSession), "doc_id"))
+        levels: list[_Level] = []
+        for size in range(order, 0, -1):
+            grams = store(_count_ngrams(corpus, size, longer=levels[0].grams if levels else None))
+            having = dict(grams.groupBy(F.least("adjusted", F.lit(5))).count().collect())
+            discount = F.lit(discounts(having))[F.least("adjusted", F.lit(3)) - 1]
+            masses = F.sum("adjusted").alias("total"), (F.sum(discount) / F.sum("adjusted")).alias("backoff")
+            levels.insert(0, _Level(grams, discount, store(grams.groupBy("context").agg(*masses))))
+
+        uniform = 1 / (levels[0].grams.count() + 1)
+        opening = [level.contexts.where(F.col("context") == START).first() for level in levels]
+        unigram_backoff, *first_backoffs = (math.log10(row.backoff) if row else 0.0 for row in opening)
+        weights = stored(_weights(levels, uniform, store), "ngram-weights")
+    return KneserNeyModel(order, weights, sum(first_backoffs), unigram_backoff + math.log10(uniform))
 
 
 def discounts(having: Mapping[int, int]) -> list[float]:
@@ -104,14 +114,13 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, max_replicated: int = 1
     sharded = model.weights.where(F.col("count") < least_count).select("key", "weight")
 
     scan = partial(_ngram_counts, order=model.order, replicated=replicated, sharded=key_filter(sharded, "key"))
-    schema = "doc_id long, n_tokens long, weight long, others array<struct<key: long, times: int>>"
-    scanned = stored(texts(docs).mapInArrow(scan, schema), "text-ngrams")
-    joined = scanned.select("doc_id", F.inline("others")).join(sharded, "key")
-    parts = scanned.drop("others").unionByName(joined.selectExpr("doc_id", "times * weight AS weight"), True)
+    counted = texts(docs).mapInArrow(scan, ", ".join(f"{name} long" for name in _COUNTS))
 
     rows, tokens = F.count("n_tokens"), F.avg("n_tokens")
-    logarithm = F.sum("weight") / rows / _UNIT + model.per_token * tokens + model.per_text
-    return parts.groupBy("doc_id").agg(
+    weight = F.sum(F.expr("coalesce(known, times * weight)"))
+    logarithm = weight / rows / _UNIT + model.per_token * tokens + model.per_text
+    weighed = counted.join(sharded, "key", "left")
+    return weighed.groupBy("doc_id").agg(
         tokens.cast("long").alias("n_tokens"),
         logarithm.alias("log10_probability"),
         F.pow(10.0, -logarithm / tokens).alias("perplexity"),
@@ -130,57 +139,51 @@ def classify_quality(docs: DataFrame, model: KneserNeyModel, keep_percent: int =
     return judged.select(scored["*"], "threshold", F.expr("perplexity <= threshold AS keep"))
 
 
-def _training_ngrams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _training_ngrams(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Each chunk's distinct n-grams, with the keys of what is left without their last and first token."""
     for chunk in chunks(batches):
         tokens = model_tokens(chunk["text"])
-        places = run_places(tokens.lengths)
-        shorter = np.full(len(places), START)
-        for size, keys in enumerate(ngram_keys(hashed(tokens.vocabulary)[tokens.codes], tokens.lengths, order), 1):
-            distinct, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "key": distinct,
-                    "size": np.full(len(distinct), size, np.int32),
-                    "context": preceding(shorter, tokens.lengths, START)[first],
-                    "suffix": shorter[first],
-                    "opens_text": places[first] < size - 1,
-                    "count": counts,
-                }
-            )
-            shorter = keys
-
-
-def _adjusted_counts(trusted: DataFrame, order: int) -> DataFrame:
-    """Below the top order an n-gram counts once for each distinct token before it, unless it opens a text."""
-    schema = "key long, size int, context long, suffix long, opens_text boolean, count long"
-    found = trusted.mapInArrow(partial(_training_ngrams, order=order), schema)
-    grams = found.groupBy("key", "size", "context", "suffix", "opens_text").agg(F.sum("count").alias("count"))
-    grams = stored(grams, "ngrams")
-    extended = grams.where("size > 1").groupBy(F.col("suffix").alias("key")).agg(F.count("*").alias("extensions"))
-    adjusted = F.expr("if(opens_text, count, coalesce(extensions, count)) AS adjusted")
-    return grams.join(extended, "key", "left").select("key", "size", "context", "suffix", "count", adjusted)
-
-
-def _weights(grams: DataFrame, contexts: DataFrame, order: int, uniform: float) -> DataFrame:
-    """An n-gram's weight is what it gains over backing off, plus the cost of backing off from it as a context."""
-    levels: list[DataFrame] = []
-    for size in range(1, order + 1):
-        of_size = F.col("size") == size
-        level = grams.where(of_size).join(contexts.where(of_size).drop("size"), "context")
-        if levels:
-            level = level.join(levels[-1].selectExpr("key AS suffix", "probability AS lower"), "suffix")
-        else:
-            level = level.withColumn("lower", F.lit(uniform))
-        level = level.withColumn("probability", F.expr("(adjusted - discount) / total + backoff * lower"))
-        levels.append(level.selectExpr("key", "count", "probability", "probability / backoff / lower AS gain"))
-    as_context = contexts.where(F.col("context") != START).selectExpr("context AS key", "backoff")
-    weighed = reduce(DataFrame.unionByName, levels).join(as_context, "key", "left")
-    return weighed.select("key", "count", _in_units(F.expr("log10(gain * coalesce(backoff, 1))")).alias("weight"))
+        by_size = ngram_keys(hashed(tokens.vocabulary)[tokens.codes], tokens.lengths, size)
+        shorter = by_size[-2] if size > 1 else np.full(len(tokens.codes), START)
+        keys, first, counts = np.unique(by_size[-1], return_index=True, return_counts=True)
+        yield pa.record_batch(
+            {
+                "key": keys,
+                "context": preceding(shorter, tokens.lengths, START)[first],
+                "suffix": shorter[first],
+                "count": counts,
+                "opening": counts * (run_places(tokens.lengths)[first] < size - 1),
+            }
+        )
 
 
-def _in_units(value: Column) -> Column:
-    return F.rint(value * _UNIT).cast("long")
+def _count_ngrams(corpus: DataFrame, size: int, longer: DataFrame | None) -> DataFrame:
+    """Below the top order, `adjusted` counts an n-gram once for each distinct token before it, unless it opens a text."""
+    schema = "key long, context long, suffix long, count long, opening long"
+    found = corpus.mapInArrow(partial(_training_ngrams, size=size), schema)
+    adjusted = "sum(count)"
+    if longer is not None:
+        found = found.unionByName(longer.selectExpr("suffix AS key"), allowMissingColumns=True)
+        adjusted = "greatest(count_if(count IS NULL), sum(opening))"
+    merged = ("max(context) AS context", "max(suffix) AS suffix", "sum(count) AS count", f"{adjusted} AS adjusted")
+    return found.groupBy("key").agg(*map(F.expr, merged))
+
+
+def _weights(levels: Sequence[_Level], uniform: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """An n-gram's weight is what it gains over backing off, plus the cost of backing off from it as a context."""
+    parts, shorter = [], None
+    for level, longer in zip_longest(levels, levels[1:]):
+        own = ((F.col("adjusted") - level.discount) / F.col("total")).alias("own")
+        grams = level.grams.join(level.contexts, "context").select("key", "suffix", "count", own, "backoff")
+        grams = grams.withColumn("lower", F.lit(uniform)) if shorter is None else grams.join(shorter, "suffix")
+        grams = grams.selectExpr("key", "count", "own + backoff * lower AS p", "1 + own / backoff / lower AS gain")
+        if longer:
+            grams = store(grams)
+            shorter = grams.selectExpr("key AS suffix", "p AS lower")
+            as_context = longer.contexts.selectExpr("context AS key", "backoff")
+            grams = grams.join(as_context, "key", "left").withColumn("gain", F.expr("gain * coalesce(backoff, 1)"))
+        parts.append(grams.select("key", "count", F.rint(F.log10("gain") * _UNIT).cast("long").alias("weight")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _least_replicated_count(weights: DataFrame, most: int) -> int:
@@ -193,25 +196,18 @@ def _least_replicated_count(weights: DataFrame, most: int) -> int:
 def _ngram_counts(
     batches: Iterable[pa.RecordBatch], order: int, replicated: Broadcast, sharded: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, the summed weight of its replicated n-grams and the counts of those that a shard may know."""
+    """How many `times` each text holds each n-gram that a shard may know.
+
+    One more row for each text has its `n_tokens`, the `known` weight of its replicated n-grams, and a random key.
+    """
     index, weights = pd.Index(replicated.value[0]), np.append(replicated.value[1], 0)
     for chunk in chunks(batches):
-        tokens = model_tokens(chunk["text"])
-        owners = run_owners(tokens.lengths)
-        keys = np.stack(ngram_keys(hashed(tokens.vocabulary)[tokens.codes], tokens.lengths, order), axis=1).ravel()
-        wanted = may_hold(sharded, keys)
-        _, first, times = np.unique(
-            scrambled(keys[wanted]) + owners[wanted // order], return_index=True, return_counts=True
-        )
-        by_text = np.argsort(first)
-        wanted, times = wanted[first[by_text]], times[by_text].astype(np.int32)
-        offsets = np.searchsorted(owners[wanted // order], np.arange(len(chunk) + 1))
-        others = pa.StructArray.from_arrays([keys[wanted], times], ["key", "times"])
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": tokens.lengths,
-                "weight": run_sums(weights[index.get_indexer(keys)], tokens.lengths * order),
-                "others": pa.ListArray.from_arrays(offsets, others),
-            }
-        )
+        tokens, doc_ids = model_tokens(chunk["text"]), chunk["doc_id"].to_numpy()
+        owners, known = run_owners(tokens.lengths), np.zeros(len(chunk), np.int64)
+        for keys in ngram_keys(hashed(tokens.vocabulary)[tokens.codes], tokens.lengths, order):
+            known += run_sums(weights[index.get_indexer(keys)], tokens.lengths)
+            wanted = may_hold(sharded, keys)
+            _, first, times = np.unique(scrambled(keys[wanted]) + owners[wanted], return_index=True, return_counts=True)
+            absent = pa.nulls(len(first), pa.int64())
+            yield pa.record_batch([doc_ids[owners[wanted[first]]], keys[wanted[first]], times, absent, absent], _COUNTS)
+        yield pa.record_batch([doc_ids, scrambled(doc_ids), np.zeros_like(doc_ids), tokens.lengths, known], _COUNTS)

@@ -1,5 +1,9 @@
 """Intermediate tables in the shared folder."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.runtime import work_folder
@@ -13,8 +17,27 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint the table is columnar and has a known size. Spark is asked to release the shuffles
     behind it as soon as it is written, so a chain of steps needs the scratch disk of its largest step only.
     """
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `stored` whose tables last only for the block. They lie in a new folder that is made for it."""
+    own_folder = work_folder(spark, purpose)
+    try:
+        yield lambda rows: _written(rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -22,8 +45,3 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
