@@ -34,7 +34,7 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 8_000, windows_
     """Train on the `text` and `lang` of at most `max_documents` rows, shared evenly between the languages.
 
     Each gives up to `windows_per_document` windows from all over its text, which bounds what is collected. Rows
-    without a language or without a letter teach nothing. The sample depends on the texts alone.
+    without a language or without a letter teach nothing, and copies count once. The sample depends on the texts alone.
     """
     known = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
     sizes = stored(known.groupBy("lang").count(), "language-sizes")
@@ -46,7 +46,7 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 8_000, windows_
     window = f"rpad(substring(bytes, at, {WINDOW_BYTES}), {WINDOW_BYTES}, x'20')"
     windows = f"transform(sequence(1, greatest(length(bytes) - {WINDOW_BYTES // 2}, 1), {stride}), at -> {window})"
     cut = drawn.selectExpr("rank", "lang", "binary(text) AS bytes").selectExpr("rank", "lang", f"{windows} AS windows")
-    sample = cut.orderBy("rank", "lang").limit(max_documents).collect()
+    sample = cut.distinct().orderBy("rank", "lang").limit(max_documents).collect()
     if not sample:
         return LanguageModel([], None)
 
