@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import draw, texts
 from tallyloom.llm.golay import MAX_DISTANCE, fuzzy_keys
-from tallyloom.llm.scratch import stored
+from tallyloom.llm.scratch import shuffle_partitions, stored
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import broadcast_if_small
@@ -103,7 +103,9 @@ def _tiled_buckets(classes: DataFrame, block_size: int) -> DataFrame:
     share = min(_DRAWS_PER_BLOCK / block_size, 1.0)
     drawn = classes.where(draw("fingerprint") < share).mapInArrow(_keyed, schema).groupBy("key").count()
     crowded = drawn.select("key", F.ceil(F.col("count") / share / block_size).alias("blocks")).where("blocks > 2")
-    keyed = classes.mapInArrow(_keyed, schema).join(broadcast_if_small(stored(crowded, "crowded-keys")), "key", "left")
+    # Each fingerprint becomes over a hundred rows, so a scan's usual splits would be far too coarse.
+    spread = classes.repartition(shuffle_partitions(classes.sparkSession), "fingerprint")
+    keyed = spread.mapInArrow(_keyed, schema).join(broadcast_if_small(stored(crowded, "crowded-keys")), "key", "left")
 
     others = "array_remove(sequence(0, blocks - 1), block)"
     tiled = keyed.withColumn("block", F.expr("pmod(xxhash64(fingerprint, key), blocks)"))
