@@ -158,7 +158,7 @@ def _training_ngrams(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[p
 
 
 def _count_ngrams(corpus: DataFrame, size: int, longer: DataFrame | None) -> DataFrame:
-    """Below the top order, `adjusted` counts an n-gram once for each distinct token before it, unless it opens a text."""
+    """Below the top order, `adjusted` is the number of distinct tokens before an n-gram, unless it opens a text."""
     schema = "key long, context long, suffix long, count long, opening long"
     found = corpus.mapInArrow(partial(_training_ngrams, size=size), schema)
     adjusted = "sum(count)"

@@ -45,7 +45,7 @@ def test_overlaps_are_those_of_comparing_every_alignment(spark):
         chance = draw.choice([0, 0.1, 0.25, 0.4])
         altered = ["other" if draw.random() < chance else word for word in quoted]
         contents.append(prose(seed, draw.choice([0, 30, 505])).split() + altered + ["end"] * draw.randrange(3))
-    expected = {(d, i) for d, text in enumerate(contents) for i, item in enumerate(items) if plainly_overlaps(text, item)}
+    expected = {(d, i) for d, doc in enumerate(contents) for i, item in enumerate(items) if plainly_overlaps(doc, item)}
     docs, listed = documents(spark, map(" ".join, contents)), benchmark(spark, enumerate(map(" ".join, items)))
     assert 30 < len(expected) < 100
     assert set(bag(find_overlaps(docs, listed), "doc_id", "item_id")) == expected

@@ -75,7 +75,7 @@ def test_odd_texts_have_the_plain_fingerprints_and_components(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     odd = odd_documents(spark)
-    near_copy = odd.where("doc_id = 8").replace(8, 12, "doc_id").replace(ODD_TEXTS[8], ODD_TEXTS[8] + prose(1, 9), "text")
+    near_copy = odd.where("doc_id = 8").replace(8, 12, "doc_id").replace(ODD_TEXTS[8], f"{ODD_TEXTS[8]} a b", "text")
     assert_same_rows(drop_near_duplicates(odd.union(near_copy)), odd.where("doc_id NOT IN (2, 3, 7)").distinct())
 
 
