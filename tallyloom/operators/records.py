@@ -1,5 +1,6 @@
 """Strict parsing of one JSON or CSV record per row."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MALFORMED = "_malformed"
 
+# A field name that no record can know in advance, and so cannot use to feign its own end.
+_END_MARK = f"_{secrets.token_hex(6)}"
+
 # Spark's CSV parser fails the whole job on a line with more fields than about this.
 _MAX_CSV_FIELDS = 20_000
 
@@ -23,26 +27,28 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _with_json_list(rows: DataFrame, text: str, data_type: DataType, name: str) -> tuple[DataFrame, str]:
-    """Parse `[<text>,null]` into `name`, and give the condition under which the text was one whole value.
+def _with_json_list(rows: DataFrame, text: str, data_type: DataType, name: str) -> DataFrame:
+    """Parse `[<text>,<end mark>]` into `name`. The text was one whole value if the mark is the second of two elements.
 
     Spark stops reading after the first value, so on its own it would accept a record followed by debris.
     """
-    padded = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = _evaluated_once(rows, name, F.from_json(padded, ArrayType(data_type), _STRICT_JSON))
-    return parsed, f"array_size({name}) <=> 2 AND get({name}, 1) IS NULL"
+    padded = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    return _evaluated_once(rows, name, F.from_json(padded, ArrayType(data_type), _STRICT_JSON))
 
 
 def with_json_object(rows: DataFrame, text: str, data_type: DataType, name: str) -> DataFrame:
     """Add column `text` parsed as a struct or map; null unless it is exactly one complete JSON object."""
-    parsed, complete = _with_json_list(rows, text, data_type, name)
-    return parsed.withColumn(name, F.expr(f"CASE WHEN {complete} THEN get({name}, 0) END"))
+    value = F.get(name, 0)
+    if isinstance(data_type, StructType):
+        data_type, value = StructType([*data_type, StructField(_END_MARK, StringType())]), value.dropFields(_END_MARK)
+    complete = F.expr(f"array_size({name}) = 2 AND get({name}, 1).{_END_MARK} IS NOT NULL")
+    return _with_json_list(rows, text, data_type, name).withColumn(name, F.when(complete, value))
 
 
 def with_json_validity(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add a flag that says whether column `text` is exactly one complete JSON value of any type."""
-    parsed, complete = _with_json_list(rows, text, StringType(), name)
-    return parsed.withColumn(name, F.expr(complete))
+    complete = F.expr(f"(array_size({name}) = 2 AND contains(get({name}, 1), '{_END_MARK}')) <=> true")
+    return _with_json_list(rows, text, StringType(), name).withColumn(name, complete)
 
 
 def with_csv_fields(rows: DataFrame, text: str, fields: Iterable[str], name: str) -> DataFrame:

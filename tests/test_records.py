@@ -13,6 +13,7 @@ from tests.support import records
 
 NOT_JSON = ['{"a":"x"} y', '{"a":"x"}{"a":"x"}', '{"a":"x"},{"a":"x"}', '{"a":"x"}]', '{"a":"x"', '{"a":"x",}', ""]
 NOT_JSON += ["{'a':'x'}", '{"a":"x","b":NaN}', '{"a":"x","b":"cut', "upload failed", "1 2"]
+NOT_JSON += ['{"a":"x"},null] junk', '{"a":"x"},{}] junk', '{"a":"x"},{"a":0}],[1']
 NOT_OBJECTS = ["null", "7", '"x"', '[{"a":"x"}]', "[]"]
 OBJECTS = ['{"a":"x"}', ' {"b":[{}],"a":"x"}\t', '{"a":"y","a":"x"}', '{"A":"y","a":"x"}']
 
