@@ -8,7 +8,7 @@ order, the window runs within each slice, and a summary of one row per slice car
 The result is exactly that of the plain window, which is what runs when no key is hot.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -110,14 +110,25 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
     Null is a key of its own. `order` should tell a key's rows apart, since tied rows cannot be split.
     Unless the input is small, this call checkpoints it and probes it for hot keys.
     """
+    return along_in_steps(rows, keys, order, measures)
+
+
+def along_in_steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Measure]
+) -> DataFrame:
+    """Like `along`, where each step's measures may use the columns of earlier steps. All share one probe."""
     if not reads_little(rows):
         rows = checkpointed(rows)
         cuts = hot_keys(rows, keys, F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        most_cuts = cuts.agg(F.max("_hits")).first()[0]
-        if most_cuts:
-            return _across_slices(_sliced(rows, keys, order, cuts, most_cuts), keys, order, measures)
+        if most_cuts := cuts.agg(F.max("_hits")).first()[0]:
+            rows = _sliced(rows, keys, order, cuts, most_cuts)
+            for measures in steps:
+                rows = _across_slices(rows, keys, order, measures)
+            return rows.drop("_key", "_slice")
     whole_key = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: measure.over(whole_key) for name, measure in measures.items()})
+    for measures in steps:
+        rows = rows.withColumns({name: measure.over(whole_key) for name, measure in measures.items()})
+    return rows
 
 
 def _sliced(
@@ -145,7 +156,7 @@ def _sliced(
 
 
 def _across_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     summaries = (
         sliced.where("_key IS NOT NULL")
@@ -159,4 +170,4 @@ def _across_slices(
 
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     values = {name: measure.over(one_slice, F.col("_carry")[name]) for name, measure in measures.items()}
-    return sliced.join(carries, ["_key", "_slice"], "left").withColumns(values).drop("_key", "_slice", "_carry")
+    return sliced.join(carries, ["_key", "_slice"], "left").withColumns(values).drop("_carry")

@@ -41,10 +41,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     facts = checkpointed(facts)
-    hot = F.broadcast(hot_keys(facts, keys).select("_key.*", "_hits"))
+    hot = F.broadcast(hot_keys(facts, keys))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_hits")
+        # Structs are equal also where both have a null, so a hot null key is dealt out like any other.
+        marked = rows.join(hot, F.struct(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_hits")
 
     # Row ids are stable here: a task that runs again reads the same checkpoint file in the same order.
     dealt = salted(facts, "pmod(monotonically_increasing_id(), coalesce(_hits, 1))")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.models.accounts import KEY, PROFILE_COLUMNS, account_timeline
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.ordered import along, previous, running_max, running_min
+from tallyloom.operators.ordered import along, along_in_steps, previous, running_max, running_min
 from tallyloom.operators.ranges import days_between
 from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import checkpointed
@@ -26,11 +26,11 @@ def account_field_changes(history: DataFrame) -> DataFrame:
 def account_state_periods(history: DataFrame) -> DataFrame:
     """The history condensed into unbroken periods of one tier and status."""
     versions = history.select(*KEY, "cdc_lsn", "tier", "status", "valid_from", "valid_to")
-    paired = along(versions, KEY, ["cdc_lsn"], before=previous(F.struct("tier", "status", "valid_to")))
     continues = "before.valid_to = valid_from AND before.tier <=> tier AND before.status <=> status"
-    starts = paired.withColumn("start", F.expr(f"if({continues}, NULL, cdc_lsn)")).drop("before")
+    paired = {"before": previous(F.struct("tier", "status", "valid_to"))}
+    started = {"first_lsn": running_max(F.expr(f"if({continues}, NULL, cdc_lsn)"))}
     periods = (
-        along(starts, KEY, ["cdc_lsn"], first_lsn=running_max("start"))
+        along_in_steps(versions, KEY, ["cdc_lsn"], paired, started)
         .groupBy(*KEY, "first_lsn", "tier", "status")
         .agg(
             F.max("cdc_lsn").alias("last_lsn"),

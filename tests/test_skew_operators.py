@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators import ordered
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.ordered import along, following, position, previous, running_max, running_min, running_sum
 from tallyloom.operators.quantiles import exact_percentiles
@@ -59,6 +60,17 @@ def test_a_window_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_task_share(along(half_one_key(spark), ["key"], ["id"], place=position()), "place") < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_chained_windows_share_one_probe(spark, monkeypatch):
+    probes = []
+    monkeypatch.setattr(ordered, "hot_keys", lambda *arguments: probes.append(1) or hot_keys(*arguments))
+    steps = {"place": position()}, {"total": running_sum("place")}
+    with settings(spark, SPREAD_SETTINGS):
+        summed = ordered.along_in_steps(half_one_key(spark), ["key"], ["id"], *steps)
+    assert summed.where("total = place * (place + 1) / 2").count() == 100_000
+    assert len(probes) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_key_with_thousands_of_cuts_is_numbered_right(spark):
     numbered = along(half_one_key(spark), ["key"], ["id"], place=position(), before=previous("id")).where("key = 0")
@@ -66,10 +78,11 @@ def test_a_key_with_thousands_of_cuts_is_numbered_right(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark):
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0) AS key"])
+def test_a_lookup_spreads_a_hot_key_even_if_it_is_null_and_its_rows_are_identical(spark, key):
     names = spark.range(100_000).selectExpr("id AS key", "string(id) AS name")
     with settings(spark, SPREAD_SETTINGS):
-        assert largest_task_share(join_lookup(half_one_key(spark).drop("id"), names, ["key"]), "name") < 0.25
+        assert largest_task_share(join_lookup(half_one_key(spark).selectExpr(key), names, ["key"]), "name") < 0.25
 
 
 @pytest.mark.usefixtures("as_if_large")
