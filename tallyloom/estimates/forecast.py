@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ranges import days_between
 from tallyloom.runtime import checkpointed
 
-# Only the last weeks shape a forecast, so a stray old date does not pad the history with empty days.
-HISTORY = timedelta(weeks=3)
+# A day's weight halves with every so many days of age: quickly in the level, slowly in the shape of the week.
+LEVEL_HALF_LIFE_DAYS = 4.0
+SHAPE_HALF_LIFE_DAYS = 56.0
 
-# A day's weight in the level halves with every so many days of age.
-HALF_LIFE_DAYS = 4.0
+_VOTES_OF_NEWEST_DAY = 1_000_000
 
 
 def daily_volumes(lines: DataFrame) -> DataFrame:
@@ -26,21 +26,19 @@ def daily_volumes(lines: DataFrame) -> DataFrame:
 
 
 def forecast_volumes(lines: DataFrame, first_day: date, days: int = 7) -> DataFrame:
-    """Expected and actual lines per currency for `days` days, learned only from batches before `first_day`."""
+    """Expected and actual lines per currency for `days` days, learned from all batches before `first_day`."""
     volumes = checkpointed(daily_volumes(lines))
-    weekday = F.weekday("batch_date").alias("weekday")
-    since = volumes.where(F.col("batch_date") < first_day).groupBy("currency").agg(F.min("batch_date").alias("since"))
-    start = F.greatest("since", F.lit(first_day - HISTORY))
-    every_day = F.explode(days_between(start, F.lit(first_day + timedelta(days=days - 1))))
-    series = since.select("currency", every_day.alias("batch_date")).join(volumes, ["currency", "batch_date"], "left")
-    series = checkpointed(series.fillna(0, ["actual_lines"]).select("*", weekday))
+    series = _days_in_service(volumes, first_day, days).join(volumes, ["currency", "batch_date"], "left")
+    series = checkpointed(series.fillna(0, ["actual_lines"]).withColumn("weekday", F.weekday("batch_date")))
     past = series.where(F.col("batch_date") < first_day)
+    age = F.datediff(F.lit(first_day), "batch_date")
 
-    # Seven rows. The median keeps one failed batch from denting its weekday for good.
+    # Seven rows. The weighted median keeps one failed batch from denting its weekday for good.
     day_totals = past.groupBy("batch_date", "weekday").agg(F.sum("actual_lines").alias("lines"))
-    factors = F.broadcast(day_totals.groupBy("weekday").agg((F.median("lines") + 0.5).alias("factor")))
+    votes = F.floor(_VOTES_OF_NEWEST_DAY * F.pow(0.5, age / SHAPE_HALF_LIFE_DAYS)) + 1
+    factors = F.broadcast(day_totals.groupBy("weekday").agg((F.percentile("lines", 0.5, votes) + 0.5).alias("factor")))
 
-    weight = F.pow(0.5, F.datediff(F.lit(first_day), "batch_date") / HALF_LIFE_DAYS)
+    weight = F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
     recent_lines = F.sum(weight * F.col("actual_lines"))
     levels = (
         past.join(factors, "weekday")
@@ -54,3 +52,17 @@ def forecast_volumes(lines: DataFrame, first_day: date, days: int = 7) -> DataFr
     # With less than a week of history, some weekdays have no factor yet.
     expected = "coalesce(level * factor, recent_mean) AS expected_lines"
     return coming.selectExpr("currency", "batch_date", "actual_lines", expected)
+
+
+def _days_in_service(volumes: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Per currency, from its first batch on: the weeks in which it had one, the last week, and the coming days.
+
+    A day without a batch counts as zero only within these, so a stray old date adds a few days and not years.
+    """
+    batches = volumes.where(F.col("batch_date") < first_day)
+    week_start = F.date_sub("batch_date", F.pmod(F.datediff("batch_date", F.lit(first_day)), F.lit(7)))
+    current = days_between(F.lit(first_day - timedelta(weeks=1)), F.lit(first_day + timedelta(days=days - 1)))
+    spans = F.concat(days_between(week_start, F.date_add(week_start, 6)), current)
+    since = batches.groupBy("currency").agg(F.min("batch_date").alias("since"))
+    listed = batches.select("currency", F.explode(spans).alias("batch_date")).distinct()
+    return listed.join(since, "currency").where("batch_date >= since").drop("since")

@@ -129,6 +129,16 @@ def test_the_forecast_follows_the_week_and_ignores_reloads_stray_dates_and_the_d
     assert informed[day(22)]["actual_lines"] == 1
 
 
+def test_weeks_long_past_shape_the_forecast(spark):
+    def history(weeks: int) -> list[dict]:
+        """Every seventh day is closed, except in two of the last three weeks."""
+        open_days = [age for age in range(1, 7 * weeks + 1) if age % 7 != 1 or age in (8, 15)]
+        return [line("t", batch_date=day(22) - timedelta(days=age)) for age in open_days for _ in range(20)]
+
+    short, long = (by_key(forecast_volumes(settlements(spark, history(n)), day(22)), "batch_date") for n in (3, 9))
+    assert short[day(28)]["expected_lines"] > 10 > 1 > long[day(28)]["expected_lines"]
+
+
 def area_under_curve(scores: pd.Series, broke: pd.Series) -> float:
     return (scores.rank()[broke].mean() - (broke.sum() + 1) / 2) / (~broke).sum()
 
