@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame
 from tallyloom.catalog import all_queries
 from tallyloom.drills.injection import Rates
 from tallyloom.models.books import Books
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
 from tallyloom.models.scorecard import BREAK_RATE_LIMIT
+from tallyloom.plans.attempts import MorningJob
 from tallyloom.plans.daily_run import RunFailed, run_daily
+from tallyloom.plans.environments import Settings, publish_environment, register_models
+from tallyloom.plans.load_audit import LoadAudit
 from tallyloom.plans.warehouse import ChecksFailed, Warehouse
+from tallyloom.schemas import CHANGE_MESSAGES
 from tallyloom.session import build_session
 from tallyloom.sources.broker import subscribe
 from tallyloom.sources.replay import stream_table
@@ -71,28 +76,59 @@ def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     query = all_queries()[options.name]
     arguments = query_arguments(query, options.parameters)
-    result = query(build_session(), options.data, **arguments)
+    _deliver(query(build_session(), options.data, **arguments), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _warehouse_and_raw(options: argparse.Namespace) -> tuple[Warehouse, DataFrame, DataFrame]:
+    books = Books(build_session(), options.data)
+    warehouse = Warehouse(books.spark, options.target)
+    Settings(options.data, options.date, options.lag_days).store_in(warehouse)
+    return warehouse, books.raw_events(), books.raw_settlements()
+
+
 def _build(options: argparse.Namespace) -> None:
     """Build and check all models."""
-    books = Books(build_session(), options.data)
-    report = Warehouse(books.spark, options.target).build(books.raw_events(), books.raw_settlements(), options.date)
-    print(json.dumps(report.row_counts))
+    warehouse, *raw = _warehouse_and_raw(options)
+    print(json.dumps(warehouse.build(*raw, options.date, options.lag_days).row_counts))
 
 
 def _daily(options: argparse.Namespace) -> None:
-    """Run the morning job: check arrival and freshness, build, and gate on yesterday's break rate."""
-    books = Books(build_session(), options.data)
-    warehouse = Warehouse(books.spark, options.target)
-    outcome = run_daily(warehouse, books.raw_events(), books.raw_settlements(), options.date, options.threshold)
+    """Run the morning job: check arrival and freshness, build, and gate on the break rate of the batch that is due."""
+    clock = datetime.now(UTC)
+    now = options.now or (clock if options.date == clock.date() else None)
+    outcome = run_daily(*_warehouse_and_raw(options), options.date, options.threshold, options.lag_days, now)
     print(json.dumps(asdict(outcome), default=str))
 
 
+def _attempt(options: argparse.Namespace) -> None:
+    """Make one logged attempt at judging yesterday's batch, and keep an alert for the day until one passes."""
+    job = MorningJob(build_session(), options.data, options.target, options.threshold, options.lag_days)
+    entry = job.attempt(options.date, options.now)
+    print(json.dumps(entry, default=str))
+    if entry["outcome"] != "pass":
+        raise SystemExit(1)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Build one environment's warehouse from the raw tables that all environments of a location share."""
+    spark = build_session()
+    print(publish_environment(spark, options.location, options.environment, options.date, options.lag_days).root)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement over the views and tables of a warehouse that was built earlier."""
+    warehouse = Warehouse(build_session(), options.target)
+    register_models(warehouse)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def _land(options: argparse.Namespace) -> None:
     """Land change messages as hourly JSON files."""
     spark = build_session()
@@ -109,12 +145,20 @@ def _load(options: argparse.Namespace) -> None:
     _run_stream(loader.watching(options.inbox, options.checkpoint), options.follow)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    """Compare the broker's messages with the raw table, load the files that were missed, and count the outcomes."""
+    loader = Loader(build_session(), CHANGE_FILES, options.data)
+    audit = LoadAudit(loader.spark.read.schema(CHANGE_MESSAGES).parquet(options.messages), options.inbox, loader)
+    audit.recover()
+    print(json.dumps(dict(audit.outcomes().groupBy("outcome").count().collect())))
+
+
 def _maintain(options: argparse.Namespace) -> None:
-    """Keep one live table up to date from the raw tables, which must be folders."""
+    """Keep one live table up to date from the raw tables."""
     spark = build_session()
     tables = LiveTables(spark, lambda name: stream_table(spark, table_path(options.data, name), name), options.target)
-    live = tables.open_breaks(options.date) if options.table == "open_breaks" else getattr(tables, options.table)()
-    _run_stream(live.job, options.follow)
+    settings = (options.date, options.lag_days) if options.table == "open_breaks" else ()
+    _run_stream(getattr(tables, options.table)(*settings).job, options.follow)
 
 
 def _run_stream(job: StreamJob, follow: bool) -> None:
@@ -136,26 +180,37 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     query, build, daily = command("query", _query), command("build", _build), command("daily", _daily)
     land, load, maintain = command("land", _land), command("load", _load), command("maintain", _maintain)
+    attempt, audit = command("attempt", _attempt), command("audit", _audit)
+    publish, sql = command("publish", _publish), command("sql", _sql)
 
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' shows")
     query.add_argument("parameters", nargs="*", metavar="name=value", help="for example as_of=2026-03-28")
-    query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
-    query.add_argument("--rows", type=int, default=40, help="how many rows to show without --output")
-    daily.add_argument("--threshold", type=float, default=BREAK_RATE_LIMIT, help="the highest break rate that passes")
+    sql.add_argument("statement")
+    publish.add_argument("environment", help="for example prod or dev")
+    publish.add_argument("--location", required=True, help="the folder that holds the raw tables in 'raw'")
+    audit.add_argument("--messages", required=True, metavar="FOLDER", help="the broker's messages as Parquet files")
     origin = land.add_mutually_exclusive_group(required=True)
     origin.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     origin.add_argument("--messages", metavar="FOLDER", help="a folder that receives messages as Parquet files")
     load.add_argument("kind", choices=_FILE_KINDS)
-    load.add_argument("--inbox", required=True, help="the folder that the files land in")
     load.add_argument("--checkpoint", required=True, help="where to remember which of its files have been loaded")
     maintain.add_argument("table", choices=[name for name in vars(LiveTables) if not name.startswith("_")])
 
-    for job in (query, build, daily, load, maintain):
+    for job in (query, build, daily, attempt, load, audit, maintain):
         job.add_argument("--data", required=True, help="the folder of input tables")
-    for job in (build, daily, land, maintain):
+    for job in (build, daily, attempt, sql, land, maintain):
         job.add_argument("--target", required=True, help="the folder that the job keeps its output in")
-    for job in (build, daily, maintain):
+    for job in (build, daily, attempt, publish, maintain):
         job.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+        job.add_argument("--lag-days", type=int, default=SETTLEMENT_LAG_DAYS, help="days from payment to settlement")
+    for job in (daily, attempt):
+        job.add_argument("--threshold", type=float, default=BREAK_RATE_LIMIT, help="the highest break rate that passes")
+        job.add_argument("--now", type=_moment, help="the time at which to grade freshness; for today, the real clock")
+    for job in (query, sql):
+        job.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+        job.add_argument("--rows", type=int, default=40, help="how many rows to show without --output")
+    for job in (load, audit):
+        job.add_argument("--inbox", required=True, help="the folder that the files land in")
     for job in (land, load, maintain):
         job.add_argument("--follow", action="store_true", help="keep running, with a batch every minute")
     return parser

@@ -36,7 +36,7 @@ def export_settlement_batches(
 ) -> DataFrame:
     """Write the settlement files that the ledger implies, for one day or for all, and read them back."""
     root = f"{target or work_folder(spark, 'export')}/settlements"
-    write_settlements(expected_settlements(ledger_for_day(_extract(spark, data_dir), day)), root)
+    write_settlements(expected_settlements(ledger_for_day(_extract(spark, data_dir), day)), root, day)
     return read_settlements(spark, root)
 
 
@@ -50,7 +50,7 @@ def inject_breaks(
 ) -> DataFrame:
     """Write settlement files with known breaks in them, and return their lines."""
     drill = injection.inject_breaks(ledger_for_day(_extract(spark, data_dir), day), rates, seed)
-    write_settlements(drill.lines, f"{target or work_folder(spark, 'drill')}/settlements")
+    write_settlements(drill.lines, f"{target or work_folder(spark, 'drill')}/settlements", day)
     return drill.lines
 
 
@@ -64,7 +64,8 @@ def export_answer_key(
 ) -> DataFrame:
     """Write the list of breaks that `inject_breaks` makes with the same arguments, and read it back."""
     root = f"{target or work_folder(spark, 'drill')}/answer_key"
-    write_answer_key(injection.inject_breaks(ledger_for_day(_extract(spark, data_dir), day), rates, seed).truth, root)
+    drill = injection.inject_breaks(ledger_for_day(_extract(spark, data_dir), day), rates, seed)
+    write_answer_key(drill.truth, root, day)
     return read_answer_key(spark, root)
 
 

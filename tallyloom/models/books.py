@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models import accounts, ledger, staging
-from tallyloom.models.reconciliation import RECONCILED_COLUMNS, reconcile
+from tallyloom.models.reconciliation import RECONCILED_COLUMNS, SETTLEMENT_LAG_DAYS, reconcile
 from tallyloom.models.scorecard import daily_scorecard
 from tallyloom.runtime import across_all_cores, checkpointed
 from tallyloom.sources.tables import read_table
@@ -66,10 +66,10 @@ class Books:
         """Every version of every account."""
         return accounts.account_history(self.account_changes())
 
-    def reconciliation(self, as_of: date, keep: Sequence[str] = ()) -> DataFrame:
+    def reconciliation(self, as_of: date, keep: Sequence[str] = (), lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
         """The reconciliation on `as_of`, with any further columns to `keep` from either side."""
-        return reconcile(self.transactions(), self.settlement_lines(), as_of, keep=keep)
+        return reconcile(self.transactions(), self.settlement_lines(), as_of, lag_days, keep)
 
-    def scorecard(self, as_of: date) -> DataFrame:
+    def scorecard(self, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
         """The daily scorecard on `as_of`."""
-        return daily_scorecard(self.reconciliation(as_of))
+        return daily_scorecard(self.reconciliation(as_of, lag_days=lag_days))

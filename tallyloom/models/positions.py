@@ -53,26 +53,14 @@ def position_updates(changes: DataFrame, lines: DataFrame) -> DataFrame:
     return from_ledger.unionByName(from_processor, allowMissingColumns=True)
 
 
-def merge_positions(updates: DataFrame) -> DataFrame:
-    """One position per transaction id."""
-    return updates.groupBy("transaction_id").agg(*[merge(name).alias(name) for name, merge in MERGERS.items()])
-
-
 def as_matched(positions: DataFrame) -> DataFrame:
     """Merged positions in the layout that `match_settlements` gives."""
     return positions.select("*", "change.ledger.*").drop("change")
 
 
-def reconcile_matched(
-    matched: DataFrame, as_of: date | Column, lag_days: int = SETTLEMENT_LAG_DAYS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The reconciliation's rows for ids whose two sides are already matched."""
-    return reportable(value_breaks(classify_breaks(matched, as_of, lag_days)), keep)
-
-
 def reconcile_runs(
     changes: DataFrame, lines: DataFrame, first_run: date, last_run: date, lag_days: int = SETTLEMENT_LAG_DAYS
 ) -> DataFrame:
     """The reconciliation as each daily run saw it, with its `run_date`, from one scan of the raw tables."""
     positions = state_per_run(position_updates(changes, lines), ["transaction_id"], MERGERS, first_run, last_run)
-    return reconcile_matched(as_matched(positions), F.col("run_date"), lag_days, keep=["run_date"])
+    return reportable(value_breaks(classify_breaks(as_matched(positions), F.col("run_date"), lag_days)), ["run_date"])

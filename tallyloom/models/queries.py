@@ -94,8 +94,12 @@ def set_aside_rows(spark: SparkSession, data_dir: str, as_of: date = period.RUN_
 
 
 def daily_scorecard(
-    spark: SparkSession, data_dir: str, as_of: date = period.RUN_DATE, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = period.RUN_DATE,
+    lag_days: int = reconciliation.SETTLEMENT_LAG_DAYS,
+    target: str | None = None,
 ) -> DataFrame:
     """Counts by class, break rate and amount at risk for each business day, stored as a table."""
     table = StoredTable(spark, f"{target or work_folder(spark, 'scorecard')}/daily_scorecard")
-    return table.replace(Books(spark, data_dir).scorecard(as_of))
+    return table.replace(Books(spark, data_dir).scorecard(as_of, lag_days))

@@ -36,6 +36,7 @@ RECONCILED_COLUMNS = ("transaction_id", "account_id", "amount", "currency", "sta
 # A pending or deleted transaction is not expected to settle, so a line that names one is an orphan.
 IS_ELIGIBLE = "NOT is_deleted AND status != 'pending'"
 
+_SHOULD_SETTLE = "ledger_status != 'failed'"
 _IS_PLACEABLE = "transaction_id IS NOT NULL AND business_date IS NOT NULL"
 _SUMMED = ("settled_amount", "amount_at_risk")
 
@@ -64,13 +65,13 @@ def match_settlements(ledger: DataFrame, settled: DataFrame) -> DataFrame:
     return ledger.join(settled, "transaction_id", "full").fillna({"settlement_count": 0})
 
 
-def classify_breaks(matched: DataFrame, as_of: date | Column, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
-    """Add `break_type`. A failed transaction that nobody settled is in order and has no row.
+def name_breaks(matched: DataFrame, as_of: date | Column, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
+    """Add `break_type`, which is null for an id that nobody settled and nobody should have.
 
     `as_of` only decides whether an unsettled transaction is overdue; it hides no later data.
     """
     not_yet_due = F.datediff(F.lit(as_of), "transaction_date") < lag_days
-    unsettled = F.when(not_yet_due, AWAITING).otherwise(MISSING)
+    unsettled = F.when(F.expr(_SHOULD_SETTLE), F.when(not_yet_due, AWAITING).otherwise(MISSING))
     break_type = (
         F.when(F.expr("settlement_count = 0"), unsettled)
         .when(F.expr("ledger_status IS NULL"), ORPHAN)
@@ -79,7 +80,12 @@ def classify_breaks(matched: DataFrame, as_of: date | Column, lag_days: int = SE
         .when(F.expr("settled_amount != ledger_amount"), AMOUNT_MISMATCH)
         .otherwise(MATCHED)
     )
-    return matched.where("settlement_count > 0 OR ledger_status != 'failed'").withColumn("break_type", break_type)
+    return matched.withColumn("break_type", break_type)
+
+
+def classify_breaks(matched: DataFrame, as_of: date | Column, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
+    """The ids that have a `break_type`. A failed transaction that nobody settled is in order and has no row."""
+    return name_breaks(matched.where(f"settlement_count > 0 OR {_SHOULD_SETTLE}"), as_of, lag_days)
 
 
 def value_breaks(classified: DataFrame) -> DataFrame:

@@ -23,12 +23,14 @@ def in_topic(table: str) -> Column:
 
 
 def topic_of_file() -> Column:
-    """The topic folder in a raw row's `file_name`; null if the name has no folders."""
-    return F.expr("get(split(file_name, '/', 3), 1)")
+    """The topic in a raw row's `file_name`, from a folder `<topic>` or `topic=<topic>`; null without folders."""
+    return F.expr("regexp_replace(get(split(file_name, '/', 3), 1), '^topic=', '')")
 
 
 def route_topic(raw: DataFrame, table: str) -> DataFrame:
-    """The raw rows of one source table."""
+    """The raw rows of one source table. Of a raw table partitioned by `topic`, the other topics are not read."""
+    if "topic" in raw.columns:
+        raw = raw.where(F.concat("topic", F.lit(",")).contains(f"{TOPIC_PREFIX}{table},"))
     return raw.where(in_topic(table))
 
 

@@ -61,24 +61,13 @@ def dedupe_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
     )
 
 
-def chain_changes(
-    changes: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER, committed_at: str = "cdc_source_ts"
+def link_changes(
+    distinct: DataFrame, keys: Sequence[str], lsn: str = LSN, committed_at: str = "cdc_source_ts"
 ) -> DataFrame:
-    """One row per change, deletes included, with the commit time of the key's next change as `valid_to`."""
-    lsn = order[0]
-    distinct = latest(valid_changes(changes, keys, lsn), [*keys, lsn], order)
+    """Give distinct changes, deletes included, the commit time of their key's next change as `valid_to`."""
     return along(distinct, keys, [lsn], valid_to=following(committed_at))
 
 
-def repair_chain(
-    chain: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER
-) -> DataFrame:
-    """The rows of a stored `chain` that new deliveries add or alter, however late these are."""
-    merged = chain.withColumn("_stored", F.struct("valid_to")).drop("valid_to")
-    rechained = chain_changes(merged.unionByName(incoming, allowMissingColumns=True), keys, order)
-    return rechained.where("_stored IS DISTINCT FROM struct(valid_to)").drop("_stored")
-
-
 def as_versions(
     chain: DataFrame,
     keys: Sequence[str],
@@ -86,7 +75,7 @@ def as_versions(
     committed_at: str = "cdc_source_ts",
     deleted: str = "is_deleted",
 ) -> DataFrame:
-    """The chained changes that are not deletes, with `version_key`, `valid_from` and `is_current`."""
+    """The linked changes that are not deletes, with `version_key`, `valid_from` and `is_current`."""
     return chain.where(~F.col(deleted)).withColumns(
         {
             "version_key": F.md5(F.concat_ws("|", *keys, lsn)),
@@ -101,4 +90,6 @@ def scd2_from_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[s
 
     A delete closes the version before it and has no row of its own, so a later insert leaves a gap.
     """
-    return as_versions(chain_changes(changes, keys, order), keys, order[0])
+    lsn = order[0]
+    distinct = latest(valid_changes(changes, keys, lsn), [*keys, lsn], order)
+    return as_versions(link_changes(distinct, keys, lsn), keys, lsn)

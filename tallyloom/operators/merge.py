@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.times import utc_date
 from tallyloom.operators.changes import LSN
 
 # Files load in parallel, so a row can become visible after rows with a later load time.
@@ -22,33 +23,28 @@ def changes_since(
 ) -> DataFrame:
     """The changes loaded strictly after the target's newest load time minus the lookback.
 
-    An empty target reads everything. The bound is fetched first, so that it reaches the scan as a literal.
+    An empty target reads everything. The bound is fetched first, so that it reaches the scan as a literal and
+    prunes the `load_date` partitions of a raw table that has them.
     """
     newest = target.agg(F.max(F.unix_micros(target_loaded_at))).first()[0]
     if newest is None:
         return changes
-    bound = newest - lookback // timedelta(microseconds=1)
-    return changes.where(F.col(loaded_at) > F.timestamp_micros(F.lit(bound)))
+    bound = F.timestamp_micros(F.lit(newest - lookback // timedelta(microseconds=1)))
+    if "load_date" in changes.columns:
+        changes = changes.where(F.col("load_date") >= utc_date(bound))
+    return changes.where(F.col(loaded_at) > bound)
 
 
-def with_replaced_rows(
+def newer_rows(
     incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
 ) -> DataFrame:
     """The incoming rows whose key is unknown, or that are strictly later in `order` than the target's row.
 
-    Each has the row that it `replaced` as a struct, or null. Both sides have one row per key. This guard is
-    what makes late and replayed files harmless.
+    Both sides have one row per key. This guard is what makes late and replayed files harmless.
     """
-    stored = target.select(*keys, F.struct(*[name for name in target.columns if name not in keys]).alias("replaced"))
-    is_newer = F.isnull("replaced") | (F.struct(*order) > F.struct(*[f"replaced.{name}" for name in order]))
-    return incoming.join(stored, list(keys), "left").where(is_newer).select(*incoming.columns, "replaced")
-
-
-def newer_rows(
-    incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
-) -> DataFrame:
-    """The incoming rows that a guarded upsert accepts."""
-    return with_replaced_rows(incoming, target.select(*keys, *order), keys, order).drop("replaced")
+    stored = target.select(*keys, F.struct(*order).alias("_stored"))
+    is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
+    return incoming.join(stored, list(keys), "left").where(is_newer).select(*incoming.columns)
 
 
 def append_new_columns(incoming: DataFrame, target: StructType) -> DataFrame:
@@ -65,13 +61,24 @@ def append_new_columns(incoming: DataFrame, target: StructType) -> DataFrame:
     return incoming.select(*known, *[name for name in offered if name not in stored])
 
 
+def overwrite_rows(
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], remove_if: Column | None = None
+) -> DataFrame:
+    """The whole target after each incoming row has replaced, or if `remove_if` holds deleted, that of its key.
+
+    Null is a key like any other. Untouched rows have null in any new column.
+    """
+    kept = incoming if remove_if is None else incoming.where(~remove_if.eqNullSafe(True))
+    touched = incoming.select(F.struct(*keys).alias("_key"))
+    untouched = target.join(touched, F.struct(*keys) == F.col("_key"), "left_anti")
+    return append_new_columns(kept, target.schema).unionByName(untouched, allowMissingColumns=True)
+
+
 def merge_changes(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
 ) -> DataFrame:
-    """The whole target after a guarded upsert. Untouched rows have null in any new column."""
-    accepted = append_new_columns(newer_rows(incoming, target, keys, order), target.schema)
-    untouched = target.join(accepted, list(keys), "left_anti")
-    return accepted.unionByName(untouched, allowMissingColumns=True)
+    """The whole target after a guarded upsert."""
+    return overwrite_rows(target, newer_rows(incoming, target, keys, order), keys)
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import utc_clock
 
 
-def poll_changes(
+def snapshot_scd2(
     history: DataFrame | None,
     current: DataFrame,
     keys: Sequence[str],
@@ -43,20 +43,6 @@ def poll_changes(
     return compared.select(F.explode(outcomes).alias("version")).where("version IS NOT NULL").select("version.*")
 
 
-def snapshot_scd2(
-    history: DataFrame | None,
-    current: DataFrame,
-    keys: Sequence[str],
-    polled_at: datetime,
-    updated_at: str = "updated_at",
-) -> DataFrame:
-    """The whole history after one more poll. Polls take place at most once a day."""
-    changed = poll_changes(history, current, keys, polled_at, updated_at)
-    if history is None:
-        return changed
-    return changed.unionByName(history.join(changed, [*keys, "run_date"], "left_anti"))
-
-
 def versions_opened(polls: DataFrame, keys: Sequence[str], updated_at: str = "updated_at") -> DataFrame:
     """The rows that open a version when the daily `polls`, one row per key and `run_date`, are applied in turn.
 

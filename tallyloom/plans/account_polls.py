@@ -2,29 +2,34 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import first_run_seeing, run_time
 from tallyloom.models.accounts import KEY, current_accounts
 from tallyloom.operators.changes import CHANGE_ORDER, latest, valid_changes
-from tallyloom.operators.polling import poll_changes
+from tallyloom.operators.polling import snapshot_scd2
 from tallyloom.period import each_day
 from tallyloom.runtime import cached
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.keyed import KeyedTable
 
-VERSION_KEYS = [*KEY, "run_date"]
+_OPEN = "open"
 
 
-def poll_accounts(history: StoredTable, accounts: DataFrame, run_date: date) -> None:
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A polled history. The open versions are a section of their own, and closed ones lie by their last month."""
+    return KeyedTable(spark, path, [*KEY, "run_date"], section=f"coalesce(left(string(valid_to), 7), '{_OPEN}')")
+
+
+def poll_accounts(history: KeyedTable, accounts: DataFrame, run_date: date) -> None:
     """Advance the history with the current accounts. A date up to the last one polled changes nothing."""
     if any(date.fromisoformat(polled) >= run_date for polled in history.labels()):
         return
-    so_far = history.read() if history.exists() else None
-    history.upsert(poll_changes(so_far, accounts, KEY, run_time(run_date)), label=run_date.isoformat())
+    open_versions = history.read(_OPEN) if history.exists() else None
+    history.upsert(snapshot_scd2(open_versions, accounts, KEY, run_time(run_date)), label=run_date.isoformat())
 
 
-def backfill_polls(history: StoredTable, changes: DataFrame, first_run: date, last_run: date) -> None:
+def backfill_polls(history: KeyedTable, changes: DataFrame, first_run: date, last_run: date) -> None:
     """Take the polls of past days in turn, each seeing only the staged changes loaded by its time."""
     # No poll can see more of an account than its newest change among those that arrived since the poll before.
     dated = valid_changes(changes, KEY).withColumn("first_poll", first_run_seeing("loaded_at", first_run))

@@ -10,13 +10,14 @@ from tallyloom.models.positions import reconcile_runs
 from tallyloom.models.scorecard import daily_scorecard
 from tallyloom.operators.merge import differences
 from tallyloom.sources.folders import replacing_days
+from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.stored import StoredTable
 
 _SCORECARD_SCHEMA = """business_date date, transactions bigint, breaks bigint, break_rate double,
                        amount_at_risk decimal(22, 2), run_date date"""
 
 
-def update_reconciliation(table: StoredTable, delta_root: str, new: DataFrame, as_of: date) -> DataFrame:
+def update_reconciliation(table: KeyedTable, delta_root: str, new: DataFrame, as_of: date) -> DataFrame:
     """Bring the stored reconciliation up to `new`, and return what changed.
 
     Each day's delta is stored below `delta_root` before it is applied, so a retry hands over the same rows
@@ -44,7 +45,7 @@ def read_restatements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def advance_register(
-    register: StoredTable, changes: DataFrame, lines: DataFrame, first_run: date, last_run: date
+    register: KeyedTable, changes: DataFrame, lines: DataFrame, first_run: date, last_run: date
 ) -> None:
     """Enter the breaks of every daily run up to `last_run` that the register has not seen yet.
 

@@ -5,11 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
 from tallyloom.models.staging import stage_settlements, stage_transactions
 from tallyloom.plans.ledger_merge import merge_transactions
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.runtime import side_by_side
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.appended import AppendedTable
+from tallyloom.sources.keyed import KeyedTable
 from tallyloom.streaming.ingest import CHANGE_FILES, SETTLEMENT_FILES, Loader
 from tallyloom.streaming.landing import land_changes
 
@@ -24,11 +26,16 @@ class Backlog:
 
 
 def catch_up(
-    warehouse: Warehouse, raw_events: DataFrame, raw_settlements: DataFrame, backlog: Backlog, as_of: date
+    warehouse: Warehouse,
+    raw_events: DataFrame,
+    raw_settlements: DataFrame,
+    backlog: Backlog,
+    as_of: date,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
 ) -> DataFrame:
     """Land, load, merge and reconcile everything that is waiting, and return the stored scorecard.
 
-    `raw_events` and `raw_settlements` are what had been loaded before; the former only seeds an empty ledger.
+    `raw_events` and `raw_settlements` are what other jobs have loaded; the former is merged again if it has grown.
     Every stage saves its progress below the warehouse's root, so a further call does only what is left or new.
     """
     spark, root = warehouse.spark, warehouse.root
@@ -37,8 +44,7 @@ def catch_up(
     settled = Loader(spark, SETTLEMENT_FILES, f"{root}/raw/dropped")
 
     def seed_ledger() -> None:
-        if not warehouse.transactions.exists():
-            merge_transactions(warehouse.transactions, stage_transactions(raw_events))
+        merge_transactions(warehouse.transactions, stage_transactions(raw_events), f"seed-{raw_events.count()}")
 
     def land_and_load() -> None:
         land_changes(backlog.messages, f"{root}/landing", f"{root}/checkpoints/landing").catch_up()
@@ -53,10 +59,10 @@ def catch_up(
     )
     for loader in (dropped, landed):
         merge_new_loads(warehouse.transactions, loader.rows)
-    return warehouse.reconcile(stage_settlements(raw_settlements.unionByName(settled.rows.read())), as_of)
+    return warehouse.reconcile(stage_settlements(raw_settlements.unionByName(settled.rows.read())), as_of, lag_days)
 
 
-def merge_new_loads(transactions: StoredTable, raw: StoredTable) -> None:
+def merge_new_loads(transactions: KeyedTable, raw: AppendedTable) -> None:
     """Merge the loads of a raw table that the ledger has not had. A merge takes the label of its last load."""
     loads, merged = raw.labels(), set(transactions.labels())
     last_merged = next((label for label in reversed(loads) if label in merged), None)

@@ -1,14 +1,16 @@
-"""The morning job: judge yesterday's settlement batch."""
+"""The morning job: judge the settlement batch that is due, as a rule yesterday's."""
 
 from dataclasses import asdict, dataclass, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tallyloom.functions.times import run_time
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
 from tallyloom.models.scorecard import BREAK_RATE_LIMIT
 from tallyloom.plans.warehouse import ChecksFailed, Warehouse
 from tallyloom.quality.gates import FRESHNESS, break_rate_gate, freshness_at
@@ -72,36 +74,61 @@ class RunFailed(Exception):
         self.outcome = outcome
 
 
+class Sources(NamedTuple):
+    """Whether a batch has come, and how fresh the raw tables are."""
+
+    batch_lines: int
+    cdc_age_seconds: int | None
+    cdc_freshness: str
+    settlement_freshness: str
+
+
+def probe_sources(raw_events: DataFrame, raw_settlements: DataFrame, batch_date: date, now: datetime) -> Sources:
+    """Count the lines of a batch, and grade both raw tables at `now`."""
+    batch_lines, changes, settlements = side_by_side(
+        raw_events.sparkSession,
+        raw_settlements.where(F.col("batch_date") == batch_date).count,
+        freshness_at(raw_events, now, FRESHNESS["cdc_events"]).first,
+        freshness_at(raw_settlements, now, FRESHNESS["settlements"]).first,
+    )
+    return Sources(batch_lines, changes.age_seconds, changes.grade, settlements.grade)
+
+
+def judge_day(scorecard: DataFrame, day: date, threshold: float) -> tuple[str, dict]:
+    """The gate's verdict on one business day, and the figures behind it."""
+    judged = break_rate_gate(scorecard.where(F.col("business_date") == day), day, day, threshold)
+    figures = judged.drop("business_date").first().asDict()
+    return figures.pop("verdict"), figures
+
+
 def run_daily(
     warehouse: Warehouse,
     raw_events: DataFrame,
     raw_settlements: DataFrame,
     run_date: date,
     threshold: float = BREAK_RATE_LIMIT,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    now: datetime | None = None,
 ) -> Outcome:
-    """Confirm that yesterday's batch arrived and the sources are fresh, build, check, and gate on the break rate.
+    """Confirm that the batch which is due arrived and the sources are fresh, build, check, and gate on its break rate.
+
+    The batch that is due is that of `lag_days` ago. Freshness is graded at `now`, by default the run's planned start.
 
     Raises `RunFailed` with the outcome if any stage fails. Failed checks do not keep the gate from being
     judged, since its figures are the first thing that anyone investigating will want.
     """
-    batch_date, now = run_date - timedelta(days=1), run_time(run_date)
-    preconditions = side_by_side(
-        warehouse.spark,
-        raw_settlements.where(F.col("batch_date") == batch_date).count,
-        lambda: freshness_at(raw_events, now, FRESHNESS["cdc_events"]).first().grade,
-        lambda: freshness_at(raw_settlements, now, FRESHNESS["settlements"]).first().grade,
-    )
-    outcome = Outcome(batch_date, *preconditions)
+    batch_date = run_date - timedelta(days=lag_days)
+    sources = probe_sources(raw_events, raw_settlements, batch_date, now or run_time(run_date))
+    outcome = Outcome(batch_date, sources.batch_lines, sources.cdc_freshness, sources.settlement_freshness)
     if outcome.first_failure:
         raise RunFailed(outcome)
 
     try:
-        report = warehouse.build(raw_events, raw_settlements, as_of=run_date)
+        report = warehouse.build(raw_events, raw_settlements, run_date, lag_days)
     except ChecksFailed as failure:
         report = failure.report
-    judged_day = warehouse.scorecard.read().where(F.col("business_date") == batch_date)
-    figures = break_rate_gate(judged_day, batch_date, batch_date, threshold).drop("business_date").first().asDict()
-    outcome = replace(outcome, failed_checks=len(report.failed), gate=figures.pop("verdict"), **figures)
+    verdict, figures = judge_day(warehouse.scorecard.read(), batch_date, threshold)
+    outcome = replace(outcome, failed_checks=len(report.failed), gate=verdict, **figures)
     if outcome.first_failure:
         raise RunFailed(outcome)
     return outcome

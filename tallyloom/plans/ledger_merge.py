@@ -1,27 +1,33 @@
 """Keeping the stored table of current transactions up to date."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.models.ledger import KEY, LEDGER_COLUMNS, current_transactions, ledger_from_extract
+from tallyloom.models.staging import stage_transactions
 from tallyloom.operators.changes import valid_changes
-from tallyloom.operators.merge import changes_since, newer_rows
-from tallyloom.runtime import cached
-from tallyloom.sources.stored import StoredTable
+from tallyloom.operators.merge import changes_since, merge_changes
+from tallyloom.schemas import TRANSACTIONS
+from tallyloom.sources.keyed import KeyedTable
+
+
+def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table with one row per transaction id, in sections by month, since changes mostly concern recent rows."""
+    return KeyedTable(spark, path, KEY, section="left(string(transaction_date), 7)")
 
 
-def merge_transactions(table: StoredTable, changes: DataFrame, label: str | None = None) -> None:
+def merge_transactions(table: KeyedTable, changes: DataFrame, label: str | None = None) -> None:
     """Upsert staged changes. Only a strictly greater log position replaces a stored row."""
-    if not table.exists():
-        table.upsert(current_transactions(changes), label)
-        return
-    with cached(current_transactions(changes)) as incoming:
-        table.upsert(newer_rows(incoming, table.lookup(incoming.select(*KEY)), KEY), label)
+    table.merge(current_transactions(changes), partial(merge_changes, keys=KEY), label)
 
 
-def merge_recent_transactions(table: StoredTable, changes: DataFrame) -> None:
-    """Upsert those of all the staged changes that were loaded since the table's lookback bound."""
-    merge_transactions(table, changes_since(changes, table.greatest("_loaded_at")) if table.exists() else changes)
+def merge_recent_transactions(table: KeyedTable, raw_events: DataFrame, columns: StructType = TRANSACTIONS) -> None:
+    """Stage and upsert those of all the raw changes that were loaded since the table's lookback bound."""
+    recent = changes_since(raw_events, table.read()) if table.exists() else raw_events
+    merge_transactions(table, stage_transactions(recent, columns))
 
 
 def preview_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def preview_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return compared.withColumn("merge_action", F.expr(action))
 
 
-def recover_from_extract(table: StoredTable, extract: DataFrame, lsn: int, changes: DataFrame) -> None:
+def recover_from_extract(table: KeyedTable, extract: DataFrame, lsn: int, changes: DataFrame) -> None:
     """Start the table again from an extract taken at `lsn`, then apply only the changes committed after it.
 
     Each row's `origin` says whether it comes from the 'snapshot' or the 'log'.

@@ -3,28 +3,34 @@
 A job stores its tables below `target` if it takes one and is given one, and otherwise in a new work folder.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyloom.functions.times import run_time
 from tallyloom.models import ledger
 from tallyloom.models.books import Books
-from tallyloom.models.staging import SOURCE_TABLES, stage_deliveries, stage_transactions
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, reconcile
+from tallyloom.models.staging import SOURCE_TABLES, stage_deliveries, stage_settlements
 from tallyloom.operators.changes import DELIVERY_ORDER
 from tallyloom.period import EXTRACT_DATE, EXTRACT_LSN, RUN_DATE, WEEK_START, each_day
-from tallyloom.plans import account_polls, break_tracking, compaction, ledger_merge, snapshot
+from tallyloom.plans import account_polls, back_out, break_tracking, compaction, environments, ledger_merge, snapshot
+from tallyloom.plans.attempts import WORTH_RETRYING, MorningJob
 from tallyloom.plans.catch_up import Backlog, catch_up
 from tallyloom.plans.daily_run import RunFailed, run_daily
 from tallyloom.plans.warehouse import ChecksFailed, Warehouse
 from tallyloom.runtime import checkpointed, side_by_side, work_folder
 from tallyloom.schemas import TEXT, TRANSACTIONS
 from tallyloom.sources.inbox import restore_files
+from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.replay import replay_table
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import raw_table, read_table
 
 
 def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
@@ -41,8 +47,7 @@ def initial_snapshot_load(
     """Land the rows of both source tables as the first records of a change log, and read them back typed."""
     root = f"{target or work_folder(spark, 'snapshot')}/snapshot"
     extracts = {table: read_table(spark, data_dir, f"source_{table}") for table in SOURCE_TABLES}
-    snapshot.land_snapshot(extracts, lsn, taken_at, root)
-    return snapshot.read_snapshot(spark, root)
+    return snapshot.read_snapshot(spark, snapshot.land_snapshot(extracts, lsn, taken_at, root))
 
 
 def merge_transactions_incremental(
@@ -56,7 +61,7 @@ def merge_transactions_incremental(
     table = _warehouse(spark, target).transactions
     for run_date in each_day(first_run, last_run):
         books = Books(spark, data_dir, loaded_by=run_time(run_date) if run_date < last_run else None)
-        ledger_merge.merge_recent_transactions(table, books.transaction_changes())
+        ledger_merge.merge_recent_transactions(table, books.raw_events())
     return table.read()
 
 
@@ -73,9 +78,9 @@ def merge_new_columns(
 ) -> DataFrame:
     """The stored transactions when staging gains a text field after one run, and the next merge widens the table."""
     table = _warehouse(spark, None).transactions
-    ledger_merge.merge_recent_transactions(table, Books(spark, data_dir, run_time(added_after)).transaction_changes())
+    ledger_merge.merge_recent_transactions(table, Books(spark, data_dir, run_time(added_after)).raw_events())
     wider = StructType([*TRANSACTIONS, StructField(field, TEXT)])
-    ledger_merge.merge_recent_transactions(table, stage_transactions(Books(spark, data_dir).raw_events(), wider))
+    ledger_merge.merge_recent_transactions(table, Books(spark, data_dir).raw_events(), wider)
     return table.read()
 
 
@@ -83,7 +88,7 @@ def resnapshot_catch_up(
     spark: SparkSession, data_dir: str, lsn: int = EXTRACT_LSN, target: str | None = None
 ) -> DataFrame:
     """The ledger recovered from a fresh extract of the source table and the changes committed after it."""
-    table = StoredTable(spark, f"{target or work_folder(spark, 'recovery')}/recovered_transactions", ledger.KEY)
+    table = ledger_merge.ledger_table(spark, f"{target or work_folder(spark, 'recovery')}/recovered_transactions")
     extract = read_table(spark, data_dir, "source_transactions")
     ledger_merge.recover_from_extract(table, extract, lsn, Books(spark, data_dir).transaction_changes())
     return table.read()
@@ -118,7 +123,7 @@ def reconciliation_delta(
 ) -> DataFrame:
     """Bring the stored reconciliation, yesterday's if there is none, up to `as_of`, and return what changed."""
     root = target or work_folder(spark, "delta")
-    table = StoredTable(spark, f"{root}/handed_over", ledger.KEY)
+    table = ledger_merge.ledger_table(spark, f"{root}/handed_over")
     if not table.exists():
         yesterday = as_of - timedelta(days=1)
         table.replace(Books(spark, data_dir, loaded_by=run_time(yesterday)).reconciliation(yesterday))
@@ -149,34 +154,110 @@ def break_register(
 ) -> DataFrame:
     """The stored register of breaks across daily runs: when each appeared, how it changed and when it cleared."""
     books = Books(spark, data_dir)
-    register = StoredTable(spark, f"{target or work_folder(spark, 'register')}/break_register", ledger.KEY)
+    path = f"{target or work_folder(spark, 'register')}/break_register"
+    register = KeyedTable(spark, path, ledger.KEY, section="left(string(first_seen), 7)")
     changes, lines = books.transaction_changes(), books.settlement_lines()
     break_tracking.advance_register(register, changes, lines, first_run, last_run)
     return register.read()
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, target: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    target: str | None = None,
+) -> DataFrame:
     """Build and check every model. Failed checks show in the rows here; `Warehouse.build` raises for them."""
     books, warehouse = Books(spark, data_dir), _warehouse(spark, target)
     with suppress(ChecksFailed):
-        warehouse.build(books.raw_events(), books.raw_settlements(), as_of)
+        warehouse.build(books.raw_events(), books.raw_settlements(), as_of, lag_days)
+    environments.Settings(data_dir, as_of, lag_days).store_in(warehouse)
     return warehouse.releases.read()
 
 
+def publish_environments(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE - timedelta(days=1), target: str | None = None
+) -> DataFrame:
+    """Publish 'prod' and 'dev' on the morning of `as_of`, load what came later, and query both from a new session."""
+    location, lags = target or work_folder(spark, "environments"), {"prod": 1, "dev": 2}
+    seen = F.col("loaded_at") <= run_time(as_of)
+    raw = {name: raw_table(spark, environments.raw_folder(location), name) for name in ("cdc_events", "settlements")}
+
+    for name, table in raw.items():
+        table.append(read_table(spark, data_dir, name).where(seen), "before-build")
+    if "after-build" not in raw["cdc_events"].labels():
+        builds = [partial(environments.publish_environment, spark, location, name, as_of, lags[name]) for name in lags]
+        side_by_side(spark, *builds)
+    for name, table in raw.items():
+        table.append(read_table(spark, data_dir, name).where(~seen), "after-build")
+
+    reader = spark.newSession()
+    return reduce(DataFrame.unionByName, [environments.describe_environment(reader, location, name) for name in lags])
+
+
 def daily_reconciliation_run(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    now: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """The morning job's outcome as one row. A failure shows in the row here; `run_daily` raises for it."""
-    books = Books(spark, data_dir)
+    books, warehouse = Books(spark, data_dir), _warehouse(spark, target)
+    raw = books.raw_events(), books.raw_settlements()
     try:
-        outcome = run_daily(_warehouse(spark, target), books.raw_events(), books.raw_settlements(), run_date)
+        outcome = run_daily(warehouse, *raw, run_date, lag_days=lag_days, now=now)
     except RunFailed as failure:
         outcome = failure.outcome
     return outcome.as_frame(spark)
 
 
+def daily_run_attempts(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = date(2026, 3, 11),
+    last_run: date = date(2026, 3, 18),
+    times: Sequence[time] = (time(6), time(6, 5), time(6, 10), time(8)),
+    target: str | None = None,
+) -> DataFrame:
+    """The log of attempts when each morning is tried at these UTC times until it can be judged."""
+    job = MorningJob(spark, data_dir, target or work_folder(spark, "attempts"))
+    for run_date in each_day(first_run, last_run):
+        for moment in times:
+            if job.attempt(run_date, datetime.combine(run_date, moment, UTC))["outcome"] not in WORTH_RETRYING:
+                break
+    return job.log.read()
+
+
+def back_out_reloaded_settlements(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    target: str | None = None,
+) -> DataFrame:
+    """Quarantine the settlement rows that were loaded again, restate the books, and show what changed for each id."""
+    books, warehouse = Books(spark, data_dir), _warehouse(spark, target)
+    repaired = StoredTable(spark, f"{warehouse.root}/repaired_settlements")
+    quarantine = StoredTable(spark, f"{warehouse.root}/quarantined_settlements")
+    side_by_side(
+        spark,
+        lambda: back_out.back_out_reloads(books.raw_settlements(), repaired, quarantine),
+        lambda: ledger_merge.merge_recent_transactions(warehouse.transactions, books.raw_events()),
+    )
+    warehouse.reconcile(stage_settlements(repaired.read()), as_of, lag_days)
+    old = reconcile(warehouse.transactions.read(), books.settlement_lines(), as_of, lag_days)
+    return back_out.restatement(quarantine.read(), old, warehouse.reconciliation.read())
+
+
 def broker_to_scorecard(
-    spark: SparkSession, data_dir: str, as_of: date = date(2026, 4, 2), target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2026, 4, 2),
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    target: str | None = None,
 ) -> DataFrame:
     """The scorecard after landing, loading and merging all the messages and files that are still waiting."""
     books, warehouse = Books(spark, data_dir), _warehouse(spark, target)
@@ -186,6 +267,5 @@ def broker_to_scorecard(
         lambda: restore_files(read_table(spark, data_dir, "cdc_files"), change_inbox),
         lambda: restore_files(read_table(spark, data_dir, "settlement_files"), settlement_inbox),
     )
-    messages = replay_table(spark, data_dir, "change_messages", warehouse.root, batches=1)
-    backlog = Backlog(messages, change_inbox, settlement_inbox)
-    return catch_up(warehouse, books.raw_events(), books.raw_settlements(), backlog, as_of)
+    backlog = Backlog(replay_table(spark, data_dir, "change_messages", batches=1), change_inbox, settlement_inbox)
+    return catch_up(warehouse, books.raw_events(), books.raw_settlements(), backlog, as_of, lag_days)

@@ -12,8 +12,8 @@ from tallyloom.schemas import TEXT
 from tallyloom.sources.landing import read_landing, snapshot_as_changes, write_landing
 
 
-def land_snapshot(extracts: Mapping[str, DataFrame], lsn: int, taken_at: datetime, root: str) -> bool:
-    """Land every row of the extracts, by table name, unless `root` holds a complete snapshot. Says whether it did."""
+def land_snapshot(extracts: Mapping[str, DataFrame], lsn: int, taken_at: datetime, root: str) -> str:
+    """Land every row of the extracts, by table name, unless `root` holds a complete snapshot. Returns its folder."""
     records = [snapshot_as_changes(rows, table, lsn, taken_at) for table, rows in extracts.items()]
     return write_landing(reduce(DataFrame.unionByName, records), root)
 

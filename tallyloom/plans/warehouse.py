@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tallyloom.models import accounts, ledger, reconciliation
+from tallyloom.models import accounts
 from tallyloom.models.publishing import publish_reconciliation
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, assess
 from tallyloom.models.scorecard import daily_scorecard
 from tallyloom.models.staging import staged_models
 from tallyloom.operators.checks import RowCheck
-from tallyloom.plans.account_polls import VERSION_KEYS, poll_accounts
-from tallyloom.plans.ledger_merge import merge_recent_transactions
+from tallyloom.plans.account_polls import history_table, poll_accounts
+from tallyloom.plans.ledger_merge import ledger_table, merge_recent_transactions
 from tallyloom.quality.suites import Suite, mart_suite, run_suite, staging_suite
 from tallyloom.runtime import cached, side_by_side, summary_frame
 from tallyloom.schemas import LONG, TEXT, layout
@@ -83,30 +84,33 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.transactions = StoredTable(spark, f"{root}/current_transactions", ledger.KEY)
-        self.polled_accounts = StoredTable(spark, f"{root}/snapshot_accounts_polled", VERSION_KEYS)
+        self.transactions = ledger_table(spark, f"{root}/current_transactions")
+        self.polled_accounts = history_table(spark, f"{root}/snapshot_accounts_polled")
         self.account_history = StoredTable(spark, f"{root}/account_history")
         self.reconciliation = StoredTable(spark, f"{root}/reconcile_ledger")
         self.set_aside = StoredTable(spark, f"{root}/set_aside")
         self.scorecard = StoredTable(spark, f"{root}/daily_scorecard")
         self.check_results = StoredTable(spark, f"{root}/check_results")
         self.releases = StoredTable(spark, f"{root}/releases")
+        self.settings = StoredTable(spark, f"{root}/settings")
 
-    def build(self, raw_events: DataFrame, raw_settlements: DataFrame, as_of: date) -> BuildReport:
+    def build(
+        self, raw_events: DataFrame, raw_settlements: DataFrame, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS
+    ) -> BuildReport:
         """Build and check all models, and store the verdicts. Raises `ChecksFailed` afterwards if any check failed.
 
         The staging models and the current accounts become views of the session; the others are stored.
         """
         staged = staged_models(raw_events, raw_settlements)
-        for name, view in _views(staged).items():
+        for name, view in views_of(staged).items():
             view.createOrReplaceTempView(name)
 
         def build_ledger() -> None:
-            merge_recent_transactions(self.transactions, staged["stage_transactions"])
-            self.reconcile(staged["stage_settlements"], as_of)
+            merge_recent_transactions(self.transactions, raw_events)
+            self.reconcile(staged["stage_settlements"], as_of, lag_days)
 
         with cached(staged["stage_accounts"]) as account_changes:
-            views = _views({**staged, "stage_accounts": account_changes})
+            views = views_of({**staged, "stage_accounts": account_changes})
             view_results, *_ = side_by_side(
                 self.spark,
                 lambda: _inspect(views, staging_suite()),
@@ -127,9 +131,9 @@ class Warehouse:
             raise ChecksFailed(report)
         return report
 
-    def reconcile(self, lines: DataFrame, as_of: date) -> DataFrame:
+    def reconcile(self, lines: DataFrame, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
         """Reconcile the stored transactions with staged lines, publish the result, and return its scorecard."""
-        assessed = reconciliation.assess(self.transactions.read(), lines, as_of)
+        assessed = assess(self.transactions.read(), lines, as_of, lag_days)
         published = publish_reconciliation(assessed, self.reconciliation, self.set_aside)
         return self.scorecard.replace(daily_scorecard(published))
 
@@ -144,7 +148,8 @@ class Warehouse:
         }
 
 
-def _views(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def views_of(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four models that are not stored: the staging models and the current accounts."""
     return {**staged, "current_accounts": accounts.current_accounts(staged["stage_accounts"])}
 
 

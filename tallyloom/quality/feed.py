@@ -13,6 +13,7 @@ from tallyloom.operators.records import with_json_object
 from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import checkpointed
 from tallyloom.schemas import TEXT
+from tallyloom.sources.landing import with_address
 
 # The first character of a JSON value gives its type; any other starts a number.
 _JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
@@ -22,8 +23,6 @@ _JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{":
 _PLAIN_STRING_VALUE = r'"(?<=\w"): ?"[^"\\\x00-\x1f]*+"'
 _LEADING_DIGITS = r'"(?<=\w"): ?-?[1-9]\d*+'
 
-# A landed file is named for its topic, broker partition and first offset.
-_LANDED_FILE = r"^(.+)\+(\d+)\+(\d+)\.json\z"
 _OFFSETS_PER_BLOCK = 4_096
 
 
@@ -122,13 +121,7 @@ def landing_offset_gaps(raw: DataFrame) -> DataFrame:
 
     Offsets are gathered in blocks of a fixed width, so only the ends of each block take part in the ordered pass.
     """
-    name = F.substring_index("file_name", "/", -1)
-    topic, partition_no, first_offset = (F.regexp_extract(name, _LANDED_FILE, part) for part in (1, 2, 3))
-    offsets = raw.select(
-        topic.alias("topic"),
-        partition_no.try_cast("int").alias("partition_no"),
-        F.try_add(first_offset.try_cast("long"), F.expr("file_row_number - 1")).alias("offset"),
-    )
+    offsets = with_address(raw).withColumnRenamed("log_offset", "offset")
     log = ["topic", "partition_no"]
     blocks = (
         offsets.groupBy(*log, F.expr(f"offset div {_OFFSETS_PER_BLOCK} AS block"))

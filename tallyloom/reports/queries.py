@@ -8,6 +8,7 @@ from tallyloom.models.books import Books
 from tallyloom.models.reconciliation import reconcile
 from tallyloom.period import LOG_START, MONTH_START, RUN_DATE
 from tallyloom.reports import accounts, breaks, cash, causes, pairing, refunds, transactions
+from tallyloom.sources.tables import read_table
 
 
 def account_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,9 @@ def refunds_after_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_reconciliation(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The ledger's refunds matched against the processor's negative lines, with each difference classified."""
-    books = Books(spark, data_dir)
-    return refunds.reconcile_refunds(books.transaction_changes(), books.settlement_lines(), as_of)
+    """The ledger's refunds matched against the processor's refund records, with each difference classified."""
+    books, records = Books(spark, data_dir), read_table(spark, data_dir, "refund_records")
+    return refunds.reconcile_refunds(books.transaction_changes(), books.settlement_lines(), records, as_of)
 
 
 def break_aging(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Matching the ledger's refunds against the money that the processor took back.
-
-The processor's file has one record type, so its refund records are the lines with a negative amount.
-"""
+"""Matching the ledger's refunds against the refund records that the processor sends in files of their own."""
 
 from datetime import date
 
@@ -12,45 +9,59 @@ from tallyloom.functions.money import as_total
 from tallyloom.models.ledger import KEY, transaction_lives
 from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
 from tallyloom.models.staging import distinct_lines
+from tallyloom.operators.skew import join_lookup
 
-REFUND_BREAKS = ("UNEXPECTED_REFUND", "MISSING_REFUND", "DUPLICATE_REFUND", "REFUND_AMOUNT_MISMATCH")
+REFUND_BREAKS = (
+    "UNEXPECTED_REFUND",
+    "MISSING_REFUND",
+    "REFUND_CURRENCY_MISMATCH",
+    "DUPLICATE_REFUND",
+    "REFUND_AMOUNT_MISMATCH",
+)
 
 
 def reconcile_refunds(
-    changes: DataFrame, lines: DataFrame, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS
+    changes: DataFrame, lines: DataFrame, records: DataFrame, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS
 ) -> DataFrame:
-    """One row per transaction id that the ledger or the processor says was refunded.
+    """One row per transaction id that the ledger or the processor's refund `records` say was refunded.
 
-    `refund_status` is the first of these that applies:
+    A record that was loaded twice counts once. `refund_status` is the first of these that applies:
 
-    - UNEXPECTED_REFUND: money was taken back, but the ledger has no live refund.
-    - NOTHING_TO_RETURN: the charge was never paid out, and nothing was taken back.
-    - AWAITING_REFUND, MISSING_REFUND: nothing was taken back, and it is not yet due, or overdue.
-    - REFUND_MATCHED: the refund lines, one or several, add up to the ledger amount.
-    - DUPLICATE_REFUND: several refund lines exceed the ledger amount.
+    - UNEXPECTED_REFUND: there are records, but the ledger has no live refund.
+    - NOTHING_TO_RETURN: no record, and no settlement line ever paid the charge out.
+    - AWAITING_REFUND: no record, and none is due yet.
+    - NO_REFUND_BATCH: no record, because the batch of the refund's day never came. The feed is at fault.
+    - MISSING_REFUND: no record, though one is overdue.
+    - REFUND_CURRENCY_MISMATCH: a record is in another currency.
+    - REFUND_MATCHED: the records, one or several, add up to the ledger amount.
+    - DUPLICATE_REFUND: several records exceed the ledger amount.
     - REFUND_AMOUNT_MISMATCH: any other difference, or an unknown ledger amount.
 
     `owed_to_processor` is what a break leaves to be taken back; it is negative if too much was taken.
     """
     refunds = transaction_lives(changes).where("NOT is_deleted AND status = 'refunded'")
-    distinct = distinct_lines(lines.where("transaction_id IS NOT NULL"))
-    movements = distinct.groupBy(*KEY).agg(
-        F.expr("count_if(amount < 0) AS refund_lines"),
-        F.expr("count_if(amount >= 0 OR amount IS NULL) AS charge_lines"),
-        F.expr("-sum(least(amount, 0)) AS returned_amount"),
-        F.min("currency").alias("settled_currency"),
+    returned = distinct_lines(records.where("transaction_id IS NOT NULL")).groupBy(*KEY)
+    returned = returned.agg(
+        F.count("*").alias("refund_lines"),
+        F.sum("amount").alias("returned_amount"),
+        F.min(F.upper("currency")).alias("least_currency"),
+        F.max(F.upper("currency")).alias("greatest_currency"),
     )
+    paid_out = lines.selectExpr(*KEY, "true AS was_paid_out").distinct()
+    batches = records.selectExpr("batch_date AS refunded_on", "true AS batch_came").distinct()
+    matched = refunds.join(paid_out, KEY, "left").join(returned, KEY, "full")
     matched = (
-        refunds.join(movements, KEY, "full")
-        .where("status IS NOT NULL OR refund_lines > 0")
+        join_lookup(matched.withColumn("refunded_on", F.col("refunded_at").cast("date")), batches, ["refunded_on"])
         .withColumn("returned_amount", as_total(F.expr("coalesce(returned_amount, 0)")))
-        .fillna(0, ["refund_lines", "charge_lines"])
-        .withColumn("not_yet_due", F.datediff(F.lit(as_of), "refunded_at") < lag_days)
+        .fillna(0, ["refund_lines"])
+        .withColumn("not_yet_due", F.datediff(F.lit(as_of), "refunded_on") < lag_days)
     )
     refund_status = """CASE
         WHEN status IS NULL THEN 'UNEXPECTED_REFUND'
-        WHEN refund_lines = 0 AND charge_lines = 0 THEN 'NOTHING_TO_RETURN'
-        WHEN refund_lines = 0 THEN if(not_yet_due, 'AWAITING_REFUND', 'MISSING_REFUND')
+        WHEN refund_lines = 0 AND was_paid_out IS NULL THEN 'NOTHING_TO_RETURN'
+        WHEN refund_lines = 0 AND not_yet_due THEN 'AWAITING_REFUND'
+        WHEN refund_lines = 0 THEN if(batch_came OR refunded_on IS NULL, 'MISSING_REFUND', 'NO_REFUND_BATCH')
+        WHEN least_currency != currency OR greatest_currency != currency THEN 'REFUND_CURRENCY_MISMATCH'
         WHEN returned_amount = amount THEN 'REFUND_MATCHED'
         WHEN refund_lines > 1 AND returned_amount > amount THEN 'DUPLICATE_REFUND'
         ELSE 'REFUND_AMOUNT_MISMATCH'
@@ -60,7 +71,7 @@ def reconcile_refunds(
     return matched.withColumn("refund_status", F.expr(refund_status)).select(
         *KEY,
         "account_id",
-        F.coalesce("currency", "settled_currency").alias("currency"),
+        F.coalesce("currency", "least_currency").alias("currency"),
         F.col("amount").alias("ledger_amount"),
         "refunded_at",
         "refund_lines",

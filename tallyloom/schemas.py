@@ -83,6 +83,16 @@ SETTLEMENT_LINE = layout(
 
 SETTLEMENTS = StructType([*SETTLEMENT_LINE, *layout(file_name=TEXT, loaded_at=INSTANT)])
 
+REFUND_RECORDS = layout(
+    refund_id=LONG,
+    transaction_id=TEXT,
+    amount=MONEY,
+    currency=TEXT,
+    batch_date=DATE,
+    file_name=TEXT,
+    loaded_at=INSTANT,
+)
+
 FILE_BODIES = layout(file_name=TEXT, body=TEXT, arrived_at=INSTANT)
 
 REJECTED_FILES = layout(

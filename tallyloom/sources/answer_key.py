@@ -1,16 +1,20 @@
 """The list of breaks that a drill injected, as JSON lines in one folder per batch date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schemas import DATE, TEXT, layout
-from tallyloom.sources.folders import replacing_days
+from tallyloom.sources.folders import blank_emptied_days, replacing_days
 
 _SCHEMA = layout(transaction_id=TEXT, expected_break=TEXT, dt=DATE)
 
 
-def write_answer_key(truth: DataFrame, root: str) -> None:
-    """Write `transaction_id` and `expected_break` by `batch_date`, replacing the days that occur."""
-    replacing_days(truth.selectExpr("transaction_id", "expected_break", "batch_date AS dt"), "dt").json(root)
+def write_answer_key(truth: DataFrame, root: str, day: date | None = None) -> None:
+    """Write `transaction_id` and `expected_break` by `batch_date`, replacing one `day` or all, also with nothing."""
+    dated = truth.selectExpr("transaction_id", "expected_break", "batch_date AS dt")
+    blank_emptied_days(dated, root, day)
+    replacing_days(dated, "dt").json(root)
 
 
 def read_answer_key(spark: SparkSession, root: str, as_arrays: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, VariantType
 
@@ -12,6 +12,9 @@ from tallyloom.session import stream_session
 
 CAPTURED_TOPICS = re.escape(TOPIC_PREFIX) + ".*"
 
+# What identifies a message.
+ADDRESS = ("topic", "partition_no", "log_offset")
+
 # The fields that a flat record gains, and where the envelope holds their values.
 _ADDED_FIELDS = {
     "__op": "envelope.op",
@@ -20,6 +23,7 @@ _ADDED_FIELDS = {
     "__source_ts_ms": "envelope.source.ts_ms",
     "__deleted": "CAST(is_deleted AS STRING)",
 }
+_ANY_IMAGE = MapType(TEXT, VariantType())
 
 
 def subscribe(spark: SparkSession, servers: str, topics: str = CAPTURED_TOPICS) -> DataFrame:
@@ -42,7 +46,11 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 def select_topics(messages: DataFrame, topics: str = CAPTURED_TOPICS) -> DataFrame:
     """The messages whose whole topic matches the pattern, without tombstones."""
-    return messages.where(F.col("topic").rlike(rf"(?s)^(?:{topics})\z") & F.isnotnull("message_value"))
+    return messages.where(_is_captured(topics) & F.isnotnull("message_value"))
+
+
+def _is_captured(topics: str) -> Column:
+    return F.col("topic").rlike(rf"(?s)^(?:{topics})\z")
 
 
 def open_envelopes(messages: DataFrame, image_type: DataType, value_type: DataType = TEXT) -> DataFrame:
@@ -50,26 +58,39 @@ def open_envelopes(messages: DataFrame, image_type: DataType, value_type: DataTy
 
     Messages that are not complete JSON objects, or that carry no image, are dropped.
     """
+    return _with_envelopes(messages, image_type, value_type).where("image IS NOT NULL")
+
+
+def _with_envelopes(messages: DataFrame, image_type: DataType, value_type: DataType) -> DataFrame:
     source = layout(table=value_type, lsn=value_type, ts_ms=value_type)
     envelope = layout(before=image_type, after=image_type, source=source, op=value_type)
     return (
         with_json_object(messages, "message_value", envelope, "envelope")
         .withColumn("is_deleted", F.expr("CAST(envelope.op AS STRING) <=> 'd'"))
         .withColumn("image", F.expr("if(is_deleted, envelope.before, envelope.after)"))
-        .where("image IS NOT NULL")
     )
 
 
+def message_fates(messages: DataFrame, topics: str = CAPTURED_TOPICS) -> DataFrame:
+    """Each message's address once, with the reason why it lands no record as `skipped_as`, or null if it does."""
+    reason = (
+        F.when(~_is_captured(topics), "foreign_topic")
+        .when(F.isnull("message_value"), "tombstone")
+        .when(F.isnull("image"), "unreadable")
+    )
+    return _with_envelopes(messages, _ANY_IMAGE, VariantType()).select(*ADDRESS, reason.alias("skipped_as")).distinct()
+
+
 def unwrap_changes(messages: DataFrame) -> DataFrame:
-    """Flatten each envelope to `topic`, `record_ts` and a JSON `record`.
+    """Flatten each envelope to its address, `record_ts` and a JSON `record`.
 
     The record has every field of the row image with its JSON type, whether known or not, so a new upstream
     column needs no change here. Works on streams and batches alike.
     """
-    opened = open_envelopes(messages, MapType(TEXT, VariantType()), VariantType())
+    opened = open_envelopes(messages, _ANY_IMAGE, VariantType())
     own = F.map_filter("image", lambda name, _: ~name.isin(*_ADDED_FIELDS))
     added = F.struct(*[F.expr(value).alias(name) for name, value in _ADDED_FIELDS.items()])
     parts = opened.withColumns({"own": F.to_json(own), "added": F.to_json(added, {"ignoreNullFields": "false"})})
     # The two objects are joined as text. Joining them as maps would stop the stream at an image that repeats a name.
     record = "if(own = '{}', added, concat(left(own, length(own) - 1), ',', substr(added, 2))) AS record"
-    return parts.selectExpr("topic", "record_ts", record)
+    return parts.selectExpr(*ADDRESS, "record_ts", record)

@@ -1,11 +1,15 @@
 """Folders on any file system that Spark can reach: looking at them, following them and writing to them."""
 
 import re
-import secrets
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyloom.runtime import summary_frame
+from tallyloom.schemas import TEXT, layout
 from tallyloom.session import stream_session
 
 # Spark leaves this file in a folder once a write has finished, unless the cluster turns that off.
@@ -17,23 +21,19 @@ class Folder:
     """A path, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._jvm = spark._jvm
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._arrays = spark._jvm.org.apache.commons.lang3.ArrayUtils
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def holds(self, relative_path: str) -> bool:
-        """Whether a file or folder exists below this one."""
-        return self._files.exists(self._hadoop.Path(self._path, relative_path))
-
-    def names(self, pattern: str) -> list[str]:
-        """The names directly inside that match a glob pattern; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
+        found = self._files.globStatus(self._hadoop.Path(self._path, pattern))
         # Fetched as one text, '{<uri>,<uri>}', since every call into the JVM takes a fraction of a millisecond.
-        listing = self._arrays.toString(paths)[1:-1]
-        return [uri.rpartition("/")[2] for uri in re.split(r",(?=[\w+.-]+:/)", listing) if uri]
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(self._hadoop.FileUtil.stat2Paths(found))[1:-1]
+        depth = pattern.count("/") + 1
+        return sorted("/".join(uri.split("/")[-depth:]) for uri in re.split(r",(?=[\w+.-]+:/)", listing) if uri)
 
     def size(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""
@@ -44,26 +44,47 @@ class Folder:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The whole, escaped address, by which a task can open the folder."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder if it is not there, so that a stream can watch it."""
         self._files.mkdirs(self._path)
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file below the folder."""
+        stream = self._files.open(self._hadoop.Path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small file below the folder. It must not exist yet."""
+        stream = self._files.create(self._hadoop.Path(self._path, name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def add_whole(self, name: str, writer: DataFrameWriter) -> None:
+        """Write a new subfolder that appears all at once, so that a stream never sees part of a write that dies.
+
+        The files are written under a name that Spark's readers skip, which is then changed.
+        """
+        hidden = f"_staging-{uuid.uuid4().hex}"
+        writer.save(f"{self.path}/{hidden}")
+        final = self._hadoop.Path(self._path, name)
+        if self._files.exists(final) or not self._files.rename(self._hadoop.Path(self._path, hidden), final):
+            raise FileExistsError(f"Could not add {name} to {self.path}; is another job writing there?")
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for a folder that receives files. Unlike Spark's default, it skips none for being old."""
     return stream_session(spark).readStream.option("maxFileAge", "36500d")
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, root: str) -> bool:
-    """Write to `root` unless a write there has finished before, and say whether this one ran."""
-    if Folder(spark, root).holds(SUCCESS_MARKER):
-        return False
-    # With an attempt id of its own, the write does not adopt the task output that a dead job left behind.
-    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    writer.mode("append").options(**MARK_SUCCESS, **attempt).save(root)
-    return True
-
-
 def replacing_days(rows: DataFrame, day: str) -> DataFrameWriter:
     """A writer with one folder per value of `day`, which replaces only the days that occur in `rows`.
 
@@ -71,3 +92,12 @@ def replacing_days(rows: DataFrame, day: str) -> DataFrameWriter:
     """
     writer = rows.hint("rebalance", day).write.partitionBy(day)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+def blank_emptied_days(rows: DataFrame, root: str, day: date | None, blank: str = "") -> None:
+    """Give a file that holds only `blank` to each exported day, or just to `day`, that is no `dt` of `rows`."""
+    exported = [name.removeprefix("dt=") for name in Folder(rows.sparkSession, root).matches(f"dt={day or '*'}")]
+    if exported:
+        days = summary_frame(rows.sparkSession, [{"dt": name} for name in exported], layout(dt=TEXT))
+        emptied = days.subtract(rows.select(F.col("dt").cast("string")).distinct()).where("try_to_date(dt) IS NOT NULL")
+        replacing_days(emptied.withColumn("value", F.lit(blank)), "dt").text(root)

@@ -1,23 +1,39 @@
 """A folder in which files wait to be loaded, and the verdict on files with bad lines."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import across_all_cores
 from tallyloom.schemas import TEXT, layout
-from tallyloom.sources.folders import Folder, file_stream, write_once
+from tallyloom.sources.folders import Folder, file_stream
 
 # A long backlog is loaded in batches of this many files, so a failure repeats little work.
 FILES_PER_BATCH = 50_000
 
 # How `restore_files` keeps a file's name: as an escaped folder name above the part file.
-_RESTORED_NAME = r"^[^/]*/file_name=([^/]*)/[^/]*$"
+_RESTORED_NAME = r"^[^/]*/delivery=[^/]*/file_name=([^/]*)/[^/]*$"
 
 
 def restore_files(bodies: DataFrame, root: str) -> None:
-    """Lay a table of `file_name` and `body` out as one file per row, unless that has been done."""
-    spread = across_all_cores(bodies.select("file_name", "body"), ["file_name"], bytes_per_task=16 << 10)
-    write_once(bodies.sparkSession, spread.write.format("text").partitionBy("file_name"), root)
+    """Lay out, as one file each, the rows of `file_name` and `body` whose names the inbox at `root` lacks."""
+    spark, inbox = bodies.sparkSession, Folder(bodies.sparkSession, root)
+    new = across_all_cores(bodies.select("file_name", "body"), ["file_name"], bytes_per_task=16 << 10)
+    if inbox.matches("[!._]*"):
+        new = join_lookup(new, list_files(spark, root).distinct(), ["file_name"], "left_anti")
+        if new.isEmpty():
+            return
+    inbox.add_whole(f"delivery={uuid.uuid4().hex}", new.write.format("text").partitionBy("file_name"))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_name`, as `scan_text` gives it, of every file below `root`. No file is opened."""
+    folder = Folder(spark, root)
+    folder.create()
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    return files.select(_file_name(F.col("_metadata.file_path"), folder.absolute_path()).alias("file_name"))
 
 
 def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool) -> DataFrame:
@@ -26,10 +42,9 @@ def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool
     `file_name` starts with the name of `root` itself, as in `cdc/<topic>/...`. `block_start` is the offset of
     the split that a line came from.
     """
-    folder, reader = Folder(spark, root), spark.read
-    if streaming:
-        folder.create()
-        reader = file_stream(spark).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    folder = Folder(spark, root)
+    folder.create()
+    reader = file_stream(spark).option("maxFilesPerTrigger", FILES_PER_BATCH) if streaming else spark.read
     text = reader.schema(layout(value=TEXT)).text(root, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         _file_name(F.col("_metadata.file_path"), folder.absolute_path()).alias("file_name"),
@@ -39,15 +54,15 @@ def scan_text(spark: SparkSession, root: str, streaming: bool, whole_files: bool
 
 
 def _file_name(uri: Column, root: str) -> Column:
-    path = _unescaped(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""))
+    path = unescaped(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""))
     relative = F.substr(path, F.lit(root.rindex("/") + 2))
-    restored = _unescaped(F.regexp_extract(relative, _RESTORED_NAME, 1))
+    restored = unescaped(F.regexp_extract(relative, _RESTORED_NAME, 1))
     return F.when(relative.rlike(_RESTORED_NAME), restored).otherwise(relative)
 
 
-def _unescaped(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike in a query string, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def unescaped(text: Column) -> Column:
+    """Undo percent escapes, if they are sound. In a path, unlike in a query string, a plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def rejections(lines: DataFrame, file_kind: str) -> DataFrame:

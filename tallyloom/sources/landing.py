@@ -2,22 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StructField, TimestampType
+from pyspark.sql.types import DecimalType, StructField, TimestampType
 
 from tallyloom.functions.times import utc_clock
-from tallyloom.schemas import DATE, TEXT, TOPIC_PREFIX, layout
-from tallyloom.sources.folders import write_once
+from tallyloom.schemas import TOPIC_PREFIX
+from tallyloom.sources.inbox import scan_text, unescaped
+from tallyloom.sources.stored import Versions
 
 FOLDER_COLUMNS = ("topic", "dt", "hr")
 RECORDS_PER_FILE = 1_000
 
+_FOLDERS = r"^[^/]*/(?:topic=)?([^/]*)/dt=([^/]*)/hr=([^/]*)/"
+_OFFSET_FILE = r"^(.+)\+(\d+)\+(\d+)\.json\z"
 _RECORD_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def snapshot_as_changes(rows: DataFrame, table: str, lsn: int, taken_at: datetime) -> DataFrame:
-    """Existing rows as flat records with operation 'r', in the layout that `unwrap_changes` gives."""
+    """Existing rows as flat records with operation 'r', each with its `topic` and `record_ts`."""
     added = {
         "__op": "r",
         "__table": table,
@@ -42,19 +45,73 @@ def _on_the_wire(field: StructField) -> Column:
 
 
 def with_folders(records: DataFrame) -> DataFrame:
-    """Each `record` with the folder that its topic and `record_ts` put it in."""
+    """Add `dt` and `hr`, the folders that a record's `record_ts` puts it in."""
     clock = utc_clock("record_ts")
-    hour = F.lpad(F.hour(clock).cast("string"), 2, "0")
-    return records.select("record", "topic", clock.cast("date").alias("dt"), hour.alias("hr"))
+    return records.withColumns({"dt": clock.cast("date"), "hr": F.lpad(F.hour(clock).cast("string"), 2, "0")})
 
 
-def write_landing(records: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> bool:
-    """Land a batch of records, unless `root` holds a complete one. Nothing is shuffled, so a busy hour stays spread."""
-    writer = with_folders(records).write.format("text").partitionBy(*FOLDER_COLUMNS)
-    return write_once(records.sparkSession, writer.option("maxRecordsPerFile", records_per_file), root)
+def write_landing(records: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+    """Land a batch of records below `root`, unless that has been done, and return the folder that holds them.
+
+    Each attempt has a folder of its own, so what a dead one left behind is never read. Nothing is shuffled, so a
+    busy hour stays spread.
+    """
+    attempts = Versions(records.sparkSession, root)
+    if not attempts.exists():
+        writer = with_folders(records).select("record", *FOLDER_COLUMNS).write.partitionBy(*FOLDER_COLUMNS)
+        attempts.add(writer.format("text").option("maxRecordsPerFile", records_per_file))
+    return f"{root}/{attempts.newest()}"
+
+
+def as_offset_files(records: DataFrame, records_per_file: int, delivery: str | None = None) -> DataFrame:
+    """Gather unwrapped messages into files, as `path` and `body`, from whose names every line's offset follows.
+
+    A file is `<topic>/dt=<date>/hr=<hour>/<topic>+<partition>+<first offset>.json` and holds consecutive offsets.
+    Given a `delivery`, the nth copy of a message goes to a subfolder `<delivery>.<n>` of the hour; without one,
+    no message may be repeated. Offsets are cut into blocks first, so a busy partition stays spread.
+    """
+    block = ["topic", "partition_no", "block"]
+    file = [*block, "dt", "hr", "copy"]
+    runs = (
+        with_folders(records)
+        .withColumn("block", F.expr(f"log_offset - pmod(log_offset, {records_per_file})"))
+        .repartition(*block)
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*block, "log_offset").orderBy("record")))
+        .withColumn("run", F.col("log_offset") - F.row_number().over(Window.partitionBy(*file).orderBy("log_offset")))
+    )
+    lines = F.sort_array(F.collect_list(F.struct("log_offset", "record")))["record"]
+    files = runs.groupBy(*file, "run").agg(F.min("log_offset").alias("first"), lines.alias("lines"))
+
+    topic = F.expr("replace(replace(url_encode(topic), '+', '%20'), '*', '%2A')")
+    subfolder = F.concat(F.lit(f"{delivery}."), "copy", F.lit("/")) if delivery else F.lit("")
+    parts = [topic, F.col("dt").cast("string"), "hr", subfolder, topic, "partition_no", "first"]
+    path = F.format_string("%s/dt=%s/hr=%s/%s%s+%d+%010d.json", *parts)
+    return files.select(path.alias("path"), F.concat_ws("\n", "lines", F.lit("")).alias("body"))
+
+
+def with_address(raw: DataFrame) -> DataFrame:
+    """Add the `topic`, `partition_no` and `log_offset` that follow from `file_name` and `file_row_number`.
+
+    The last two are null for a file that is not named for its first offset.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    topic, partition_no, first_offset = (F.regexp_extract(name, _OFFSET_FILE, part) for part in (1, 2, 3))
+    return raw.withColumns(
+        {
+            "topic": unescaped(topic),
+            "partition_no": partition_no.try_cast("int"),
+            "log_offset": F.try_add(first_offset.try_cast("long"), F.expr("file_row_number - 1")),
+        }
+    )
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed `record` with its `topic`, `dt` and `hr`."""
-    schema = layout(record=TEXT, topic=TEXT, dt=DATE, hr=IntegerType())
-    return spark.read.text(root).withColumnRenamed("value", "record").to(schema)
+    """Every `record` that is landed below `root`, with the `topic`, `dt` and `hr` of its folder."""
+    topic, day, hour = (F.regexp_extract("file_name", _FOLDERS, part) for part in (1, 2, 3))
+    lines = scan_text(spark, root, streaming=False, whole_files=False)
+    return lines.select(
+        F.col("value").alias("record"),
+        unescaped(topic).alias("topic"),
+        day.try_cast("date").alias("dt"),
+        hour.try_cast("int").alias("hr"),
+    )

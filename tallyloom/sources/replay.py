@@ -4,34 +4,28 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.folders import Folder, file_stream, write_once
-from tallyloom.sources.tables import TABLES, read_table, table_path
+from tallyloom.sources.folders import Folder, file_stream
+from tallyloom.sources.tables import TABLES, table_path
 
 BATCHES = 3
 
-_ARRIVAL = {"cdc_events": "loaded_at", "settlements": "loaded_at", "change_messages": "record_ts"}
-_PIECE_BYTES = 128 << 10
-
 
 def stream_table(spark: SparkSession, path: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files below `path` as they appear, with the declared schema of table `name`."""
+    """Follow the Parquet files at or below `path` as they appear, with the declared schema of table `name`."""
     reader = file_stream(spark).schema(TABLES[name]).option("recursiveFileLookup", "true")
-    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(path)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # Spark streams a single file only if a pattern names it.
+    parent, slash, last = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{last}}}")
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BATCHES) -> DataFrame:
-    """A whole input table as a stream of about `batches` micro-batches.
+def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
+    """A whole input table, where it lies, as a stream of about `batches` micro-batches of whole files.
 
-    A table of many files is streamed where it lies. A micro-batch cannot be smaller than a file, so a table
-    of too few is first cut, in order of arrival, into pieces below `work_dir`.
+    A checkpoint remembers each file by its path, so a resumed stream reads exactly the files added since.
     """
     path = table_path(data_dir, name)
     files, size = Folder(spark, path).size()
-    if files <= batches:
-        pieces = batches * min(spark.sparkContext.defaultParallelism, size // (batches * _PIECE_BYTES) + 1)
-        path = f"{work_dir}/replay/{name}"
-        in_pieces = read_table(spark, data_dir, name).repartitionByRange(pieces, _ARRIVAL[name])
-        write_once(spark, in_pieces.write.format("parquet"), path)
-        files, size = Folder(spark, path).size()
     # A batch stops short of the limit, so leave room for the file that would cross it.
-    return stream_table(spark, path, name, ceil(size / batches + size / files))
+    return stream_table(spark, path, name, ceil(size / batches + size / max(files, 1) / 2))

@@ -1,5 +1,7 @@
 """The processor's settlement files: a header, then seven CSV fields a line."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyloom.operators.records import with_csv_fields
 from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import checkpointed
 from tallyloom.schemas import SETTLEMENT_LINE, TEXT
-from tallyloom.sources.folders import replacing_days
+from tallyloom.sources.folders import blank_emptied_days, replacing_days
 from tallyloom.sources.inbox import scan_text
 
 FILE_KIND = "settlement"
@@ -68,11 +70,16 @@ def as_raw_settlements(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select(*SETTLEMENT_LINE.names, "file_name", F.current_timestamp().alias("loaded_at"))
 
 
-def write_settlements(lines: DataFrame, root: str) -> None:
-    """Write lines as CSV into `dt=<batch date>` folders, replacing the days that occur and no others."""
+def write_settlements(lines: DataFrame, root: str, day: date | None = None) -> None:
+    """Export the lines of one `day`, or of all days, as CSV in `dt=<batch date>` folders.
+
+    Each day asked for is replaced, and no other. One that has no lines any more is left with just the header.
+    """
     in_utc = lines.select(*SETTLEMENT_LINE.names).withColumn("settled_at", utc_clock("settled_at"))
-    writer = replacing_days(in_utc.withColumn("dt", F.col("batch_date")), "dt")
-    writer.option("maxRecordsPerFile", LINES_PER_FILE).options(timestampNTZFormat=_UTC_FORMAT, **_DIALECT).csv(root)
+    dated = in_utc.withColumn("dt", F.col("batch_date"))
+    blank_emptied_days(dated, root, day, ",".join(SETTLEMENT_LINE.names))
+    writer = replacing_days(dated, "dt").option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.options(timestampNTZFormat=_UTC_FORMAT, **_DIALECT).csv(root)
 
 
 def read_settlements(spark: SparkSession, root: str) -> DataFrame:

@@ -1,214 +1,79 @@
 """Parquet tables that readers can rely on while a job is changing them.
 
-Plain Parquet can be neither updated nor replaced atomically, so every write goes to a new numbered folder
-and counts only once Spark has marked it complete:
-
-    <table>/000001-base                    all rows
-    <table>/000002-increment-<label>       rows added, changed or removed since
-
-A job that stops midway leaves the previous state readable, and an upsert writes only the rows it touches.
-A table has one writer at a time. Nothing is ever deleted; `superseded_folders` says what may be expired.
+Plain Parquet cannot be replaced atomically, so every write goes to a new folder, `version=<number>-<label>`, and
+counts only once Spark has marked it complete. A job that stops midway leaves the previous state readable, and a
+read is always a plain scan. A table has one writer at a time, and nothing is ever deleted.
 """
 
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tallyloom.operators.changes import latest
-from tallyloom.operators.merge import append_new_columns
-from tallyloom.runtime import broadcast_if_small, checkpointed, reads_little
-from tallyloom.schemas import LONG, layout
 from tallyloom.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
-_FOLDER_NAME = re.compile(r"(\d+)-(base|increment)(?:-([\w.-]+))?")
-_BOOKKEEPING = layout(_write=LONG, _removed=BooleanType())
+
+def next_name(folder: Folder, kind: str, label: str | None) -> str:
+    """The name for the next of a folder's subfolders `<kind>=<number>-<label>`."""
+    if label and not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}.")
+    present = folder.matches("[!._]*")
+    if any(not name.startswith(f"{kind}=") for name in present):
+        raise FileExistsError(f"{folder.path} holds other files, which this table would hide from its readers.")
+    return f"{kind}={max(map(number_of, present), default=0) + 1:09d}" + (f"-{label}" if label else "")
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
-    folder: str
+def number_of(name: str) -> int:
+    """The number in one of `next_name`'s names."""
+    return int(name.partition("=")[2].partition("-")[0])
 
 
-class StoredTable:
-    """A table at `path`. With `keys` it takes upserts; without, appends.
+def label_of(name: str) -> str:
+    """The label in one of `next_name`'s names; empty if it has none."""
+    return name.partition("-")[2]
 
-    A write may carry a `label`, such as a run date or a micro-batch. Writing a label again does nothing,
-    which makes retries safe. `empty_schema` is what `read` gives before the first write. A keyed table is
-    compacted when it has `max_increments` increments.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        empty_schema: StructType | None = None,
-        max_increments: int = 64,
-    ):
+class Versions:
+    """The successive writes to `path`. A write may carry a label, such as a run date, by which a retry knows it."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
-        self.empty_schema = empty_schema
-        self.max_increments = max_increments
         self._folder = Folder(spark, path)
-        self._complete: set[str] = set()
-        self._schemas: dict[str, StructType] = {}
+
+    def complete(self) -> list[str]:
+        """The folder names of the finished writes, oldest first."""
+        return [marker.partition("/")[0] for marker in self._folder.matches(f"version=*/{SUCCESS_MARKER}")]
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return any(self._is_complete(write) for write in reversed(self._started()))
+        """Whether any write has finished."""
+        return bool(self.complete())
 
     def labels(self) -> list[str]:
-        """The labels of the completed writes, oldest first."""
-        return [write.label for write in self._started() if write.label and self._is_complete(write)]
+        """The labels of the finished writes, oldest first."""
+        return [label for label in map(label_of, self.complete()) if label]
+
+    def newest(self) -> str:
+        """The folder name of the last finished write."""
+        if not (complete := self.complete()):
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        return complete[-1]
+
+    def add(self, writer: DataFrameWriter, label: str | None = None) -> str:
+        """Run a write into a folder of its own, and return that folder's path."""
+        folder = f"{self.path}/{next_name(self._folder, 'version', label)}"
+        writer.options(**MARK_SUCCESS).save(folder)
+        return folder
+
+
+class StoredTable(Versions):
+    """A table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the result.
-
-        Applying increments takes one shuffle by key, which a join on the key then reuses. Small increments
-        to a large base take none: their keys are struck out of it as it is scanned.
-        """
-        live = self._live()
-        if not self.keys or len(live) <= 1:
-            return self._scan(live, live).drop(*_BOOKKEEPING.names)
-        base, increments = self._scan(live[:1], live), self._scan(live[1:], live)
-        if reads_little(base) or not reads_little(increments):
-            return self._resolved(base.unionByName(increments))
-        same_key = " AND ".join(f"base.{key} <=> touched.{key}" for key in self.keys)
-        untouched = base.alias("base").join(increments.alias("touched"), F.expr(same_key), "left_anti")
-        return untouched.drop(*_BOOKKEEPING.names).unionByName(self._resolved(increments))
-
-    def appended_after(self, label: str | None) -> DataFrame:
-        """The rows appended since the write with this label; all rows for None."""
-        live = self._live()
-        done = max((write.number for write in live if label and write.label == label), default=0)
-        return self._scan([write for write in live if write.number > done], live).drop(*_BOOKKEEPING.names)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match `wanted`, a cached or stored list of values of some or all key columns.
-
-        While the list measures small enough to broadcast, the table is scanned but not shuffled.
-        """
-        live = self._live()
-        stored = self._scan(live, live)
-        listed = wanted if reads_little(stored) else broadcast_if_small(wanted)
-        return self._resolved(stored.join(listed, wanted.columns, "left_semi").select(*stored.columns))
-
-    def greatest(self, column: str) -> DataFrame:
-        """One row with the greatest value of `column` in the current rows.
-
-        The greatest value ever written is nearly always still current, and confirming that takes no shuffle.
-        """
-        live = self._live()
-        stored = self._scan(live, live)
-        if len(live) > 1 and not reads_little(stored):
-            ever_greatest = checkpointed(stored.orderBy(F.desc(column)).select(*self.keys, column).limit(1))
-            its_key_now = self.lookup(ever_greatest.select(*self.keys))
-            still_current = checkpointed(its_key_now.select(column).join(ever_greatest, column, "left_semi"))
-            if not still_current.isEmpty():
-                return still_current
-        return self.read().agg(F.max(column).alias(column))
+        """The table as it stands now. Later writes do not affect the result."""
+        return self.spark.read.parquet(f"{self.path}/{self.newest()}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and read it back."""
-        if not self._has(label):
-            self._write(rows, self._next_number(), "base", label)
-        return self.read()
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows to a table without keys."""
-        if self.keys:
-            raise ValueError(f"{self.path} has keys; use upsert.")
-        if not self._has(label):
-            self._write(rows, self._next_number(), "increment", label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None, remove_if: Column | None = None) -> None:
-        """Insert or overwrite `rows`, one per key. A row for which `remove_if` holds deletes its key.
-
-        New columns widen the table, and read as null in the rows written before.
-        """
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys; use append.")
-        if self._has(label):
-            return
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        live, number = self._live(), self._next_number()
-        if not live:
-            self._write(rows.where(~removed), number, "base", label)
-            return
-        widened = append_new_columns(rows, self._schema(live))
-        increment = widened.withColumns({"_write": F.lit(number).cast("long"), "_removed": removed})
-        self._write(increment, number, "increment", label)
-        if len(live) >= self.max_increments:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the increments of a keyed table into a new base."""
-        self.replace(self.read())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders from before the current base, which no new reader needs.
-
-        The newest labelled one is held back, since a retry must still recognise its label.
-        """
-        live = self._live()
-        newest_label = self.labels()[-1:]
-        older = [write for write in self._started() if live and write.number < live[0].number]
-        return [f"{self.path}/{write.folder}" for write in older if write.label not in newest_label]
-
-    def _started(self) -> list[_Write]:
-        names = (_FOLDER_NAME.fullmatch(name) for name in self._folder.names("[0-9]*-{base,increment}*"))
-        return sorted(_Write(int(name[1]), name[2], name[3], name[0]) for name in names if name)
-
-    def _is_complete(self, write: _Write) -> bool:
-        if write.folder not in self._complete and self._folder.holds(f"{write.folder}/{SUCCESS_MARKER}"):
-            self._complete.add(write.folder)
-        return write.folder in self._complete
-
-    def _has(self, label: str | None) -> bool:
-        return bool(label) and any(write.label == label and self._is_complete(write) for write in self._started())
-
-    def _live(self) -> list[_Write]:
-        """The newest base and the increments after it."""
-        live = []
-        for write in filter(self._is_complete, reversed(self._started())):
-            live.append(write)
-            if write.kind == "base":
-                break
-        return live[::-1]
-
-    def _next_number(self) -> int:
-        return max((write.number for write in self._started()), default=0) + 1
-
-    def _schema(self, live: list[_Write]) -> StructType:
-        """The newest write has all the table's columns."""
-        if not live:
-            if self.empty_schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-            return self.empty_schema
-        newest = live[-1].folder
-        if newest not in self._schemas:
-            self._schemas = {newest: self.spark.read.parquet(f"{self.path}/{newest}").schema}
-        return StructType([field for field in self._schemas[newest] if field.name not in _BOOKKEEPING.names])
-
-    def _scan(self, writes: list[_Write], live: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self._schema(live), *_BOOKKEEPING]))
-        return reader.parquet(*[f"{self.path}/{write.folder}" for write in writes])
-
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, ["_write"]).where("_removed IS NOT TRUE").drop(*_BOOKKEEPING.names)
-
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str | None) -> None:
-        folder = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
-        if not _FOLDER_NAME.fullmatch(folder):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}.")
-        if number == 1 and self._folder.names("[!._]*"):
-            raise FileExistsError(f"{self.path} holds other files, which this table would hide from its readers.")
-        rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
-        self._schemas = {folder: rows.schema}
+        """Make `rows` the whole table, unless `label` has been written before, and read the table back."""
+        if label and label in self.labels():
+            return self.read()
+        return self.spark.read.schema(rows.schema).parquet(self.add(rows.write.format("parquet"), label))

@@ -1,13 +1,18 @@
 """The input tables of a data folder. Each is a Parquet file or folder called `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom import schemas
-from tallyloom.sources.stored import StoredTable
+from tallyloom.functions.times import utc_date
+from tallyloom.sources.appended import AppendedTable
 
 TABLES = {
     "cdc_events": schemas.CDC_EVENTS,
     "settlements": schemas.SETTLEMENTS,
+    "refund_records": schemas.REFUND_RECORDS,
     "change_messages": schemas.CHANGE_MESSAGES,
     "cdc_files": schemas.FILE_BODIES,
     "settlement_files": schemas.FILE_BODIES,
@@ -21,8 +26,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def raw_table(spark: SparkSession, data_dir: str, name: str) -> AppendedTable:
+    """An input table as one to load into. The change log is partitioned by `topic` and `load_date`."""
+    partitions = _change_partitions() if name == "cdc_events" else None
+    return AppendedTable(spark, table_path(data_dir, name), TABLES[name], partitions)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. Of one that a loader fills, only finished loads count."""
-    loads = StoredTable(spark, table_path(data_dir, name))
-    rows = loads.read() if loads.exists() else spark.read.schema(TABLES[name]).parquet(loads.path)
-    return rows.select(*TABLES[name].names)
+    """Read an input table with its declared schema, followed by its partition columns if a loader fills it."""
+    loads = raw_table(spark, data_dir, name)
+    if loads.exists():
+        return loads.read()
+    return spark.read.schema(TABLES[name]).parquet(loads.path).select(*TABLES[name].names)
+
+
+def _change_partitions() -> dict[str, Column]:
+    """A path names one captured topic as a rule. Should it name none or several, `topic` lists just those."""
+    captured = F.regexp_extract_all("file_name", F.lit(f"{re.escape(schemas.TOPIC_PREFIX)}[^/]*(?=/)"), 0)
+    return {"topic": F.array_join(captured, ","), "load_date": utc_date("loaded_at").cast("string")}

@@ -10,9 +10,9 @@ from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import cached
 from tallyloom.schemas import REJECTED_FILES
 from tallyloom.sources import change_files, settlement_files
+from tallyloom.sources.appended import AppendedTable
 from tallyloom.sources.inbox import rejections
-from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import TABLES, table_path
+from tallyloom.sources.tables import raw_table
 from tallyloom.streaming.job import StreamJob, for_each_batch
 
 log = logging.getLogger(__name__)
@@ -29,12 +29,6 @@ class FileKind:
     inspect: Callable[[DataFrame], DataFrame]
     raw_rows: Callable[[DataFrame], DataFrame]
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The raw rows of all the sound files below `root`, as one batch and without storing them."""
-        lines = self.lines(self.scan(spark, root))
-        refused = rejections(self.inspect(lines), self.name).select("file_name")
-        return self.raw_rows(join_lookup(lines, refused, ["file_name"], "left_anti"))
-
 
 CHANGE_FILES = FileKind(
     name=change_files.FILE_KIND,
@@ -61,15 +55,16 @@ class Loader:
     def __init__(self, spark: SparkSession, kind: FileKind, data_dir: str):
         self.spark = spark
         self.kind = kind
-        self.rows = StoredTable(spark, table_path(data_dir, kind.raw_table), empty_schema=TABLES[kind.raw_table])
-        self.rejected = StoredTable(spark, f"{data_dir}/rejected_{kind.name}_files", empty_schema=REJECTED_FILES)
+        self.data_dir = data_dir
+        self.rows = raw_table(spark, data_dir, kind.raw_table)
+        self.rejected = AppendedTable(spark, f"{data_dir}/rejected_{kind.name}_files", REJECTED_FILES)
 
     def watching(self, inbox: str, checkpoint: str) -> StreamJob:
         """The job that loads every file below `inbox` that has not been loaded yet."""
         return for_each_batch(self.kind.scan(self.spark, inbox, streaming=True), self.load, checkpoint)
 
-    def load(self, files: DataFrame, label: str) -> None:
-        """Load one batch of scanned files."""
+    def load(self, files: DataFrame, label: str | None = None) -> None:
+        """Load one batch of scanned files, unless a batch with this `label` has been loaded."""
         kind = self.kind
         with cached(kind.lines(files)) as lines, cached(rejections(kind.inspect(lines), kind.name)) as refused:
             accepted = lines

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyloom.sources.stored import StoredTable
-
 FLUSH_INTERVAL = "60 seconds"
 
 
@@ -33,10 +31,7 @@ class StreamJob:
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, output_mode: str = "append"
 ) -> StreamJob:
-    """A job that calls `apply(batch, label)`. A replayed batch has the same label, so a stored table can skip it.
-
-    A stream with state must not skip: Spark saves the state only while the batch is being read.
-    """
+    """A job that calls `apply(batch, label)`. A replayed batch has the same label, so a stored table can skip it."""
 
     def apply_labelled(batch: DataFrame, batch_id: int) -> None:
         # The query id lives as long as the checkpoint, so a stream started afresh is not taken for a replay.
@@ -46,6 +41,22 @@ def for_each_batch(
     return StreamJob(stream.writeStream.outputMode(output_mode).foreachBatch(apply_labelled), checkpoint)
 
 
-def upsert_updates(aggregate: DataFrame, table: StoredTable, checkpoint: str) -> StreamJob:
-    """A job that upserts the changed groups of a streaming aggregate. A replay writes the same values again."""
-    return for_each_batch(aggregate, lambda batch, _label: table.upsert(batch), checkpoint, "update")
+def once_per_batch(
+    stream: DataFrame,
+    store: Callable[[DataFrame, str], object],
+    stored_labels: Callable[[], list[str]],
+    checkpoint: str,
+    output_mode: str,
+) -> StreamJob:
+    """A job that stores each batch of a stream with state, unless its label is among the `stored_labels`.
+
+    A replayed batch is still read to its end, because Spark saves the state only while that happens.
+    """
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if label in stored_labels():
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, label)
+
+    return for_each_batch(stream, apply, checkpoint, output_mode)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tallyloom.sources.broker import CAPTURED_TOPICS, select_topics, unwrap_changes
-from tallyloom.sources.landing import FOLDER_COLUMNS, RECORDS_PER_FILE, with_folders
-from tallyloom.streaming.job import StreamJob
+from tallyloom.sources.broker import ADDRESS, CAPTURED_TOPICS, select_topics, unwrap_changes
+from tallyloom.sources.landing import RECORDS_PER_FILE, as_offset_files
+from tallyloom.sources.named_files import write_files
+from tallyloom.streaming.job import StreamJob, for_each_batch
 
 
 def land_changes(
@@ -13,11 +14,17 @@ def land_changes(
     checkpoint: str,
     topics: str = CAPTURED_TOPICS,
     records_per_file: int = RECORDS_PER_FILE,
+    each_once: bool = False,
 ) -> StreamJob:
-    """Write a stream of change messages as flat JSON lines in hourly folders, without a shuffle.
+    """Write a stream of change messages as flat JSON lines, in hourly folders and files named for their offsets.
 
-    Spark's file sink logs the files of each finished batch, so a restart neither loses nor repeats a row.
+    A replayed batch writes the same files again, so a restart neither loses nor repeats a row. A message that the
+    stream itself delivers twice lands twice, for which each batch has subfolders of its own. With `each_once` the
+    job instead remembers every message's address and drops the repeats.
     """
-    lines = with_folders(unwrap_changes(select_topics(messages, topics)))
-    writer = lines.writeStream.format("text").partitionBy(*FOLDER_COLUMNS)
-    return StreamJob(writer.options(path=root, maxRecordsPerFile=records_per_file), checkpoint)
+    records = unwrap_changes(select_topics(messages, topics))
+
+    def land(batch: DataFrame, label: str) -> None:
+        write_files(as_offset_files(batch, records_per_file, None if each_once else label), root)
+
+    return for_each_batch(records.dropDuplicates(list(ADDRESS)) if each_once else records, land, checkpoint)

@@ -1,19 +1,20 @@
 """The continuously maintained tables, wired to their sources and to folders."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyloom.models import ledger, staging
+from tallyloom.models import staging
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
+from tallyloom.runtime import summary_frame
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import monitors, tables
-from tallyloom.streaming.job import StreamJob
-
-# Compaction rewrites a whole table. At one batch a minute, this makes it a daily event.
-BATCHES_PER_COMPACTION = 1_440
+from tallyloom.streaming.job import StreamJob, once_per_batch
 
 
 class LiveTable(NamedTuple):
@@ -30,61 +31,61 @@ class LiveTable(NamedTuple):
 
 @dataclass(frozen=True)
 class LiveTables:
-    """Each method declares one table below `root`. `source` gives the stream of a raw table by its name."""
+    """Each method declares one table in a folder below `root`. `source` gives the stream of a raw table by its name."""
 
     spark: SparkSession
     source: Callable[[str], DataFrame]
     root: str
 
-    def _table(self, name: str, keys: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", keys, max_increments=BATCHES_PER_COMPACTION)
-
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
-
     def current_transactions(self) -> LiveTable:
         """The latest state of every transaction."""
         changes = staging.stage_transactions(self.source("cdc_events"))
-        table = self._table("live_transactions", ledger.KEY)
-        return LiveTable(tables.maintain_current_transactions(changes, table, self._checkpoint("ledger")), table.read)
+        table = tables.live_transactions(changes, f"{self.root}/live_transactions")
+        return LiveTable(table.job(), table.read)
 
     def account_history(self) -> LiveTable:
         """Every version of every account."""
         changes = staging.stage_accounts(self.source("cdc_events"))
-        table = self._table("account_changes", tables.HISTORY_KEYS)
-        job = tables.maintain_account_history(changes, table, self._checkpoint("history"))
-        return LiveTable(job, lambda: tables.read_account_history(table))
+        table = tables.live_account_changes(changes, f"{self.root}/account_changes")
+        return LiveTable(table.job(), lambda: tables.as_account_history(table.read()))
 
-    def open_breaks(self, as_of: date) -> LiveTable:
-        """The reconciliation's breaks as of a fixed date."""
+    def open_breaks(self, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS) -> LiveTable:
+        """The reconciliation's breaks. The stored state is free of both settings, so a restart may change them."""
         changes = staging.stage_transactions(self.source("cdc_events"))
         lines = staging.stage_settlements(self.source("settlements"))
-        name = f"open_breaks_{as_of}"
-        table = self._table(name, ledger.KEY)
-        return LiveTable(tables.maintain_open_breaks(changes, lines, as_of, table, self._checkpoint(name)), table.read)
+        table = tables.live_reconciliation(changes, lines, as_of, f"{self.root}/open_breaks", lag_days)
+        return LiveTable(table.job(), lambda: tables.as_open_breaks(table.read()))
 
     def ledger_totals(self) -> LiveTable:
         """The ledger's totals per day, currency and status."""
         changes = staging.stage_transactions(self.source("cdc_events"))
-        counted, totals = self._table("counted", ledger.KEY), self._table("ledger_totals", tables.TOTALS_KEYS)
-        job = tables.maintain_ledger_totals(changes, counted, totals, self._checkpoint("totals"))
-        return LiveTable(job, totals.read)
+        totals = StoredTable(self.spark, f"{self.root}/ledger_totals/table")
+        job = tables.maintain_ledger_totals(changes, totals, f"{self.root}/ledger_totals/checkpoint")
+        return LiveTable(job, lambda: self._read_or_empty(totals, StructType.fromDDL(tables.TOTALS_SCHEMA)))
 
     def distinct_changes(self) -> LiveTable:
         """Every change exactly once."""
         deliveries = staging.stage_deliveries(self.source("cdc_events"))
-        path = f"{self.root}/distinct_changes"
-        job = monitors.feed_distinct_changes(deliveries, path, self._checkpoint("distinct"))
+        path = f"{self.root}/distinct_changes/table"
+        Folder(self.spark, path).create()
+        job = monitors.feed_distinct_changes(deliveries, path, f"{self.root}/distinct_changes/checkpoint")
         return LiveTable(job, lambda: self.spark.read.schema(monitors.FEED_SCHEMA).parquet(path))
 
     def hourly_activity(self) -> LiveTable:
         """Deliveries and load delays per table and commit hour."""
         deliveries = staging.stage_deliveries(self.source("cdc_events"))
-        table = self._table("hourly_activity", monitors.ACTIVITY_KEYS)
-        return LiveTable(monitors.monitor_hourly_activity(deliveries, table, self._checkpoint("activity")), table.read)
+        return self._summary("hourly_activity", monitors.hourly_activity(deliveries))
 
     def load_outages(self) -> LiveTable:
         """The stretches in which a topic had no load for too long."""
-        spans = self._table("load_spans", monitors.LOAD_SPAN_KEYS)
-        job = monitors.monitor_loads(self.source("cdc_events"), spans, self._checkpoint("outages"))
-        return LiveTable(job, lambda: monitors.load_outages(spans.read()))
+        spans = self._summary("load_spans", monitors.load_spans(self.source("cdc_events")))
+        return LiveTable(spans.job, lambda: monitors.load_outages(spans.read()))
+
+    def _summary(self, name: str, aggregate: DataFrame) -> LiveTable:
+        """An aggregate with a few rows an hour, however busy the feed, which each batch stores whole."""
+        table = StoredTable(self.spark, f"{self.root}/{name}/table")
+        job = once_per_batch(aggregate, table.replace, table.labels, f"{self.root}/{name}/checkpoint", "complete")
+        return LiveTable(job, lambda: self._read_or_empty(table, aggregate.schema))
+
+    def _read_or_empty(self, table: StoredTable, schema: StructType) -> DataFrame:
+        return table.read() if table.exists() else summary_frame(self.spark, [], schema)

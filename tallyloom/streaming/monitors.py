@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import MICROS_PER_SECOND, hour_start, whole_units
 from tallyloom.models.staging import load_delay_millis, topic_of_file
 from tallyloom.quality.gates import FRESHNESS, Freshness
-from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.job import StreamJob, upsert_updates
+from tallyloom.streaming.job import StreamJob
 
 FEED_SCHEMA = """source_table string, row_key string, cdc_lsn bigint, cdc_op string, is_deleted boolean,
                  file_name string, file_row_number bigint"""
-ACTIVITY_KEYS = ["source_table", "hour_start"]
-LOAD_SPAN_KEYS = ["topic", "slot"]
 
 _OPERATION_COUNTS = {"snapshots": "r", "inserts": "c", "updates": "u", "deletes": "d"}
 _LIMITS = FRESHNESS["cdc_events"]
@@ -27,34 +24,30 @@ def feed_distinct_changes(deliveries: DataFrame, path: str, checkpoint: str) ->
     return StreamJob(valid.dropDuplicates(change).writeStream.format("parquet").option("path", path), checkpoint)
 
 
-def monitor_hourly_activity(
-    deliveries: DataFrame, table: StoredTable, checkpoint: str, late_after: timedelta = _LIMITS.warn_after
-) -> StreamJob:
-    """Keep deliveries by operation and load delays in `table`, keyed by source table and commit hour."""
+def hourly_activity(deliveries: DataFrame, late_after: timedelta = _LIMITS.warn_after) -> DataFrame:
+    """Deliveries by operation, and their load delays, per source table and commit hour."""
     timed = deliveries.where("cdc_source_ts IS NOT NULL").withColumn("delay", load_delay_millis())
-    hourly = timed.groupBy("source_table", hour_start(F.col("cdc_source_ts")).alias("hour_start")).agg(
+    return timed.groupBy("source_table", hour_start(F.col("cdc_source_ts")).alias("hour_start")).agg(
         F.count("*").alias("deliveries"),
         *[F.count_if(F.col("cdc_op") == operation).alias(name) for name, operation in _OPERATION_COUNTS.items()],
         F.max("delay").alias("max_delay_ms"),
         F.count_if(F.col("delay") > late_after // timedelta(milliseconds=1)).alias("late_deliveries"),
     )
-    return upsert_updates(hourly, table, checkpoint)
 
 
-def monitor_loads(raw: DataFrame, table: StoredTable, checkpoint: str, limits: Freshness = _LIMITS) -> StreamJob:
-    """Keep each topic's first and last load per time slot in `table`, keyed by `LOAD_SPAN_KEYS`.
+def load_spans(raw: DataFrame, limits: Freshness = _LIMITS) -> DataFrame:
+    """Each topic's first and last load per time slot.
 
     A slot is as long as the shortest outage, so no outage lies inside one and the state stays this small.
     """
     slot = whole_units(F.unix_micros("loaded_at"), limits.warn_after // timedelta(microseconds=1))
-    spans = raw.groupBy(topic_of_file().alias("topic"), slot.alias("slot")).agg(
+    return raw.groupBy(topic_of_file().alias("topic"), slot.alias("slot")).agg(
         F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
     )
-    return upsert_updates(spans, table, checkpoint)
 
 
 def load_outages(spans: DataFrame, limits: Freshness = _LIMITS) -> DataFrame:
-    """The silences between the load spans that `monitor_loads` keeps. A late load shortens or removes one."""
+    """The silences between `load_spans`. A late load shortens or removes one."""
     next_load = F.lead("first_load").over(Window.partitionBy("topic").orderBy("slot"))
     silences = spans.select("topic", F.col("last_load").alias("silent_from"), next_load.alias("silent_until"))
     length = F.unix_micros("silent_until") - F.unix_micros("silent_from")

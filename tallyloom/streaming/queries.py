@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
 from tallyloom.operators.records import text_fields, with_json_object
 from tallyloom.period import RUN_DATE
 from tallyloom.runtime import work_folder
@@ -25,7 +26,7 @@ from tallyloom.streaming.live import LiveTables
 def land_change_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the broker's messages as hourly JSON files, and describe every line that was written."""
     root = target or work_folder(spark, "landing")
-    messages = replay_table(spark, data_dir, "change_messages", root)
+    messages = replay_table(spark, data_dir, "change_messages")
     land_changes(messages, f"{root}/cdc", f"{root}/checkpoint").catch_up()
     landed = with_json_object(read_landing(spark, f"{root}/cdc"), "record", MapType(TEXT, TEXT), "fields")
     return landed.selectExpr(
@@ -70,7 +71,7 @@ def ingest_settlement_files(spark: SparkSession, data_dir: str, target: str | No
 
 def _replayed(spark: SparkSession, data_dir: str, target: str | None) -> LiveTables:
     root = target or work_folder(spark, "replay")
-    return LiveTables(spark, lambda name: replay_table(spark, data_dir, name, root), root)
+    return LiveTables(spark, lambda name: replay_table(spark, data_dir, name), root)
 
 
 def stream_current_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -89,10 +90,14 @@ def stream_distinct_changes(spark: SparkSession, data_dir: str, target: str | No
 
 
 def stream_open_breaks(
-    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    target: str | None = None,
 ) -> DataFrame:
     """The open breaks, maintained while ledger changes and settlement lines arrive independently."""
-    return _replayed(spark, data_dir, target).open_breaks(as_of).caught_up()
+    return _replayed(spark, data_dir, target).open_breaks(as_of, lag_days).caught_up()
 
 
 def stream_ledger_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

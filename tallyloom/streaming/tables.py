@@ -1,115 +1,121 @@
-"""Stored tables that streams of staged rows keep up to date. Each batch writes only the rows it changes.
-
-Where a result is an aggregate per key, Spark's state store holds it and a batch costs only its own size.
-Where a batch must revise what earlier ones wrote, it looks its keys up in the table, which is scanned for them.
+"""Tables that streams of staged rows keep up to date. What they know of each key lies in Spark's state store, so
+no batch scans or rewrites a table that grows with the ledger.
 """
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyloom.functions.money import total
+from tallyloom.functions.money import as_total, total
 from tallyloom.models import accounts, ledger
-from tallyloom.models.positions import as_matched, merge_positions, position_updates, reconcile_matched
-from tallyloom.operators.changes import (
-    CHANGE_ORDER,
-    as_versions,
-    chain_changes,
-    current_state,
-    repair_chain,
-    valid_changes,
-)
-from tallyloom.operators.merge import with_replaced_rows
-from tallyloom.runtime import cached
+from tallyloom.models.positions import MERGERS, as_matched, position_updates
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, name_breaks, reportable, value_breaks
+from tallyloom.operators.changes import CHANGE_ORDER, DELIVERY_ORDER, LSN, as_versions, link_changes, valid_changes
+from tallyloom.schemas import RECONCILIATION
 from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.job import StreamJob, for_each_batch, upsert_updates
+from tallyloom.streaming.job import StreamJob, once_per_batch
+from tallyloom.streaming.state_table import StateTable
 
-HISTORY_KEYS = [*accounts.KEY, "cdc_lsn"]
 TOTALS_KEYS = ["transaction_date", "currency", "status"]
+TOTALS_SCHEMA = "transaction_date date, currency string, status string, transactions long, total_amount decimal(22, 2)"
+
+_ENTRY = "struct<day: int, currency: string, status: string, amount: decimal(12, 2)>"
+_COUNTED = "cdc_lsn long, file_name string, file_row_number long, loaded_at long, entry string"
+
+
+def live_transactions(changes: DataFrame, folder: str) -> StateTable:
+    """The latest state of every transaction, whatever the order and batching of its changes."""
+    return _newest(valid_changes(changes, ledger.KEY), ledger.KEY, CHANGE_ORDER, ledger.as_ledger_rows, folder)
 
 
-def maintain_current_transactions(changes: DataFrame, table: StoredTable, checkpoint: str) -> StreamJob:
-    """Keep `table`, keyed by transaction id, at the latest state, whatever the order and batching of changes."""
-    content = [name for name in changes.columns if name not in ledger.KEY]
-    newest = F.max_by(F.struct(*content), F.struct(*CHANGE_ORDER)).alias("newest")
-    states = valid_changes(changes, ledger.KEY).groupBy(*ledger.KEY).agg(newest)
-    return upsert_updates(ledger.as_ledger_rows(states.select(*ledger.KEY, "newest.*")), table, checkpoint)
+def live_account_changes(changes: DataFrame, folder: str) -> StateTable:
+    """The delivery that counts of every account change. Deletes stay, since they close the version before them."""
+    valid = valid_changes(changes.select(*accounts.HISTORY_INPUT), accounts.KEY)
+    return _newest(valid, [*accounts.KEY, LSN], DELIVERY_ORDER, lambda rows: rows, folder)
 
 
-def maintain_open_breaks(
-    changes: DataFrame, lines: DataFrame, as_of: date, table: StoredTable, checkpoint: str
-) -> StreamJob:
-    """Keep `table`, keyed by transaction id, at the reconciliation's breaks while both sides arrive independently.
+def as_account_history(account_changes: DataFrame) -> DataFrame:
+    """The history from `live_account_changes`. A version ends where the next change begins, however late that came."""
+    return accounts.history_layout(as_versions(link_changes(account_changes, accounts.KEY), accounts.KEY))
+
+
+def live_reconciliation(
+    changes: DataFrame, lines: DataFrame, as_of: date, folder: str, lag_days: int = SETTLEMENT_LAG_DAYS
+) -> StateTable:
+    """Every id that either side has named, classified. `break_type` is null while the id takes no part.
 
     The two streams share one state per id, so there is no stream-stream join and no limit on lateness.
     """
 
-    def apply(batch: DataFrame, _label: str) -> None:
-        with cached(as_matched(batch)) as touched:
-            breaks = reconcile_matched(touched, as_of).where("is_break")
-            if table.exists():
-                cleared = table.lookup(touched.select(*ledger.KEY)).join(breaks, ledger.KEY, "left_anti")
-                breaks = breaks.unionByName(cleared.withColumn("is_break", F.lit(False)))
-            table.upsert(breaks, remove_if=F.expr("NOT is_break"))
+    def classified(positions: DataFrame) -> DataFrame:
+        matched = as_matched(positions).withColumn("settled_amount", as_total(F.expr("settled_amount * 0.01")))
+        return value_breaks(name_breaks(matched, as_of, lag_days)).select(*RECONCILIATION.names)
 
-    return for_each_batch(merge_positions(position_updates(changes, lines)), apply, checkpoint, "update")
+    in_cents = position_updates(changes, lines).withColumn("settled_amount", F.expr("bigint(settled_amount * 100)"))
+    return StateTable(in_cents, ledger.KEY, MERGERS, classified, folder)
 
 
-def maintain_account_history(changes: DataFrame, table: StoredTable, checkpoint: str) -> StreamJob:
-    """Keep every account change in `table`, keyed by `HISTORY_KEYS`, and repair intervals when one comes late.
+def as_open_breaks(reconciliation: DataFrame) -> DataFrame:
+    """The breaks among the rows of `live_reconciliation`."""
+    return reportable(reconciliation).where("is_break")
 
-    Deletes are stored too, because they must close a version that arrives after them.
-    """
 
-    def apply(batch: DataFrame, label: str) -> None:
-        with cached(batch) as incoming:
-            if table.exists():
-                stored = table.lookup(incoming.select(*accounts.KEY).distinct())
-                table.upsert(repair_chain(stored, incoming, accounts.KEY), label)
-            else:
-                table.upsert(chain_changes(incoming, accounts.KEY), label)
+def maintain_ledger_totals(changes: DataFrame, totals: StoredTable, checkpoint: str) -> StreamJob:
+    """Keep `totals`, one row per `TOTALS_KEYS`, by moving each transaction's value between groups as it changes."""
+
+    def apply(moves: DataFrame, label: str) -> None:
+        signed = moves.selectExpr("stack(2, -1L, withdrawn, 1L, entered) AS (transactions, entry)")
+        parsed = signed.where("entry != ''").withColumn("entry", F.from_json("entry", _ENTRY))
+        entries = parsed.selectExpr(
+            "date_from_unix_date(entry.day) AS transaction_date",
+            "entry.currency",
+            "entry.status",
+            "transactions",
+            "transactions * entry.amount AS total_amount",
+        )
+        if totals.exists():
+            entries = entries.unionByName(totals.read())
+        summed = entries.groupBy(*TOTALS_KEYS).agg(
+            F.sum("transactions").alias("transactions"), total("total_amount").alias("total_amount")
+        )
+        totals.replace(summed.where("transactions != 0"), label)
 
-    return for_each_batch(changes.select(*accounts.HISTORY_INPUT), apply, checkpoint)
+    return once_per_batch(_moves(changes), apply, totals.labels, checkpoint, "update")
 
 
-def read_account_history(table: StoredTable) -> DataFrame:
-    """The history that `maintain_account_history` keeps, in its published layout."""
-    return accounts.history_layout(as_versions(table.read(), accounts.KEY))
+def _newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], present: Callable[[DataFrame], DataFrame], folder: str
+) -> StateTable:
+    content = [name for name in rows.columns if name not in (*keys, *order)]
+    ranked = rows.select(*keys, F.struct(*order, *content).alias("newest"))
+    return StateTable(ranked, keys, {"newest": F.max}, lambda state: present(state.select(*keys, "newest.*")), folder)
 
 
-def maintain_ledger_totals(changes: DataFrame, counted: StoredTable, totals: StoredTable, checkpoint: str) -> StreamJob:
-    """Keep `totals`, keyed by `TOTALS_KEYS`, by moving each transaction's value between groups as it changes.
+def _moves(changes: DataFrame) -> DataFrame:
+    """For each transaction that a batch alters, the entry `withdrawn` from the totals and the one `entered`.
 
-    `counted`, keyed by transaction id, remembers what each transaction contributes, so that it can be withdrawn.
+    An aggregate cannot tell what its state was before, so this state is kept by hand. Each Arrow batch is first
+    reduced to one row per transaction, which keeps a hot one from gathering in a task. No entry is the empty text.
     """
-    columns = [*TOTALS_KEYS, "amount", "is_deleted", *CHANGE_ORDER]
-
-    def apply(batch: DataFrame, label: str) -> None:
-        with cached(current_state(batch, ledger.KEY, keep_deletes=True)) as incoming:
-            known = counted.lookup(incoming.select(*ledger.KEY)) if counted.exists() else incoming.limit(0)
-            with cached(with_replaced_rows(incoming, known, ledger.KEY, CHANGE_ORDER)) as accepted:
-                # The totals go first. Until `counted` has the batch, a retry works out the same movements.
-                totals.upsert(_moved_totals(accepted, totals), label, remove_if=F.expr("transactions = 0"))
-                counted.upsert(accepted.drop("replaced"), label)
-
-    dated = changes.withColumn("transaction_date", F.expr("CAST(created_at AS DATE)"))
-    return for_each_batch(dated.select(*ledger.KEY, *columns), apply, checkpoint)
-
-
-def _moved_totals(accepted: DataFrame, totals: StoredTable) -> DataFrame:
-    """The new totals of the groups that the accepted rows enter or leave."""
-
-    def movements(rows: DataFrame, sign: int) -> DataFrame:
-        values = [f"{sign}L AS transactions", f"{sign} * amount AS total_amount", "true AS moved"]
-        return rows.where("NOT is_deleted").selectExpr(*TOTALS_KEYS, *values)
-
-    entries = movements(accepted, 1).unionByName(movements(accepted.select("replaced.*"), -1))
-    if totals.exists():
-        entries = entries.unionByName(totals.read(), allowMissingColumns=True)
-    summed = entries.groupBy(*TOTALS_KEYS).agg(
-        F.sum("transactions").alias("transactions"),
-        total("total_amount").alias("total_amount"),
-        F.bool_or("moved").alias("moved"),
-    )
-    return summed.where("moved").drop("moved")
+    key, order = list(ledger.KEY), list(CHANGE_ORDER)
+
+    def newest_of_each(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (rows.sort_values(order).drop_duplicates(key, keep="last") for rows in batches)
+
+    def move(_key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(row[len(key) :]) for rows in batches for row in rows.to_numpy().tolist())
+        counted = tuple(state.get) if state.exists else ()
+        if newest > counted:
+            state.update(newest)
+            yield pd.DataFrame({"withdrawn": [counted[-1] if counted else ""], "entered": [newest[-1]]})
+
+    entry = "to_json(struct(unix_date(CAST(created_at AS DATE)) AS day, currency, status, amount))"
+    entries = valid_changes(changes, key).withColumn("loaded_at", F.unix_micros("loaded_at"))
+    entries = entries.selectExpr(*key, *order, f"if(is_deleted, '', {entry}) AS entry")
+    by_transaction = entries.mapInPandas(newest_of_each, entries.schema).groupBy(*key)
+    moved = "withdrawn string, entered string"
+    return by_transaction.applyInPandasWithState(move, moved, _COUNTED, "update", GroupStateTimeout.NoTimeout)

@@ -59,6 +59,7 @@ class OddData:
             "settlement_files": [self.settlement_file(number) for number in range(20)],
             "source_accounts": [self.stored(self.account(number)) for number in range(ACCOUNTS - 3)],
             "source_transactions": [self.stored(self.transaction(number)) for number in range(20, 1_500)],
+            "refund_records": [self.refund() for _ in range(120)] * 2,
         }
 
     def sometimes(self, chance: float) -> bool:
@@ -187,6 +188,9 @@ class OddData:
     def raw_line(self) -> dict:
         return {**self.line(), "file_name": f"settlements/{self.pick('abc')}.csv", "loaded_at": self.moment()}
 
+    def refund(self) -> dict:
+        return {**self.raw_line(), "refund_id": self.pick([None, *range(2**33, 2**33 + 200)])}
+
     def body(self, lines: list[str]) -> str:
         ending = self.pick(["\n", "\r\n"])
         return ending.join(lines) + self.pick([ending, ""])

@@ -18,6 +18,7 @@ SIZE_DEPENDENT = [
     "account_field_changes",
     "account_state_periods",
     "account_statements",
+    "back_out_reloaded_settlements",
     "before_image_gaps",
     "delivery_audit",
     "duplicate_causes",

@@ -6,12 +6,12 @@ from datetime import timedelta
 import pytest
 
 from tallyloom.models.accounts import account_history, current_accounts
-from tallyloom.models.ledger import KEY, current_transactions
+from tallyloom.models.ledger import current_transactions
 from tallyloom.models.staging import stage_accounts, stage_transactions
 from tallyloom.operators.changes import dedupe_changes
 from tallyloom.operators.merge import changes_since, merge_changes
-from tallyloom.operators.polling import snapshot_scd2
-from tallyloom.runtime import checkpointed
+from tallyloom.plans.account_polls import history_table, poll_accounts
+from tallyloom.plans.ledger_merge import ledger_table, merge_transactions
 from tests.builders import account, clock, day, events, frame, instant, transaction
 from tests.support import assert_same_rows, bag, mapping
 
@@ -71,18 +71,18 @@ def test_a_merge_adds_columns_but_never_drops_or_retypes_one(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_merging_in_any_batches_with_replays_equals_a_rebuild(spark, seed):
+def test_merging_into_the_stored_ledger_in_any_batches_with_replays_equals_a_rebuild(spark, tmp_path, seed):
     draw = random.Random(seed)
-    rows = [transaction(f"t{draw.randrange(15)}", lsn, amount=lsn, deleted=draw.random() < 0.2) for lsn in range(60)]
-    draw.shuffle(rows)
 
-    def ledger(batch):
-        return current_transactions(stage_transactions(events(spark, batch)))
+    def change(lsn: int) -> dict:
+        moved = instant(8) - timedelta(days=draw.choice([0, 30, 60]))
+        return transaction(f"t{draw.randrange(15)}", lsn, amount=lsn, deleted=draw.random() < 0.2, created_at=moved)
 
-    merged = ledger([])
-    for batch in (rows[:25], rows[15:], rows[:25]):
-        merged = checkpointed(merge_changes(merged, ledger(batch), KEY))
-    assert_same_rows(merged, ledger(rows))
+    rows = draw.sample([change(lsn) for lsn in range(60)], 60)
+    for batch in ([], rows[:25], rows[25:28], rows[28:30], rows[15:], rows[:25]):
+        merge_transactions(ledger_table(spark, str(tmp_path)), stage_transactions(events(spark, batch)))
+    rebuilt = current_transactions(stage_transactions(events(spark, rows)))
+    assert_same_rows(ledger_table(spark, str(tmp_path)).read(), rebuilt)
 
 
 def test_the_lookback_bound_is_strict_and_an_empty_target_reads_everything(spark):
@@ -93,18 +93,18 @@ def test_the_lookback_bound_is_strict_and_an_empty_target_reads_everything(spark
     assert changes_since(changes, target.limit(0)).count() == 2
 
 
-def test_polling_opens_on_a_later_update_and_closes_what_has_vanished(spark):
+def test_polling_opens_on_a_later_update_and_closes_what_has_vanished(spark, tmp_path):
     polls = {
         11: [(1, "first", clock(1)), (2, "first", clock(1)), (3, "undated", None)],
         12: [(1, "second", clock(5)), (2, "same time", clock(1))],
         13: [(2, "undated", None)],
         14: [(1, "back", clock(2)), (2, "earlier", clock(1) - timedelta(days=1))],
     }
-    history = None
+    history = history_table(spark, str(tmp_path))
     for run, rows in polls.items():
-        current = frame(spark, "key int, value string, updated_at timestamp_ntz", rows)
-        history = checkpointed(snapshot_scd2(history, current, ["key"], instant(run, 6)))
-    assert set(bag(history, "key", "value", "run_date", "valid_from", "valid_to")) == {
+        current = frame(spark, "account_id int, value string, updated_at timestamp_ntz", rows)
+        poll_accounts(history, current, day(run))
+    assert set(bag(history.read(), "account_id", "value", "run_date", "valid_from", "valid_to")) == {
         (1, "first", day(11), clock(1), clock(5)),
         (1, "second", day(12), clock(5), clock(13, 6)),
         (1, "back", day(14), clock(2), None),

@@ -5,8 +5,6 @@ import pytest
 from tallyloom.catalog import all_queries
 from tallyloom.cli import main, query_arguments
 from tallyloom.drills.injection import Rates
-from tallyloom.models.ledger import KEY
-from tallyloom.sources.stored import StoredTable
 from tests.builders import day, instant, message
 from tests.odd_data import write_rows
 from tests.support import bag, settings
@@ -61,4 +59,13 @@ def test_the_commands_chain_from_messages_to_a_scorecard(spark, tmp_path, capsys
     run("query daily_scorecard as_of=2026-03-09 --data @data --output @scorecard")
     assert bag(spark.read.parquet(f"{tmp_path}/scorecard"), "amount_mismatch", "amount_at_risk") == {(1, 0.5): 1}
     run("maintain open_breaks --data @data --target @live --date 2026-03-09")
-    assert bag(StoredTable(spark, f"{tmp_path}/live/open_breaks_2026-03-09", KEY).read(), *KEY) == {("t1",): 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/live/open_breaks/updates"), "break_type") == {("AMOUNT_MISMATCH",): 1}
+
+    joined = "SELECT break_type FROM reconcile_ledger JOIN stage_transactions USING (transaction_id)"
+    assert main(["sql", joined, "--target", f"{tmp_path}/warehouse"]) == 0
+    assert "AMOUNT_MISMATCH" in capsys.readouterr().out
+    run("audit --messages @broker --inbox @landing/cdc --data @data")
+    assert json.loads(capsys.readouterr().out) == {"loaded": 2}
+    with pytest.raises(SystemExit, match="1"):
+        run("attempt --data @data --target @attempts --date 2026-03-09")
+    assert json.loads(capsys.readouterr().out)["outcome"] == "too_high"

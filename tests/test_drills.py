@@ -16,6 +16,7 @@ from tallyloom.sources.answer_key import read_answer_key
 from tallyloom.sources.settlement_files import read_settlements, write_settlements
 from tallyloom.streaming.ingest import SETTLEMENT_FILES, Loader
 from tests.builders import day, instant, money
+from tests.odd_data import write_tables
 from tests.support import assert_same_rows, bag, by_key, records
 
 HIGH_RATES = Rates(missing=0.05, amount_mismatch=0.05, duplicate=0.05, orphan=0.01, status_mismatch=0.2)
@@ -96,6 +97,15 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, odd_dir, tmp_path,
     assert {file.parent.name for file in before - set(tmp_path.rglob("part-*"))} == {"dt=2026-03-21"}
 
 
+@pytest.mark.parametrize("export", [queries.export_settlement_batches, queries.export_answer_key])
+def test_a_day_that_has_no_rows_any_more_reads_back_empty(spark, odd_dir, tmp_path, export):
+    nothing, target = str(write_tables(tmp_path / "nothing", {})), f"{tmp_path}/out"
+    before = bag(export(spark, odd_dir, target=target), "batch_date")
+    assert before.pop((day(21),))
+    assert bag(export(spark, nothing, day=day(21), target=target), "batch_date") == before
+    assert export(spark, nothing, target=target).isEmpty()
+
+
 def test_an_answer_key_may_be_one_json_array_a_day(spark, tmp_path):
     (tmp_path / "dt=2026-03-07").mkdir()
     labels = [{"transaction_id": name, "expected_break": "ORPHAN_SETTLEMENT"} for name in "ab"]

@@ -43,7 +43,6 @@ def test_change_files_load_once_with_lineage_and_a_bad_line_rejects_its_file(spa
         (f"in box/{first}", 3, "7"),
     ]
     assert bag(loader.rejected.read()) == {("cdc", "in box/cut.json", 3, 2, 3, "invalid_json"): 1}
-    assert_same_rows(CHANGE_FILES.read(spark, f"{tmp_path}/in box").drop("loaded_at"), raw.drop("loaded_at"))
 
 
 def test_settlement_lines_are_typed_by_position_and_load_once(spark, tmp_path):
@@ -72,7 +71,6 @@ def test_one_malformed_settlement_line_rejects_its_whole_file(spark, tmp_path, c
     assert bag(loader.rows.read(), "file_name") == {("in box/sound",): 1}
     reports = {("settlement", f"in box/{name}", 2, 1, 4, reason): 1 for name, (_, reason) in faults.items()}
     assert bag(loader.rejected.read()) == reports
-    assert bag(SETTLEMENT_FILES.read(spark, f"{tmp_path}/in box"), "file_name") == {("in box/sound",): 1}
     assert "Rejected 6 settlement files" in caplog.text
 
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from tallyloom.models import queries as model_queries
 from tallyloom.models.accounts import current_accounts
 from tallyloom.models.books import Books
 from tallyloom.models.ledger import KEY, current_transactions
@@ -11,13 +12,16 @@ from tallyloom.models.staging import stage_accounts, stage_transactions
 from tallyloom.period import EXTRACT_LSN, WEEK_START
 from tallyloom.plain_sql import completed, statement
 from tallyloom.plans import catch_up as catching_up
-from tallyloom.plans import queries
+from tallyloom.plans import environments, queries
+from tallyloom.plans.attempts import MorningJob
+from tallyloom.plans.back_out import back_out_reloads
 from tallyloom.plans.compaction import compact_change_log
 from tallyloom.plans.daily_run import RunFailed, run_daily
-from tallyloom.plans.ledger_merge import merge_recent_transactions
+from tallyloom.plans.ledger_merge import ledger_table, merge_recent_transactions
 from tallyloom.plans.warehouse import ChecksFailed, Warehouse
 from tallyloom.sources.replay import stream_table
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import raw_table
 from tests.builders import account, day, events, instant, line, message, settlements, transaction
 from tests.odd_data import write_rows, write_tables
 from tests.support import assert_same_rows, bag, run_sql
@@ -80,7 +84,7 @@ def test_a_merge_reads_its_lookback_and_never_rolls_a_row_back(spark, warehouse)
         transaction("outside", 1, loaded=instant(8, 11)),
     ]
     for rows in (first, first + late, first + late):
-        merge_recent_transactions(warehouse.transactions, stage_transactions(events(spark, rows)))
+        merge_recent_transactions(warehouse.transactions, events(spark, rows))
     assert bag(warehouse.transactions.read(), "transaction_id", "is_deleted") == {("t1", True): 1, ("inside", False): 1}
 
 
@@ -144,7 +148,7 @@ def test_applying_the_delta_once_or_twice_gives_the_new_reconciliation(spark, tm
     for _ in range(2):
         delta = queries.reconciliation_delta(spark, data_dir, target=str(tmp_path))
         assert bag(delta, *KEY, "change_kind") == {(kind, kind): 1 for kind in ("added", "changed", "removed")}
-        stored = StoredTable(spark, f"{tmp_path}/handed_over", KEY).read()
+        stored = ledger_table(spark, f"{tmp_path}/handed_over").read()
         assert_same_rows(stored, run_sql(statement("reconcile_ledger"), data_dir))
 
 
@@ -161,3 +165,68 @@ def test_compaction_keeps_the_current_state_and_is_stable(spark, odd_dir, tmp_pa
 
     compact_change_log(once, EXTRACT_LSN, compacted, leftovers)
     assert_same_rows(compacted.read(), once)
+
+
+def test_a_lag_of_two_days_reaches_every_job(spark, tmp_path):
+    changes = [account(1), transaction("due", created_at=instant(7, 12)), transaction("recent", loaded=instant(9, 6))]
+    tables = {"cdc_events": changes, "settlements": [line("due", batch_date=day(7))]}
+    data_dir = str(write_tables(tmp_path / "data", tables))
+    patient = {(day(7), 0, 0): 1, (day(8), 1, 0): 1}
+    counts = ("business_date", "awaiting_settlement", "missing_settlement")
+    assert bag(model_queries.daily_scorecard(spark, data_dir, day(9), lag_days=2), *counts) == patient
+    queries.build_warehouse(spark, data_dir, day(9), lag_days=2, target=f"{tmp_path}/built")
+    assert bag(Warehouse(spark, f"{tmp_path}/built").scorecard.read(), *counts) == patient
+    outcome = queries.daily_reconciliation_run(spark, data_dir, day(9), lag_days=2)
+    assert bag(outcome, "batch_date", "first_failure") == {(day(7), None): 1}
+
+
+def test_a_later_retry_sees_that_the_feed_has_recovered(spark, warehouse):
+    changes = events(spark, [*SOUND_CHANGES[:2], transaction("t2", loaded=instant(9, 7, 50))])
+    with pytest.raises(RunFailed, match="freshness"):
+        run_daily(warehouse, changes, settlements(spark, SOUND_LINES), day(9))
+    assert run_daily(warehouse, changes, settlements(spark, SOUND_LINES), day(9), now=instant(9, 8)).gate == "pass"
+
+
+def test_attempts_are_logged_once_and_an_alert_lasts_until_one_passes(spark, tmp_path):
+    changes = [transaction("t1"), transaction("t2", loaded=instant(9, 7, 50))]
+    data_dir = str(write_tables(tmp_path / "data", {"cdc_events": changes, "settlements": SOUND_LINES}))
+    job = MorningJob(spark, data_dir, str(tmp_path))
+    outcomes = [job.attempt(day(9), instant(9, hour))["outcome"] for hour in (2, 6, 6, 2)]
+    assert outcomes == ["no_batch", "stale", "stale", "no_batch"]
+    assert bag(job.alerts.read()) == {(day(9), "stale", None, None): 1}
+    assert not job.scorecard(day(9)).exists()
+
+    continued = MorningJob(spark, data_dir, str(tmp_path))
+    assert continued.attempt(day(9), instant(9, 8))["outcome"] == continued.attempt(day(9))["outcome"] == "pass"
+    assert sorted(bag(continued.log.read(), "attempt", "transactions").elements()) == [(1, None), (2, None), (3, 2)]
+    assert continued.alerts.read().isEmpty() and continued.scorecard(day(9)).exists()
+
+
+def test_views_follow_the_raw_tables_while_each_environment_keeps_its_own_tables(spark, tmp_path):
+    location = str(tmp_path)
+    raw_table(spark, environments.raw_folder(location), "settlements").append(settlements(spark, []))
+    raw_events = raw_table(spark, environments.raw_folder(location), "cdc_events")
+    raw_events.append(events(spark, [transaction("t1")]))
+    environments.publish_environment(spark, location, "prod", day(9))
+    raw_events.append(events(spark, [transaction("t2")]))
+    environments.publish_environment(spark, location, "dev", day(9), lag_days=2)
+
+    def described(name: str) -> set:
+        models = environments.describe_environment(spark.newSession(), location, name)
+        chosen = models.where("model IN ('stage_transactions', 'reconcile_ledger')")
+        return set(bag(chosen, "kind", "lag_days", "row_count", "awaiting", "missing"))
+
+    assert described("prod") == {("view", 1, 2, None, None), ("table", 1, 1, 0, 1)}
+    assert described("dev") == {("view", 2, 2, None, None), ("table", 2, 2, 2, 0)}
+
+
+def test_backing_out_keeps_a_lines_first_load_with_its_repeats_and_is_stable(spark, tmp_path):
+    first = [line("t1"), line(None, None, settlement_id=None)] * 2
+    again = [{**first[0], "file_name": "settlements/b.csv"}, {**first[1], "loaded_at": instant(10)}]
+    repaired, quarantine = StoredTable(spark, f"{tmp_path}/repaired"), StoredTable(spark, f"{tmp_path}/quarantine")
+    for _ in range(2):
+        back_out_reloads(settlements(spark, again + first), repaired, quarantine)
+    assert_same_rows(repaired.read(), settlements(spark, first))
+    assert_same_rows(quarantine.read(), settlements(spark, again))
+    back_out_reloads(repaired.read(), repaired, quarantine)
+    assert quarantine.read().isEmpty()

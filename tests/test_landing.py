@@ -4,11 +4,14 @@ import json
 import time
 from pathlib import Path
 
+from tallyloom.plans.load_audit import LoadAudit
 from tallyloom.plans.snapshot import land_snapshot
+from tallyloom.quality.feed import field_drift, landing_offset_gaps
 from tallyloom.sources.broker import from_kafka_rows, select_topics, unwrap_changes
 from tallyloom.sources.landing import read_landing
 from tallyloom.sources.replay import stream_table
 from tallyloom.sources.tables import TABLES, read_table
+from tallyloom.streaming.ingest import CHANGE_FILES, Loader
 from tallyloom.streaming.landing import land_changes
 from tests.builders import frame, instant, message
 from tests.odd_data import write_rows, write_tables
@@ -33,7 +36,7 @@ def landing_job(spark, folder: Path):
 
 
 def line_counts(root: Path) -> list[int]:
-    return sorted(len(file.read_text().splitlines()) for file in root.rglob("part-*"))
+    return sorted(len(file.read_text().splitlines()) for file in root.rglob("[!._]*") if file.is_file())
 
 
 def test_a_record_keeps_every_field_with_its_type(spark, tmp_path):
@@ -69,7 +72,7 @@ def test_kafka_rows_become_change_messages(spark):
 def test_files_are_bounded_lie_in_utc_hours_and_survive_a_restart(spark, tmp_path):
     write_rows(tmp_path / "broker/1.parquet", "change_messages", [insert(offset) for offset in range(2_300)])
     landing_job(spark, tmp_path).catch_up()
-    assert line_counts(tmp_path / "cdc/topic=payments.public.transactions/dt=2026-03-08/hr=02") == [300, 1_000, 1_000]
+    assert line_counts(tmp_path / "cdc/payments.public.transactions/dt=2026-03-08/hr=02") == [300, 1_000, 1_000]
 
     forget_last_commit(tmp_path / "checkpoint")
     write_rows(tmp_path / "broker/2.parquet", "change_messages", [insert(2_300)])
@@ -93,13 +96,41 @@ def test_a_running_job_lands_messages_as_they_come(spark, tmp_path):
 
 def test_a_snapshot_is_taken_once_with_money_as_text(spark, odd_dir, tmp_path):
     extract = read_table(spark, odd_dir, "source_transactions")
-    left_by_dead_job = tmp_path / "_temporary/0/task_202603080000_0001_m_000000/topic=stale/dt=2026-03-08/hr=02/part-0"
-    left_by_dead_job.parent.mkdir(parents=True)
-    left_by_dead_job.write_text("{}\n")
-    taken = [land_snapshot({"transactions": extract}, 5, instant(8, 2), str(tmp_path)) for _ in range(2)]
-    assert taken == [True, False]
-    assert read_landing(spark, str(tmp_path)).count() == extract.count()
-    hour = tmp_path / "topic=payments.public.transactions/dt=2026-03-08/hr=02"
+    half_committed = Path(land_snapshot({"transactions": extract.limit(7)}, 5, instant(8, 2), str(tmp_path)))
+    (half_committed / "_SUCCESS").unlink()
+    taken, again = (land_snapshot({"transactions": extract}, 5, instant(8, 2), str(tmp_path)) for _ in range(2))
+    assert taken == again and len(list(tmp_path.iterdir())) == 2
+    assert read_landing(spark, taken).count() == extract.count()
+    hour = Path(taken, "topic=payments.public.transactions/dt=2026-03-08/hr=02")
     assert line_counts(hour) == [extract.count() - 1_000, 1_000]
     landed = [json.loads(text) for file in hour.glob("part-*") for text in file.read_text().splitlines()]
     assert ("5.00", "2026-03-21T23:59:59.999999Z") in {(record["amount"], record["created_at"]) for record in landed}
+
+
+def test_the_audits_read_what_was_landed_and_a_withheld_file_is_found_and_recovered(spark, tmp_path):
+    topic = "payments.public.transactions"
+    messages = [insert(offset) for offset in (10, 11, 11, 12, 13, 14, 15, 17)] + [message(16, None), message(18, "{")]
+    write_rows(tmp_path / "broker/1.parquet", "change_messages", [*messages, message(1, None, topic="other")])
+    stream = stream_table(spark, f"{tmp_path}/broker", "change_messages")
+    land_changes(stream, f"{tmp_path}/cdc", f"{tmp_path}/checkpoint", records_per_file=2, each_once=True).catch_up()
+    names = [f"{topic}/dt=2026-03-08/hr=02/{topic}+0+00000000{first}.json" for first in (10, 12, 14, 17)]
+    assert sorted(str(file.relative_to(tmp_path / "cdc")) for file in (tmp_path / "cdc").rglob("*.json")) == names
+
+    loader = Loader(spark, CHANGE_FILES, f"{tmp_path}/data")
+    loader.load(CHANGE_FILES.scan(spark, f"{tmp_path}/cdc").where(f"file_name != 'cdc/{names[1]}'"))
+    assert set(bag(field_drift(loader.rows.read()), "topic")) == {(topic,)}
+    assert set(bag(landing_offset_gaps(loader.rows.read()))) == {(topic, 0, 12, 13, 2), (topic, 0, 16, 16, 1)}
+
+    audit = LoadAudit(spark.read.parquet(f"{tmp_path}/broker"), f"{tmp_path}/cdc", loader)
+    assert set(bag(audit.outcomes().where("outcome = 'lost'"), "log_offset")) == {(12,), (13,)}
+    assert [audit.recover(), audit.recover()] == [1, 0]
+    assert bag(audit.missed_files.read()) == {(f"cdc/{names[1]}",): 1}
+    outcomes = {("loaded",): 5, ("recovered",): 2, ("tombstone",): 1, ("unreadable",): 1, ("foreign_topic",): 1}
+    assert bag(audit.outcomes(), "outcome") == outcomes
+
+
+def test_a_snapshots_topic_folders_give_bare_topics(spark, odd_dir, tmp_path):
+    extract = read_table(spark, odd_dir, "source_accounts")
+    loader = Loader(spark, CHANGE_FILES, f"{tmp_path}/data")
+    loader.load(CHANGE_FILES.scan(spark, land_snapshot({"accounts": extract}, 5, instant(8), f"{tmp_path}/snapshot")))
+    assert set(bag(field_drift(loader.rows.read()), "topic")) == {("payments.public.accounts",)}

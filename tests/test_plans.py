@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 
 from tallyloom.models.books import Books
+from tallyloom.models.staging import stage_transactions
 from tallyloom.operators.merge import changes_since
 from tallyloom.period import RUN_DATE
 from tallyloom.reports.queries import top_accounts_at_risk
+from tallyloom.sources.tables import raw_table
 from tests.builders import frame, instant
-from tests.support import physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, settings
 
 
 @pytest.fixture
@@ -46,6 +50,17 @@ def test_the_lookback_bound_reaches_the_scan(spark, books):
     assert "GreaterThan(loaded_at," in physical_plan(recent)
 
 
+def test_staging_and_the_lookback_prune_the_partitions_of_a_loaded_table(spark, books, tmp_path):
+    raw_table(spark, str(tmp_path), "cdc_events").append(books.raw_events())
+    newest = frame(spark, "_loaded_at timestamp", [(instant(28),)])
+    loaded, plain = (
+        stage_transactions(changes_since(each.raw_events(), newest)) for each in (Books(spark, str(tmp_path)), books)
+    )
+    pruning = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", physical_plan(loaded))[1]
+    assert "topic" in pruning and "load_date" in pruning
+    assert_same_rows(loaded, plain)
+
+
 def test_the_top_accounts_are_limited_before_a_currency_is_gathered(spark, books):
     plan = physical_plan(top_accounts_at_risk(spark, books.data_dir))
     assert operator_below(plan, "Exchange hashpartitioning(currency").endswith("row_number(), 20, Partial")

@@ -12,6 +12,8 @@ from tallyloom.reports.pairing import pair_orphans_with_missing
 from tallyloom.reports.refunds import reconcile_refunds
 from tallyloom.runtime import summary_frame
 from tallyloom.schemas import RECONCILIATION
+from tallyloom.runtime import summary_frame
+from tallyloom.schemas import REFUND_RECORDS
 from tests.builders import day, events, instant, line, money, settlements, transaction
 from tests.support import bag, run_sql
 
@@ -62,19 +64,31 @@ def test_pairing_of_the_sample_data(spark, data_root):
     assert bag(queries.pair_orphans_with_missing(spark, data_dir)) == expected
 
 
-def test_refunds_are_matched_against_negative_lines(spark):
+def test_refunds_are_matched_against_the_processors_own_records(spark):
     cases = {
-        "returned": ({}, ["10.00", "-10.00"], "REFUND_MATCHED", "0"),
-        "in parts": ({}, ["10.00", "-4.00", "-6.00"], "REFUND_MATCHED", "0"),
-        "short": ({}, ["10.00", "-9.00"], "REFUND_AMOUNT_MISMATCH", "1"),
-        "twice": ({}, ["10.00", "-10.00", "-10.00"], "DUPLICATE_REFUND", "-10"),
-        "overdue": ({}, ["10.00"], "MISSING_REFUND", "10"),
-        "recent": ({"committed": instant(10)}, ["10.00"], "AWAITING_REFUND", "0"),
+        "returned": ({}, ["10.00"], "REFUND_MATCHED", "0"),
+        "in parts": ({}, ["4.00", "6.00"], "REFUND_MATCHED", "0"),
+        "short": ({}, ["9.00"], "REFUND_AMOUNT_MISMATCH", "1"),
+        "twice": ({}, ["10.00", "10.00"], "DUPLICATE_REFUND", "-10"),
+        "in euros": ({"currency": "EUR"}, ["10.00"], "REFUND_CURRENCY_MISMATCH", "0"),
+        "overdue": ({}, [], "MISSING_REFUND", "10"),
+        "no batch that day": ({"committed": instant(2)}, [], "NO_REFUND_BATCH", "0"),
+        "recent": ({"committed": instant(10)}, [], "AWAITING_REFUND", "0"),
         "never paid": ({}, [], "NOTHING_TO_RETURN", "0"),
-        "not refunded": ({"status": "succeeded"}, ["10.00", "-10.00"], "UNEXPECTED_REFUND", "-10"),
+        "not refunded": ({"status": "succeeded"}, ["10.00"], "UNEXPECTED_REFUND", "-10"),
     }
     changes = [transaction(name, **{"status": "refunded", **case[0]}) for name, case in cases.items()]
-    loaded_twice = [line(name, amount) for name, case in cases.items() for amount in case[1]] * 2
-    sides = stage_transactions(events(spark, changes)), stage_settlements(settlements(spark, loaded_twice))
-    found = bag(reconcile_refunds(*sides, day(10)), "transaction_id", "refund_status", "owed_to_processor")
+    paid_out = [line(name) for name in cases if name != "never paid"]
+    sides = stage_transactions(events(spark, changes)), stage_settlements(settlements(spark, paid_out))
+    records = [
+        line(name, amount, refund_id=number, currency="usd", batch_date=day(1))
+        for name, case in cases.items()
+        for number, amount in enumerate(case[1])
+    ]
+
+    def reconciled(loaded: list[dict]):
+        return reconcile_refunds(*sides, summary_frame(spark, loaded, REFUND_RECORDS), day(10))
+
+    found = bag(reconciled(records * 2), "transaction_id", "refund_status", "owed_to_processor")
     assert found == {(name, status, money(owed)): 1 for name, (_, _, status, owed) in cases.items()}
+    assert reconciled([]).where("is_break").isEmpty()

@@ -5,6 +5,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyloom.sources.appended import AppendedTable
+from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.stored import StoredTable
 from tests.builders import frame
 from tests.support import bag, physical_plan, settings
@@ -16,105 +18,113 @@ def rows(spark):
 
 
 @pytest.fixture
-def opened(spark, tmp_path):
-    """Each call opens the table afresh, as a new process would."""
-    return lambda keys=("key",), **options: StoredTable(spark, str(tmp_path / "a table"), keys, **options)
+def failing(rows):
+    return rows(("a", 2), ("b", 2)).repartition(2).where("assert_true(key = 'a' OR rand() > 1) IS NULL")
 
 
-def test_upserts_insert_overwrite_and_remove_even_a_null_key(opened, rows):
-    opened().upsert(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)))
-    opened().upsert(rows(("b", 2), ("c", 0), ("d", None), (None, 2)), remove_if=F.col("value") == 0)
-    assert set(bag(opened().read()).elements()) == {("a", 1), ("b", 2), ("d", None), (None, 2)}
-    opened().upsert(rows(("c", 3), (None, 0)), remove_if=F.col("value") == 0)
-    assert sorted(bag(opened().read()).elements()) == [("a", 1), ("b", 2), ("c", 3), ("d", None)]
+@pytest.fixture
+def keyed(spark, tmp_path):
+    """Each call opens the table afresh, as a new process would. A row's section is the tens digit of its value."""
+    return lambda: KeyedTable(spark, str(tmp_path / "a table"), ["key"], section="value DIV 10")
 
 
-def test_an_upsert_writes_only_its_own_rows(spark, opened, rows):
-    table = opened()
-    table.replace(rows(*[(str(number), 1) for number in range(100)]))
-    table.upsert(rows(("7", 2)))
-    assert spark.read.parquet(f"{table.path}/000002-increment").count() == 1
+@pytest.fixture
+def appended(spark, tmp_path, rows):
+    return lambda **options: AppendedTable(spark, str(tmp_path / "a table"), rows().schema, **options)
 
 
-def test_small_increments_are_applied_without_shuffling_a_large_base(spark, opened, rows):
-    table = opened()
-    table.replace(rows((None, 1), *[(str(number), 1) for number in range(20_000)]))
-    table.upsert(rows(("7", 2), ("8", 0), (None, 2)), remove_if=F.col("value") == 0)
-    with settings(spark, {"spark.tallyloom.smallInputBytes": "20000"}):
-        assert "BroadcastHashJoin" in physical_plan(table.read())
-        assert bag(table.read(), "value") == {(1,): 19_998, (2,): 2}
+def test_upserts_insert_overwrite_and_remove_even_a_null_key(keyed, rows):
+    keyed().upsert(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)))
+    keyed().upsert(rows(("b", 22), ("c", 0), ("d", None), (None, 2)), remove_if=F.col("value") == 0)
+    assert bag(keyed().read()) == dict.fromkeys([("a", 1), ("b", 22), ("d", None), (None, 2)], 1)
+    keyed().upsert(rows(("c", 3), (None, 0), ("b", 0)), remove_if=F.col("value") == 0)
+    assert sorted(bag(keyed().read()).elements()) == [("a", 1), ("c", 3), ("d", None)]
 
 
-def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(opened, rows):
-    before = opened().replace(rows(("a", 1)))
-    failing = rows(("a", 2), ("b", 2)).repartition(2).where("assert_true(key = 'a' OR rand() > 1) IS NULL")
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        opened().upsert(failing, label="second")
-    assert bag(opened().read()) == {("a", 1): 1}
-    opened().upsert(rows(("a", 2)), label="second")
-    assert bag(opened().read()) == {("a", 2): 1}
-    assert bag(before) == {("a", 1): 1}
+def test_an_upsert_rewrites_only_the_partitions_that_a_row_leaves_and_enters_and_deletes_nothing(keyed, rows):
+    table = keyed()
+    table.replace(rows(*[(str(number), number % 40) for number in range(400)]))
+    table.upsert(rows(("7", 31)))
+    rewritten = sorted(Path(table.path, table.newest()).glob("section=*/bucket=*"))
+    assert [folder.parent.name for folder in rewritten] == ["section=0", "section=3"]
+    assert table.read().count() == 400 and bag(table.read("3").where("key = '7'")) == {("7", 31): 1}
+    assert [Path(folder).exists() for folder in table.superseded_folders()] == [True, True]
 
 
-def test_files_without_the_success_marker_do_not_count(opened, rows):
-    table = opened(keys=())
-    table.append(rows(("a", 1)))
-    table.append(rows(("b", 1)), label="cut-short")
-    Path(table.path, "000002-increment-cut-short", "_SUCCESS").unlink()
-    assert bag(opened(keys=()).read()) == {("a", 1): 1}
-    assert opened(keys=()).labels() == []
+def test_a_read_is_a_plain_scan_and_a_lookup_prunes(spark, keyed, rows):
+    keyed().upsert(rows(("a", 1), ("b", 1), ("c", 1)))
+    keyed().upsert(rows(("a", 2), ("b", 0)), remove_if=F.col("value") == 0)
+    assert not any(step in physical_plan(keyed().read()) for step in ("Exchange", "Join", "Window"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = keyed().lookup(rows(("a", 0), ("b", 0), ("z", 0)))
+        assert "PartitionFilters: [bucket#" in physical_plan(found)
+    assert bag(found) == {("a", 2): 1}
 
 
-def test_a_label_is_written_once(opened, rows):
-    for label in ("first", "second", "first"):
-        opened(keys=()).append(rows((label, 1), (label, 1)), label)
-    assert bag(opened(keys=()).read()) == {("first", 1): 2, ("second", 1): 2}
-    assert bag(opened(keys=()).appended_after("first")) == {("second", 1): 2}
-    with pytest.raises(ValueError, match="label"):
-        opened(keys=()).append(rows(), "../elsewhere")
+def test_a_table_keeps_its_number_of_buckets(spark, keyed, rows):
+    with settings(spark, {"spark.tallyloom.buckets": "3"}):
+        keyed().upsert(rows(*[(key, 1) for key in "abcdef"]))
+    keyed().upsert(rows(("c", 2)))
+    assert bag(keyed().read(), "value") == {(1,): 5, (2,): 1}
 
 
-def test_a_new_column_widens_the_table_for_good(spark, opened, rows):
-    opened().upsert(rows(("a", 1)))
-    opened().upsert(frame(spark, "key string, value int, note string", [("b", 1, "new")]))
-    opened().upsert(rows(("c", 1)))
-    assert set(bag(opened().read())) == {("a", 1, None), ("b", 1, "new"), ("c", 1, None)}
+def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(keyed, rows, failing):
+    keyed().replace(rows(("a", 1)))
+    before = keyed().read()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        keyed().merge(rows(("a", 2)), lambda _stored, _incoming: failing, label="second")
+    assert bag(keyed().read()) == {("a", 1): 1}
+    for value in (2, 3):
+        keyed().upsert(rows(("a", value)), label="second")
+    assert bag(keyed().read()) == {("a", 2): 1}
+    assert bag(before) == {("a", 1): 1}
+
 
+def test_a_new_column_widens_the_table_for_good(spark, keyed, rows):
+    keyed().upsert(rows(("a", 1)))
+    keyed().upsert(frame(spark, "key string, value int, note string", [("b", 11, "new")]))
+    keyed().upsert(rows(("c", 1)))
+    assert set(bag(keyed().read())) == {("a", 1, None), ("b", 11, "new"), ("c", 1, None)}
 
-@pytest.mark.usefixtures("either_size")
-def test_lookup_gives_the_current_rows_of_the_wanted_keys(opened, rows):
-    opened().upsert(rows(("a", 1), ("b", 1), ("c", 1)))
-    opened().upsert(rows(("a", 2), ("b", 0)), remove_if=F.col("value") == 0)
-    assert bag(opened().lookup(rows(("a", 0), ("b", 0), ("z", 0)).select("key"))) == {("a", 2): 1}
 
+def test_files_without_the_success_marker_do_not_count(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(rows(("a", 1)))
+    table.replace(rows(("b", 1)), label="cut-short")
+    Path(table.path, table.newest(), "_SUCCESS").unlink()
+    assert bag(table.read()) == {("a", 1): 1}
+    assert table.labels() == []
 
-@pytest.mark.usefixtures("either_size")
-def test_the_greatest_value_is_that_of_a_current_row(opened, rows):
-    opened().upsert(rows(("a", 9), ("b", 5)))
-    opened().upsert(rows(("c", 7)))
-    assert bag(opened().greatest("value")) == {(9,): 1}
-    opened().upsert(rows(("a", 1)))
-    assert bag(opened().greatest("value")) == {(7,): 1}
+
+def test_a_label_is_loaded_once(appended, rows):
+    for label in ("first", "second", "first"):
+        appended().append(rows((label, 1), (label, 1)), label)
+    assert bag(appended().read()) == {("first", 1): 2, ("second", 1): 2}
+    assert bag(appended().appended_after("first")) == {("second", 1): 2}
+    with pytest.raises(ValueError, match="label"):
+        appended().append(rows(), "../elsewhere")
 
 
-def test_compaction_keeps_the_rows_and_deletes_nothing(opened, rows):
-    table = opened(max_increments=2)
-    for value in range(3):
-        table.upsert(rows(("a", value), (f"k{value}", value)), label=f"run{value}")
-    assert set(bag(opened().read())) == {("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)}
-    assert {Path(name).parent.name for name in opened().read().inputFiles()} == {"000004-base"}
-    superseded = [Path(folder) for folder in table.superseded_folders()]
-    assert [folder.name for folder in superseded] == ["000001-base-run0", "000002-increment-run1"]
-    assert all(folder.exists() for folder in superseded)
+def test_small_loads_are_folded_and_every_reader_still_sees_each_row_once(spark, appended, rows):
+    table = appended(partitions={"parity": F.expr("string(value % 2)")}, loads_per_fold=2)
+    for value in range(5):
+        table.append(rows(("a", value)), f"load{value}")
+    assert bag(table.read()) == {("a", value, str(value % 2)): 1 for value in range(5)}
+    assert len({Path(name).parents[1] for name in table.read().inputFiles()}) == 3
+    assert spark.read.parquet(table.path).count() == 5
+    assert bag(table.appended_after("load2"), "value") == {(3,): 1, (4,): 1}
 
 
-def test_a_folder_with_other_data_is_not_taken_over(opened, rows):
-    rows(("a", 1)).write.parquet(opened().path)
-    with pytest.raises(FileExistsError):
-        opened().upsert(rows(("b", 1)))
+def test_a_folder_with_other_data_is_not_taken_over(keyed, appended, rows):
+    rows(("a", 1)).write.parquet(keyed().path)
+    for write in (keyed().upsert, appended().append):
+        with pytest.raises(FileExistsError):
+            write(rows(("b", 1)))
 
 
-def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(opened, rows):
-    assert opened(empty_schema=rows().schema).read().columns == ["key", "value"]
+def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(keyed, appended, rows):
+    assert appended().read().columns == ["key", "value"]
     with pytest.raises(FileNotFoundError):
-        opened().read()
+        keyed().read()
+    keyed().upsert(rows())
+    assert keyed().read().columns == ["key", "value"]
