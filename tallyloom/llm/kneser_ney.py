@@ -102,7 +102,8 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, max_replicated: int = 1
     """One row per id: `doc_id`, `n_tokens`, `log10_probability` and `perplexity` of the whole text.
 
     The model stays sharded by n-gram key. Only its most frequent n-grams, at most `max_replicated`, are sent to
-    every task, because they would be the join's hot keys. That number does not affect the result.
+    every task, because they would be the join's hot keys. That number does not affect the result. An n-gram that
+    is rare in the model but frequent in `docs` is left to Spark's skew join, which splits its partition.
 
     A null or empty text is its end token alone. Rows without an id are left out, and rows that share one are
     averaged, so a repeated row changes nothing.

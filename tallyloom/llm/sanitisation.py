@@ -73,14 +73,13 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Other texts, null ones included, and all other columns stay as they are. Rows without an id were not searched,
     so they are left out.
     """
-    listed = F.to_json(F.collect_list(F.struct("start", "end", "replacement")))
+    listed = F.collect_list(F.struct("start", "end", "replacement"))
     edits = stored(spans.groupBy("doc_id", "text_hash").agg(listed.alias("edits")), "edits")
     rows = docs.where(F.col("doc_id").isNotNull())
     rows = rows.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
     joined = rows.join(broadcast_if_small(edits), ["doc_id", "text_hash"], "left")
     touched = F.when(F.col("edits").isNotNull(), F.col("row.text"))
-    parsed = F.from_json("edits", "array<struct<start: long, end: long, replacement: string>>")
-    text = F.coalesce(F.arrow_udf(_rewrite, "string")(touched, parsed), "row.text")
+    text = F.coalesce(F.arrow_udf(_rewrite, "string")(touched, "edits"), "row.text")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -37,11 +37,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only a caller that turned the setting on turns it off, so threads that overlap cannot leave it on."""
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")

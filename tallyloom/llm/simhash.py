@@ -7,7 +7,7 @@ tiles that are verified by different tasks. No link is lost, and the links repor
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, repeat
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from tallyloom.operators.skew import join_lookup
 from tallyloom.runtime import broadcast_if_small
 
 _SEED = 42
+_SHINGLES_PER_RUN = 1 << 15
 _FINGERPRINTS_PER_BATCH = 2_000
 
 # Crowded buckets are found in a sample that draws about this many fingerprints for each block of a bucket.
@@ -83,9 +84,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words)))), strict=False))
+    staggered = [islice(words, at, None) for at in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*staggered, strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    runs = (hashes[at : at + _SHINGLES_PER_RUN].view(np.uint8) for at in range(0, len(hashes), _SHINGLES_PER_RUN))
+    votes = sum(np.unpackbits(run).reshape(-1, 64).sum(axis=0, dtype=np.uint16).astype(np.int64) for run in runs)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 

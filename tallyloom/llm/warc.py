@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.llm.scratch import shuffle_partitions
 from tallyloom.llm.seekable import SeekableReader, SeekableWriter
+from tallyloom.sources.folders import Folder
 
 _INDEX = pa.schema(
     [("record_id", pa.string()), ("bundle", pa.string())] + [(name, pa.int64()) for name in ("frame", "offset", "size")]
@@ -30,12 +31,13 @@ _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length: (\d+)")
 
 
 def write_archive(records: DataFrame, root: str, frame_bytes: int = 1 << 20, frames_per_bundle: int = 512) -> None:
-    """Write `page_records` to a new archive at `root`, an absolute path or URI that every executor can reach.
+    """Write `page_records` to a new archive at `root`, a folder that every executor can reach.
 
     Records are grouped, where they lie, into frames of about `frame_bytes`. A record never spans frames, however
     long it is. No records give an archive without bundles, and an existing archive is an error.
     """
-    write = partial(_write_bundles, root=root, frame_bytes=frame_bytes, frames_per_bundle=frames_per_bundle)
+    uri = _bundle_folder(records.sparkSession, root)
+    write = partial(_write_bundles, uri=uri, frame_bytes=frame_bytes, frames_per_bundle=frames_per_bundle)
     records.select("record_id", "record").mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{root}/index")
 
 
@@ -47,18 +49,19 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The `header`, `http_header` and `payload` of every record, found by walking each bundle's seek table."""
     bundles = read_index(spark, root).select("bundle").distinct().repartition(shuffle_partitions(spark))
-    return bundles.mapInArrow(partial(_read_bundles, root=root), from_arrow_schema(_PARTS))
+    return bundles.mapInArrow(partial(_read_bundles, uri=_bundle_folder(spark, root)), from_arrow_schema(_PARTS))
 
 
 def fetch_records(wanted: DataFrame, root: str) -> DataFrame:
     """Like `read_archive` for the records that `wanted.record_id` names, decompressing only their frames."""
-    places = read_index(wanted.sparkSession, root).join(wanted.select("record_id"), "record_id", "left_semi")
+    spark = wanted.sparkSession
+    places = read_index(spark, root).join(wanted.select("record_id"), "record_id", "left_semi")
     ordered = places.repartition("bundle").sortWithinPartitions("bundle", "frame", "offset")
-    return ordered.mapInArrow(partial(_read_places, root=root), from_arrow_schema(_PARTS))
+    return ordered.mapInArrow(partial(_read_places, uri=_bundle_folder(spark, root)), from_arrow_schema(_PARTS))
 
 
-def _bundle_folder(root: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", f"{root}/bundles"))
+def _bundle_folder(spark: SparkSession, root: str) -> str:
+    return Folder(spark, f"{root}/bundles").uri()
 
 
 def _frames(batches: Iterable[pa.RecordBatch], frame_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -75,9 +78,9 @@ def _frames(batches: Iterable[pa.RecordBatch], frame_bytes: int) -> Iterator[lis
 
 
 def _write_bundles(
-    batches: Iterable[pa.RecordBatch], root: str, frame_bytes: int, frames_per_bundle: int
+    batches: Iterable[pa.RecordBatch], uri: str, frame_bytes: int, frames_per_bundle: int
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = _bundle_folder(root)
+    files, folder = FileSystem.from_uri(uri)
     frames = _frames(batches, frame_bytes)
     for first in frames:
         files.create_dir(folder)
@@ -106,8 +109,8 @@ def _split_records(content: bytes) -> Iterator[tuple[bytes, bytes, bytes]]:
         start = block_end + len(_BLANK_LINE)
 
 
-def _read_bundles(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    files, folder = _bundle_folder(root)
+def _read_bundles(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(uri)
     for bundle in (name for batch in batches for name in batch["bundle"].to_pylist()):
         with files.open_input_file(f"{folder}/{bundle}") as stream:
             reader = SeekableReader(stream)
@@ -115,8 +118,8 @@ def _read_bundles(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.R
                 yield _as_batch(_split_records(reader.frame(number)), _PARTS)
 
 
-def _read_places(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    files, folder = _bundle_folder(root)
+def _read_places(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(uri)
     for bundle, in_bundle in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bundle")):
         with files.open_input_file(f"{folder}/{bundle}") as stream:
             reader = SeekableReader(stream)
