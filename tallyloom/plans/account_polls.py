@@ -26,7 +26,8 @@ def poll_accounts(history: KeyedTable, accounts: DataFrame, run_date: date) -> N
     if any(date.fromisoformat(polled) >= run_date for polled in history.labels()):
         return
     open_versions = history.read(_OPEN) if history.exists() else None
-    history.upsert(snapshot_scd2(open_versions, accounts, KEY, run_time(run_date)), label=run_date.isoformat())
+    changed = snapshot_scd2(open_versions, accounts, KEY, run_time(run_date))
+    history.upsert(changed, run_date.isoformat(), stored_in=_OPEN)
 
 
 def backfill_polls(history: KeyedTable, changes: DataFrame, first_run: date, last_run: date) -> None:

@@ -45,8 +45,8 @@ class Folder:
         return self._files.makeQualified(self._path).toUri().getPath()
 
     def uri(self) -> str:
-        """The whole, escaped address, by which a task can open the folder."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The whole, escaped address, by which a task can open the folder with Arrow."""
+        return re.sub(r"^s3a:", "s3:", self._files.makeQualified(self._path).toUri().toASCIIString())
 
     def create(self) -> None:
         """Make the folder if it is not there, so that a stream can watch it."""

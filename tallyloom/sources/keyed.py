@@ -9,6 +9,7 @@ version holds the partitions that it rewrote, and a note of where the untouched
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,9 +63,17 @@ class KeyedTable(Versions):
             self._write(rows, tuning(self.spark, "buckets"), {}, label)
 
     def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str | None = None,
+        stored_in: str | None = None,
     ) -> None:
-        """Rewrite, as `combine(their rows, incoming)`, the partitions that hold or receive an incoming key."""
+        """Rewrite, as `combine(their rows, incoming)`, the partitions that hold or receive an incoming key.
+
+        A change can move its row to another section, so the old rows are looked up by key, unless the caller knows
+        the one section that they are `stored_in`.
+        """
         if label in self.labels():
             return
         if not self.exists():
@@ -73,16 +82,19 @@ class KeyedTable(Versions):
         current = self._layout()
         with cached(incoming) as rows:
             touched = self._partitions_of(rows, current.buckets)
-            if current.version_of.keys() - touched:
-                # A change can move its row to another section, so the row's old place is looked up by key.
+            if stored_in:
+                touched |= {f"section={stored_in}/{name.partition('/')[2]}" for name in touched}
+            elif current.version_of.keys() - touched:
                 touched |= self._partitions_of(self.lookup(rows), current.buckets)
             stored = self._scan(current).where(F.expr(_PARTITION).isin(touched)).drop(*_FOLDER_COLUMNS.names)
             untouched = {name: version for name, version in current.version_of.items() if name not in touched}
             self._write(combine(stored, rows), current.buckets, untouched, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, remove_if: Column | None = None) -> None:
-        """Insert or overwrite `rows`, one per key. A row for which `remove_if` holds deletes its key."""
-        self.merge(rows, lambda stored, incoming: overwrite_rows(stored, incoming, self.keys, remove_if), label)
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, remove_if: Column | None = None, stored_in: str | None = None
+    ) -> None:
+        """Merge `rows`, one per key, by inserting or overwriting. A row for which `remove_if` holds deletes its key."""
+        self.merge(rows, partial(overwrite_rows, keys=self.keys, remove_if=remove_if), label, stored_in)
 
     def superseded_folders(self) -> list[str]:
         """The partition folders of earlier versions that no new reader needs."""

@@ -12,7 +12,7 @@ from tallyloom.sources.folders import Folder
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each `body` to its `path` below `root`. A file appears whole, and a repeated task writes it alike."""
-    uri = _task_uri(files, root)
+    uri = Folder(files.sparkSession, root).uri()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = FileSystem.from_uri(uri)
@@ -31,7 +31,7 @@ def write_files(files: DataFrame, root: str) -> None:
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
     """The `path` and `body` of just the files that `paths` names below `root`."""
-    uri = _task_uri(paths, root)
+    uri = Folder(paths.sparkSession, root).uri()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = FileSystem.from_uri(uri)
@@ -41,7 +41,3 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
 
     spread = paths.select("path").repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
     return spread.mapInArrow(read, "path string, body string")
-
-
-def _task_uri(rows: DataFrame, root: str) -> str:
-    return Folder(rows.sparkSession, root).uri().replace("s3a://", "s3://", 1)

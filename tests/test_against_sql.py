@@ -7,6 +7,7 @@ import pytest
 
 from tallyloom.catalog import all_queries
 from tallyloom.plain_sql import statement, statement_names
+from tallyloom.sources.tables import raw_table, read_table
 from tests.odd_data import write_tables
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, run_sql, settings
 
@@ -70,6 +71,13 @@ def test_plan_for_large_input_equals_the_sql(results_as_if_large, odd_dir, name)
     assert_same_rows(results_as_if_large[name].result(), run_sql(statement(name), odd_dir))
 
 
+def test_the_partition_columns_of_a_loaded_change_log_change_no_result(spark, odd_dir, tmp_path):
+    raw_table(spark, str(tmp_path), "cdc_events").append(read_table(spark, odd_dir, "cdc_events"))
+    names = ["compact_change_log", "delivery_audit", "field_drift", "landing_offset_gaps", "merge_new_columns"]
+    for name, computed in run_all(spark, names, str(tmp_path)).items():
+        assert_same_rows(computed.result(), run_sql(statement(name), odd_dir))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["account_statements", "linked_accounts", "transactions_without_account"])
 def test_a_result_survives_losing_all_that_executors_hold(spark, odd_dir, name):
