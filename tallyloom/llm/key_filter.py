@@ -8,6 +8,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.scratch import releasing_shuffles
+
 _LEAST_WORDS = 1 << 16
 _MOST_WORDS = 1 << 22
 _KEYS_PER_WORD = 4
@@ -20,7 +22,9 @@ def key_filter(rows: DataFrame, key: str) -> Broadcast:
     """Broadcast a filter of at most 32 MiB for a column of 64-bit hashes. `rows` is read twice."""
     size = min(max(1 << (rows.count() // _KEYS_PER_WORD).bit_length(), _LEAST_WORDS), _MOST_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {field}) & 63))" for field in _BIT_FIELDS)
-    filled = rows.groupBy(F.expr(f"int({key} & {size - 1}) AS word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    with releasing_shuffles(rows.sparkSession):
+        by_word = rows.groupBy(F.expr(f"int({key} & {size - 1}) AS word"))
+        filled = by_word.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(words)

@@ -85,7 +85,8 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
         uniform = 1 / (levels[0].grams.count() + 1)
         opening = [level.contexts.where(F.col("context") == START).first() for level in levels]
         unigram_backoff, *first_backoffs = (math.log10(row.backoff) if row else 0.0 for row in opening)
-        weights = stored(_weights(levels, uniform, store), "ngram-weights")
+        by_level = [stored(part, "ngram-weights") for part in reversed(_weights(levels, uniform, store))]
+    weights = reduce(DataFrame.unionByName, by_level)
     return KneserNeyModel(order, weights, sum(first_backoffs), unigram_backoff + math.log10(uniform))
 
 
@@ -170,21 +171,21 @@ def _count_ngrams(corpus: DataFrame, size: int, longer: DataFrame | None) -> Dat
     return found.groupBy("key").agg(*map(F.expr, merged))
 
 
-def _weights(levels: Sequence[_Level], uniform: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _weights(levels: Sequence[_Level], uniform: float, store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """An n-gram's weight is what it gains over backing off, plus the cost of backing off from it as a context."""
     parts, shorter = [], None
     for level, longer in zip_longest(levels, levels[1:]):
-        own = ((F.col("adjusted") - level.discount) / F.col("total")).alias("own")
+        own = ((F.col("adjusted") - level.discount) / F.col("total") / F.col("backoff")).alias("own")
         grams = level.grams.join(level.contexts, "context").select("key", "suffix", "count", own, "backoff")
         grams = grams.withColumn("lower", F.lit(uniform)) if shorter is None else grams.join(shorter, "suffix")
-        grams = grams.selectExpr("key", "count", "own + backoff * lower AS p", "1 + own / backoff / lower AS gain")
+        grams = grams.selectExpr("key", "count", "backoff * (own + lower) AS p", "1 + own / lower AS gain")
         if longer:
             grams = store(grams)
             shorter = grams.selectExpr("key AS suffix", "p AS lower")
             as_context = longer.contexts.selectExpr("context AS key", "backoff")
             grams = grams.join(as_context, "key", "left").withColumn("gain", F.expr("gain * coalesce(backoff, 1)"))
         parts.append(grams.select("key", "count", F.rint(F.log10("gain") * _UNIT).cast("long").alias("weight")))
-    return reduce(DataFrame.unionByName, parts)
+    return parts
 
 
 def _least_replicated_count(weights: DataFrame, most: int) -> int:

@@ -37,14 +37,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Only a caller that turned the setting on turns it off, so threads that overlap cannot leave it on."""
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query that is declared and run in the block, as soon as it ends.
+
+    Only a caller that turned the setting on turns it off, so threads that overlap cannot leave it on.
+    """
     was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
     if was_off:
         spark.conf.set(_RELEASE_SHUFFLES, "true")
