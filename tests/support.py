@@ -86,6 +86,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_all_that_executors_hold(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as if all executors had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave a stream as if it had died after writing its last batch, so that a restart replays that batch."""
     commits = checkpoint / "commits"

@@ -9,7 +9,7 @@ from tallyloom.catalog import all_queries
 from tallyloom.plain_sql import statement, statement_names
 from tallyloom.sources.tables import raw_table, read_table
 from tests.odd_data import write_tables
-from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, run_sql, settings
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, lose_all_that_executors_hold, run_sql, settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
@@ -83,10 +83,7 @@ def test_the_partition_columns_of_a_loaded_change_log_change_no_result(spark, od
 def test_a_result_survives_losing_all_that_executors_hold(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
     result.toArrow()
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+    lose_all_that_executors_hold(spark)
     assert_same_rows(result, run_sql(statement(name), odd_dir))
 
 
