@@ -10,7 +10,7 @@ import pytest
 
 from tallyloom.llm import queries
 from tallyloom.llm.identifiers import KINDS, find_identifiers
-from tests.support import assert_same_rows
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, lose_all_that_executors_hold, settings
 
 LAYOUTS = {
     "document_quality": "doc_id:bigint,lang:string,n_tokens:bigint,log10_probability:double,perplexity:double",
@@ -53,6 +53,15 @@ def test_layout(computed, name):
     assert computed[name].result()[0].startswith(f"struct<{LAYOUTS[name]}")
 
 
+@pytest.mark.parametrize("name", ["archived_pages", "benchmark_contamination", "near_duplicates", "personal_data"])
+def test_the_plans_for_large_input_give_the_same_rows_also_after_losing_executors(spark, computed, sample, name):
+    with settings(spark, LARGE_DATA_SETTINGS):
+        rows = getattr(queries, name)(spark, str(sample))
+        rows.toArrow()
+        lose_all_that_executors_hold(spark)
+        assert_same_rows(rows, computed[name].result()[1])
+
+
 def test_quality_keeps_the_good_and_rejects_most_of_the_junk(joined):
     kept = joined("document_quality").groupby("quality").keep.mean()
     assert kept[1] > 0.98 and kept[0] < 0.4
