@@ -151,14 +151,17 @@ def _mentions(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per chunk, the number of documents that hold each wanted term or stem."""
+    """The number of the task's documents that hold each wanted term or stem, added up over its chunks."""
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
         terms = words.respelled(as_terms(words.vocabulary))
         for level in (terms, terms.respelled(_stems(terms.vocabulary))):
-            keys = hashed(level.vocabulary)
-            places = may_hold(wanted, keys)
-            yield pa.record_batch({"term": keys[places], "documents": level.document_counts()[places]})
+            own = hashed(level.vocabulary)
+            places = may_hold(wanted, own)
+            keys, merged = np.unique(np.append(keys, own[places]), return_inverse=True)
+            counts = np.bincount(merged, np.append(counts, level.document_counts()[places])).astype(np.int64)
+    yield pa.record_batch({"term": keys, "documents": counts})
 
 
 def _suspects(batches: Iterable[pa.RecordBatch], revealing: Broadcast) -> Iterator[pa.RecordBatch]:
