@@ -1,6 +1,6 @@
 """Turning texts into pieces of token ids that fit a training sequence."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
 )
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 
@@ -34,11 +34,14 @@ def token_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is `end_id` alone. Repeated rows are tokenised each
     time, and rows without an id are left out.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each task then encodes a word
-    once and remembers it, which gives the same ids several times faster. Only this process reads the file.
+    Set `by_word` for a tokenizer that drops white space and never looks across it. Each worker process then encodes
+    a word once and remembers it, which gives the same ids several times faster. Only this process reads the file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_pieces, definition=definition, capacity=capacity, end_id=end_id, by_word=by_word)
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker process keeps its own copy of a broadcast value from task to task, and so the words that it adds.
+    encode = partial(_encode_by_word, memory=context.broadcast({})) if by_word else _encode_whole
+    cut = partial(_pieces, definition=definition, encode=encode, capacity=capacity, end_id=end_id)
     return texts(docs).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
@@ -47,8 +50,8 @@ def _encode_whole(tokenizer: Tokenizer, contents: pa.Array) -> list[bytes]:
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, contents: pa.Array, remembered: dict[str, bytes]) -> list[bytes]:
-    words = Words.of(contents)
+def _encode_by_word(tokenizer: Tokenizer, contents: pa.Array, memory: Broadcast) -> list[bytes]:
+    words, remembered = Words.of(contents), memory.value
     vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
     spelled = list(map(remembered.get, vocabulary))
     for codes in batched([code for code, ids in enumerate(spelled) if ids is None], _WORDS_PER_CALL):
@@ -66,12 +69,11 @@ def _encode_by_word(tokenizer: Tokenizer, contents: pa.Array, remembered: dict[s
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int, by_word: bool
+    batches: Iterable[pa.RecordBatch], definition: Broadcast, encode: Callable, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(_encode_by_word, remembered={}) if by_word else _encode_whole
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
     for chunk in chunks(batches):
         pieces = []
