@@ -10,17 +10,17 @@ from tallyloom.functions.times import utc_clock
 
 
 def snapshot_scd2(
-    history: DataFrame | None,
+    open_versions: DataFrame | None,
     current: DataFrame,
     keys: Sequence[str],
     polled_at: datetime,
     updated_at: str = "updated_at",
 ) -> DataFrame:
-    """The versions that one poll opens or closes, to be upserted into the history by key and `run_date`.
+    """What one poll makes of a history's `open_versions`: each kept or closed, and beside them the new ones.
 
     A key without an open version opens one. A strictly later `updated_at` closes the open version at that
     time and opens another. A key that has vanished is closed at the time of the poll. A polled row without
-    `updated_at` changes nothing. `history` is None before the first poll.
+    `updated_at` changes nothing. `open_versions` is None before the first poll.
     """
     now = utc_clock(F.lit(polled_at))
     candidates = current.withColumns(
@@ -30,16 +30,17 @@ def snapshot_scd2(
             "valid_to": F.lit(None).cast("timestamp_ntz"),
         }
     )
-    if history is None:
+    if open_versions is None:
         return candidates.where("valid_from IS NOT NULL")
 
     version = F.struct(*candidates.columns)
-    open_versions = history.where("valid_to IS NULL").select(*keys, version.alias("open"))
-    compared = open_versions.join(candidates.select(*keys, version.alias("polled")), list(keys), "full")
+    stored = open_versions.select(*keys, version.alias("open"))
+    compared = stored.join(candidates.select(*keys, version.alias("polled")), list(keys), "full")
 
     opens = F.expr("polled.valid_from > open.valid_from OR (open IS NULL AND polled.valid_from IS NOT NULL)")
     closed = F.col("open").withField("valid_to", F.coalesce("polled.valid_from", now))
-    outcomes = F.array(F.when(opens | F.isnull("polled"), closed), F.when(opens, F.col("polled")))
+    old_version = F.when(opens | F.isnull("polled"), closed).otherwise(F.col("open"))
+    outcomes = F.array(old_version, F.when(opens, F.col("polled")))
     return compared.select(F.explode(outcomes).alias("version")).where("version IS NOT NULL").select("version.*")
 
 

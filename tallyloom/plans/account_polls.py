@@ -11,26 +11,29 @@ from tallyloom.operators.changes import CHANGE_ORDER, latest, valid_changes
 from tallyloom.operators.polling import snapshot_scd2
 from tallyloom.period import each_day
 from tallyloom.runtime import cached
-from tallyloom.sources.keyed import KeyedTable
+from tallyloom.schemas import TEXT, layout
+from tallyloom.sources.partitioned import PartitionedTable
 
-_OPEN = "open"
+_STILL_OPEN = "none"
 
 
-def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A polled history. The open versions are a section of their own, and closed ones lie by their last month."""
-    return KeyedTable(spark, path, [*KEY, "run_date"], section=f"coalesce(left(string(valid_to), 7), '{_OPEN}')")
+def history_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A polled history, partitioned by the poll that closed a version. A poll reads and rewrites only the open ones."""
+    return PartitionedTable(spark, path, layout(closed_by=TEXT))
 
 
-def poll_accounts(history: KeyedTable, accounts: DataFrame, run_date: date) -> None:
+def poll_accounts(history: PartitionedTable, accounts: DataFrame, run_date: date) -> None:
     """Advance the history with the current accounts. A date up to the last one polled changes nothing."""
-    if any(date.fromisoformat(polled) >= run_date for polled in history.labels()):
+    polls = history.labels()
+    if any(date.fromisoformat(polled) >= run_date for polled in polls):
         return
-    open_versions = history.read(_OPEN) if history.exists() else None
-    changed = snapshot_scd2(open_versions, accounts, KEY, run_time(run_date))
-    history.upsert(changed, run_date.isoformat(), stored_in=_OPEN)
+    open_versions = history.scan().where(F.col("closed_by") == _STILL_OPEN) if polls else None
+    versions = snapshot_scd2(open_versions, accounts, KEY, run_time(run_date))
+    closed_by = F.when(F.isnull("valid_to"), _STILL_OPEN).otherwise(run_date.isoformat())
+    history.rewrite(versions.withColumn("closed_by", closed_by), [f"closed_by={_STILL_OPEN}"], run_date.isoformat())
 
 
-def backfill_polls(history: KeyedTable, changes: DataFrame, first_run: date, last_run: date) -> None:
+def backfill_polls(history: PartitionedTable, changes: DataFrame, first_run: date, last_run: date) -> None:
     """Take the polls of past days in turn, each seeing only the staged changes loaded by its time."""
     # No poll can see more of an account than its newest change among those that arrived since the poll before.
     dated = valid_changes(changes, KEY).withColumn("first_poll", first_run_seeing("loaded_at", first_run))

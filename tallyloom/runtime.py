@@ -21,7 +21,7 @@ TUNING = {
     "smallInputBytes": 16 << 20,
     "broadcastBytes": 64 << 20,
     "sliceRows": 10_000,
-    "buckets": 8,
+    "buckets": 4,
 }
 
 _FIELD_OVERHEAD_BYTES = 16

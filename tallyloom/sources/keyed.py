@@ -1,132 +1,74 @@
-"""A stored table with one row per key, of which a merge rewrites only the partitions that it touches.
+"""A stored table with one row per key, of which a merge rewrites only the partitions that it touches."""
 
-Rows are partitioned by a `section`, such as the month of a transaction, and by a hash `bucket` of their key. A
-version holds the partitions that it rewrote, and a note of where the untouched ones lie:
-
-    <table>/version=000000002/section=2026-03/bucket=5/part-....parquet
-    <table>/version=000000002/_layout.json
-"""
-
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from tallyloom.operators.merge import overwrite_rows
-from tallyloom.runtime import broadcast_if_small, cached, tuning
+from tallyloom.runtime import cached, tuning
 from tallyloom.schemas import TEXT, layout
-from tallyloom.sources.folders import MARK_SUCCESS
-from tallyloom.sources.stored import Versions, next_name
-
-_FOLDER_COLUMNS = layout(version=TEXT, section=TEXT, bucket=IntegerType())
-_NOTE = "_layout.json"
-_PARTITION = "concat('section=', section, '/bucket=', bucket)"
-
+from tallyloom.sources.partitioned import PartitionedTable
 
-class _Layout(NamedTuple):
-    schema: StructType
-    buckets: int
-    version_of: dict[str, str]
+_PARTITIONED_BY = layout(section=TEXT, bucket=IntegerType())
+_FOLDER = "concat('section=', section, '/bucket=', bucket)"
 
 
-class KeyedTable(Versions):
-    """A table at `path` with one row for each value of `keys`. `section` is a SQL expression over a row.
+class KeyedTable(PartitionedTable):
+    """A table at `path`, partitioned by `section`, a SQL expression over a row, and by a hash bucket of `keys`.
 
-    Choose a section in which changes cluster. A write whose `label` has been written before does nothing.
+    Choose a section in which changes cluster, such as a month. A write whose `label` has been written does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], section: str = "'all'"):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], section: str):
+        super().__init__(spark, path, _PARTITIONED_BY)
         self.keys = list(keys)
         self._section = section
 
-    def read(self, section: str | None = None) -> DataFrame:
-        """The table, or one section of it, as it stands now. Later writes do not affect the result."""
-        rows = self._scan(self._layout())
-        return (rows if section is None else rows.where(F.col("section") == section)).drop(*_FOLDER_COLUMNS.names)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows with the keys of `wanted`, which should be cached or stored. Only those keys' buckets are read."""
-        current = self._layout()
-        buckets = [row[0] for row in wanted.select(self._bucket(current.buckets)).distinct().collect()]
-        candidates = self._scan(current).where(F.col("bucket").isin(buckets)).drop(*_FOLDER_COLUMNS.names)
-        keys = broadcast_if_small(wanted.select(F.struct(*self.keys).alias("_key")))
-        return candidates.join(keys, F.struct(*self.keys) == F.col("_key"), "left_semi")
-
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table, with the session's number of buckets."""
         if label not in self.labels():
-            self._write(rows, tuning(self.spark, "buckets"), {}, label)
+            buckets = tuning(self.spark, "buckets")
+            everything = self.layout().version_of if self.exists() else ()
+            self.rewrite(self._placed(rows, buckets), everything, label, buckets=buckets)
+
+    def lookup(self, wanted: DataFrame, their_folders: Collection[str] | None = None) -> DataFrame:
+        """The rows with the keys of `wanted`, which are laid out like the table's. Only their buckets are read."""
+        folders = self._folders_of(wanted) if their_folders is None else their_folders
+        buckets = {int(folder.rpartition("=")[2]) for folder in folders}
+        candidates = self.scan().where(F.col("bucket").isin(buckets)).drop(*_PARTITIONED_BY.names)
+        keys = wanted.select(F.struct(*self.keys).alias("_key"))
+        return candidates.join(keys, F.struct(*self.keys) == F.col("_key"), "left_semi")
 
     def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
-        stored_in: str | None = None,
+        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
     ) -> None:
-        """Rewrite, as `combine(their rows, incoming)`, the partitions that hold or receive an incoming key.
-
-        A change can move its row to another section, so the old rows are looked up by key, unless the caller knows
-        the one section that they are `stored_in`.
-        """
+        """Rewrite, as `combine(their rows, incoming)`, the partitions that hold or receive an incoming key."""
         if label in self.labels():
             return
         if not self.exists():
             self.replace(combine(incoming.limit(0), incoming), label)
             return
-        current = self._layout()
+        current = self.layout()
         with cached(incoming) as rows:
-            touched = self._partitions_of(rows, current.buckets)
-            if stored_in:
-                touched |= {f"section={stored_in}/{name.partition('/')[2]}" for name in touched}
-            elif current.version_of.keys() - touched:
-                touched |= self._partitions_of(self.lookup(rows), current.buckets)
-            stored = self._scan(current).where(F.expr(_PARTITION).isin(touched)).drop(*_FOLDER_COLUMNS.names)
-            untouched = {name: version for name, version in current.version_of.items() if name not in touched}
-            self._write(combine(stored, rows), current.buckets, untouched, label)
-
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, remove_if: Column | None = None, stored_in: str | None = None
-    ) -> None:
-        """Merge `rows`, one per key, by inserting or overwriting. A row for which `remove_if` holds deletes its key."""
-        self.merge(rows, partial(overwrite_rows, keys=self.keys, remove_if=remove_if), label, stored_in)
-
-    def superseded_folders(self) -> list[str]:
-        """The partition folders of earlier versions that no new reader needs."""
-        current = {f"{version}/{name}" for name, version in self._layout().version_of.items()}
-        newest = self.newest()
-        written = self._folder.matches("version=*/section=*/bucket=*")
-        return [f"{self.path}/{folder}" for folder in written if folder < newest and folder not in current]
+            touched = self._folders_of(rows)
+            if current.version_of.keys() - touched:
+                # A change can move its row to another section, so the row's old place is looked up by key.
+                touched |= self._folders_of(self.lookup(rows, touched))
+            stored = self.scan().where(F.expr(_FOLDER).isin(touched)).drop(*_PARTITIONED_BY.names)
+            self.rewrite(self._placed(combine(stored, rows), **current.settings), touched, label, **current.settings)
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+    def upsert(self, rows: DataFrame, label: str | None = None, remove_if: Column | None = None) -> None:
+        """Insert or overwrite `rows`, one per key. A row for which `remove_if` holds deletes its key."""
+        self.merge(rows, partial(overwrite_rows, keys=self.keys, remove_if=remove_if), label)
 
     def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
         section = F.regexp_replace(F.expr(f"coalesce(string({self._section}), 'none')"), r"[^\w-]|^$", "_")
-        return rows.withColumns({"section": section, "bucket": self._bucket(buckets)})
-
-    def _partitions_of(self, rows: DataFrame, buckets: int) -> set[str]:
-        return {row[0] for row in self._placed(rows, buckets).selectExpr(_PARTITION).distinct().collect()}
-
-    def _layout(self) -> _Layout:
-        version = self.newest()
-        note = json.loads(self._folder.read_text(f"{version}/{_NOTE}"))
-        own = {folder.partition("/")[2]: version for folder in self._folder.matches(f"{version}/section=*/bucket=*")}
-        return _Layout(StructType.fromJson(note["schema"]), note["buckets"], note["untouched"] | own)
-
-    def _scan(self, current: _Layout) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*current.schema, *_FOLDER_COLUMNS])).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{version}/{name}" for name, version in current.version_of.items()])
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        return rows.withColumns({"section": section, "bucket": bucket})
 
-    def _write(self, rows: DataFrame, buckets: int, untouched: dict[str, str], label: str | None) -> None:
-        version = next_name(self._folder, "version", label)
-        note = {"schema": rows.schema.jsonValue(), "buckets": buckets, "untouched": untouched}
-        self._folder.write_text(f"{version}/{_NOTE}", json.dumps(note))
-        placed = self._placed(rows, buckets).hint("rebalance", "section", "bucket")
-        writer = placed.sortWithinPartitions("section", "bucket", *self.keys).write.partitionBy("section", "bucket")
-        writer.mode("append").options(**MARK_SUCCESS).parquet(f"{self.path}/{version}")
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        placed = self._placed(rows, **self.layout().settings)
+        return {folder for (folder,) in placed.selectExpr(_FOLDER).distinct().collect()}

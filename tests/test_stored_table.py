@@ -47,7 +47,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_a_row_leaves_and_enters_and
     table.upsert(rows(("7", 31)))
     rewritten = sorted(Path(table.path, table.newest()).glob("section=*/bucket=*"))
     assert [folder.parent.name for folder in rewritten] == ["section=0", "section=3"]
-    assert table.read().count() == 400 and bag(table.read("3").where("key = '7'")) == {("7", 31): 1}
+    assert table.read().count() == 400 and bag(table.read().where("key = '7'")) == {("7", 31): 1}
     assert [Path(folder).exists() for folder in table.superseded_folders()] == [True, True]
 
 
