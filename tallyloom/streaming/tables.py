@@ -2,13 +2,11 @@
 no batch scans or rewrites a table that grows with the ledger.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.money import as_total, total
 from tallyloom.models import accounts, ledger
@@ -23,9 +21,6 @@ from tallyloom.streaming.state_table import StateTable
 TOTALS_KEYS = ["transaction_date", "currency", "status"]
 TOTALS_SCHEMA = "transaction_date date, currency string, status string, transactions long, total_amount decimal(22, 2)"
 
-_ENTRY = "struct<day: int, currency: string, status: string, amount: decimal(12, 2)>"
-_COUNTED = "cdc_lsn long, file_name string, file_row_number long, loaded_at long, entry string"
-
 
 def live_transactions(changes: DataFrame, folder: str) -> StateTable:
     """The latest state of every transaction, whatever the order and batching of its changes."""
@@ -69,14 +64,8 @@ def maintain_ledger_totals(changes: DataFrame, totals: StoredTable, checkpoint:
 
     def apply(moves: DataFrame, label: str) -> None:
         signed = moves.selectExpr("stack(2, -1L, withdrawn, 1L, entered) AS (transactions, entry)")
-        parsed = signed.where("entry != ''").withColumn("entry", F.from_json("entry", _ENTRY))
-        entries = parsed.selectExpr(
-            "date_from_unix_date(entry.day) AS transaction_date",
-            "entry.currency",
-            "entry.status",
-            "transactions",
-            "transactions * entry.amount AS total_amount",
-        )
+        moved = signed.where("entry IS NOT NULL").select("entry.*", "transactions")
+        entries = moved.selectExpr(*TOTALS_KEYS, "transactions", "transactions * amount AS total_amount")
         if totals.exists():
             entries = entries.unionByName(totals.read())
         summed = entries.groupBy(*TOTALS_KEYS).agg(
@@ -96,26 +85,18 @@ def _newest(
 
 
 def _moves(changes: DataFrame) -> DataFrame:
-    """For each transaction that a batch alters, the entry `withdrawn` from the totals and the one `entered`.
+    """For each transaction that a batch touches, the entry `withdrawn` from the totals and the one `entered`.
 
-    An aggregate cannot tell what its state was before, so this state is kept by hand. Each Arrow batch is first
-    reduced to one row per transaction, which keeps a hot one from gathering in a task. No entry is the empty text.
+    An aggregate tells its new state but not its old one, so three are chained on one shuffle. The first finds the
+    newest change, the second numbers its updates, and the third keeps the last odd and the last even one: the
+    states before and after the batch. Each holds a fixed amount per transaction, however often that changes.
     """
-    key, order = list(ledger.KEY), list(CHANGE_ORDER)
-
-    def newest_of_each(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (rows.sort_values(order).drop_duplicates(key, keep="last") for rows in batches)
-
-    def move(_key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[len(key) :]) for rows in batches for row in rows.to_numpy().tolist())
-        counted = tuple(state.get) if state.exists else ()
-        if newest > counted:
-            state.update(newest)
-            yield pd.DataFrame({"withdrawn": [counted[-1] if counted else ""], "entered": [newest[-1]]})
-
-    entry = "to_json(struct(unix_date(CAST(created_at AS DATE)) AS day, currency, status, amount))"
-    entries = valid_changes(changes, key).withColumn("loaded_at", F.unix_micros("loaded_at"))
-    entries = entries.selectExpr(*key, *order, f"if(is_deleted, '', {entry}) AS entry")
-    by_transaction = entries.mapInPandas(newest_of_each, entries.schema).groupBy(*key)
-    moved = "withdrawn string, entered string"
-    return by_transaction.applyInPandasWithState(move, moved, _COUNTED, "update", GroupStateTimeout.NoTimeout)
+    entry = "struct(CAST(created_at AS DATE) AS transaction_date, currency, status, amount)"
+    ranked = F.struct(*CHANGE_ORDER, F.expr(f"if(is_deleted, NULL, {entry}) AS entry"))
+    newest = valid_changes(changes, ledger.KEY).groupBy(*ledger.KEY).agg(F.max(ranked).alias("state"))
+    numbered = newest.groupBy(*ledger.KEY).agg(F.max("state").alias("state"), F.expr("count(*) % 2 = 1 AS is_odd"))
+    last_two = numbered.groupBy(*ledger.KEY).agg(
+        F.expr("max(if(is_odd, state, NULL)) AS odd"), F.expr("max(if(is_odd, NULL, state)) AS even")
+    )
+    withdrawn = "if(even IS NULL, NULL, least(odd, even).entry) AS withdrawn"
+    return last_two.selectExpr(withdrawn, "greatest(odd, even).entry AS entered")
