@@ -10,6 +10,8 @@ from tallyloom.sources.appended import AppendedTable
 from tallyloom.sources.folders import Folder
 from tallyloom.streaming.job import StreamJob, once_per_batch
 
+_NO_QUERY = "00000000-0000-0000-0000-000000000000"
+
 
 class StateTable:
     """One row per value of `keys`, into which each batch of `stream` is merged. It is stored below `folder`.
@@ -46,6 +48,8 @@ class StateTable:
         spark = self._merged.sparkSession
         if not Folder(spark, self._checkpoint).matches("commits/[0-9]*"):
             return self._present(summary_frame(spark, [], self._merged.schema))
+        # In a process that has run no stream, only a call to the stream manager starts the stores' coordinator.
+        spark.streams.get(_NO_QUERY)
         # The store names each value after its aggregate, so names can repeat. The cast renames them by position.
         value = F.col("value").cast(self._merged.select(F.struct(*self._values)).dtypes[0][1])
         entries = spark.read.format("statestore").load(self._checkpoint).withColumn("value", value)
