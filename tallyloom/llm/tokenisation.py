@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -50,21 +50,30 @@ def _encode_whole(tokenizer: Tokenizer, contents: pa.Array) -> list[bytes]:
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, contents: pa.Array, memory: Broadcast) -> list[bytes]:
-    words, remembered = Words.of(contents), memory.value
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    spelled = list(map(remembered.get, vocabulary))
-    for codes in batched([code for code, ids in enumerate(spelled) if ids is None], _WORDS_PER_CALL):
-        new = [vocabulary[code] for code in codes]
-        encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    encoded = [pa.array([], pa.binary())]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-        parts = [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        for code, part in zip(codes, parts, strict=True):
-            spelled[code] = part
-        if len(remembered) < _MAX_REMEMBERED_WORDS:
-            remembered.update(zip(new, parts, strict=True))
-    in_order = pa.array(spelled, pa.binary()).take(words.codes)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
+        encoded.append(pa.array([ids[start:stop] for start, stop in pairwise(bounds.tolist())], pa.binary()))
+    return pa.concat_arrays(encoded)
+
+
+def _encode_by_word(tokenizer: Tokenizer, contents: pa.Array, memory: Broadcast) -> list[bytes]:
+    """The remembered words and their ids are two Arrow arrays, a fraction of the size of a dictionary."""
+    words = Words.of(contents)
+    known, known_ids = memory.value.get("words", (pa.array([], words.vocabulary.type), pa.array([], pa.binary())))
+    codes = pc.index_in(known, words.vocabulary)
+    found = codes.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words.vocabulary)), found)
+    new_ids = _encode_words(tokenizer, words.vocabulary.take(new))
+    if len(known) < _MAX_REMEMBERED_WORDS:
+        grown = [known, words.vocabulary.take(new)], [known_ids, new_ids]
+        memory.value["words"] = tuple(map(pa.concat_arrays, grown))
+    spelled = pa.concat_arrays([known_ids.filter(codes.is_valid()), new_ids]).take(np.argsort(np.append(found, new)))
+    in_order = spelled.take(words.codes)
     return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(words.lengths)), in_order), b"").to_pylist()
 
 
@@ -83,3 +92,4 @@ def _pieces(
                 piece = ids[start * width : (start + capacity) * width]
                 pieces.append((doc_id, number, start, len(piece) // width, piece))
         yield pa.record_batch(list(zip(*pieces, strict=True)), _PIECES)
+        pa.default_memory_pool().release_unused()
