@@ -1,26 +1,46 @@
 """Exact percentiles of groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordered import along, running_sum
 from tallyloom.operators.skew import join_lookup
 
+# Bands for each factor of e. The whole range of doubles then gives a group fewer than 100,000 of them.
+_BANDS_PER_FACTOR = 64
+
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
-    """Per group with a known `value`, one column for each nearest-rank percentile. Null is a key of its own.
+    """Per group with a known numeric `value`, one column for each nearest-rank percentile. Null is a key of its own.
 
-    Spark's own exact percentile holds a whole group in one task. This ranks the distinct values instead.
+    Spark's own exact percentile holds a whole group in one task. Here a histogram finds the narrow band in which
+    each percentile lies, and only the distinct values of those bands are ranked.
     `rows` is read twice, so it should be stored or checkpointed.
     """
-    known = rows.dropna(subset=[value]).select(F.struct(*keys).alias("_group"), value)
-    counts = known.groupBy("_group", value).agg(F.count("*").alias("_count"))
-    sizes = known.groupBy("_group").agg(F.count("*").alias("_size"))
-    ranked = join_lookup(along(counts, ["_group"], [value], _rank=running_sum("_count")), sizes, ["_group"])
+    known = rows.dropna(subset=[value]).select(F.struct(*keys).alias("_group"), _band(value).alias("_band"), value)
+    candidates = join_lookup(known, _deciding_bands(known, percents.values()), ["_group", "_band"], "inner")
+    counts = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_count"))
+    ranked = along(counts, ["_group", "_band"], [value], _rank=running_sum("_count"))
     picks = [
-        F.min(F.when(F.expr(f"_rank * 100 >= _size * {percent}"), F.col(value))).alias(name)
+        F.min(F.when(F.expr(f"(_below + _rank) * 100 >= _size * {percent}"), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return ranked.groupBy("_group").agg(*picks).select("_group.*", *percents)
+
+
+def _band(value: str) -> Column:
+    """A coarse logarithm that never falls as the value rises."""
+    number = F.col(value).cast("double")
+    return F.rint(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_FACTOR)
+
+
+def _deciding_bands(known: DataFrame, percents: Iterable[int]) -> DataFrame:
+    """The bands that hold a percentile's rank, with the `_size` of their group and its number of rows `_below` them."""
+    group = Window.partitionBy("_group")
+    histogram = known.groupBy("_group", "_band").count()
+    reached = F.sum("count").over(group.orderBy("_band"))
+    placed = histogram.withColumns({"_size": F.sum("count").over(group), "_below": reached - F.col("count")})
+    holds = (f"_size * {percent} BETWEEN _below * 100 AND (_below + count) * 100" for percent in percents)
+    return placed.where(" OR ".join(holds)).drop("count")
