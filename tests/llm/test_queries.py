@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from tallyloom.llm import queries
+from tallyloom.llm.corpus import in_fold, read_corpus
 from tallyloom.llm.identifiers import KINDS, find_identifiers
+from tallyloom.llm.kneser_ney import classify_quality, fit_kneser_ney, trusted_sample
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, lose_all_that_executors_hold, settings
 
 LAYOUTS = {
@@ -67,6 +69,14 @@ def test_quality_keeps_the_good_and_rejects_most_of_the_junk(joined):
     assert kept[1] > 0.98 and kept[0] < 0.4
 
 
+def test_quality_also_tells_good_from_junk_among_documents_that_it_never_trained_on(spark, sample):
+    docs, labels = read_corpus(spark, str(sample)), read_corpus(spark, str(sample), "labels")
+    held_out = in_fold(0, 2)
+    judged = classify_quality(docs, fit_kneser_ney(trusted_sample(docs, labels.where(~held_out))))
+    kept = judged.join(labels.where(held_out), "doc_id").toPandas().groupby("quality").keep.mean()
+    assert kept[1] > 0.9 and kept[0] < 0.5
+
+
 def test_the_trigram_model_beats_unigrams_on_held_out_text(joined):
     rows = joined("language_model_scores")
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in rows.doc_id]
