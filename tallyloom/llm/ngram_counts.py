@@ -3,6 +3,7 @@
 The corpus is tokenised once into blocks of a few megabytes. Each block sends its distinct n-gram keys, with its
 own counts, to the shards that own their key ranges. A shard adds the counts up and answers in the order in which
 it was asked, so an answer carries neither keys nor positions. However frequent an n-gram is, a block names it once.
+The shards grow in number with the corpus, so a block's messages are cut from one buffer and never handled singly.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.cells import count_cells, counts_in, key_cells, keys_in
 from tallyloom.llm.corpus import texts
 from tallyloom.llm.scratch import shuffle_partitions, stored
 from tallyloom.llm.words import chunks, hashed, model_tokens, ngram_keys
@@ -82,7 +84,7 @@ class CorpusCounts:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Integers by byte plane, compressed. Small counts then take about a byte each."""
+    """Integers by byte plane, compressed. Small ones then take about a byte each."""
     planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
     return zstandard.compress(planes.tobytes(), 1)
 
@@ -121,34 +123,35 @@ def _ask(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Iterator[
         keys, places = np.unique(_block_keys(block, size)[-1], return_inverse=True)
         training = np.repeat(_unpacked(block["training"]) == 1, _unpacked(block["lengths"]))
         own = np.bincount(places[training], minlength=len(keys))
-        owners, starts = np.unique(((keys >> 33) + (1 << 30)) * shards >> 31, return_index=True)
+        owners, lengths = np.unique(((keys >> 33) + (1 << 30)) * shards >> 31, return_counts=True)
         yield pa.record_batch(
             {
                 "block": np.full(len(owners), block["block"]),
                 "deleted": np.full(len(owners), block["deleted"]),
                 "shard": owners,
-                "keys": [_packed(part) for part in np.split(keys, starts[1:])],
-                "own": [_packed(part) for part in np.split(own, starts[1:])],
+                "keys": key_cells(keys, lengths),
+                "own": count_cells(own, lengths),
             }
         )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """One shard's answers. The first also tells how many of the shard's keys occur in training."""
-    keys = [_unpacked(part) for part in asked["keys"].to_pylist()]
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    keys, lengths = keys_in(asked["keys"])
+    distinct, places = np.unique(keys, return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, places, np.concatenate([_unpacked(part) for part in asked["own"].to_pylist()]))
-    counts = np.split(totals[places], np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
-    answers = asked.drop_columns(["keys", "own"]).append_column("counts", pa.array(map(_packed, counts)))
-    return answers.append_column("types", pa.array([np.count_nonzero(totals)] + [0] * (len(keys) - 1), pa.int64()))
+    np.add.at(totals, places, counts_in(asked["own"]))
+    types = np.zeros(len(asked), np.int64)
+    types[0] = np.count_nonzero(totals)
+    answers = asked.drop_columns(["keys", "own"]).append_column("counts", count_cells(totals[places], lengths))
+    return answers.append_column("types", pa.array(types))
 
 
 def _counted(blocks: pa.Table, answers: pa.Table, order: int) -> CountedBlock:
     (block,) = blocks.to_pylist()
     keys, counts = _block_keys(block, order), []
     for size in range(1, order + 1):
-        told = answers.filter(pc.equal(answers["size"], size)).sort_by("shard")["counts"].to_pylist()
+        told = answers.filter(pc.equal(answers["size"], size)).sort_by("shard")["counts"]
         _, places = np.unique(keys[size - 1], return_inverse=True)
-        counts.append(np.concatenate([_unpacked(part) for part in told])[places])
+        counts.append(counts_in(told)[places])
     return CountedBlock(_unpacked(block["doc_ids"]), _unpacked(block["lengths"]), keys, counts)
