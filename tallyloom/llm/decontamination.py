@@ -2,7 +2,7 @@
 
 A seed hashes the terms under the 1s of a mask and ignores those under its 0s, so it still matches where words have
 been substituted. Equal seeds propose an alignment of a document with an item, which is then compared term by term.
-Terms are words without case or punctuation.
+Terms are words without case or punctuation. A passage that many documents share is joined and compared only once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -56,14 +56,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     item_seeds = items.select(F.col("doc_id").alias("item"), F.inline("seeds")).withColumnRenamed("place", "item_place")
 
     scan = partial(_passages, rule=rule, wanted=key_filter(item_seeds, "seed"))
-    passages = texts(docs).mapInArrow(scan, _PASSAGES).withColumn("passage", F.monotonically_increasing_id())
-    passages = stored(passages, "seeded-passages")
+    uses = texts(docs).mapInArrow(scan, _PASSAGES).withColumn("passage", F.xxhash64("terms", "seeds"))
+    uses = stored(uses, "seeded-passages")
+    passages = stored(uses.select("passage", "terms", "seeds").distinct(), "distinct-passages")
     hits = passages.select("passage", F.inline("seeds")).join(broadcast_if_small(item_seeds), "seed")
     alignments = hits.selectExpr("passage", "item", "place - item_place AS shift").distinct()
 
     aligned = alignments.join(passages.drop("seeds"), "passage")
     aligned = join_lookup(aligned, items.selectExpr("doc_id AS item", "terms AS item_text"), ["item"], "inner")
-    overlaps = _verified(aligned, rule).join(broadcast_if_small(named.select("item", "item_id").distinct()), "item")
+    verified = stored(_verified(aligned, rule), "verified-passages")
+    located = join_lookup(uses.select("doc_id", "first", "passage"), verified, ["passage"], "inner")
+    overlaps = _per_document(located).join(broadcast_if_small(named.select("item", "item_id").distinct()), "item")
     return overlaps.select("doc_id", "item_id", "start", "end", "matched", "item_terms")
 
 
@@ -79,23 +82,28 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Compare each passage with the item along their alignment, and keep the matches inside qualifying windows.
+    """Compare each passage with the item along their alignment, and list the `matches` inside qualifying windows.
 
     `same` lists the item's places that agree. A window qualifies if `need` consecutive entries of it are less
     than a window apart.
     """
-    shared = "sequence(greatest(first - shift, 0), least(first + size(terms) - shift, size(item_text)) - 1)"
+    shared = "sequence(greatest(-shift, 0), least(size(terms) - shift, size(item_text)) - 1)"
     compared = aligned.selectExpr(
-        "doc_id",
+        "passage",
         "item",
         "shift",
         "bigint(size(item_text)) AS item_terms",
         f"if(size(item_text) < {rule.window}, size(item_text), {rule.window - rule.max_substitutions}) AS need",
-        f"filter({shared}, at -> item_text[at] = terms[at + shift - first]) AS same",
+        f"filter({shared}, at -> item_text[at] = terms[at + shift]) AS same",
     )
     runs = f"if(get(same, i + need - 1) - at < {rule.window}, slice(same, i + 1, need), array())"
-    inside = F.explode(F.expr(f"array_distinct(flatten(transform(same, (at, i) -> {runs})))"))
-    matches = compared.select("doc_id", "item", "shift", "item_terms", inside.alias("at"))
+    inside = f"array_distinct(flatten(transform(same, (at, i) -> {runs}))) AS matches"
+    return compared.where("size(same) >= need").selectExpr("passage", "item", "shift", "item_terms", inside)
+
+
+def _per_document(located: DataFrame) -> DataFrame:
+    """Move each passage's matches to its place in a document, and unite those that lie along one alignment."""
+    matches = located.selectExpr("doc_id", "item", "first + shift AS shift", "item_terms", "explode(matches) AS at")
     return matches.groupBy("doc_id", "item", "shift", "item_terms").agg(
         F.expr("min(at + shift) AS start"),
         F.expr("max(at + shift) + 1 AS end"),
@@ -116,7 +124,10 @@ def _seeds(terms: np.ndarray, mask: str) -> np.ndarray:
 def _passages(
     batches: Iterable[pa.RecordBatch], rule: OverlapRule, wanted: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
-    """Stretches of text around the seeds that `wanted` lets pass; without a filter, whole texts with all seeds."""
+    """Stretches of text around the seeds that `wanted` lets pass; without a filter, whole texts with all seeds.
+
+    A seed's place counts from the passage's `first` term, so equal passages are equal wherever they stand.
+    """
     for chunk in chunks(batches):
         words = Words.of(pc.replace_substring_regex(chunk["text"], r"[^\PZ ]", " "))
         words = words.respelled(as_terms(words.vocabulary))
@@ -144,7 +155,7 @@ def _passages(
         first = np.maximum(places[offsets[:-1]] - rule.window, starts[owner])
         lengths = np.minimum(places[offsets[1:] - 1] + rule.window, ends[owner]) - first
         copied = terms[np.repeat(first, lengths) + run_places(lengths)]
-        listed = pa.StructArray.from_arrays([seeds, within], ["seed", "place"])
+        listed = pa.StructArray.from_arrays([seeds, places - np.repeat(first, np.diff(offsets))], ["seed", "place"])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(owner),

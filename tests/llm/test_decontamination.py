@@ -1,7 +1,11 @@
 import random
 from itertools import combinations
 
+import pytest
+
+from tallyloom.llm import decontamination
 from tallyloom.llm.decontamination import OverlapRule, contamination_report, find_overlaps
+from tallyloom.llm.scratch import stored
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose
 from tests.support import bag, mapping
@@ -57,6 +61,22 @@ def test_case_and_punctuation_hide_nothing_and_copied_items_are_each_reported(sp
     assert bag(found) == {(0, item_id, 1, 19, 17, 18): 1 for item_id in (1, None)}
 
 
+@pytest.mark.usefixtures("either_size")
+def test_a_shared_passage_is_compared_once_and_reported_where_each_document_has_it(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(decontamination, "stored", lambda rows, name: tables.setdefault(name, stored(rows, name)))
+    contents = [f"{prose(size, size)} {'filler ' * RULE.window} {ITEM}" for size in range(60)]
+    found = find_overlaps(documents(spark, contents), benchmark(spark, [(1, ITEM)]))
+    assert bag(found) == {(size, 1, size + RULE.window, size + RULE.window + 18, 18, 18): 1 for size in range(60)}
+    assert tables["distinct-passages"].count() == 1
+
+
+def test_an_item_that_spans_several_passages_is_one_overlap(spark):
+    item = " ".join(f"term{number}" for number in range(1_200))
+    found = find_overlaps(documents(spark, [f"{prose(1, 700)} {item}"]), benchmark(spark, [(1, item)]))
+    assert bag(found) == {(0, 1, 700, 1_900, 1_200, 1_200): 1}
+
+
 def test_odd_rows_are_reported_once_and_the_end_of_a_long_text_is_searched(spark):
     docs = odd_documents(spark)
     items = benchmark(spark, [(1, None), (2, ""), (3, "one"), (4, " ".join(ODD_TEXTS[8].split()[-20:]))])
