@@ -35,18 +35,6 @@ def changes_since(
     return changes.where(F.col(loaded_at) > bound)
 
 
-def newer_rows(
-    incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
-) -> DataFrame:
-    """The incoming rows whose key is unknown, or that are strictly later in `order` than the target's row.
-
-    Both sides have one row per key. This guard is what makes late and replayed files harmless.
-    """
-    stored = target.select(*keys, F.struct(*order).alias("_stored"))
-    is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
-    return incoming.join(stored, list(keys), "left").where(is_newer).select(*incoming.columns)
-
-
 def append_new_columns(incoming: DataFrame, target: StructType) -> DataFrame:
     """Lay `incoming` out as the target's columns followed by its own new ones.
 
@@ -77,8 +65,16 @@ def overwrite_rows(
 def merge_changes(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str] = (LSN,)
 ) -> DataFrame:
-    """The whole target after a guarded upsert."""
-    return overwrite_rows(target, newer_rows(incoming, target, keys, order), keys)
+    """The whole target with each incoming row whose key is unknown, or that is strictly later in `order`.
+
+    This guard is what makes late and replayed files harmless. Both sides have one row per key, null being a key like
+    any other, and each is read and shuffled once. Rows that stay have null in any new column.
+    """
+    offered = append_new_columns(incoming, target.schema)
+    stored = append_new_columns(target, offered.schema)
+    key, side = F.struct(*keys).alias("key"), F.struct(F.struct(*order).alias("place"), F.struct("*").alias("row"))
+    compared = stored.select(key, side.alias("old")).join(offered.select(key, side.alias("new")), "key", "full")
+    return compared.selectExpr("if(old IS NULL OR new.place > old.place, new.row, old.row) AS row").select("row.*")
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -62,6 +62,11 @@ def test_only_a_strictly_greater_position_replaces_a_stored_row(spark):
     assert merged == {"a": "stored", "b": "stored", "c": "new", "d": "stored", "e": "new"}
 
 
+def test_an_older_row_does_not_replace_that_of_a_null_key(spark):
+    target, incoming = (frame(spark, "key string, cdc_lsn long", [(None, lsn)]) for lsn in (2, 1))
+    assert bag(merge_changes(target, incoming, ["key"])) == {(None, 2): 1}
+
+
 def test_a_merge_adds_columns_but_never_drops_or_retypes_one(spark):
     target = frame(spark, "key int, cdc_lsn long, old string", [(1, 1, "kept")])
     incoming = frame(spark, "key int, new string, cdc_lsn long", [(2, "added", 1)])

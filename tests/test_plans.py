@@ -6,9 +6,10 @@ import pytest
 
 from tallyloom.models.books import Books
 from tallyloom.models.staging import stage_transactions
-from tallyloom.operators.merge import changes_since
+from tallyloom.operators.merge import changes_since, merge_changes
 from tallyloom.period import RUN_DATE
 from tallyloom.reports.queries import top_accounts_at_risk
+from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import raw_table
 from tests.builders import frame, instant
 from tests.support import assert_same_rows, physical_plan, settings
@@ -45,6 +46,12 @@ def test_reconciling_shuffles_each_side_once_and_reads_only_what_it_needs(books)
     assert "ReadSchema: struct<transaction_id:string,amount:decimal(12,2),currency:string,batch_date:date>" in plan
 
 
+def test_a_merge_reads_and_shuffles_each_side_once(spark, books, tmp_path):
+    stored, incoming = (StoredTable(spark, str(tmp_path)).replace(books.transactions()) for _ in range(2))
+    plan = physical_plan(merge_changes(stored, incoming, ["transaction_id"]))
+    assert plan.count("FileScan") == plan.count("Exchange") == 2
+
+
 def test_the_lookback_bound_reaches_the_scan(spark, books):
     recent = changes_since(books.transaction_changes(), frame(spark, "_loaded_at timestamp", [(instant(8),)]))
     assert "GreaterThan(loaded_at," in physical_plan(recent)
