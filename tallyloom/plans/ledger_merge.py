@@ -26,7 +26,7 @@ def merge_transactions(table: KeyedTable, changes: DataFrame, label: str | None
 
 def merge_recent_transactions(table: KeyedTable, raw_events: DataFrame, columns: StructType = TRANSACTIONS) -> None:
     """Stage and upsert those of all the raw changes that were loaded since the table's lookback bound."""
-    recent = changes_since(raw_events, table.read()) if table.exists() else raw_events
+    recent = changes_since(raw_events, table.read_peak("_loaded_at")) if table.exists() else raw_events
     merge_transactions(table, stage_transactions(recent, columns))
 
 

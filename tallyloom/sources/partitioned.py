@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyloom.schemas import TEXT
@@ -44,15 +45,25 @@ class PartitionedTable(Versions):
 
     def scan(self) -> DataFrame:
         """The table as it stands now, with its partition columns. Later writes do not affect the result."""
-        current = self.layout()
-        reader = self.spark.read.schema(StructType([*current.schema, StructField("version", TEXT)]))
-        folders = [f"{self.path}/{version}/{name}" for name, version in current.version_of.items()]
-        return reader.option("basePath", self.path).parquet(*folders).drop("version")
+        return self._scan(self.layout())
 
     def read(self) -> DataFrame:
         """Like `scan`, without the partition columns."""
         return self.scan().drop(*self._partitioned_by.names)
 
+    def read_peak(self, column: str) -> DataFrame:
+        """Some of the rows, among them all that have the greatest `column`, for a column that mostly grows.
+
+        The partitions written last give a floor, below which Parquet's statistics let the scan skip whole row groups.
+        """
+        current, rows = self.layout(), self.read()
+        last = max(current.version_of.values(), default=None)
+        latest = {name: version for name, version in current.version_of.items() if version == last}
+        if latest == current.version_of:
+            return rows
+        (floor,) = self._scan(current._replace(version_of=latest)).agg(F.max(column)).toArrow()[0].to_pylist()
+        return rows if floor is None else rows.where(F.col(column) >= floor)
+
     def rewrite(self, rows: DataFrame, replaced: Collection[str], label: str | None = None, **settings: int) -> None:
         """Put `rows` in place of the `replaced` partition folders. Rows may also open new ones, but enter no other."""
         before = self.layout().version_of if self.exists() else {}
@@ -70,5 +81,10 @@ class PartitionedTable(Versions):
         earlier = (folder for folder in self._partition_folders("version=*") if folder < newest)
         return [f"{self.path}/{folder}" for folder in earlier if folder not in current]
 
+    def _scan(self, part: Layout) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*part.schema, StructField("version", TEXT)]))
+        folders = [f"{self.path}/{version}/{name}" for name, version in part.version_of.items()]
+        return reader.option("basePath", self.path).parquet(*folders).drop("version")
+
     def _partition_folders(self, version: str) -> list[str]:
         return self._folder.matches("/".join([version, *(f"{name}=*" for name in self._partitioned_by.names)]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources.appended import AppendedTable
 from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.stored import StoredTable
-from tests.builders import frame
+from tests.builders import frame, instant
 from tests.support import bag, physical_plan, settings
 
 
@@ -61,6 +61,18 @@ def test_a_read_is_a_plain_scan_and_a_lookup_prunes(spark, keyed, rows):
     assert bag(found) == {("a", 2): 1}
 
 
+@pytest.mark.parametrize(("written_last", "found"), [(instant(9), "c"), (instant(5), "bc"), (None, "abc")])
+def test_the_peak_is_found_in_any_partition_and_older_rows_are_skipped(spark, keyed, written_last, found):
+    columns = "key string, value int, loaded timestamp"
+    keyed().upsert(frame(spark, columns, [("a", 1, instant(2)), ("b", 11, instant(8))]))
+    keyed().upsert(frame(spark, columns, [("c", 21, written_last)]))
+    keyed().upsert(frame(spark, columns, []))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        peak = keyed().read_peak("loaded")
+        assert ("GreaterThanOrEqual(loaded," in physical_plan(peak)) == bool(written_last)
+    assert bag(peak, "key") == {(key,): 1 for key in found}
+
+
 def test_a_table_keeps_its_number_of_buckets(spark, keyed, rows):
     with settings(spark, {"spark.tallyloom.buckets": "3"}):
         keyed().upsert(rows(*[(key, 1) for key in "abcdef"]))
