@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a `lookup` that has one row per key, however many facts share a key.
+    """Join `facts` to a `lookup` that has one or a few rows per key, however many facts share a key.
 
     A lookup that measures small is broadcast. Otherwise the facts of each hot key are dealt out over
     several tasks, and only the lookup rows of those keys are repeated. `how` is 'inner', 'left',
