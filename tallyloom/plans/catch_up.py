@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS
 from tallyloom.models.staging import stage_settlements, stage_transactions
-from tallyloom.plans.ledger_merge import merge_transactions
+from tallyloom.plans.ledger_merge import merge_in_turn, merge_transactions
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.runtime import side_by_side
 from tallyloom.sources.appended import AppendedTable
@@ -57,14 +57,19 @@ def catch_up(
         dropped.watching(backlog.change_inbox, f"{root}/checkpoints/dropped").catch_up,
         settled.watching(backlog.settlement_inbox, f"{root}/checkpoints/settled").catch_up,
     )
-    for loader in (dropped, landed):
-        merge_new_loads(warehouse.transactions, loader.rows)
+    merge_new_loads(warehouse.transactions, dropped.rows, landed.rows)
     return warehouse.reconcile(stage_settlements(raw_settlements.unionByName(settled.rows.read())), as_of, lag_days)
 
 
-def merge_new_loads(transactions: KeyedTable, raw: AppendedTable) -> None:
-    """Merge the loads of a raw table that the ledger has not had. A merge takes the label of its last load."""
-    loads, merged = raw.labels(), set(transactions.labels())
-    last_merged = next((label for label in reversed(loads) if label in merged), None)
-    if loads and loads[-1] != last_merged:
-        merge_transactions(transactions, stage_transactions(raw.appended_after(last_merged)), loads[-1])
+def merge_new_loads(transactions: KeyedTable, *raw_tables: AppendedTable) -> None:
+    """Merge, table after table, the loads that the ledger has not had. Its new label lists each table's last load."""
+    merged = {load for label in transactions.labels() for load in label.split(".")}
+    waiting = []
+    for raw in raw_tables:
+        loads = raw.labels()
+        last_merged = next((label for label in reversed(loads) if label in merged), None)
+        if loads and loads[-1] != last_merged:
+            waiting.append((loads[-1], stage_transactions(raw.appended_after(last_merged))))
+    if waiting:
+        labels, batches = zip(*waiting, strict=True)
+        merge_in_turn(transactions, batches, ".".join(labels))

@@ -1,6 +1,7 @@
 """Keeping the stored table of current transactions up to date."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,16 @@ def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_transactions(table: KeyedTable, changes: DataFrame, label: str | None = None) -> None:
     """Upsert staged changes. Only a strictly greater log position replaces a stored row."""
-    table.merge(current_transactions(changes), partial(merge_changes, keys=KEY), label)
+    merge_in_turn(table, [changes], label)
+
+
+def merge_in_turn(table: KeyedTable, batches: Sequence[DataFrame], label: str | None = None) -> None:
+    """Upsert batches of staged changes in order, so that an earlier one wins a tie in log position.
+
+    The batches are merged into each other first, which gives the same rows and rewrites the table only once.
+    """
+    merge = partial(merge_changes, keys=KEY)
+    table.merge(reduce(merge, map(current_transactions, batches)), merge, label)
 
 
 def merge_recent_transactions(table: KeyedTable, raw_events: DataFrame, columns: StructType = TRANSACTIONS) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType, StructField, TimestampType
 
 from tallyloom.functions.times import utc_clock
 from tallyloom.schemas import TOPIC_PREFIX
-from tallyloom.sources.inbox import scan_text, unescaped
+from tallyloom.sources.inbox import escaped, scan_text, unescaped
 from tallyloom.sources.stored import Versions
 
 FOLDER_COLUMNS = ("topic", "dt", "hr")
@@ -82,7 +82,7 @@ def as_offset_files(records: DataFrame, records_per_file: int, delivery: str | N
     lines = F.sort_array(F.collect_list(F.struct("log_offset", "record")))["record"]
     files = runs.groupBy(*file, "run").agg(F.min("log_offset").alias("first"), lines.alias("lines"))
 
-    topic = F.expr("replace(replace(url_encode(topic), '+', '%20'), '*', '%2A')")
+    topic = escaped(F.col("topic"))
     subfolder = F.concat(F.lit(f"{delivery}."), "copy", F.lit("/")) if delivery else F.lit("")
     parts = [topic, F.col("dt").cast("string"), "hr", subfolder, topic, "partition_no", "first"]
     path = F.format_string("%s/dt=%s/hr=%s/%s%s+%d+%010d.json", *parts)

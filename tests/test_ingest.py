@@ -7,10 +7,11 @@ import pytest
 
 from tallyloom.plain_sql import completed
 from tallyloom.schemas import SETTLEMENT_LINE
+from tallyloom.sources.inbox import restore_files
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import queries
 from tallyloom.streaming.ingest import CHANGE_FILES, SETTLEMENT_FILES, FileKind, Loader
-from tests.builders import day, instant, money
+from tests.builders import day, frame, instant, money
 from tests.support import assert_same_rows, bag, forget_last_commit, run_sql, settings
 
 SOUND_LINE = "s1,t1,1.00,USD,0.33,2026-03-09T02:00:00Z,2026-03-08"
@@ -84,6 +85,24 @@ def test_a_settlement_file_that_is_split_between_tasks_keeps_its_line_numbers(sp
     assert bag(loader.rejected.read(), "line_count", "first_bad_line") == {(1_000, 877): 1}
 
 
+def test_restored_files_share_a_few_folders_and_keep_any_name(spark, tmp_path):
+    odd = ["_a", ".b", "c.json.gz", "d._COPYING_", "e f+%41:*[1]{2}", "g/name=h.txt", "../i", "é" * 300]
+    names = [*odd, *(f"cdc/topic/{number}.json" for number in range(200))]
+    for some in (names[:-1], names):
+        restore_files(frame(spark, "file_name string, body string", [(name, name) for name in some]), str(tmp_path))
+    assert bag(CHANGE_FILES.scan(spark, str(tmp_path))) == {(name, f"{name}\n"): 1 for name in names}
+    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    # The first delivery's folders, one for the long name and one for the second delivery.
+    assert len(files) == len(names) and len({file.parent for file in files}) == 32 + 1 + 1
+
+
+def test_a_file_that_lies_in_a_folder_of_its_name_is_not_restored_again(spark, tmp_path):
+    bodies = frame(spark, "file_name string, body string", [("cdc/a.json", "1"), ("cdc/b.json", "2")])
+    bodies.where("body = '1'").write.partitionBy("file_name").text(f"{tmp_path}/delivery=1")
+    restore_files(bodies, str(tmp_path))
+    assert bag(CHANGE_FILES.scan(spark, str(tmp_path))) == {("cdc/a.json", "1\n"): 1, ("cdc/b.json", "2\n"): 1}
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request, data_root, odd_dir) -> str:
     return odd_dir if request.param == "odd" else str(data_root / "sf0.01")

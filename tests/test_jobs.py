@@ -116,6 +116,25 @@ def test_catching_up_resumes_after_a_stop_and_then_takes_only_what_is_new(spark,
     assert warehouse.transactions.labels() == merges
 
 
+def test_files_and_messages_rewrite_the_ledger_once_and_the_earlier_wins_a_tie(spark, tmp_path, warehouse):
+    positions = {"stored": (2, 2, 2), "file": (1, 2, 2), "message": (1, 2, 3), "skips": (2, 1, 3), "stale": (3, 1, 2)}
+    stored = [transaction(key, lsns[0], amount="1.00") for key, lsns in positions.items()]
+    dropped = tmp_path / "cdc/payments.public.transactions/1.json"
+    dropped.parent.mkdir(parents=True)
+    dropped.write_text("\n".join(transaction(key, lsns[1], amount="2.00")["record"] for key, lsns in positions.items()))
+    messages = [
+        message(offset, {"after": {"transaction_id": key, "amount": "3.00"}, "source": {"lsn": lsns[2]}})
+        for offset, (key, lsns) in enumerate(positions.items())
+    ]
+    write_rows(tmp_path / "broker/1.parquet", "change_messages", messages)
+    stream = stream_table(spark, f"{tmp_path}/broker", "change_messages")
+    backlog = catching_up.Backlog(stream, f"{tmp_path}/cdc", f"{tmp_path}/csv")
+    catching_up.catch_up(warehouse, events(spark, stored), settlements(spark, []), backlog, day(10))
+    winners = {("stored", 1): 1, ("file", 2): 1, ("message", 3): 1, ("skips", 3): 1, ("stale", 1): 1}
+    assert bag(warehouse.transactions.read(), *KEY, "amount") == winners
+    assert len(warehouse.transactions.complete()) == 2
+
+
 def test_running_the_whole_chain_again_counts_nothing_twice(spark, odd_dir, tmp_path):
     first, second = (bag(queries.broker_to_scorecard(spark, odd_dir, target=str(tmp_path))) for _ in range(2))
     assert first == second
