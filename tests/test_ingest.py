@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from tallyloom import session
 from tallyloom.plain_sql import completed
 from tallyloom.schemas import SETTLEMENT_LINE
 from tallyloom.sources.inbox import restore_files
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import queries
 from tallyloom.streaming.ingest import CHANGE_FILES, SETTLEMENT_FILES, FileKind, Loader
+from tallyloom.streaming.job import for_each_batch
 from tests.builders import day, frame, instant, money
 from tests.support import assert_same_rows, bag, forget_last_commit, run_sql, settings
 
@@ -103,6 +105,25 @@ def test_a_file_that_lies_in_a_folder_of_its_name_is_not_restored_again(spark, t
     assert bag(CHANGE_FILES.scan(spark, str(tmp_path))) == {("cdc/a.json", "1\n"): 1, ("cdc/b.json", "2\n"): 1}
 
 
+def test_the_tasks_of_a_batch_do_not_grow_with_the_number_of_small_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    for number in range(500):
+        (tmp_path / f"inbox/{number}.json").write_text("{}")
+    context, tasks, files = spark.sparkContext, [], []
+
+    def count_tasks(batch, _label):
+        files.append(batch.count())
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id")))
+        tasks.extend(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        stream = CHANGE_FILES.scan(spark, f"{tmp_path}/inbox", streaming=True)
+        for_each_batch(stream, count_tasks, f"{tmp_path}/checkpoint").catch_up()
+    assert files == [500] and max(tasks) <= max(64, 2 * context.defaultParallelism)
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request, data_root, odd_dir) -> str:
     return odd_dir if request.param == "odd" else str(data_root / "sf0.01")
