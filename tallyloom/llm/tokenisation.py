@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +22,8 @@ _PIECES = pa.schema(
 )
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+# A control character, which few texts hold. It is written as a word of its own to mark where another ends.
+_WORD_END = "\x03"
 
 
 def token_pieces(
@@ -51,16 +52,32 @@ def _encode_whole(tokenizer: Tokenizer, contents: pa.Array) -> list[bytes]:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    end_ids = tokenizer.encode(_WORD_END, add_special_tokens=False).ids
     encoded = [pa.array([], pa.binary())]
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        encoded.append(pa.array([ids[start:stop] for start, stop in pairwise(bounds.tolist())], pa.binary()))
+        ids, stops = _ids_and_stops(tokenizer, words.slice(first, _WORDS_PER_CALL), end_ids)
+        bounds = np.append(0, stops * ID_TYPE.itemsize).astype(np.int32)
+        encoded.append(pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(bounds), pa.py_buffer(ids)]))
     return pa.concat_arrays(encoded)
 
 
+def _ids_and_stops(tokenizer: Tokenizer, words: pa.Array, end_ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words end to end, and where each word's stop.
+
+    One text with a mark after each word is encoded far faster than a list of words. The list serves where the mark
+    is not a single id, or where a word gives that id too.
+    """
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    if len(end_ids) == 1:
+        (encoding,) = tokenizer.encode_batch_fast([f" {_WORD_END} ".join([*listed, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        is_mark = ids == end_ids[0]
+        if np.count_nonzero(is_mark) == len(listed):
+            return ids[~is_mark], np.flatnonzero(is_mark) - np.arange(len(listed))
+    encoding = tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(listed)), side="right")
+
+
 def _encode_by_word(tokenizer: Tokenizer, contents: pa.Array, memory: Broadcast) -> list[bytes]:
     """The remembered words and their ids are two Arrow arrays, a fraction of the size of a dictionary."""
     words = Words.of(contents)

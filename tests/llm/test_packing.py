@@ -4,13 +4,15 @@ import struct
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
-from tallyloom.llm.tokenisation import token_pieces
+from tallyloom.llm.tokenisation import _encode_words, token_pieces
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents
 from tests.support import bag, by_key, records
@@ -46,6 +48,17 @@ def test_remembering_words_changes_no_id(spark):
     assert bag(pieces) == plain_pieces(list(enumerate(contents)), tokenizer_file(), capacity=8)
 
 
+@pytest.mark.parametrize(("marked", "lists"), [([], 0), (["\x03", "a\x03b"], 1)])
+def test_new_words_are_encoded_as_one_text_unless_they_hold_its_mark(marked, lists):
+    words = ["\xa0", "\u0301a", "it's", "<|endoftext|>", *marked, *(f"Word{number}," for number in range(600)), "\x85"]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    watched = Mock(wraps=tokenizer)
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    encoded = _encode_words(watched, pa.array(words))
+    assert encoded.to_pylist() == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
+    assert sum("is_pretokenized" in call.kwargs for call in watched.method_calls) == lists
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_every_item_goes_where_the_sum_of_squares_becomes_least(seed):
     def squares(gaps: dict) -> int:
