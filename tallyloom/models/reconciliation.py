Parse and match the raw rows once in publish_environments

Symptom: publish_environments parsed, ranked, joined and validated the same raw rows for each environment, although they differ only in their settlement lag.
Evidence: On 0.07 GB every stage from staging to the reconciliation's join ran twice: 19,718,815 rows read, 174 stages, 120 exchanges, 548 MB shuffled, 1,181 JVM CPU seconds a GB.
Fix: Of the new environments only the first is made from the raw tables. The others store their own copy of the models that no lag affects and classify its matches under their own lag. An environment with stored history still continues it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1847 -> 1412 s, shuffle 5.59 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 11.82 -> 8.14 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 6947 -> 5098 s, shuffle 33.70 -> 21.52 GB, spill 0.00 -> 0.00 GB, read 69.87 -> 48.50 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1794 -> 1516 s, shuffle 5.59 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 8.14 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -119,6 +119,12 @@ def assess(
     return value_breaks(classify_breaks(matched, as_of, lag_days))
 
 
+def reassess(assessed: DataFrame, as_of: date | Column, lag_days: int) -> DataFrame:
+    """Rows in the published layout, classified and valued under another lag. What matches what does not change."""
+    matched = assessed.withColumns(dict.fromkeys(("ledger_currency", "settled_currency"), F.col("currency")))
+    return value_breaks(classify_breaks(matched, as_of, lag_days))
+
+
 def reportable(assessed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows with an id and a business date, in the published layout plus the columns in `keep`."""
     narrowed = {name: as_money(F.col(name)) for name in _SUMMED}

@@ -4,10 +4,11 @@ A *location* holds one pair of raw tables in `raw`, and a warehouse for each env
 """
 
 import re
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import IntegerType
 from tallyloom.models.books import Books
 from tallyloom.models.reconciliation import AWAITING, MISSING, SETTLEMENT_LAG_DAYS
 from tallyloom.plans.warehouse import ChecksFailed, Warehouse, views_of
-from tallyloom.runtime import summary_frame
+from tallyloom.runtime import side_by_side, summary_frame
 from tallyloom.schemas import DATE, TEXT, layout
 
 _SETTINGS = layout(data_dir=TEXT, as_of=DATE, lag_days=IntegerType())
@@ -59,16 +60,35 @@ def environment(spark: SparkSession, location: str, name: str) -> Warehouse:
 
 
 def publish_environment(
-    spark: SparkSession, location: str, name: str, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS
+    spark: SparkSession,
+    location: str,
+    name: str,
+    as_of: date,
+    lag_days: int = SETTLEMENT_LAG_DAYS,
+    twin: Warehouse | None = None,
 ) -> Warehouse:
-    """Build one environment from the location's raw tables. Failed checks withhold nothing; `releases` lists them."""
+    """Build one environment from the location's raw tables. Failed checks withhold nothing; `releases` lists them.
+
+    A new environment reuses the work of a `twin`, as `Warehouse.build_like` describes. Any other continues its own.
+    """
     warehouse, books = environment(spark, location, name), Books(spark, raw_folder(location))
     with suppress(ChecksFailed):
-        warehouse.build(books.raw_events(), books.raw_settlements(), as_of, lag_days)
+        if twin and warehouse.is_new():
+            warehouse.build_like(twin, as_of, lag_days)
+        else:
+            warehouse.build(books.raw_events(), books.raw_settlements(), as_of, lag_days)
     Settings(books.data_dir, as_of, lag_days).store_in(warehouse)
     return warehouse
 
 
+def publish_together(spark: SparkSession, location: str, as_of: date, lags: Mapping[str, int]) -> None:
+    """Build the environments named in `lags`. For all new ones together, the raw rows are parsed and matched once."""
+    builds = {name: partial(publish_environment, spark, location, name, as_of, lags[name]) for name in lags}
+    new = [name for name in lags if environment(spark, location, name).is_new()]
+    twin = builds.pop(new[0])() if len(new) > 1 else None
+    side_by_side(spark, *[partial(build, twin) for build in builds.values()])
+
+
 def register_models(warehouse: Warehouse) -> dict[str, str]:
     """Make every model of a built warehouse known by name to its session, and say which is a 'view' or a 'table'.
 

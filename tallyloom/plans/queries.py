@@ -6,7 +6,7 @@ A job stores its tables below `target` if it takes one and is given one, and oth
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, date, datetime, time, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,8 +187,7 @@ def publish_environments(
     for name, table in raw.items():
         table.append(read_table(spark, data_dir, name).where(seen), "before-build")
     if "after-build" not in raw["cdc_events"].labels():
-        builds = [partial(environments.publish_environment, spark, location, name, as_of, lags[name]) for name in lags]
-        side_by_side(spark, *builds)
+        environments.publish_together(spark, location, as_of, lags)
     for name, table in raw.items():
         table.append(read_table(spark, data_dir, name).where(~seen), "after-build")
 

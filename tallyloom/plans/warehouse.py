@@ -1,5 +1,6 @@
 """Building every model from the raw tables, checking it, and saying which models may be relied on."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import BooleanType
 
 from tallyloom.models import accounts
 from tallyloom.models.publishing import publish_reconciliation
-from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, assess
+from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, assess, reassess
 from tallyloom.models.scorecard import daily_scorecard
 from tallyloom.models.staging import staged_models
 from tallyloom.operators.checks import RowCheck
@@ -33,6 +34,8 @@ FED_BY = {
     "daily_scorecard": ("reconcile_ledger",),
 }
 
+_DEPEND_ON_LAG = ("reconcile_ledger", "daily_scorecard")
+
 _CHECK_RESULTS = layout(model=TEXT, check_name=TEXT, column_name=TEXT, failures=LONG, passed=BooleanType())
 _RELEASES = layout(
     model=TEXT, row_count=LONG, checks=LONG, failed_checks=LONG, blocked=BooleanType(), released=BooleanType()
@@ -52,6 +55,11 @@ class BuildReport:
         """The checks that did not pass."""
         return [check for check in self.checks if not check.passed]
 
+    def without(self, models: Collection[str]) -> "BuildReport":
+        """What the report says of all other models."""
+        row_counts = {model: count for model, count in self.row_counts.items() if model not in models}
+        return BuildReport(row_counts, [check for check in self.checks if check.model not in models])
+
     def releases(self) -> list[dict]:
         """Per model: its counts, whether a model upstream failed a check, and whether it may be relied on."""
         verdicts: dict[str, dict] = {}
@@ -94,6 +102,10 @@ class Warehouse:
         self.releases = StoredTable(spark, f"{root}/releases")
         self.settings = StoredTable(spark, f"{root}/settings")
 
+    def is_new(self) -> bool:
+        """Whether a build would start from nothing, with no ledger or polled history to continue."""
+        return not (self.transactions.exists() or self.polled_accounts.exists())
+
     def build(
         self, raw_events: DataFrame, raw_settlements: DataFrame, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS
     ) -> BuildReport:
@@ -111,31 +123,39 @@ class Warehouse:
 
         with cached(staged["stage_accounts"]) as account_changes:
             views = views_of({**staged, "stage_accounts": account_changes})
-            view_results, *_ = side_by_side(
+            of_views, *_ = side_by_side(
                 self.spark,
                 lambda: _inspect(views, staging_suite()),
                 build_ledger,
                 lambda: self.account_history.replace(accounts.account_history(account_changes)),
                 lambda: poll_accounts(self.polled_accounts, views["current_accounts"], as_of),
             )
-        stored = self.stored_models()
-        results = view_results + _inspect(stored, mart_suite(stored["account_history"], stored["current_transactions"]))
+        return self._conclude(of_views)
 
-        report = BuildReport(
-            row_counts={row.model: row.failures for row in results if row.check_name == _ROW_COUNT},
-            checks=[row for row in results if row.check_name != _ROW_COUNT],
+    def build_like(self, twin: "Warehouse", as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS) -> BuildReport:
+        """Store what `build` would in a new warehouse, reusing the work of a `twin` that differs only in its lag.
+
+        The twin must just have been built from nothing, from the same raw rows and for the same `as_of`. It is only
+        read, and the two share no files afterwards.
+        """
+        assessed = twin.reconciliation.read().unionByName(twin.set_aside.read().drop("reason"))
+        side_by_side(
+            self.spark,
+            lambda: self._publish(reassess(assessed, as_of, lag_days)),
+            lambda: self.transactions.copy_from(twin.transactions),
+            lambda: self.account_history.replace(twin.account_history.read()),
+            lambda: self.polled_accounts.copy_from(twin.polled_accounts),
         )
-        self.check_results.replace(summary_frame(self.spark, [row.asDict() for row in report.checks], _CHECK_RESULTS))
-        self.releases.replace(summary_frame(self.spark, report.releases(), _RELEASES))
-        if report.failed:
-            raise ChecksFailed(report)
-        return report
+        return self._conclude(twin.report().without(_DEPEND_ON_LAG))
 
     def reconcile(self, lines: DataFrame, as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
         """Reconcile the stored transactions with staged lines, publish the result, and return its scorecard."""
-        assessed = assess(self.transactions.read(), lines, as_of, lag_days)
-        published = publish_reconciliation(assessed, self.reconciliation, self.set_aside)
-        return self.scorecard.replace(daily_scorecard(published))
+        return self._publish(assess(self.transactions.read(), lines, as_of, lag_days))
+
+    def report(self) -> BuildReport:
+        """The stored report of the last build."""
+        row_counts = {row.model: row.row_count for row in self.releases.read().collect()}
+        return BuildReport(row_counts, self.check_results.read().collect())
 
     def stored_models(self) -> dict[str, DataFrame]:
         """The five stored models by name."""
@@ -147,13 +167,34 @@ class Warehouse:
             "daily_scorecard": self.scorecard.read(),
         }
 
+    def _publish(self, assessed: DataFrame) -> DataFrame:
+        published = publish_reconciliation(assessed, self.reconciliation, self.set_aside)
+        return self.scorecard.replace(daily_scorecard(published))
+
+    def _conclude(self, known: BuildReport) -> BuildReport:
+        """Check the stored models that `known` does not cover, store all verdicts, and raise if a check failed."""
+        stored = self.stored_models()
+        unchecked = {name: rows for name, rows in stored.items() if name not in known.row_counts}
+        found = _inspect(unchecked, mart_suite(stored["account_history"], stored["current_transactions"]))
+
+        report = BuildReport(known.row_counts | found.row_counts, known.checks + found.checks)
+        self.check_results.replace(summary_frame(self.spark, [row.asDict() for row in report.checks], _CHECK_RESULTS))
+        self.releases.replace(summary_frame(self.spark, report.releases(), _RELEASES))
+        if report.failed:
+            raise ChecksFailed(report)
+        return report
+
 
 def views_of(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four models that are not stored: the staging models and the current accounts."""
     return {**staged, "current_accounts": accounts.current_accounts(staged["stage_accounts"])}
 
 
-def _inspect(models: dict[str, DataFrame], suite: Suite) -> list[Row]:
-    """One row per check and per model. A rule that every row breaks counts the rows within the checks' own scan."""
+def _inspect(models: dict[str, DataFrame], suite: Suite) -> BuildReport:
+    """Count and check some models. A rule that every row breaks counts the rows within the checks' own scan."""
     counter = RowCheck(_ROW_COUNT, "*", F.lit(True))
-    return run_suite({name: [counter, *suite.get(name, [])] for name in models}, models).collect()
+    results = run_suite({name: [counter, *suite.get(name, [])] for name in models}, models).collect()
+    return BuildReport(
+        row_counts={row.model: row.failures for row in results if row.check_name == _ROW_COUNT},
+        checks=[row for row in results if row.check_name != _ROW_COUNT],
+    )

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyloom.schemas import TEXT
 from tallyloom.sources.folders import MARK_SUCCESS
-from tallyloom.sources.stored import Versions, next_name
+from tallyloom.sources.stored import Versions, label_of, next_name
 
 _NOTE = "_layout.json"
 
@@ -68,11 +68,11 @@ class PartitionedTable(Versions):
         """Put `rows` in place of the `replaced` partition folders. Rows may also open new ones, but enter no other."""
         before = self.layout().version_of if self.exists() else {}
         untouched = {name: version for name, version in before.items() if name not in replaced}
-        version = next_name(self._folder, "version", label)
-        note = {"schema": rows.schema.jsonValue(), "settings": settings, "untouched": untouched}
-        self._folder.write_text(f"{version}/{_NOTE}", json.dumps(note))
-        writer = rows.hint("rebalance", *self._partitioned_by.names).write.partitionBy(*self._partitioned_by.names)
-        writer.mode("append").options(**MARK_SUCCESS).parquet(f"{self.path}/{version}")
+        self._write(rows.hint("rebalance", *self._partitioned_by.names), untouched, label, settings)
+
+    def copy_from(self, source: "PartitionedTable") -> None:
+        """Take over the rows, settings and last label of a table partitioned alike, in new files, without a shuffle."""
+        self._write(source.scan(), {}, label_of(source.newest()), source.layout().settings)
 
     def superseded_folders(self) -> list[str]:
         """The partition folders of earlier versions that no new reader needs."""
@@ -81,6 +81,15 @@ class PartitionedTable(Versions):
         earlier = (folder for folder in self._partition_folders("version=*") if folder < newest)
         return [f"{self.path}/{folder}" for folder in earlier if folder not in current]
 
+    def _write(
+        self, rows: DataFrame, untouched: Mapping[str, str], label: str | None, settings: Mapping[str, int]
+    ) -> None:
+        version = next_name(self._folder, "version", label)
+        note = {"schema": rows.schema.jsonValue(), "settings": settings, "untouched": untouched}
+        self._folder.write_text(f"{version}/{_NOTE}", json.dumps(note))
+        writer = rows.write.partitionBy(*self._partitioned_by.names)
+        writer.mode("append").options(**MARK_SUCCESS).parquet(f"{self.path}/{version}")
+
     def _scan(self, part: Layout) -> DataFrame:
         reader = self.spark.read.schema(StructType([*part.schema, StructField("version", TEXT)]))
         folders = [f"{self.path}/{version}/{name}" for name, version in part.version_of.items()]
