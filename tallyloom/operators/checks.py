@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallyloom.operators.skew import join_lookup
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A rule that each row meets or breaks on its own. All such rules on a table share one scan."""
+    """A rule that each row meets or breaks on its own. Such rules on a table share a scan."""
 
     name: str
     column: str
@@ -23,6 +24,10 @@ class RowCheck:
         return rows.where(self.broken)
 
 
+class ValueCheck(RowCheck):
+    """A rule that reads only its own column, or none if that is '*', so that each distinct value needs one verdict."""
+
+
 @dataclass(frozen=True)
 class TableCheck:
     """A rule about several rows or tables. Each row that `offenders` returns is one failure."""
@@ -32,27 +37,31 @@ class TableCheck:
     offenders: Callable[[DataFrame], DataFrame]
 
 
+class UniqueCheck(TableCheck):
+    """A rule that counts the rows of each value in its column. Those counts also settle the column's `ValueCheck`s."""
+
+
 Check = RowCheck | TableCheck
 
 
 def not_null(column: str, name: str = "not_null") -> RowCheck:
     """The column has a value. An empty string is a value."""
-    return RowCheck(name, column, F.isnull(column))
+    return ValueCheck(name, column, F.isnull(column))
 
 
 def accepted_values(column: str, values: Sequence[str], name: str = "accepted_values") -> RowCheck:
     """The column is null or exactly one of `values`."""
-    return RowCheck(name, column, ~F.col(column).isin(*values))
+    return ValueCheck(name, column, ~F.col(column).isin(*values))
 
 
 def positive(column: str) -> RowCheck:
     """The column is null or above zero."""
-    return RowCheck("positive", column, F.col(column) <= 0)
+    return ValueCheck("positive", column, F.col(column) <= 0)
 
 
 def unique(column: str) -> TableCheck:
     """No non-null value is in two rows. The offenders are the repeated values, with their `count`."""
-    return TableCheck("unique", column, lambda rows: _repeated(rows, column))
+    return UniqueCheck("unique", column, lambda rows: _repeated(rows, column))
 
 
 def one_current(key: str, flag: str = "is_current") -> TableCheck:
@@ -70,8 +79,17 @@ def relationship(column: str, parent: DataFrame) -> TableCheck:
     return TableCheck("relationship", column, offenders)
 
 
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
+def _repeated(rows: DataFrame, column: str, rules: Sequence[RowCheck] = ()) -> DataFrame:
+    """The repeated values, and any that break one of `rules`, with their `count`."""
+    return rows.groupBy(column).count().where(_is_repeated(column) | _breaks_any(rules))
+
+
+def _is_repeated(column: str) -> Column:
+    return F.isnotnull(column) & (F.col("count") > 1)
+
+
+def _breaks_any(rules: Sequence[RowCheck]) -> Column:
+    return reduce(or_, [rule.broken for rule in rules], F.lit(False))
 
 
 def broken_rules(rows: DataFrame, rules: Sequence[RowCheck]) -> DataFrame:
@@ -85,18 +103,36 @@ def broken_rules(rows: DataFrame, rules: Sequence[RowCheck]) -> DataFrame:
 
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check on a model: `model`, `check_name`, `column_name`, `failures` and `passed`."""
+    key = next((check for check in checks if isinstance(check, UniqueCheck)), None)
 
-    def outcome(check: Check, failures: Column) -> Column:
-        return F.struct(
-            F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name"), failures.alias("failures")
-        )
+    def is_on_key(check: Check) -> bool:
+        return key is not None and isinstance(check, ValueCheck) and check.column in (key.column, "*")
 
-    by_row = [outcome(check, F.count_if(check.broken)) for check in checks if isinstance(check, RowCheck)]
-    counted = [rows.agg(F.array(*by_row).alias("outcomes"))] if by_row else []
+    by_row = [check for check in checks if isinstance(check, RowCheck) and not is_on_key(check)]
+    counted = [_count_by_row(rows, by_row)] if by_row else []
+    counted += [_count_by_value(rows, key, list(filter(is_on_key, checks)))] if key else []
     counted += [
-        check.offenders(rows).agg(F.array(outcome(check, F.count("*"))).alias("outcomes"))
+        check.offenders(rows).agg(F.array(_outcome(check, F.count("*"))).alias("outcomes"))
         for check in checks
-        if isinstance(check, TableCheck)
+        if isinstance(check, TableCheck) and check is not key
     ]
     outcomes = reduce(DataFrame.unionByName, counted).select(F.lit(model).alias("model"), F.inline("outcomes"))
     return outcomes.withColumn("passed", F.expr("failures = 0"))
+
+
+def _count_by_row(rows: DataFrame, rules: Sequence[RowCheck]) -> DataFrame:
+    """The filter changes no count, but lets a Parquet scan skip the row groups and pages that hold no offender."""
+    outcomes = [_outcome(rule, F.count_if(rule.broken)) for rule in rules]
+    return rows.where(_breaks_any(rules)).agg(F.array(*outcomes).alias("outcomes"))
+
+
+def _count_by_value(rows: DataFrame, key: UniqueCheck, rules: Sequence[RowCheck]) -> DataFrame:
+    outcomes = [_outcome(rule, F.coalesce(F.sum(F.when(rule.broken, F.col("count"))), F.lit(0))) for rule in rules]
+    repeats = _outcome(key, F.count_if(_is_repeated(key.column)))
+    return _repeated(rows, key.column, rules).agg(F.array(*outcomes, repeats).alias("outcomes"))
+
+
+def _outcome(check: Check, failures: Column) -> Column:
+    return F.struct(
+        F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name"), failures.alias("failures")
+    )

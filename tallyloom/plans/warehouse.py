@@ -1,6 +1,7 @@
 """Building every model from the raw tables, checking it, and saying which models may be relied on."""
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,11 +14,11 @@ from tallyloom.models.publishing import publish_reconciliation
 from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, assess, reassess
 from tallyloom.models.scorecard import daily_scorecard
 from tallyloom.models.staging import staged_models
-from tallyloom.operators.checks import RowCheck
+from tallyloom.operators.checks import ValueCheck
 from tallyloom.plans.account_polls import history_table, poll_accounts
 from tallyloom.plans.ledger_merge import ledger_table, merge_recent_transactions
 from tallyloom.quality.suites import Suite, mart_suite, run_suite, staging_suite
-from tallyloom.runtime import cached, side_by_side, summary_frame
+from tallyloom.runtime import cached, kept_on_disk, side_by_side, summary_frame
 from tallyloom.schemas import LONG, TEXT, layout
 from tallyloom.sources.stored import StoredTable
 
@@ -50,6 +51,9 @@ class BuildReport:
     row_counts: dict[str, int]
     checks: list[Row]
 
+    def __add__(self, other: "BuildReport") -> "BuildReport":
+        return BuildReport(self.row_counts | other.row_counts, self.checks + other.checks)
+
     @property
     def failed(self) -> list[Row]:
         """The checks that did not pass."""
@@ -117,20 +121,30 @@ class Warehouse:
         for name, view in views_of(staged).items():
             view.createOrReplaceTempView(name)
 
-        def build_ledger() -> None:
-            merge_recent_transactions(self.transactions, raw_events)
-            self.reconcile(staged["stage_settlements"], as_of, lag_days)
-
-        with cached(staged["stage_accounts"]) as account_changes:
-            views = views_of({**staged, "stage_accounts": account_changes})
-            of_views, *_ = side_by_side(
-                self.spark,
-                lambda: _inspect(views, staging_suite()),
-                build_ledger,
-                lambda: self.account_history.replace(accounts.account_history(account_changes)),
-                lambda: poll_accounts(self.polled_accounts, views["current_accounts"], as_of),
-            )
-        return self._conclude(of_views)
+        # Each side checks its staged changes first. That fills the cache, which steps side by side would each try to.
+        def build_accounts() -> BuildReport:
+            with cached(staged["stage_accounts"]) as changes:
+                of_changes = _inspect({"stage_accounts": changes}, staging_suite())
+                current = accounts.current_accounts(changes)
+                of_current, *_ = side_by_side(
+                    self.spark,
+                    lambda: _inspect({"current_accounts": current}, staging_suite()),
+                    lambda: self.account_history.replace(accounts.account_history(changes)),
+                    lambda: poll_accounts(self.polled_accounts, current, as_of),
+                )
+            return of_changes + of_current
+
+        def build_ledger() -> BuildReport:
+            changes, lines = staged["stage_transactions"], staged["stage_settlements"]
+            # Only a first merge stages all changes, as the checks do. A later one reads just its lookback.
+            with nullcontext() if self.transactions.exists() else kept_on_disk(changes):
+                checked = _inspect({"stage_transactions": changes, "stage_settlements": lines}, staging_suite())
+                merge_recent_transactions(self.transactions, raw_events)
+            self.reconcile(lines, as_of, lag_days)
+            return checked
+
+        of_accounts, of_ledger = side_by_side(self.spark, build_accounts, build_ledger)
+        return self._conclude(of_accounts + of_ledger)
 
     def build_like(self, twin: "Warehouse", as_of: date, lag_days: int = SETTLEMENT_LAG_DAYS) -> BuildReport:
         """Store what `build` would in a new warehouse, reusing the work of a `twin` that differs only in its lag.
@@ -175,9 +189,7 @@ class Warehouse:
         """Check the stored models that `known` does not cover, store all verdicts, and raise if a check failed."""
         stored = self.stored_models()
         unchecked = {name: rows for name, rows in stored.items() if name not in known.row_counts}
-        found = _inspect(unchecked, mart_suite(stored["account_history"], stored["current_transactions"]))
-
-        report = BuildReport(known.row_counts | found.row_counts, known.checks + found.checks)
+        report = known + _inspect(unchecked, mart_suite(stored["account_history"], stored["current_transactions"]))
         self.check_results.replace(summary_frame(self.spark, [row.asDict() for row in report.checks], _CHECK_RESULTS))
         self.releases.replace(summary_frame(self.spark, report.releases(), _RELEASES))
         if report.failed:
@@ -192,7 +204,7 @@ def views_of(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _inspect(models: dict[str, DataFrame], suite: Suite) -> BuildReport:
     """Count and check some models. A rule that every row breaks counts the rows within the checks' own scan."""
-    counter = RowCheck(_ROW_COUNT, "*", F.lit(True))
+    counter = ValueCheck(_ROW_COUNT, "*", F.lit(True))
     results = run_suite({name: [counter, *suite.get(name, [])] for name in models}, models).collect()
     return BuildReport(
         row_counts={row.model: row.failures for row in results if row.check_name == _ROW_COUNT},

@@ -1,11 +1,21 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.operators.checks import accepted_values, not_null, one_current, relationship, run_checks, unique
+from tallyloom.operators.checks import (
+    RowCheck,
+    accepted_values,
+    not_null,
+    one_current,
+    relationship,
+    run_checks,
+    unique,
+)
 from tallyloom.quality.gates import FRESHNESS, batch_arrival, freshness_at
+from tallyloom.sources.stored import StoredTable
 from tests.builders import day, frame, instant, line, settlements
-from tests.support import bag, mapping
+from tests.support import bag, mapping, physical_plan
 
 COLUMNS = "id string, parent int, is_current boolean"
 TICK = timedelta(microseconds=1)
@@ -31,6 +41,24 @@ def test_each_check_counts_and_lists_its_own_kind_of_damage(spark, suite):
     assert {check.name: check.offenders(damaged).count() for check in suite} == expected
 
 
+def test_rules_on_a_unique_column_share_its_scan_and_the_others_reach_the_files(spark, tmp_path):
+    rows = [("a", 1, True)] * 3 + [(None, None, False)] * 2 + [("b", None, None)]
+    stored = StoredTable(spark, str(tmp_path)).replace(frame(spark, COLUMNS, rows))
+    on_key = [unique("id"), not_null("id"), accepted_values("id", ["b"])]
+    assert physical_plan(run_checks("model", stored, on_key)).count("FileScan") == 1
+    checked = run_checks("model", stored, [*on_key, not_null("parent", "required")])
+    assert "PushedFilters: [IsNull(parent)]" in physical_plan(checked)
+    expected = {"unique": 1, "not_null": 2, "accepted_values": 3, "required": 3}
+    assert mapping(checked, "check_name", "failures") == expected
+
+
+def test_a_rule_that_names_the_unique_column_may_still_read_others(spark):
+    orphaned = RowCheck("orphaned", "id", F.expr("id IS NOT NULL AND parent IS NULL"))
+    rows = frame(spark, COLUMNS, [("a", 1, True), ("a", None, True), (None, None, True)])
+    checked = run_checks("model", rows, [unique("id"), unique("is_current"), orphaned])
+    assert bag(checked, "check_name", "failures") == {("unique", 1): 2, ("orphaned", 1): 1}
+
+
 @pytest.mark.parametrize(
     ("age", "grade"),
     [

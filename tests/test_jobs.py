@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.models import queries as model_queries
 from tallyloom.models.accounts import current_accounts
@@ -22,7 +23,7 @@ from tallyloom.plans.warehouse import ChecksFailed, Warehouse
 from tallyloom.sources.replay import stream_table
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import raw_table
-from tests.builders import account, day, events, instant, line, message, settlements, transaction
+from tests.builders import account, day, events, instant, line, message, raw_row, settlements, transaction
 from tests.odd_data import write_rows, write_tables
 from tests.support import assert_same_rows, bag, run_sql
 
@@ -76,6 +77,30 @@ def test_a_failed_check_blocks_only_the_models_downstream_of_it(spark, warehouse
     }
 
 
+def test_a_first_build_parses_each_change_once_and_keeps_nothing_cached(spark, warehouse):
+    # Made up for the test: every delivery twice, some without a key, a position or a whole record.
+    damaged = [transaction(None), transaction("t3", None), raw_row("transactions", None), raw_row("accounts", "{")]
+    changes, parsed = (SOUND_CHANGES + damaged) * 2, spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(record):
+        parsed.add(1)
+        return record
+
+    raw = StoredTable(spark, f"{warehouse.root}/raw").replace(events(spark, changes))
+    with pytest.raises(ChecksFailed) as failure:
+        warehouse.build(raw.withColumn("record", counted("record")), settlements(spark, SOUND_LINES), day(9))
+    assert {(check.model, check.column_name): check.failures for check in failure.value.report.failed} == {
+        ("stage_accounts", "account_id"): 2,
+        ("stage_accounts", "cdc_lsn"): 2,
+        ("stage_transactions", "transaction_id"): 4,
+        ("stage_transactions", "cdc_lsn"): 4,
+    }
+    assert bag(warehouse.transactions.read(), *KEY) == {("t1",): 1, ("t2",): 1}
+    assert not any(map(spark.catalog.isCached, ("stage_accounts", "stage_transactions")))
+    assert parsed.value == len(changes)
+
+
 def test_a_merge_reads_its_lookback_and_never_rolls_a_row_back(spark, warehouse):
     first = [transaction("t1", 5, deleted=True, loaded=instant(8, 12))]
     late = [
