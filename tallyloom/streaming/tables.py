@@ -12,10 +12,19 @@ from tallyloom.functions.money import as_total, total
 from tallyloom.models import accounts, ledger
 from tallyloom.models.positions import MERGERS, as_matched, position_updates
 from tallyloom.models.reconciliation import SETTLEMENT_LAG_DAYS, name_breaks, reportable, value_breaks
-from tallyloom.operators.changes import CHANGE_ORDER, DELIVERY_ORDER, LSN, as_versions, link_changes, valid_changes
+from tallyloom.operators.changes import (
+    CHANGE_ORDER,
+    DELIVERY_ORDER,
+    LSN,
+    as_versions,
+    latest,
+    link_changes,
+    valid_changes,
+)
 from tallyloom.schemas import RECONCILIATION
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.job import StreamJob, once_per_batch
+from tallyloom.streaming.job import BatchWindowJob, StreamJob, once_per_batch
 from tallyloom.streaming.state_table import StateTable
 
 TOTALS_KEYS = ["transaction_date", "currency", "status"]
@@ -73,7 +82,9 @@ def maintain_ledger_totals(changes: DataFrame, totals: StoredTable, checkpoint:
         )
         totals.replace(summed.where("transactions != 0"), label)
 
-    return once_per_batch(_moves(changes), apply, totals.labels, checkpoint, "update")
+    three_stores = _has_three_stores(Folder(changes.sparkSession, checkpoint))
+    job = once_per_batch(_moves(changes, three_stores), apply, totals.labels, checkpoint, "update")
+    return job if three_stores else BatchWindowJob(job.writer, checkpoint, changes.sparkSession)
 
 
 def _newest(
@@ -84,16 +95,27 @@ def _newest(
     return StateTable(ranked, keys, {"newest": F.max}, lambda state: present(state.select(*keys, "newest.*")), folder)
 
 
-def _moves(changes: DataFrame) -> DataFrame:
+def _has_three_stores(checkpoint: Folder) -> bool:
+    """A checkpoint fixes a stream's state stores, so totals that were begun with a third one must go on with it."""
+    return bool(checkpoint.matches("state/2"))
+
+
+def _moves(changes: DataFrame, three_stores: bool) -> DataFrame:
     """For each transaction that a batch touches, the entry `withdrawn` from the totals and the one `entered`.
 
-    An aggregate tells its new state but not its old one, so three are chained on one shuffle. The first finds the
-    newest change, the second numbers its updates, and the third keeps the last odd and the last even one: the
-    states before and after the batch. Each holds a fixed amount per transaction, however often that changes.
+    A window picks the batch's newest change without keeping state; with `three_stores` an aggregate does. An aggregate
+    tells its new state but not its old one, so two follow on the same shuffle. The first keeps the newest change of
+    all batches and numbers its updates. The second keeps the last odd and the last even one: the states before and
+    after the batch. Each holds a fixed amount per transaction, however often that changes.
     """
-    entry = "struct(CAST(created_at AS DATE) AS transaction_date, currency, status, amount)"
-    ranked = F.struct(*CHANGE_ORDER, F.expr(f"if(is_deleted, NULL, {entry}) AS entry"))
-    newest = valid_changes(changes, ledger.KEY).groupBy(*ledger.KEY).agg(F.max(ranked).alias("state"))
+    entry = [*TOTALS_KEYS, "amount"]
+    derived = {"is_live": F.expr("is_deleted IS NOT TRUE"), "transaction_date": F.expr("CAST(created_at AS DATE)")}
+    dated = valid_changes(changes, ledger.KEY).withColumns(derived)
+    state = F.struct(*CHANGE_ORDER, F.when(F.col("is_live"), F.struct(*entry)).alias("entry"))
+    if three_stores:
+        newest = dated.groupBy(*ledger.KEY).agg(F.max(state).alias("state"))
+    else:
+        newest = latest(dated, ledger.KEY, [*CHANGE_ORDER, "is_live", *entry]).withColumn("state", state)
     numbered = newest.groupBy(*ledger.KEY).agg(F.max("state").alias("state"), F.expr("count(*) % 2 = 1 AS is_odd"))
     last_two = numbered.groupBy(*ledger.KEY).agg(
         F.expr("max(if(is_odd, state, NULL)) AS odd"), F.expr("max(if(is_odd, NULL, state)) AS even")
